@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+# One task reads a Parquet row group, which can hold about this many rows.
+ROW_GROUP_ROWS = 1 << 20
+MIN_TASK_ROWS = 500
 
 
-def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item], parallelism: int = 8
-) -> list[Result]:
-    """Submit the Spark jobs of `action(item)` for several items at once. Results keep the order of the items."""
-    with ThreadPoolExecutor(parallelism) as pool:
-        # Wrapping per item gives each its own copy of the caller's job group and other local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+def core_count(spark: SparkSession) -> int:
+    """The number of tasks that can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]], parallelism: int = 8) -> list[Any]:
+    """Submit the Spark jobs of independent actions at once. Results keep their order; a failure stops the queue."""
+    pool = ThreadPoolExecutor(parallelism)
+    try:
+        # Wrapping per action gives each its own copy of the caller's job group and other local properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work. A large scan is left as it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def spread(df: DataFrame, row_ct: int) -> DataFrame:
+    """Give every core a share of `row_ct` rows before costly per-row work. A large scan needs no such shuffle."""
+    cores = core_count(df.sparkSession)
+    task_ct = min(cores, row_ct // MIN_TASK_ROWS)
+    return df.repartition(task_ct) if task_ct > 1 and row_ct < cores * ROW_GROUP_ROWS else df

@@ -1,10 +1,16 @@
-"""Naming columns and telling missing cells from values."""
+"""Naming columns, writing constants, and telling missing cells from values.
+
+Expressions that are repeated over many columns are written as SQL text. Each call of the Column API talks to the
+JVM, and on wide tables those calls add up to seconds.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import and_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +19,14 @@ from pyspark.sql import types as T
 FLOATING_TYPES = (T.FloatType, T.DoubleType)
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str | Column) -> Column:
     """The column with exactly this name, even if it has dots or backticks. An expression passes through."""
-    if isinstance(name, Column):
-        return name
-    return F.col("`" + name.replace("`", "``") + "`")
+    return name if isinstance(name, Column) else F.expr(quoted(name))
 
 
 def columns_of_type(df: DataFrame, *types: type[T.DataType]) -> list[str]:
@@ -25,36 +34,56 @@ def columns_of_type(df: DataFrame, *types: type[T.DataType]) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, types)]
 
 
+def constant(value: Sequence[Any] | dict[str, Any], kind: str) -> Column:
+    """A list or dictionary, nested to any depth, as a literal of the given array, map or struct type."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), kind, {"mode": "FAILFAST"})
+
+
+def group_key(by: Sequence[str]) -> Column:
+    """The grouping columns, if any, as one value. Joins on it match null fields, as grouping does."""
+    return F.struct(F.lit(0).alias("_all"), *by)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true when there are none."""
     return reduce(and_, conditions, F.lit(True))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of the conditions; false when there are none."""
-    return reduce(or_, conditions, F.lit(False))
-
-
-def is_finite(value: str | Column) -> Column:
+def is_finite_sql(name: str) -> str:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity, so one test does."""
-    return F.abs(column(value).cast("double")) < float("inf")
+    return f"abs(try_cast({quoted(name)} AS double)) < double('inf')"
 
 
-def finite(value: str | Column) -> Column:
+def finite_sql(name: str) -> str:
     """The value as a double, or null unless it is finite."""
-    return F.when(is_finite(value), column(value).cast("double"))
+    return f"if({is_finite_sql(name)}, try_cast({quoted(name)} AS double), NULL)"
 
 
-def observed(field: T.StructField) -> Column:
+def observed_sql(field: T.StructField) -> str:
     """The column's value with NaN turned into null, so that null is the only way to be missing."""
-    value = column(field.name)
-    return F.when(~F.isnan(value), value) if isinstance(field.dataType, FLOATING_TYPES) else value
+    name = quoted(field.name)
+    return f"if(isnan({name}), NULL, {name})" if isinstance(field.dataType, FLOATING_TYPES) else name
+
+
+def is_finite(*names: str) -> Column:
+    """True where all the columns hold finite numbers."""
+    return F.expr(" AND ".join(map(is_finite_sql, names)))
+
+
+def finite(name: str) -> Column:
+    """`finite_sql` as a column."""
+    return F.expr(finite_sql(name))
+
+
+def finite_array(names: Sequence[str]) -> Column:
+    """The columns as one array of doubles, with null for each value that is not finite."""
+    return F.expr(f"CAST(array({', '.join(map(finite_sql, names))}) AS array<double>)")
 
 
-def count_true(conditions: Iterable[Column]) -> Column:
-    """How many of the conditions hold in a row. None of them may be null."""
-    terms = [condition.cast("int") for condition in conditions] or [F.lit(0)]
+def count_true(conditions: Iterable[str]) -> Column:
+    """How many of the SQL conditions hold in a row."""
+    terms = [f"if({condition}, 1, 0)" for condition in conditions] or ["0"]
     # Adding in pairs keeps the expression shallow however wide the table is.
     while len(terms) > 1:
-        terms = [sum(terms[at + 1 : at + 2], terms[at]) for at in range(0, len(terms), 2)]
-    return terms[0]
+        terms = [f"({' + '.join(terms[at : at + 2])})" for at in range(0, len(terms), 2)]
+    return F.expr(terms[0])

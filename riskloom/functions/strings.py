@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
 
-OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}+|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # The token that stands for a missing text, so that missingness itself can become a feature.
@@ -17,14 +21,13 @@ MISSING_TEXT_TOKEN = "specialtextmissingvalue"
 
 
 def clean_text(text: str | Column) -> Column:
-    """Strip outer Unicode white space, then delete commas. `trim` would leave tabs and no-break spaces."""
-    return F.regexp_replace(column(text), f"{OUTER_WHITE_SPACE}|,", "")
+    """Strip outer Unicode white space, then delete commas. A plain `trim` would leave tabs and no-break spaces."""
+    return F.replace(F.btrim(column(text), F.lit(WHITE_SPACE)), F.lit(","))
 
 
 def is_bad_number(text: str | Column) -> Column:
     """True for text that is neither null, nor empty, nor a plain decimal."""
-    text = column(text)
-    return text.isNotNull() & (text != "") & ~text.rlike(PLAIN_DECIMAL)
+    return F.coalesce(~column(text).rlike(rf"{PLAIN_DECIMAL}|\A\z"), F.lit(False))
 
 
 def to_number(text: str | Column, strict: bool = False) -> Column:
@@ -43,9 +46,16 @@ def tokenize(text: str | Column, stop_words: Sequence[str] = ()) -> Column:
     return F.filter(tokens, lambda token: ~token.isin(*stop_words)) if stop_words else tokens
 
 
-def words_and_pairs(tokens: str | Column) -> Column:
+def words_and_pairs(tokens: Column) -> Column:
     """The tokens followed by each adjacent pair of them, joined by a space."""
-    tokens = column(tokens)
-    pair_ct = F.greatest(F.size(tokens) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(tokens, 1, pair_ct), F.slice(tokens, 2, pair_ct), lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(tokens, pairs)
+
+    def grams(words: Column) -> Column:
+        pairs = F.transform(F.slice(words, 2, F.size(words)), lambda word, at: F.concat_ws(" ", words[at], word))
+        return F.concat(words, pairs)
+
+    return evaluated_once(tokens, grams)
+
+
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once per row. Inside a lambda, Spark would repeat it per element."""
+    return F.transform(F.array(value), use)[0]

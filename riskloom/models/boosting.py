@@ -1,335 +1,279 @@
-"""Hundreds of gradient-boosted models (Friedman 2001), fitted together in shared passes over the rows.
+"""Held-out predictions of hundreds of gradient-boosted models (Friedman 2001), from shared passes over the rows.
 
-MLlib runs one Spark job per tree level and model, which for a tuning grid or a study comes to millions of jobs.
-Here one job advances every model by one tree:
+MLlib runs a Spark job per tree level and model, which for a tuning grid or a study comes to a million jobs. Here
+one job grows a level of every model (after Panda et al. 2009):
 
-* Rows are binned once and hashed into blocks of bounded size. A task holds one block and one group of models at a
-  time, and sums a histogram for every open node.
-* The histograms are added up per model by a shuffle, and only the chosen splits are gathered.
-* The levels of consecutive trees overlap: a pass sets the leaves of one tree, the last splits of the next, and so
-  on up to the root of the newest. Upper splits are thus chosen from residuals that are a few trees old, while leaf
-  values always use current ones.
+* Rows are binned once and hashed into blocks of bounded size. A *tile* is one block with one group of models.
+* Tasks sum each candidate split over their tiles, a shuffle adds the sums per model, and only the chosen splits are
+  gathered. Every split is thus chosen from all training rows.
+* If all rows fit in one block there is nothing to add up, and the levels follow each other within a single job.
 
-Every split and every leaf is computed from all training rows.
+To keep and deploy the one model that wins, fit it with `riskloom.models.trees`.
 """
 
 from __future__ import annotations
 
+import io
+import itertools
 import math
-import pickle
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.arrays import row_chunks, sigmoid, to_lists, to_matrix
-from riskloom.concurrency import spread
+from riskloom.arrays import sigmoid, to_lists, to_matrix
+from riskloom.concurrency import core_count
 from riskloom.functions.draws import DEFAULT_SEED, random_bits, uniform
-from riskloom.models.boosting_steps import (
-    DECISION,
-    Booster,
-    Layout,
-    decide,
-    goes_right,
-    node_histograms,
-    residuals,
-    tree_outputs,
-    undecided,
-)
-from riskloom.models.sums import sum_batches
-from riskloom.operators.limits import TooLargeError
+from riskloom.models.boosting_steps import BIN_CT, Booster, Design, Splits, Tile, choose_splits
+from riskloom.operators.limits import collect_at_most
+from riskloom.settings import BLOCK_ROWS
 from riskloom.workspace import materialize
 
-BIN_CT = 32
+MAX_DEPTH = 8
+MAX_FOLDS = 100_000
 BIN_SAMPLE_ROWS = 4096
-BLOCK_ROWS = 16_384
-MODELS_PER_GROUP = 128
+MAX_BLOCK_TESTS = 1 << 26
+MODELS_PER_GROUP = 16
 CHECKPOINT_EVERY = 25
-MAX_DEPTH = 7
-MAX_MODEL_BYTES = 256 << 20
-
-Tile = dict[str, object]
-Sums = tuple[np.ndarray, np.ndarray]
-
-
-@dataclass(frozen=True)
-class Design:
-    """What all models of a batch share. `cuts` lists the bin edges of the features, then those of the variants."""
-
-    boosters: Sequence[Booster]
-    classify: bool
-    feature_ct: int
-    cuts: Sequence[np.ndarray]
-    starts: np.ndarray
-    seed: int
-
-    def layout(self) -> Layout:
-        cut_cts = [len(cuts) for cuts in self.cuts]
-        return Layout.of([*cut_cts[: self.feature_ct], max(cut_cts[self.feature_ct :], default=0)])
-
-    def bin(self, rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The bins of the shared features by row; and the bins and presence of the variants, by variant."""
-        values = to_matrix(rows["values"], len(self.cuts))
-        bins = np.array([np.searchsorted(cuts, column) for cuts, column in zip(self.cuts, values.T)], np.uint8)
-        split = self.feature_ct
-        return np.ascontiguousarray(bins[:split].T), bins[split:], ~np.isnan(values.T[split:])
-
-
-@dataclass(frozen=True)
-class BoostedModels:
-    """Fitted models, in the order of their boosters, with the size and mean label of each training set."""
-
-    design: Design
-    decisions: Broadcast[list[np.ndarray]]
-    train_cts: list[int]
-    label_means: list[float | None]
-
-    def predict(
-        self, rows: DataFrame, models: Sequence[int] | None = None, tree_cts: Sequence[int] | None = None
-    ) -> DataFrame:
-        """Score rows: `model_no`, `tree_ct`, `key`, `label` and `prediction`, which is a probability if classifying.
-
-        A model that left out a fold scores only the rows of that fold. The first trees of a model are a model
-        too, so one fit yields a prediction for each of `tree_cts` up to its own.
-        """
-        design, decisions = self.design, self.decisions
-        numbers = range(len(design.boosters)) if models is None else list(models)
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                bins, variant_bins, has_variant = design.bin(batch)
-                for number in numbers:
-                    booster = design.boosters[number]
-                    chosen = _in_fold(booster, batch) | (booster.held_out_fold is None)
-                    chosen = np.flatnonzero(chosen if booster.variant is None else chosen & has_variant[booster.variant])
-                    stages = np.array([ct for ct in tree_cts or [booster.tree_ct] if ct <= booster.tree_ct], np.int32)
-                    for chunk in row_chunks(len(chosen), 8 * booster.tree_ct):
-                        at = chosen[chunk]
-                        own_bins = None if booster.variant is None else variant_bins[booster.variant, at]
-                        outputs = tree_outputs(booster, decisions.value[number], bins[at], own_bins)
-                        margin = design.starts[number] + np.cumsum(outputs, axis=0, dtype=float)[stages - 1].ravel()
-                        scored = batch.select(["key", "label"]).take(np.tile(at, len(stages)))
-                        tags = [np.full(len(scored), number, np.int32), np.repeat(stages, len(at))]
-                        yield pa.record_batch(
-                            [*tags, *scored.columns, sigmoid(margin) if design.classify else margin],
-                            names=["model_no", "tree_ct", "key", "label", "prediction"],
-                        )
-
-        schema = "model_no int, tree_ct int, key bigint, label double, prediction double"
-        return spread(materialize(_model_inputs(rows))).mapInArrow(score, schema)
-
-
-def fit_boosters(
-    rows: DataFrame,
-    boosters: Sequence[Booster],
-    classify: bool,
-    seed: int = DEFAULT_SEED,
-    block_rows: int = BLOCK_ROWS,
-) -> BoostedModels:
-    """Fit all boosters, by log loss on a 0/1 label if `classify`, else by squared error.
-
-    `rows` has a unique bigint `key`, a `label` and an array of finite `features`. It may also have `folds`, the
-    row's fold in each repeat, and `variants`, alternative versions of one more feature. A model does not see a row
-    whose variant is NaN.
-    """
-    if not all(1 <= booster.max_depth <= MAX_DEPTH for booster in boosters):
-        raise ValueError(f"Boosted trees must have a depth from 1 to {MAX_DEPTH}.")
-    if sum(_pass_ct(booster) * 2**booster.max_depth for booster in boosters) * DECISION.itemsize > MAX_MODEL_BYTES:
-        raise TooLargeError("These models are too large to broadcast together; fit them in several batches.")
-
-    inputs = materialize(_model_inputs(rows))
-    row_ct, feature_ct, value_ct = inputs.agg(F.count("*"), F.max("feature_ct"), F.max(F.size("values"))).first()
-    if not feature_ct:
-        raise ValueError("There are no rows or no features to fit a model on.")
-    train_cts, label_means = _training_labels(inputs, boosters, feature_ct, value_ct)
-    starts = np.nan_to_num(np.array(label_means, float))
-    if classify:
-        starts = np.log(np.clip(starts, 1e-6, None) / np.clip(1 - starts, 1e-6, None))
-    design = Design(boosters, classify, feature_ct, _fit_cuts(inputs, row_ct, feature_ct, value_ct, seed), starts, seed)
-
-    decisions = _boost(inputs, design, block_ct=math.ceil(row_ct / block_rows))
-    return BoostedModels(design, rows.sparkSession.sparkContext.broadcast(decisions), train_cts, label_means)
-
-
-def _pass_ct(booster: Booster) -> int:
-    return booster.tree_ct + booster.max_depth
-
-
-def _model_inputs(rows: DataFrame) -> DataFrame:
-    def optional(name: str, kind: str) -> Column:
-        return (F.col(name) if name in rows.columns else F.array()).cast(f"array<{kind}>")
-
-    return rows.select(
-        F.col("key").cast("bigint"),
-        F.col("label").cast("double"),
-        optional("folds", "int").alias("folds"),
-        F.size("features").alias("feature_ct"),
-        F.concat(optional("features", "double"), optional("variants", "double")).alias("values"),
-    )
-
-
-def _in_fold(booster: Booster, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    if booster.held_out_fold is None:
-        return np.zeros(len(rows), bool)
-    return to_matrix(rows["folds"], -1)[:, booster.repeat] == booster.held_out_fold
 
+TILES = "group int, task int, arrays binary"
+PREDICTIONS = "booster_no int, key bigint, label double, prediction double"
+Batches = Iterator[pa.RecordBatch]
 
-def _trains_on(booster: Booster, rows: pa.Table | pa.RecordBatch, has_variant: np.ndarray) -> np.ndarray:
-    outside = ~_in_fold(booster, rows)
-    return outside if booster.variant is None else outside & has_variant[booster.variant]
 
+class Group(NamedTuple):
+    """Models that grow in step. `readings` lists, by tree count, which member then stands for which booster."""
 
-def _training_labels(
-    inputs: DataFrame, boosters: Sequence[Booster], feature_ct: int, value_ct: int
-) -> tuple[list[int], list[float | None]]:
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        has_variant = ~np.isnan(to_matrix(batch["values"], value_ct).T[feature_ct:])
-        label = batch["label"].to_numpy()
-        chosen = (label[_trains_on(booster, batch, has_variant)] for booster in boosters)
-        return np.array([(len(labels), labels.sum()) for labels in chosen])
+    members: list[Booster]
+    readings: dict[int, list[tuple[int, int]]]
 
-    totals = sum_batches(inputs, count, (len(boosters), 2)).tolist()
-    return [int(rows) for rows, _ in totals], [labels / rows if rows else None for rows, labels in totals]
+    def grows(self, tree_no: int, level: int) -> bool:
+        return tree_no < max(self.readings) and level < self.members[0].max_depth
 
 
-def _fit_cuts(inputs: DataFrame, row_ct: int, feature_ct: int, value_ct: int, seed: int) -> list[np.ndarray]:
-    """Bin edges at the quantiles of a keyed sample of bounded size.
+def score_boosters(rows: DataFrame, boosters: Sequence[Booster], classify: bool, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Fit each booster on the rows outside its fold, and score those inside: `booster_no`, `key`, `label`, `prediction`.
 
-    The minimum is always an edge, which sets zeros and sentinels apart. A variant is cut at quantiles of its
-    distinct values, since most of it may be a single fill value.
+    With `classify`, the label is 0 or 1 and the prediction a probability; otherwise squared error is minimised.
+    `rows` has a unique bigint `key`, a `label`, an array of finite `features`, and `folds`, the row's fold in each
+    repeat. It may also have `variants`, alternative versions of one more feature, of which each booster sees one. A
+    row whose variant is NaN is neither fitted nor scored. Boosters that differ only in length share one fit.
     """
-    sample = inputs.where(uniform(seed, "bin edges", "key") < BIN_SAMPLE_ROWS / row_ct)
-    cells = sample.select(F.posexplode("values").alias("place", "value")).where(~F.isnan("value"))
-
-    def edges(column: pa.Table) -> pa.Table:
-        place, values = column["place"][0].as_py(), column["value"].to_numpy()
-        values = values if place < feature_ct else np.unique(values)
-        cuts = np.unique(np.quantile(values, np.arange(BIN_CT - 1) / (BIN_CT - 1), method="lower"))
-        return pa.table({"place": column["place"][:1], "cuts": to_lists(cuts[None, cuts < values.max()])})
-
-    found = dict(cells.groupBy("place").applyInArrow(edges, "place int, cuts array<double>").take(value_ct))
-    return [np.array(found.get(place, []), float) for place in range(value_ct)]
+    has_variants = "variants" in rows.columns
+    if not all(1 <= each.max_depth <= MAX_DEPTH and min(each.tree_ct, each.min_leaf) >= 1 for each in boosters):
+        raise ValueError(f"Boosters need a depth from 1 to {MAX_DEPTH}, at least one tree and a positive leaf size.")
+    if any((each.variant is None) == has_variants for each in boosters):
+        raise ValueError("Boosters must name a variant exactly if the rows have variants.")
+
+    values = F.concat("features", "variants") if has_variants else F.col("features")
+    inputs = rows.select(
+        F.col("key").cast("bigint"),
+        F.col("label").cast("double"),
+        "folds",
+        random_bits(seed, "boosting", "key").alias("bits"),
+        values.cast("array<double>").alias("values"),
+    )
+    row_ct, feature_ct, starts = _starting_margins(rows, boosters, classify)
+    cuts = _bin_edges(inputs.where(uniform(seed, "bin edges", "key") < BIN_SAMPLE_ROWS / row_ct), feature_ct)
+    design = Design.of(classify, seed, [len(cuts.get(place, [])) for place in range(feature_ct)], has_variants)
+    block_ct = math.ceil(row_ct / min(BLOCK_ROWS.get(rows.sparkSession), MAX_BLOCK_TESTS / len(design.test_cuts)))
+    groups = _form_groups(boosters)
+    tiles = _make_tiles(inputs, design, groups, cuts, starts, block_ct)
+    if block_ct == 1:
+        return materialize(tiles.mapInArrow(partial(_grow_in_one_block, design, groups), PREDICTIONS))
+    return _grow_across_blocks(materialize(tiles), design, groups)
+
+
+def _starting_margins(
+    rows: DataFrame, boosters: Sequence[Booster], classify: bool
+) -> tuple[int, int, dict[tuple[int, int], float]]:
+    """The numbers of rows and features, and the best constant prediction outside each (repeat, fold)."""
+    by_fold = rows.selectExpr("label", "size(features) AS width", "posexplode(folds)").groupBy("pos", "col")
+    tallies = collect_at_most(by_fold.agg(F.count("*"), F.sum("label"), F.max("width")), MAX_FOLDS, "folds")
+    if not tallies or not tallies[0][-1]:
+        raise ValueError("There are no rows or no features to fit a model on.")
+    inside = {(repeat, fold): np.array([count, labels], float) for repeat, fold, count, labels, _ in tallies}
+    overall = sum(sums for (repeat, _), sums in inside.items() if repeat == 0)
+    starts = {}
+    for fold in {(booster.repeat, booster.held_out_fold) for booster in boosters}:
+        count, labels = overall - inside.get(fold, 0)
+        starts[fold] = math.log((labels + 0.5) / (count - labels + 0.5)) if classify else labels / max(count, 1)
+    return int(overall[0]), tallies[0][-1], starts
 
 
-def _boost(inputs: DataFrame, design: Design, block_ct: int) -> list[np.ndarray]:
-    """Run the passes, and return each model's decisions by pass and node.
+def _bin_edges(sample: DataFrame, feature_ct: int) -> dict[int, list[float]]:
+    """The quantiles of each feature and variant. The minimum is always an edge, which sets zeros and sentinels apart.
 
-    Tiles carry NumPy state from pass to pass, which only an RDD can cache as it is. Each pass derives new tiles
-    from the old ones, so lost ones are recomputed from the last checkpoint.
+    A variant is cut at quantiles of its distinct values, since most of it may be a single fill value.
     """
-    context = inputs.sparkSession.sparkContext
-    shared = context.broadcast(cloudpickle.dumps(design))
-    tiles = _make_tiles(inputs, design, block_ct)
-    history: list[list[np.ndarray]] = [[] for _ in design.boosters]
-    latest = {number: undecided(booster).tobytes() for number, booster in enumerate(design.boosters)}
-    for pass_no in range(max(map(_pass_ct, design.boosters))):
-        previous = tiles
-        tiles = previous.map(partial(_advance, shared, latest, pass_no)).persist(StorageLevel.MEMORY_AND_DISK)
-        if pass_no % CHECKPOINT_EVERY == 0:
-            tiles.checkpoint()
-        sums = tiles.flatMap(partial(_sum_tile, shared))
-        if block_ct > 1:
-            sums = sums.reduceByKey(_add_sums, min(len(design.boosters), context.defaultParallelism))
-        latest = dict(sums.mapPartitions(partial(_decide_models, shared, pass_no)).collect())
-        for number, decision in latest.items():
-            history[number].append(np.frombuffer(decision, DECISION))
-        previous.unpersist()
-        if block_ct > 1:
-            sums.cleanShuffleDependencies()
-    tiles.unpersist()
-    return [np.stack(decisions) for decisions in history]
-
-
-def _make_tiles(inputs: DataFrame, design: Design, block_ct: int) -> RDD[Tile]:
-    """One tile per block of rows and group of models, with enough groups to keep all cores busy."""
-    cores = inputs.sparkSession.sparkContext.defaultParallelism
-    boosters = design.boosters
-    group_ct = min(len(boosters), math.ceil(max(len(boosters) / MODELS_PER_GROUP, cores / block_ct)))
-    by_cost = sorted(range(len(boosters)), key=lambda number: (boosters[number].max_depth, boosters[number].tree_ct))
-    task_ct = min(block_ct * group_ct, 4 * cores)
+    values = f"if(pos < {feature_ct}, collect_list(col), array_distinct(collect_list(col)))"
+    edges = f"transform(sequence(0, {BIN_CT - 2}), step -> sorted[int(step * (size(sorted) - 1) DIV {BIN_CT - 1})])"
+    columns = sample.selectExpr("posexplode(values)").dropna().groupBy("pos").agg(F.expr(f"sort_array({values}) AS sorted"))
+    return dict(columns.selectExpr("pos", f"array_remove(array_distinct({edges}), array_max(sorted))").collect())
+
+
+def _form_groups(boosters: Sequence[Booster]) -> list[Group]:
+    """Group equally deep models, keeping together those that learn from the same rows."""
+    lengths: dict[Booster, list[tuple[int, int]]] = defaultdict(list)
+    for number, booster in enumerate(boosters):
+        lengths[booster._replace(tree_ct=0)].append((booster.tree_ct, number))
+
+    def rows_seen(model: Booster) -> tuple:
+        return model.max_depth, model.repeat, model.held_out_fold, model.row_share
+
+    groups: list[Group] = []
+    for _, alike in itertools.groupby(sorted(lengths, key=rows_seen), rows_seen):
+        models = list(alike)
+        part_size = math.ceil(len(models) / max(1, len(models) // MODELS_PER_GROUP))
+        for place, model in enumerate(models):
+            is_full = groups and place % part_size == 0 and len(groups[-1].members) >= MODELS_PER_GROUP
+            if not groups or is_full or groups[-1].members[0].max_depth != model.max_depth:
+                groups.append(Group([], {}))
+            for tree_ct, number in lengths[model]:
+                groups[-1].readings.setdefault(tree_ct, []).append((len(groups[-1].members), number))
+            groups[-1].members.append(model)
+    return groups[::-1]
+
+
+def _make_tiles(
+    inputs: DataFrame,
+    design: Design,
+    groups: list[Group],
+    cuts: dict[int, list[float]],
+    starts: dict[tuple[int, int], float],
+    block_ct: int,
+) -> DataFrame:
+    """Bin the blocks and deal out their tiles. A task holds tiles of one group only, and so sends few sums."""
+    tasks_per_group = min(block_ct, math.ceil(2 * core_count(inputs.sparkSession) / len(groups)))
 
     def pack(block: pa.Table) -> pa.Table:
-        block, block_no = block.sort_by("key"), block["block"][0].as_py()
-        bins, variant_bins, has_variant = design.bin(block)
-        label = block["label"].to_numpy().astype(np.float32)
-
-        def state(number: int) -> dict[str, np.ndarray | None]:
-            booster = boosters[number]
-            return {
-                "trains": _trains_on(booster, block, has_variant),
-                "own_bins": None if booster.variant is None else variant_bins[booster.variant],
-                "margin": np.full(len(block), design.starts[number], np.float32),
-                "nodes": np.repeat(1 << np.arange(booster.max_depth + 1, dtype=np.uint8)[:, None], len(block), axis=1),
-                "drawn": np.zeros(len(block), np.uint8),
+        values, folds = to_matrix(block["values"], -1).T, to_matrix(block["folds"], -1).T
+        bins = np.array([np.searchsorted(cuts.get(place, []), line) for place, line in enumerate(values)], np.uint8)
+        shared = {name: block[name].to_numpy() for name in ("key", "label")}
+        shared["bits"] = block["bits"].to_numpy().view(np.uint64)
+
+        def tile(models: list[Booster]) -> bytes:
+            variants = [design.feature_ct + model.variant for model in models if model.variant is not None]
+            seen = ~np.isnan(values[variants]) if variants else True
+            held_out = np.array([folds[model.repeat] == model.held_out_fold for model in models])
+            margins = [np.full(len(block), starts[model.repeat, model.held_out_fold], np.float32) for model in models]
+            lines = bins[[*range(design.feature_ct), *variants]]
+            return _to_bytes(dict(shared, bins=lines, trains=seen & ~held_out, scored=seen & held_out, margins=margins))
+
+        numbers = np.arange(len(groups), dtype=np.int32)
+        tasks = numbers * tasks_per_group + block["block"][0].as_py() % tasks_per_group
+        return pa.table({"group": numbers, "task": tasks, "arrays": [tile(group.members) for group in groups]})
+
+    blocks = inputs.withColumn("block", F.pmod("bits", F.lit(block_ct))).groupBy("block")
+    return blocks.applyInArrow(pack, TILES).repartitionById(len(groups) * tasks_per_group, "task")
+
+
+def _grow_across_blocks(tiles: DataFrame, design: Design, groups: list[Group]) -> DataFrame:
+    """One job per tree level. Tiles are cached from tree to tree, and lost ones are rebuilt from a checkpoint."""
+    predictions, superseded = [], tiles
+    for tree_no in range(max(max(group.readings) for group in groups)):
+        trees: list[list[Splits]] = [[] for _ in groups]
+        for level in range(MAX_DEPTH):
+            if growing := [number for number, group in enumerate(groups) if group.grows(tree_no, level)]:
+                chosen = _split_level(tiles.where(F.col("group").isin(growing)), design, groups, tree_no, trees)
+                for number, splits in chosen.items():
+                    trees[number].append(splits)
+
+        superseded.unpersist()
+        superseded, grown = tiles, tiles.mapInArrow(partial(_add_trees, design, groups, tree_no, trees), TILES)
+        is_due = (tree_no + 1) % CHECKPOINT_EVERY == 0
+        tiles = materialize(grown) if is_due else grown.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        if any(tree_no + 1 in group.readings for group in groups):
+            scored = tiles.mapInArrow(partial(_read_tiles, design, groups, tree_no + 1), PREDICTIONS)
+            predictions.append(materialize(scored))
+    tiles.unpersist()
+    superseded.unpersist()
+    return reduce(DataFrame.union, predictions)
+
+
+def _split_level(
+    tiles: DataFrame, design: Design, groups: list[Group], tree_no: int, trees: list[list[Splits]]
+) -> dict[int, Splits]:
+    """The next level of each group's current tree."""
+
+    def sum_tiles(batches: Batches) -> Batches:
+        totals: dict[int, np.ndarray] = {}
+        for number, _, tile in _unpack(design, groups, batches):
+            totals[number] = totals.get(number, 0) + _replay(tile, tree_no, trees[number]).level_sums().astype(float)
+        for number, sums in totals.items():
+            members = np.arange(len(sums), dtype=np.int32)
+            lines = [line.tobytes() for line in sums]
+            yield pa.record_batch({"group": np.full_like(members, number), "member": members, "sums": lines})
+
+    def choose(parts: pa.Table) -> pa.Table:
+        number, member = parts["group"][0].as_py(), parts["member"][0].as_py()
+        total = sum(np.frombuffer(line.as_buffer()) for line in parts["sums"])
+        sums = total.reshape(1, -1, 2 ** len(trees[number]), len(design.test_cuts))
+        tests, values = choose_splits(design, [groups[number].members[member]], tree_no, sums)
+        ids = {name: parts[name][:1] for name in ("group", "member")}
+        return pa.table(ids | {"tests": to_lists(tests), "values": to_lists(values)})
+
+    partial_sums = tiles.mapInArrow(sum_tiles, "group int, member int, sums binary").groupBy("group", "member")
+    chosen = partial_sums.applyInArrow(choose, "group int, member int, tests array<bigint>, values array<double>")
+    by_group = itertools.groupby(sorted(chosen.collect()), lambda row: row.group)
+    return {number: Splits(*map(np.array, zip(*[row[2:] for row in members]))) for number, members in by_group}
+
+
+def _add_trees(design: Design, groups: list[Group], tree_no: int, trees: list[list[Splits]], batches: Batches) -> Batches:
+    for number, task, tile in _unpack(design, groups, batches):
+        arrays = _to_bytes(_replay(tile, tree_no, trees[number]).arrays)
+        yield pa.record_batch({"group": np.int32([number]), "task": np.int32([task]), "arrays": [arrays]})
+
+
+def _read_tiles(design: Design, groups: list[Group], tree_ct: int, batches: Batches) -> Batches:
+    for number, _, tile in _unpack(design, groups, batches):
+        yield from _predictions(tile, groups[number], tree_ct)
+
+
+def _grow_in_one_block(design: Design, groups: list[Group], batches: Batches) -> Batches:
+    for number, _, tile in _unpack(design, groups, batches):
+        for tree_no in range(max(groups[number].readings)):
+            tile.start_tree(tree_no)
+            for _ in range(tile.boosters[0].max_depth):
+                tile.descend(choose_splits(design, tile.boosters, tree_no, tile.level_sums()))
+            yield from _predictions(tile, groups[number], tree_no + 1)
+
+
+def _replay(tile: Tile, tree_no: int, levels: list[Splits]) -> Tile:
+    tile.start_tree(tree_no)
+    for splits in levels:
+        tile.descend(splits)
+    return tile
+
+
+def _predictions(tile: Tile, group: Group, tree_ct: int) -> Batches:
+    for member, booster_no in group.readings.get(tree_ct, []):
+        scored = tile.arrays["scored"][member]
+        margins = tile.arrays["margins"][member, scored].astype(float)
+        yield pa.record_batch(
+            {
+                "booster_no": np.full(len(margins), booster_no, np.int32),
+                "key": tile.arrays["key"][scored],
+                "label": tile.arrays["label"][scored],
+                "prediction": sigmoid(margins) if tile.design.classify else margins,
             }
+        )
 
-        groups = ({number: state(number) for number in by_cost[group::group_ct]} for group in range(group_ct))
-        tiles = [pickle.dumps({"block": block_no, "bins": bins, "label": label, "models": group}) for group in groups]
-        tasks = (block_no * group_ct + np.arange(group_ct)) % task_ct
-        return pa.table({"task": tasks.astype(np.int32), "tile": tiles})
-
-    blocks = inputs.withColumn("block", F.pmod(random_bits(design.seed, "blocks", "key"), F.lit(block_ct)))
-    packed = blocks.groupBy("block").applyInArrow(pack, "task int, tile binary")
-    return packed.repartitionById(task_ct, "task").rdd.map(lambda row: pickle.loads(row.tile))
 
+def _to_bytes(arrays: dict[str, np.ndarray]) -> bytes:
+    buffer = io.BytesIO()
+    np.savez(buffer, **arrays)
+    return buffer.getvalue()
 
-def _advance(shared: Broadcast[bytes], latest: dict[int, bytes], pass_no: int, tile: Tile) -> Tile:
-    """Add each model's finished tree, move its other trees down a level, and start a new one on freshly drawn rows.
 
-    `nodes` holds each row's node in the tree at every level, and bit d of `drawn` whether that tree uses the row.
-    """
-    design, models = pickle.loads(shared.value), {}
-    for number, state in tile["models"].items():
-        booster = design.boosters[number]
-        if pass_no >= _pass_ct(booster):
-            continue
-        decision, old = np.frombuffer(latest[number], DECISION), state["nodes"]
-        at = old[:-1].astype(np.intp)
-        nodes = np.ones_like(old)
-        nodes[1:] = 2 * old[:-1] + goes_right(tile["bins"], state["own_bins"], decision["feature"][at], decision["cut"][at])
-        drawn = state["trains"]
-        if booster.row_share < 1:
-            draws = np.random.default_rng([design.seed, pass_no, tile["block"]]).random(len(drawn))
-            drawn = drawn & (draws < booster.row_share)
-        margin = state["margin"] + decision["value"][old[-1] - len(decision)]
-        models[number] = state | {"margin": margin, "nodes": nodes, "drawn": state["drawn"] << 1 | drawn}
-    return tile | {"models": models}
-
-
-def _sum_tile(shared: Broadcast[bytes], tile: Tile) -> Iterator[tuple[int, Sums]]:
-    design = pickle.loads(shared.value)
-    layout = design.layout()
-    entries = layout.entries(tile["bins"])
-    for number, state in tile["models"].items():
-        levels = np.arange(len(state["nodes"]), dtype=np.uint8)[:, None]
-        nodes = (state["nodes"] * (state["drawn"] >> levels & 1)).astype(np.intp)
-        residual = residuals(tile["label"], state["margin"], design.classify)
-        histograms = node_histograms(layout, entries, state["own_bins"], nodes[:-1], residual.real)
-        leaf_sums = np.zeros(2 * len(histograms), np.complex64)
-        np.add.at(leaf_sums, nodes[-1], residual)
-        yield number, (histograms, leaf_sums[len(histograms) :])
-
-
-def _add_sums(first: Sums, second: Sums) -> Sums:
-    """Single precision is exact for the counts of one block; totals over blocks need double."""
-    return tuple(np.add(a, b, dtype=np.complex128) for a, b in zip(first, second))
-
-
-def _decide_models(
-    shared: Broadcast[bytes], pass_no: int, totals: Iterator[tuple[int, Sums]]
-) -> Iterator[tuple[int, bytes]]:
-    design = pickle.loads(shared.value)
-    layout = design.layout()
-    # The tree at level d was started d passes ago, and keeps the order of features that it drew then.
-    orders = [np.random.default_rng([design.seed, MAX_DEPTH + pass_no - level]) for level in range(MAX_DEPTH)]
-    places = np.array([np.append(order.permutation(design.feature_ct), 0) for order in orders])
-    for number, (histograms, leaf_sums) in totals:
-        booster, allowed = design.boosters[number], None
-        if booster.feature_share < 1:
-            allowed = places[: booster.max_depth] < max(1, int(booster.feature_share * design.feature_ct))
-        yield number, decide(booster, layout, histograms, leaf_sums, allowed).tobytes()
+def _unpack(design: Design, groups: list[Group], batches: Batches) -> Iterator[tuple[int, int, Tile]]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            arrays = dict(np.load(io.BytesIO(row["arrays"])))
+            yield row["group"], row["task"], Tile(design, groups[row["group"]].members, arrays)

@@ -115,4 +115,4 @@ def fit_machines(rows: DataFrame, kernel: RadialKernel, machines: Sequence[Machi
 def _model_inputs(rows: DataFrame) -> DataFrame:
     folds = F.col("folds") if "folds" in rows.columns else F.array(F.lit(0))
     chosen = rows.select(F.col("key").cast("bigint"), F.col("label").cast("int"), "features", folds.alias("folds"))
-    return spread(materialize(chosen))
+    return spread(chosen, rows.count())

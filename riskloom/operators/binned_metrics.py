@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import constant, group_key, quoted
 from riskloom.functions.numbers import clamp, safe_ratio
 from riskloom.operators.joins import lookup_join
 
@@ -22,7 +23,7 @@ def estimate_ranking_metrics(
     2**-score_bits. A score equal to a cut has a bin to itself, so heavy ties are counted exactly. Such a bin is
     cut further by the numeric `key`, which orders ties. Within a bin, labels are taken to be evenly mixed.
     """
-    rows = df.select(F.struct(F.lit(0).alias("_all"), *by).alias("_group"), label, score, key)
+    rows = df.select(group_key(by).alias("_group"), label, score, key)
     cuts = rows.groupBy("_group").agg(
         _quantile_cuts(score, score_bits).alias("_score_cuts"), _quantile_cuts(key, key_bits).alias("_key_cuts")
     )
@@ -59,7 +60,7 @@ def estimate_ranking_metrics(
 
 
 def _quantile_cuts(name: str, bits: int) -> Column:
-    shares = F.expr(f"array({', '.join(f'{step / 2**bits!r}D' for step in range(1, 2**bits))})")
+    shares = constant([step / 2**bits for step in range(1, 2**bits)], "array<double>")
     return F.percentile_approx(name, shares, 8 * 2**bits)
 
 
@@ -67,8 +68,8 @@ def _count_cuts_below(df: DataFrame, value: str, cuts: str, bits: int, name: str
     """Binary search among the 2**bits - 1 sorted cuts, one projection per step."""
     df = df.withColumn(name, F.lit(0))
     for stride in (2**bit for bit in reversed(range(bits))):
-        passed = F.get(cuts, F.col(name) + stride - 1) < F.col(value)
-        df = df.withColumn(name, F.col(name) + F.when(passed, stride).otherwise(0))
+        passed = f"get({cuts}, {name} + {stride - 1}) < {quoted(value)}"
+        df = df.withColumn(name, F.expr(f"{name} + if({passed}, {stride}, 0)"))
     return df
 
 

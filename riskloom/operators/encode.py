@@ -13,6 +13,7 @@ from riskloom.operators.joins import lookup_join
 from riskloom.operators.limits import collect_at_most
 from riskloom.operators.ordering import with_rank
 from riskloom.operators.profile import value_counts
+from riskloom.workspace import materialize
 
 MAX_LEVELS = 20_000
 
@@ -21,10 +22,12 @@ Levels = Mapping[str, Sequence[Any]]
 
 def fit_levels(df: DataFrame, columns: Sequence[str], limit: int = MAX_LEVELS) -> dict[str, list[Any]]:
     """The sorted distinct non-missing values of each column. Fails if there are more than `limit` in all."""
+    if not columns:
+        return {}
     counts = value_counts(df.select(*map(column, columns))).drop("cell_ct")
     levels: dict[str, list[Any]] = {name: [] for name in columns}
-    for name, *slots in collect_at_most(counts.dropna(thresh=2), limit, "category levels"):
-        levels[name] += [value for value in slots if value is not None]
+    for column_no, *slots in collect_at_most(counts.dropna(thresh=2), limit, "category levels"):
+        levels[columns[column_no - 1]] += [value for value in slots if value is not None]
     return {name: sorted(values) for name, values in levels.items()}
 
 
@@ -57,7 +60,7 @@ def hot_names(levels: Levels) -> Column:
 
 def fit_codes(df: DataFrame, name: str) -> DataFrame:
     """A table that numbers the column's levels from 0 in sorted order, in `code`. It may have any size."""
-    ranked = with_rank(df.select(name).dropna().distinct(), [name])
+    ranked = with_rank(materialize(df.select(name).dropna().distinct()), [name])
     return ranked.select(name, (F.col("rank_no") - 1).alias("code"))
 
 

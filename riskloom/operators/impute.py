@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column, count_true, finite, observed
+from riskloom.functions.columns import column, constant, count_true, finite, finite_array, observed_sql
 from riskloom.operators.neighbours import NeighbourSearch
 from riskloom.operators.profile import typed_modes
 from riskloom.operators.quantiles import exact_quantiles
@@ -17,31 +17,31 @@ from riskloom.operators.scale import Scaler
 
 def fill_missing(df: DataFrame, values: Mapping[str, Any], count_as: str | None = None) -> DataFrame:
     """Replace null and NaN by a value per column. `count_as` names a column for the number of cells filled."""
-    cells = {name: observed(df.schema[name]) for name in values}
-    filled = {name: F.coalesce(cell, F.lit(values[name])) for name, cell in cells.items()}
+    cells = {name: observed_sql(df.schema[name]) for name in values}
+    filled = {name: F.coalesce(F.expr(cell), F.lit(values[name])) for name, cell in cells.items()}
     if count_as:
-        filled[count_as] = count_true(cell.isNull() for name, cell in cells.items() if values[name] is not None)
+        filled[count_as] = count_true(f"{cell} IS NULL" for name, cell in cells.items() if values[name] is not None)
     return df.withColumns(filled)
 
 
 def fit_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
     """The most frequent value of each column, the smallest winning ties; None for a column without values."""
     modes = dict.fromkeys(columns)
-    for row in typed_modes(df.select(*map(column, columns))).take(len(columns)):
-        modes[row.column_name] = next(value for value in row.mode if value is not None)
+    for row in typed_modes(df.select(*map(column, columns))).collect():
+        modes[columns[row.column_no - 1]] = next(value for value in row.mode if value is not None)
     return modes
 
 
 def fit_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact, interpolated median of each column's finite values; None for a column without any."""
-    cells = df.select(F.posexplode(F.array(*map(finite, columns))).alias("place", "value"))
-    medians = exact_quantiles(cells, "value", {"median": 0.5}, by=["place"]).take(len(columns))
+    cells = df.select(F.posexplode(finite_array(columns)).alias("place", "value"))
+    medians = exact_quantiles(cells, "value", {"median": 0.5}, by=["place"]).collect()
     return dict.fromkeys(columns) | {columns[row.place]: row["median"] for row in medians}
 
 
-def number_array(values: Sequence[str | Column]) -> Column:
-    """The values as an array of doubles, with NaN for those that are missing or not finite."""
-    return F.array(*[F.coalesce(finite(value), F.lit(float("nan"))) for value in values])
+def number_array(values: Iterable[Column]) -> Column:
+    """The values as an array of doubles, with NaN for null."""
+    return F.array(*[F.coalesce(value, F.lit(float("nan"))) for value in values])
 
 
 def knn_fills(
@@ -63,13 +63,13 @@ def knn_fills(
     gaps = [F.when(finite(name).isNull(), pool) for pool, name in enumerate(targets)]
     rows = df.select(
         F.col(key).cast("bigint").alias("key"),
-        number_array([scaler.scaled(name) for name in columns]).alias("point"),
-        number_array(targets).alias("offers"),
+        number_array(map(scaler.scaled, columns)).alias("point"),
+        number_array(map(finite, targets)).alias("offers"),
         F.array_compact(F.array(*gaps)).alias("needs"),
     )
     return NeighbourSearch(len(columns), len(targets), k, slack).run(rows).select(
         F.col("key").alias(key),
-        F.lit(targets)[F.col("pool")].alias("column_name"),
+        constant(targets, "array<string>")[F.col("pool")].alias("column_name"),
         F.col("donors.donor").alias("donor_ids"),
         "filled_value",
     )
@@ -77,8 +77,6 @@ def knn_fills(
 
 def apply_fills(df: DataFrame, fills: DataFrame, key: str, targets: Sequence[str]) -> DataFrame:
     """Write the result of `knn_fills` into the table. The target columns become doubles."""
-    wide = fills.groupBy(key).agg(
-        F.array(*[F.max(F.when(F.col("column_name") == name, F.col("filled_value"))) for name in targets]).alias("_fill")
-    )
-    filled = {name: F.coalesce(finite(name), F.col("_fill")[place]) for place, name in enumerate(targets)}
+    wide = fills.groupBy(key).agg(F.expr("map_from_entries(collect_list(struct(column_name, filled_value))) AS _fills"))
+    filled = {name: F.coalesce(finite(name), F.col("_fills")[name]) for name in targets}
     return df.join(wide, key, "left").withColumns(filled).select(*df.columns)

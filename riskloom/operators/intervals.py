@@ -2,142 +2,130 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import clamp
-from riskloom.operators.joins import MAX_HOT_KEYS, balanced_join
+from riskloom.operators.joins import Lookup, lookup_join
+from riskloom.operators.ranges import Ranges
+from riskloom.settings import PERIOD_INTERVALS
 from riskloom.workspace import materialize
 
-INTERVALS_PER_PERIOD = 64
-POINTS_PER_PERIOD = 100_000
-MAX_PERIODS = 4096
+FOUND = ("status", "status_since")
+
+# An interval as a value that sorts before those which it overrules.
+RANKED_SPAN = """
+    struct(TIMESTAMP_NTZ '1970-01-01' - start_ts AS age, isnull(status) AS unnamed, status, start_ts, end_ts) AS span"""
 
 
 @dataclass(frozen=True)
 class StatusTimeline:
-    """A status history arranged for lookups by entity and time.
+    """A status history resolved into segments that do not overlap, so that a lookup meets at most one.
 
     An interval applies after its start, up to and including its end; a null end is open. Where several apply, the
     latest start wins, then the smallest status, null last.
 
-    Joining on the entity alone would test every lookup of a busy entity against its whole history in one task. The
-    time axis of such an entity is therefore cut into periods, which become part of the join key. A period holds
-    the intervals that start or end in it, and only the best of those that span it.
+    Joining on the entity alone would test every lookup of a busy entity against its whole history. The time axis
+    of such an entity is therefore cut into `periods` with a few dozen changes each, which become part of the key.
     """
 
-    periods: DataFrame
-    intervals: DataFrame
+    periods: Ranges | None
+    segments: Lookup
 
     @classmethod
-    def build(
-        cls, history: DataFrame, points: DataFrame | None = None, per_period: int = INTERVALS_PER_PERIOD
-    ) -> StatusTimeline:
-        """Arrange (entity_id, status, start_ts, end_ts) rows. Entities with very many `points` are cut up too."""
-        spans = history.select("entity_id", "status", "start_ts", "end_ts").where(
-            F.col("start_ts").isNotNull() & (F.col("end_ts").isNull() | (F.col("end_ts") > F.col("start_ts")))
-        )
-        load = spans.select("entity_id", _seconds("start_ts").alias("at"), F.lit(1 / per_period).alias("periods"))
-        if points is not None:
-            load = load.union(points.select("entity_id", _seconds("as_of"), F.lit(1 / POINTS_PER_PERIOD)))
-        periods = materialize(_periods_of_busy_entities(load))
-
-        placed = spans.join(F.broadcast(periods), "entity_id", "left").select(
-            *spans.columns,
-            _period("start_ts").alias("first"),
-            F.when(F.col("end_ts").isNull(), _last_period()).otherwise(_period("end_ts")).alias("last"),
-        )
-        at_ends = placed.select(*spans.columns, F.explode(F.array_distinct(F.array("first", "last"))).alias("_period"))
-        by_precedence = Window.partitionBy("entity_id", "_period").orderBy("start_ts", F.desc_nulls_first("status"))
-        intervals = (
-            at_ends.unionByName(_best_spanning(placed))
-            .groupBy("entity_id", "_period", "start_ts", "status")
-            .agg(F.when(F.every(F.col("end_ts").isNotNull()), F.max("end_ts")).alias("end_ts"))
-            .withColumn("_precedence", F.row_number().over(by_precedence))
+    def build(cls, history: DataFrame, wanted: Collection[str] | None = None) -> StatusTimeline:
+        """Resolve (entity_id, status, start_ts, end_ts) rows. A winner that is not `wanted` counts as no status."""
+        intervals = history.select("entity_id", "status", "start_ts", "end_ts").where(
+            "start_ts IS NOT NULL AND (end_ts IS NULL OR end_ts > start_ts)"
         )
-        return cls(periods, materialize(intervals))
-
-    def lookup(self, points: DataFrame, entity: str, values: Mapping[str, Column]) -> DataFrame:
-        """Add `values`, expressions over `status` and `start_ts`, of the interval that applies at `as_of`.
-
-        The rows of `points` must be distinct. The values are null where no interval applies.
+        periods = _periods_of_busy_entities(intervals)
+        if periods is None:
+            spans = intervals.selectExpr("entity_id", "0 AS _period", RANKED_SPAN)
+        else:
+            spans = _spans_by_period(intervals, periods)
+        segments = _resolve(spans)
+        return cls(periods, Lookup.of(segments if wanted is None else segments.where(F.col("status").isin(*wanted))))
+
+    def changes(self) -> DataFrame:
+        """Each `entity_id` with every `moment` after which its status may differ. Rows can repeat."""
+        return self.segments.table.selectExpr("entity_id", "explode(array(_after, _through)) AS moment").dropna()
+
+    def lookup(self, df: DataFrame, entity: str, reread: bool = True) -> DataFrame:
+        """Add the `status` that the entity had at `as_of`, and `status_since`. No row is added or lost.
+
+        See `Lookup.join` for `reread`.
         """
-        periods = F.broadcast(self.periods.withColumnRenamed("entity_id", entity))
-        placed = points.join(periods, entity, "left").select(*points.columns, _period("as_of").alias("_at_period"))
-        intervals = self.intervals.select(
-            F.col("entity_id").alias("_entity"),
-            F.col("start_ts").alias("_start"),
-            F.col("end_ts").alias("_end"),
-            "_period",
-            "_precedence",
-            *[value.alias(name) for name, value in values.items()],
-        )
-        applies = [
-            F.col(entity) == F.col("_entity"),
-            F.col("_at_period") == F.col("_period"),
-            F.col("_start") < F.col("as_of"),
-            F.col("_end").isNull() | (F.col("as_of") <= F.col("_end")),
-        ]
-        return (
-            placed.join(intervals, applies, "left")
-            .groupBy(*placed.columns)
-            .agg(*[F.max_by(name, "_precedence").alias(name) for name in values])
-            .drop("_at_period")
-        )
-
-
-def with_status(probes: DataFrame, history: DataFrame, per_period: int = INTERVALS_PER_PERIOD) -> DataFrame:
-    """Add the `status` that each (entity_id, as_of) row had, and `status_since`. No row is added or lost."""
-    points = materialize(probes.select("entity_id", "as_of").dropna().distinct())
-    timeline = StatusTimeline.build(history, points, per_period)
-    found = timeline.lookup(points, "entity_id", {"status": F.col("status"), "status_since": F.col("start_ts")})
-    return balanced_join(probes, found, ["entity_id", "as_of"], "left")
-
-
-def _seconds(ts: str) -> Column:
-    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col(ts))
+        rows, on = df, [entity]
+        if self.periods is not None:
+            rows, on = self.periods.number(df, [entity, "as_of"], "_period"), [entity, "_period"]
+        segments = self.segments.select(f"entity_id AS {entity}", *on[1:], "_after", "_through", *FOUND)
+        applies = F.expr("_after < as_of AND (_through IS NULL OR as_of <= _through)")
+        return segments.join(rows, on, "left", applies, reread).select(*df.columns, *FOUND)
+
+
+def with_status(probes: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the `status` that each (entity_id, as_of) row had, and `status_since`; both null if none applied."""
+    return StatusTimeline.build(history).lookup(probes, "entity_id")
+
+
+def _periods_of_busy_entities(intervals: DataFrame) -> Ranges | None:
+    """Ranges of (entity, time) whose bounds all belong to busy entities, so that any other has a single period."""
+    limit = PERIOD_INTERVALS.get(intervals.sparkSession)
+    busy = intervals.groupBy("entity_id").count().where(F.col("count") > limit).select("entity_id")
+    if busy.isEmpty():
+        return None
+    moments = lookup_join(intervals, busy, ["entity_id"], "left_semi").selectExpr(
+        "entity_id", "explode(array(start_ts, end_ts)) AS moment"
+    )
+    return Ranges.sample(materialize(moments.dropna().distinct()), moments.columns, limit)
 
 
-def _periods_of_busy_entities(load: DataFrame) -> DataFrame:
-    """Equal periods for the busiest entities. They span the bulk of the times, so a stray date cannot stretch them."""
-    busiest = (
-        load.groupBy("entity_id")
-        .agg(F.least(F.ceil(F.sum("periods")), F.lit(MAX_PERIODS)).alias("_period_ct"))
-        .where(F.col("_period_ct") > 1)
-        .orderBy(F.desc("_period_ct"), "entity_id")
-        .limit(MAX_HOT_KEYS)
+def _spans_by_period(intervals: DataFrame, periods: Ranges) -> DataFrame:
+    """The intervals that can win in each period: a few for each moment in it at which one starts or ends."""
+    longest = intervals.groupBy("entity_id", "start_ts", "status").agg(
+        F.expr("if(every(end_ts IS NOT NULL), max(end_ts), NULL) AS end_ts")
     )
-    first, last = F.col("bulk")[0], F.col("bulk")[1]
+    # An open interval reaches into its entity's last period.
+    far_end = F.expr("coalesce(end_ts, TIMESTAMP_NTZ '+99999-12-31 00:00:00')")
+    placed = periods.number(periods.number(longest, ["entity_id", "start_ts"], "first"), ["entity_id", far_end], "last")
+    placed = materialize(placed.selectExpr("entity_id", "first", "last", RANKED_SPAN))
+    starting = placed.selectExpr("entity_id", "first AS _period", "span")
+    ending = placed.where("last > first").selectExpr("entity_id", "last AS _period", "span")
+    carried_in = ending.union(_best_spanning(placed, len(periods.bounds).bit_length()))
+    best_per_end = carried_in.groupBy("entity_id", "_period", "span.end_ts").agg(F.min("span").alias("span"))
+    return starting.union(best_per_end.drop("end_ts"))
+
+
+def _best_spanning(placed: DataFrame, level_ct: int) -> DataFrame:
+    """For each period, the winners among the intervals that start before it and end after it.
+
+    An interval is not copied to every period that it spans. It competes for the outermost aligned blocks of 1, 2,
+    4 and so on periods that fit inside it, which together cover it, and only each block's winner is copied.
+    """
     return (
-        load.join(F.broadcast(busiest), "entity_id")
-        .groupBy("entity_id", "_period_ct")
-        .agg(F.percentile_approx("at", [0.001, 0.999]).alias("bulk"))
-        .select("entity_id", "_period_ct", first.alias("_origin"), (last - first + 1).alias("_length"))
+        placed.selectExpr("*", f"explode(sequence(0, {level_ct})) AS level")
+        .selectExpr("*", "shiftright(first, level) + 1 AS low", "shiftright(last, level) - 1 AS high")
+        .where("low <= high")
+        .selectExpr("entity_id", "level", "explode(array(low, high)) AS block", "span")
+        .groupBy("entity_id", "level", "block")
+        .agg(F.min("span").alias("span"))
+        .selectExpr("entity_id", "explode(sequence(shiftleft(block, level), shiftleft(block + 1, level) - 1))", "span")
     )
 
 
-def _last_period() -> Column:
-    return F.coalesce(F.col("_period_ct") - 1, F.lit(0))
-
-
-def _period(ts: str) -> Column:
-    position = (_seconds(ts) - F.col("_origin")) / F.col("_length") * F.col("_period_ct")
-    return clamp(F.floor(position), 0, _last_period())
-
-
-def _best_spanning(placed: DataFrame) -> DataFrame:
-    """For each period, the winner among the intervals that start before it and end after it."""
-    age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") - F.col("start_ts")
-    candidate = F.struct(age.alias("age"), F.isnull("status").alias("unnamed"), "status", "start_ts", "end_ts")
+def _resolve(spans: DataFrame) -> DataFrame:
+    """Within each period, the winner from every moment at which an interval starts or ends to the next one."""
+    moments = "sort_array(array_distinct(array_compact(concat(spans.start_ts, spans.end_ts))))"
+    segment = """
+        struct(moment AS _after, get(moments, place + 1) AS _through,
+               get(filter(spans, s -> s.start_ts <= moment AND coalesce(moment < s.end_ts, true)), 0) AS won)"""
     return (
-        placed.where(F.col("last") - F.col("first") > 1)
-        .groupBy("entity_id", "first", "last")
-        .agg(F.min(candidate).alias("best"))
-        .withColumn("_period", F.explode(F.sequence(F.col("first") + 1, F.col("last") - 1)))
-        .groupBy("entity_id", "_period")
-        .agg(F.min("best").alias("best"))
-        .select("entity_id", "_period", "best.status", "best.start_ts", "best.end_ts")
+        spans.groupBy("entity_id", "_period")
+        .agg(F.expr("sort_array(collect_set(span)) AS spans"))
+        .selectExpr("*", f"{moments} AS moments")
+        .selectExpr("entity_id", "_period", f"inline(transform(moments, (moment, place) -> {segment}))")
+        .where("won IS NOT NULL")
+        .selectExpr("entity_id", "_period", "_after", "_through", "won.status", "won.start_ts AS status_since")
     )

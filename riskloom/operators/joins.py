@@ -3,43 +3,85 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.concurrency import core_count
 from riskloom.functions.columns import all_of, column, columns_of_type
 from riskloom.operators.limits import size_in_bytes
+from riskloom.settings import BROADCAST_BYTES, FAN_OUT_SHARD_ROWS, SHARD_ROWS
 from riskloom.workspace import materialize
 
-BROADCAST_BYTES = 32 << 20
-SHARD_ROWS = 200_000
 MAX_HOT_KEYS = 10_000
 MAX_SHARDS = 4096
 SHARD_COLUMNS = ("_left_shard", "_right_shard")
 
 
-def lookup_join(
-    df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+@dataclass(frozen=True)
+class Lookup:
+    """A table that is computed and measured once. Joins broadcast it if it is small, and split hot keys if not."""
+
+    table: DataFrame
+    byte_ct: int
+
+    @classmethod
+    def of(cls, df: DataFrame) -> Lookup:
+        table = materialize(df)
+        return cls(table, size_in_bytes(table))
+
+    @property
+    def is_small(self) -> bool:
+        return self.byte_ct <= BROADCAST_BYTES.get(self.table.sparkSession)
+
+    def select(self, *expressions: str) -> Lookup:
+        """The same rows with other columns, which must not be much wider."""
+        return replace(self, table=self.table.selectExpr(*expressions))
+
+    def join(
+        self, df: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None, reread: bool = True
+    ) -> DataFrame:
+        """Join the table to `df` on equal keys and, if given, a further condition.
+
+        Finding hot keys takes a pass over `df`. If it is too costly to `reread`, they are left to Spark's adaptive
+        skew join.
+        """
+        if self.is_small:
+            return _join(df, F.broadcast(self.table), on, how, where)
+        return (balanced_join if reread else _join)(df, self.table, on, how, where)
+
+    def fan_out(self, df: DataFrame, on: Sequence[str]) -> DataFrame:
+        """An inner join that multiplies rows, so that even a small `df` has to be dealt over all cores."""
+        spark = df.sparkSession
+        if self.is_small:
+            return self.join(df.repartition(core_count(spark), *map(column, df.columns)), on)
+        return balanced_join(df, self.table, on, shard_rows=FAN_OUT_SHARD_ROWS.get(spark))
+
+
+def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table that is usually small: broadcast if its measured size allows, else with hot keys split."""
-    lookup = materialize(lookup)
-    if size_in_bytes(lookup) <= broadcast_bytes:
-        return df.join(F.broadcast(lookup), list(on), how)
-    return balanced_join(df, lookup, on, how)
+    return Lookup.of(lookup).join(df, on, how)
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", shard_rows: int = SHARD_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    shard_rows: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no task gets much more than `shard_rows` rows of one key.
 
-    Both inputs are read twice, so pass materialized frames if they are costly.
+    The left input is read twice, and so is the right one of an inner join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Cannot balance a {how} join.")
+    shard_rows = shard_rows or SHARD_ROWS.get(left.sparkSession)
     left, right, keys = split_hot_keys(left, right, on, shard_rows, split_right=how == "inner")
-    return left.join(right, keys, how).drop(*SHARD_COLUMNS)
+    return _join(left, right, keys, how, where).drop(*SHARD_COLUMNS)
 
 
 def split_hot_keys(
@@ -48,35 +90,41 @@ def split_hot_keys(
     """Both frames with finer keys, under which rows that match on `on` still meet exactly once.
 
     The rows of a heavy key are dealt into shards, and the other side's rows of that key are copied to each shard.
-    Only the heaviest keys are split, which bounds the broadcast list of them. Any other key holds a negligible
-    share of the rows and stays whole.
+    Only the heaviest keys are split, and they are listed by hash, which bounds the broadcast list of them. Any
+    other key holds a negligible share of the rows and stays whole.
     """
-    on = list(on)
-    hot_keys = _hot_keys(left, right if split_right else right.limit(0), on, shard_rows)
+    token = F.xxhash64(*[column(name).cast(left.schema[name].dataType) for name in on]).alias("_token")
+    sides = left.select(token, F.lit(True).alias("is_left"))
+    hot_keys = _hot_keys(sides.union(right.select(token, F.lit(False))) if split_right else sides, shard_rows)
     listed = hot_keys.toArrow()
     if listed.num_rows == 0:
-        return left, right, on
+        return left, right, list(on)
     shards = F.broadcast(left.sparkSession.createDataFrame(listed, hot_keys.schema))
-    return (
-        _deal(left.join(shards, on, "left"), own="_left", other="_right"),
-        _deal(right.join(shards, on, "left"), own="_right", other="_left"),
-        [*on, *SHARD_COLUMNS],
-    )
+    left, right = (side.select("*", token).join(shards, "_token", "left").drop("_token") for side in (left, right))
+    return _deal(left, own="_left", other="_right"), _deal(right, own="_right", other="_left"), [*on, *SHARD_COLUMNS]
+
 
+def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: Column | None) -> DataFrame:
+    if where is None:
+        return left.join(right, list(on), how)
+    twins = {name: f"_other_{name}" for name in on}
+    equal_keys = all_of(column(name) == column(twin) for name, twin in twins.items())
+    return left.join(right.withColumnsRenamed(twins), equal_keys & where, how).drop(*twins.values())
 
-def _hot_keys(left: DataFrame, right: DataFrame, on: list[str], shard_rows: int) -> DataFrame:
-    def shard_ct(rows: str) -> Column:
-        return F.least(F.greatest(F.ceil(F.col(rows) / shard_rows), F.lit(1)), F.lit(MAX_SHARDS)).cast("int")
 
-    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+def _hot_keys(sides: DataFrame, shard_rows: int) -> DataFrame:
+    shard_cts = [
+        f"int(least(greatest(ceil({side}_ct / {int(shard_rows)}), 1), {MAX_SHARDS})) AS _{side}_shards"
+        for side in ("left", "right")
+    ]
+    larger_side = F.expr("greatest(left_ct, right_ct)")
     return (
-        sides.where(all_of(column(name).isNotNull() for name in on))
-        .groupBy(*on)
-        .agg(F.count_if("_is_left").alias("_left_ct"), F.count_if(~F.col("_is_left")).alias("_right_ct"))
-        .where(F.greatest("_left_ct", "_right_ct") > shard_rows)
-        .orderBy(F.greatest("_left_ct", "_right_ct").desc())
+        sides.groupBy("_token")
+        .agg(F.expr("count_if(is_left) AS left_ct"), F.expr("count_if(NOT is_left) AS right_ct"))
+        .where(larger_side > shard_rows)
+        .orderBy(larger_side.desc())
         .limit(MAX_HOT_KEYS)
-        .select(*on, shard_ct("_left_ct").alias("_left_shards"), shard_ct("_right_ct").alias("_right_shards"))
+        .selectExpr("_token", *shard_cts)
     )
 
 

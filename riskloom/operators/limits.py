@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
 
-from riskloom.functions.columns import column
+from riskloom.functions.columns import quoted
 
 
 class TooLargeError(ValueError):
@@ -23,18 +22,17 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 def size_in_bytes(df: DataFrame) -> int:
     """Roughly the memory that the frame's rows take, measured with one pass over them."""
-    row_bytes = sum((_cell_bytes(field) for field in df.schema), F.lit(16).cast("bigint"))
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
+    varying = [f"coalesce({size}, 0)" for size in map(_varying_bytes, df.schema) if size]
+    row_bytes = " + ".join([f"{16 + 8 * len(df.columns)}L", *varying])
+    return df.selectExpr(f"sum({row_bytes})").first()[0] or 0
 
 
-def _cell_bytes(field: T.StructField) -> Column:
-    value, kind = column(field.name), field.dataType
+def _varying_bytes(field: T.StructField) -> str | None:
+    name, kind = quoted(field.name), field.dataType
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        extra = F.octet_length(value)
-    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        extra = F.array_size(value) * 8
-    elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
-        extra = F.octet_length(F.to_json(value))
-    else:
-        return F.lit(8)
-    return F.coalesce(extra, F.lit(0)) + 8
+        return f"octet_length({name})"
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return f"array_size({name}) * 8L"
+    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+        return f"octet_length(to_json({name}))"
+    return None

@@ -2,40 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import constant
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.links.spec import LinkSpec
 from riskloom.operators.ordering import top_k
+from riskloom.workspace import materialize
 
-VALUE = ["kind", "attr_value"]
+VALUE = ["attr_value", "kind"]
 
 
 def trusted_edges(feed_rows: DataFrame, spec: LinkSpec) -> DataFrame:
     """The dated feed rows of the wanted entity type, feeds and kinds, with the name of their `kind`."""
-    kind = F.coalesce(*[F.when(_is_attribute(*codes), name) for name, codes in spec.kinds.items()])
+    names: dict[str, dict[str, str]] = {}
+    for name, (attr_type, subtype) in spec.kinds.items():
+        names.setdefault(attr_type, {})[subtype] = name
+    kind = constant(names, "map<string, map<string, string>>")[F.col("attr_type")][F.col("attr_subtype")]
     return (
         feed_rows.where((F.col("entity_type") == spec.entity_type) & F.col("feed").isin(*spec.feeds))
-        .where(F.col("attr_value").isNotNull() & F.col("start_ts").isNotNull())
         .select("entity_id", kind.alias("kind"), "attr_value", "source_row", "start_ts", "end_ts", "modified_ts")
-        .where(F.col("kind").isNotNull())
+        .where("kind IS NOT NULL AND attr_value IS NOT NULL AND start_ts IS NOT NULL")
     )
 
 
+def latest(df: DataFrame, ts: str) -> Column:
+    """The latest time in a column. It is a literal, so that filters on it reach the scan."""
+    return F.lit(df.agg(F.max(ts).cast("string")).first()[0]).cast(df.schema[ts].dataType)
+
+
 def up_to_horizon(edges: DataFrame, probes: DataFrame) -> DataFrame:
-    """The edges that had started by the latest probe. The bound is a literal, so that it reaches the scan."""
-    horizon = probes.agg(F.max("as_of").cast("string")).first()[0]
-    return edges.where(F.col("start_ts") <= F.lit(horizon).cast(probes.schema["as_of"].dataType))
+    """The edges that had started by the latest probe."""
+    return edges.where(F.col("start_ts") <= latest(probes, "as_of"))
 
 
 def blocked_values(blocklist: DataFrame, spec: LinkSpec) -> DataFrame:
-    """The (kind, attr_value) pairs that the blocklist rules out."""
+    """The distinct values that the blocklist rules out, each with its kind."""
     kinds = [
-        F.when(_is_attribute(attr_type, subtype if attr_type in spec.blocked_by_subtype else None), name)
+        {"kind": name, "type": attr_type, "subtype": subtype if attr_type in spec.blocked_by_subtype else None}
         for name, (attr_type, subtype) in spec.kinds.items()
     ]
-    return blocklist.select(F.explode(F.array(*kinds)).alias("kind"), "attr_value").dropna()
+    return (
+        blocklist.select("*", F.inline(constant(kinds, "array<struct<kind: string, type: string, subtype: string>>")))
+        .where("attr_value IS NOT NULL AND attr_type = type AND (subtype IS NULL OR attr_subtype = subtype)")
+        .select(*VALUE)
+        .distinct()
+    )
+
+
+def remove_blocked(edges: DataFrame, blocklist: DataFrame, spec: LinkSpec) -> DataFrame:
+    """The edges whose value is not on the blocklist."""
+    return lookup_join(edges, blocked_values(blocklist, spec), VALUE, "left_anti").select(*edges.columns)
 
 
 def merge_sightings(edges: DataFrame, key: list[str]) -> DataFrame:
@@ -47,58 +65,57 @@ def merge_sightings(edges: DataFrame, key: list[str]) -> DataFrame:
 
 def merge_feeds(edges: DataFrame) -> DataFrame:
     """Merge the copies of a source record that arrived through several feeds."""
-    return merge_sightings(edges, ["entity_id", *VALUE, "source_row"])
+    return merge_sightings(edges, ["entity_id", "kind", "attr_value", "source_row"])
 
 
-def remove_blocked(edges: DataFrame, blocklist: DataFrame, spec: LinkSpec) -> DataFrame:
-    """The edges whose value is not on the blocklist."""
-    return lookup_join(edges, blocked_values(blocklist, spec), VALUE, "left_anti").select(*edges.columns)
+def drop_private_values(edges: DataFrame) -> DataFrame:
+    """Leave out the values that have a single holder, which are most, before any text is shuffled.
+
+    Values are compared by hash here. A collision keeps a private value, which the exact counts remove later.
+    """
+    hashed = edges.withColumn("_hash", F.xxhash64(*VALUE))
+    holders = hashed.groupBy("_hash").agg(F.expr("min(entity_id) != max(entity_id) AS is_shared"))
+    return lookup_join(hashed, holders.where("is_shared").select("_hash"), ["_hash"], "left_semi").drop("_hash")
 
 
-def value_degrees(edges: DataFrame) -> DataFrame:
-    """Per value: its distinct holders, its edges and when it was first seen. Hubs shrink before they are shuffled."""
-    return _holders(edges).groupBy(*VALUE).agg(
+def shared_value_degrees(edges: DataFrame, blocklist: DataFrame, spec: LinkSpec) -> DataFrame:
+    """Per shared value off the blocklist: its holders, its merged edges, when it was first seen, and `is_hub`."""
+    merged = merge_feeds(drop_private_values(edges))
+    degrees = _holders(merged).groupBy("kind", "attr_value").agg(
         F.count("*").alias("entity_ct"), F.sum("edge_ct").alias("edge_ct"), F.min("first_seen").alias("first_seen")
     )
+    is_hub = F.col("entity_ct") >= spec.hub_degree
+    return _shared_and_allowed(degrees, blocklist, spec).select(*degrees.columns, is_hub.alias("is_hub"))
 
 
-def linkable_edges(edges: DataFrame, blocklist: DataFrame, spec: LinkSpec) -> DataFrame:
-    """The edges whose value is shared, not blocklisted and not a hub."""
-    return _shared_and_allowed(lookup_join(edges, _hubs(edges, spec), VALUE, "left_anti"), blocklist, spec)
-
+def linkable_edges(
+    edges: DataFrame, blocklist: DataFrame, spec: LinkSpec, links_until: Column | None = None
+) -> DataFrame:
+    """The merged edges whose value is shared, not blocklisted and not a hub.
 
-def linkable_edges_over_time(edges: DataFrame, blocklist: DataFrame, spec: LinkSpec) -> DataFrame:
-    """Like `linkable_edges`, but a hub keeps the edges from before `hub_since`, when it became one.
-
-    `hub_since` is null for other values. Either way, fewer than `hub_degree` holders of a value are left.
+    `links_until` lets a hub link for probes up to some time. It is an expression over `hub_since`, the moment at
+    which the value became a hub, and must not be later. The hub's edges from before that time are then kept, with
+    the time in `links_until`, which is null for other values. Either way, fewer than `hub_degree` holders are left.
     """
-    hub_holders = _holders(lookup_join(edges, _hubs(edges, spec), VALUE, "left_semi"))
-    earliest = top_k(hub_holders, ["first_seen"], spec.hub_degree, by=VALUE)
-    tipping_points = earliest.groupBy(*VALUE).agg(F.max("first_seen").alias("hub_since"))
-    dated = lookup_join(edges, tipping_points, VALUE, "left")
-    early = dated.where(F.col("hub_since").isNull() | (F.col("start_ts") < F.col("hub_since")))
-    return _shared_and_allowed(early, blocklist, spec)
-
-
-def _is_attribute(attr_type: str, subtype: str | None) -> Column:
-    has_type = F.col("attr_type") == attr_type
-    return has_type if subtype is None else has_type & (F.col("attr_subtype") == subtype)
+    merged = materialize(merge_feeds(drop_private_values(edges)).select("entity_id", *VALUE, "start_ts"))
+    # Whether and when a value becomes a hub depends only on its earliest holders, so each task sends on only those.
+    earliest = top_k(_holders(merged), ["first_seen"], spec.hub_degree, by=VALUE)
+    degrees = earliest.groupBy(*VALUE).agg(
+        F.count("*").alias("entity_ct"), F.when(F.count("*") == spec.hub_degree, F.max("first_seen")).alias("hub_since")
+    )
+    until = F.lit(None) if links_until is None else links_until
+    values = (
+        _shared_and_allowed(degrees, blocklist, spec)
+        .withColumn("links_until", until.cast(edges.schema["start_ts"].dataType))
+        .where("hub_since IS NULL OR links_until IS NOT NULL")
+    )
+    dated = lookup_join(merged, values.select(*VALUE, "links_until"), VALUE)
+    return dated.where("links_until IS NULL OR start_ts < links_until")
 
 
 def _holders(edges: DataFrame) -> DataFrame:
     return edges.groupBy(*VALUE, "entity_id").agg(F.count("*").alias("edge_ct"), F.min("start_ts").alias("first_seen"))
 
 
-def _hubs(edges: DataFrame, spec: LinkSpec) -> DataFrame:
-    return value_degrees(edges).where(F.col("entity_ct") >= spec.hub_degree).select(*VALUE)
-
-
-def _shared_and_allowed(edges: DataFrame, blocklist: DataFrame, spec: LinkSpec) -> DataFrame:
-    """Hubs are gone by now, so the blocklist join and the test for a second holder share one even shuffle."""
-    holders = Window.partitionBy(*VALUE)
-    return (
-        edges.join(blocked_values(blocklist, spec), VALUE, "left_anti")
-        .withColumn("_shared", F.min("entity_id").over(holders) != F.max("entity_id").over(holders))
-        .where("_shared")
-        .drop("_shared")
-    )
+def _shared_and_allowed(degrees: DataFrame, blocklist: DataFrame, spec: LinkSpec) -> DataFrame:
+    return degrees.where("entity_ct > 1").join(blocked_values(blocklist, spec), VALUE, "left_anti")

@@ -9,19 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.concurrency import run_concurrently
-from riskloom.functions.dates import date_parts
+from riskloom.functions.dates import DATE_PARTS, date_parts, days_apart
 from riskloom.operators.intervals import StatusTimeline
-from riskloom.operators.joins import balanced_join
-from riskloom.operators.links.edges import (
-    VALUE,
-    linkable_edges,
-    linkable_edges_over_time,
-    trusted_edges,
-    up_to_horizon,
-)
-from riskloom.operators.links.flags import Facts, feature_flags, status_facts
-from riskloom.operators.links.pairs import PAIR, POINT, edges_as_of, find_matches, velocity_facts
+from riskloom.operators.joins import Lookup, balanced_join
+from riskloom.operators.links.edges import VALUE, linkable_edges, trusted_edges, up_to_horizon
+from riskloom.operators.links.flags import LinkRules
+from riskloom.operators.links.pairs import PAIR, POINT, find_matches, matches_as_of, probe_points, with_link_status
 from riskloom.operators.links.spec import DEFAULT_SPEC, LinkSpec
+from riskloom.operators.ordering import running_totals
+from riskloom.settings import BUSY_PROBES
 from riskloom.workspace import materialize
 
 
@@ -37,14 +33,19 @@ class LinkTables:
         """The status history of the spec's entity type."""
         return self.history.where(F.col("entity_type") == spec.entity_type)
 
+    def linkable(self, spec: LinkSpec, up_to: DataFrame | None = None, links_until: Column | None = None) -> DataFrame:
+        """The `linkable_edges`. With `up_to`, a probe table, edges that start after its latest probe do not count."""
+        edges = trusted_edges(self.feed_rows, spec)
+        return linkable_edges(edges if up_to is None else up_to_horizon(edges, up_to), self.blocklist, spec, links_until)
+
 
 @dataclass(frozen=True)
 class LinkGraph:
     """Linkable edges and statuses, prepared once and then probed any number of times."""
 
-    edges: DataFrame
+    edges: Lookup
     timeline: StatusTimeline
-    spec: LinkSpec
+    rules: LinkRules
 
     @classmethod
     def build(
@@ -52,81 +53,89 @@ class LinkGraph:
         tables: LinkTables,
         spec: LinkSpec = DEFAULT_SPEC,
         up_to: DataFrame | None = None,
-        date_hubs: bool = False,
+        links_until: Column | None = None,
     ) -> LinkGraph:
-        """Prepare the graph.
-
-        With `up_to`, a probe table, edges that start after its latest probe are left out. With `date_hubs`, a hub
-        is remembered with the time at which it became one, so that probes can still link through it before then.
-        """
+        """Prepare the graph. See `LinkTables.linkable` for the arguments."""
+        rules = LinkRules(spec)
 
-        def prepare_edges() -> DataFrame:
-            edges = trusted_edges(tables.feed_rows, spec)
-            if up_to is not None:
-                edges = up_to_horizon(edges, up_to)
-            # Flags depend on an edge only through its calendar day, so the first edge of each day stands for all.
-            daily = edges.groupBy(*VALUE, "entity_id", F.to_date("start_ts").alias("day"))
-            firsts = materialize(daily.agg(F.min("start_ts").alias("start_ts")).drop("day"))
-            keep = linkable_edges_over_time if date_hubs else linkable_edges
-            return materialize(keep(firsts, tables.blocklist, spec))
+        def prepare_edges() -> Lookup:
+            edges = tables.linkable(spec, up_to, links_until).withColumn("kind", rules.kind_fact("kind"))
+            # Flags depend on a merged edge only through its calendar day, so the first of each day stands for all.
+            daily = edges.groupBy(*VALUE, "entity_id", "links_until", F.to_date("start_ts").alias("day"))
+            return Lookup.of(daily.agg(F.min("start_ts").alias("start_ts")).drop("day"))
 
         def prepare_timeline() -> StatusTimeline:
-            return StatusTimeline.build(tables.statuses(spec))
-
-        spark = tables.feed_rows.sparkSession
-        return cls(*run_concurrently(spark, lambda prepare: prepare(), [prepare_edges, prepare_timeline]), spec)
-
-    def features(self, probes: DataFrame, horizon: Column | None = None) -> DataFrame:
-        """One row per (entity_id, as_of) row of `probes`, with every count and the date parts of `as_of`.
-
-        `horizon` is an expression over the probe's columns, for graphs built with `date_hubs`. A value links for
-        that probe unless it was a hub by then. Equal probes must have equal horizons.
-        """
-        extra = [] if horizon is None else [horizon.alias("horizon")]
-        points = materialize(probes.select(*POINT, *extra).dropna().distinct())
-        own_edges = edges_as_of(points, self.edges)
-        if "hub_since" in self.edges.columns:
-            not_yet_hub = F.lit(False) if horizon is None else F.col("hub_since") > F.col("horizon")
-            own_edges = own_edges.where(F.col("hub_since").isNull() | not_yet_hub)
-        elif horizon is not None:
-            raise ValueError("A horizon per probe needs a graph built with date_hubs=True.")
-
-        counts = self._count_flags(self._describe_links(own_edges))
-        zero_filled = [f"coalesce({name}, 0) AS {name}" for name in counts.columns if name not in POINT]
-        spine = balanced_join(probes.select(*POINT), counts, POINT, "left")
+            return StatusTimeline.build(tables.statuses(spec), spec.classed_statuses)
+
+        return cls(*run_concurrently(tables.feed_rows.sparkSession, [prepare_edges, prepare_timeline]), rules)
+
+    def features(self, probes: DataFrame) -> DataFrame:
+        """One row per (entity_id, as_of) row of `probes`, with every count and the date parts of `as_of`."""
+        probes, points = probes.select(*POINT), probe_points(probes)
+        busy = probes.groupBy("entity_id").count().where(F.col("count") > BUSY_PROBES.get(probes.sparkSession))
+        if busy.isEmpty():
+            spine = probes.join(self._count_at_probes(points), POINT, "left")
+        else:
+            listed, points = Lookup.of(busy.select("entity_id")), materialize(points)
+            usual, frequent = (listed.join(points, ["entity_id"], how) for how in ("left_anti", "left_semi"))
+            counts = self._count_at_probes(usual).union(self._carry_counts_forward(frequent, listed))
+            spine = balanced_join(probes, counts, POINT, "left")
+        zero_filled = [f"coalesce({name}, 0) AS {name}" for name in self.rules.counted_flags()]
         return spine.selectExpr(*POINT, *zero_filled).withColumns(date_parts("as_of"))
 
-    def _describe_links(self, own_edges: DataFrame) -> DataFrame:
-        """One row per point and linked entity, with all its facts packed into one long.
+    def _count_at_probes(self, points: DataFrame) -> DataFrame:
+        """Find each point's links afresh. This costs an entity its probes times its links."""
+        links = matches_as_of(points, self.edges).groupBy(*PAIR).agg(F.bit_or(self._match_facts()).alias("facts"))
+        return self._count_flags(links.withColumn("weight", F.lit(1)), POINT)
 
-        This is the largest shuffle of the job, so the rows are kept to four numbers.
+    def _carry_counts_forward(self, points: DataFrame, entities: Lookup) -> DataFrame:
+        """Sum the changes to the counts over time. This costs an entity its probes plus its links' changes.
+
+        A change takes effect just after its moment, so a probe at that very moment sorts before it.
         """
-        spec, bits = self.spec, _fact_bits(self.spec)
-        kind_bit = _pack({kind: F.col("kind") == kind for kind in spec.kinds}, bits)
+        counts = {name: f"coalesce({name}, 0)" for name in self.rules.counted_flags()}
+        changes = self._count_changes(entities).withColumn("is_change", F.lit(True))
+        readings = points.selectExpr("entity_id", "as_of AS moment", "false AS is_change")
+        events = materialize(changes.unionByName(readings, allowMissingColumns=True))
+        totals = running_totals(events, ["moment", "is_change"], counts, by=["entity_id"])
+        return totals.where("NOT is_change").selectExpr("entity_id", "moment AS as_of", *counts)
+
+    def _count_changes(self, entities: Lookup) -> DataFrame:
+        """How the entities' counts change at each `moment`: a link leaves as it was, and enters as it is then."""
+        link = ["entity_id", "link_id"]
+        matches = find_matches(entities.join(self.edges.table, ["entity_id"], "left_semi"), self.edges)
+        spans = materialize(
+            matches.groupBy(*link, "links_until", self._match_facts().alias("facts")).agg(
+                F.expr("min(greatest(start_ts, link_start_ts)) AS since")
+            )
+        )
+        match_moments = spans.selectExpr(*link, "explode(array(since, links_until)) AS moment").dropna()
+        status_changes = Lookup.of(self.timeline.changes().toDF("link_id", "moment").distinct())
+        status_moments = status_changes.fan_out(spans.select(*link).distinct(), ["link_id"])
+        sides = "stack(2, moment, -1, moment + INTERVAL 1 MICROSECOND, 1) AS (as_of, weight)"
+        moments = materialize(match_moments.unionByName(status_moments).distinct()).selectExpr("*", sides)
         links = (
-            find_matches(own_edges.withColumn("kind_bit", kind_bit), self.edges)
-            .groupBy(*PAIR)
-            .agg(F.bit_or(F.col("kind_bit") + _pack(velocity_facts(spec), bits)).alias("facts"))
-            .where(F.col("facts").bitwiseAND(sum(bits[kind] for kind in spec.primary_kinds)) != 0)
+            balanced_join(moments, spans, link)
+            .where("since < as_of AND coalesce(as_of <= links_until, true)")
+            .groupBy(*moments.columns)
+            .agg(F.bit_or("facts").alias("facts"))
         )
-        classed = self.timeline.lookup(links, "link_id", {"classes": _pack(status_facts(F.col("status"), spec), bits)})
-        return classed.select(*POINT, (F.col("facts") + F.coalesce("classes", F.lit(0))).alias("facts"))
+        return self._count_flags(links, ["entity_id", "moment"])
 
-    def _count_flags(self, links: DataFrame) -> DataFrame:
-        """Count links with equal facts first, and widen to one column per flag only after the last shuffle."""
-        facts = {name: F.col("facts").bitwiseAND(bit) != 0 for name, bit in _fact_bits(self.spec).items()}
-        counts = [
-            F.sum(F.when(flag, F.col("alike_ct")).otherwise(0)).alias(f"{name}_ct")
-            for name, flag in feature_flags(facts, self.spec).items()
-        ]
-        alike = links.groupBy(*POINT, "facts").agg(F.count("*").alias("alike_ct"))
-        return alike.repartition(*POINT).groupBy(*POINT).agg(*counts)
+    def _match_facts(self) -> Column:
+        return F.col("kind") + self.rules.velocity_facts(days_apart("start_ts", "link_start_ts"))
+
+    def _count_flags(self, links: DataFrame, by: list[str]) -> DataFrame:
+        """Sum the weights of links with equal facts, and widen to a column per flag only after the last shuffle."""
+        classed = with_link_status(links.where(self.rules.is_link()), self.timeline, self.rules)
+        alike = classed.groupBy(*by, "facts").agg(F.sum("weight").alias("weight"))
+        counts = [f"sum(if({holds}, weight, 0)) AS {name}" for name, holds in self.rules.counted_flags().items()]
+        return alike.repartition(*by).groupBy(*by).agg(*map(F.expr, counts))
 
 
 def feature_schema(probes: DataFrame, spec: LinkSpec = DEFAULT_SPEC) -> T.StructType:
     """The schema of the features of these probes, without computing any."""
-    flags = feature_flags(dict.fromkeys(_fact_bits(spec), F.lit(False)), spec)
-    counts = [T.StructField(f"{name}_ct", T.LongType()) for name in flags]
+    counts = [T.StructField(name, T.LongType()) for name in LinkRules(spec).counted_flags()]
     parts = [T.StructField(name, T.IntegerType()) for name in DATE_PARTS]
     return T.StructType([*[probes.schema[name] for name in POINT], *counts, *parts])
 
@@ -151,18 +160,6 @@ def add_link_features(
     neither on later edges nor on the other probes.
     """
     points = probes.select(F.col(entity_col).alias("entity_id"), F.col(time_col).alias("as_of"))
-    graph = LinkGraph.build(tables, spec, up_to=points, date_hubs=leak_free)
-    just_before = F.col("as_of") - F.expr("INTERVAL 1 MICROSECOND")
-    features = graph.features(points, just_before if leak_free else None)
+    graph = LinkGraph.build(tables, spec, up_to=points, links_until=F.col("hub_since") if leak_free else None)
+    features = graph.features(points)
     return features.toDF(entity_col, time_col, *features.columns[2:])
-
-
-def _fact_bits(spec: LinkSpec) -> dict[str, int]:
-    names = [*spec.kinds, *spec.velocities, *spec.status_classes]
-    if len(set(names)) < len(names) or len(names) > 63:
-        raise ValueError("Kinds, velocity flags and status classes need distinct names, and at most 63 in all.")
-    return {name: 1 << place for place, name in enumerate(names)}
-
-
-def _pack(facts: Facts, bits: dict[str, int]) -> Column:
-    return sum((F.when(holds, bits[name]).otherwise(0) for name, holds in facts.items()), F.lit(0).cast("bigint"))

@@ -1,21 +1,18 @@
 """The rules that class a link.
 
-The rules are written over *facts*: non-null Boolean columns, keyed by name, that tell which kinds the two entities
-share, which velocity flags they have, and which status classes the linked entity is in.
+All that is known about a link are its *facts*: which kinds the two entities share, which velocity flags they have,
+and which status classes the linked entity is in. They are packed into the bits of one long, the column `facts`,
+which keeps the largest shuffles narrow. Each flag is a SQL condition on that column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import any_of
+from riskloom.functions.columns import constant
 from riskloom.operators.links.spec import LinkSpec
 
-Facts = Mapping[str, Column]
-
 ADDRESSES = ("address_business", "address_home", "address_mail")
 NAMES = ("name_dba", "name_legal")
 PHONES = ("phone_business", "phone_home")
@@ -27,64 +24,95 @@ CROSSED_WITH_WEAK = ("fraud", "fraud_manual_decline", "decline", "credit")
 CROSSED_WITH_VELOCITY = ("bad", "fraud", "decline", "suspicious_1", "suspicious_4")
 
 
-def status_facts(status: Column, spec: LinkSpec) -> dict[str, Column]:
-    """Which classes a status is in. A null or unlisted status is in none."""
-    return {name: F.coalesce(status.isin(*codes), F.lit(False)) for name, codes in spec.status_classes.items()}
-
-
-def status_flags(facts: Facts, spec: LinkSpec) -> dict[str, Column]:
-    """The linked entity's status classes, alone and crossed with the strength of the link."""
-
-    def only(kinds: Sequence[str]) -> Column:
-        return _shares(facts, *kinds) & ~_shares(facts, *[kind for kind in spec.kinds if kind not in kinds])
-
-    weak_links = {"ip_only": only(["ip"]), "address_only": only(ADDRESSES)}
-    weak = any_of(weak_links.values())
-    return {
-        **weak_links,
-        **{name: facts[name] for name in spec.status_classes},
-        **{f"{name}_weak": facts[name] & weak for name in CROSSED_WITH_WEAK},
-        "credit_strong": facts["credit"] & _shares(facts, *STRONG),
-    }
-
-
-def relationship_flags(facts: Facts, spec: LinkSpec) -> dict[str, Column]:
-    """What the two entities are to each other. Shared infrastructure without a shared identity is suspicious."""
-    bad, strangers = facts["bad"], ~_shares(facts, *IDENTITY)
-    same_infrastructure = strangers & _shares(facts, *INFRASTRUCTURE)
-    same_account = strangers & facts["bank_account"]
-    same_home = facts["address_home"] & _shares(facts, *PHONES, "ip")
-    both_names = facts["name_dba"] & facts["name_legal"]
-    relationships = {
-        "individual": _shares(facts, "bank_account", "taxid_person", "owner"),
-        "household": ~facts["owner_lastname"] & (facts["bank_account"] | same_home),
-        "business": both_names | _shares(facts, "taxid_business", "address_business", "url"),
-    }
-    flags = {
-        "suspicious_1": same_infrastructure,
-        "suspicious_2": same_account & bad,
-        "suspicious_3": same_account,
-        "suspicious_4": same_infrastructure & bad,
-    }
-    for name, holds in relationships.items():
-        flags |= {name: holds, f"{name}_bad": holds & bad}
-    known = {**facts, **flags}
-    for name in CROSSED_WITH_VELOCITY:
-        flags |= {f"{velocity}_{name}": facts[velocity] & known[name] for velocity in spec.velocities}
-    return flags
-
-
-def feature_flags(facts: Facts, spec: LinkSpec) -> dict[str, Column]:
-    """Every flag that is counted as a link feature, in the order of the feature table."""
-    return {
-        "link": F.lit(True),
-        **{name: facts[name] for name in spec.velocities},
-        **status_flags(facts, spec),
-        **relationship_flags(facts, spec),
-        **{kind: facts[kind] for kind in spec.kinds},
-        "name": _shares(facts, *NAMES),
-    }
-
-
-def _shares(facts: Facts, *kinds: str) -> Column:
-    return any_of(facts[kind] for kind in kinds)
+class LinkRules:
+    """The facts and flags of one spec."""
+
+    def __init__(self, spec: LinkSpec) -> None:
+        names = [*spec.kinds, *spec.velocities, *spec.status_classes]
+        if len(set(names)) < len(names) or len(names) > 63:
+            raise ValueError("Kinds, velocity flags and status classes need distinct names, and at most 63 in all.")
+        self.spec = spec
+        self.bits = {name: 1 << place for place, name in enumerate(names)}
+
+    def kind_fact(self, kind: str) -> Column:
+        """The fact of sharing the kind that a column names."""
+        return constant({name: self.bits[name] for name in self.spec.kinds}, "map<string, bigint>")[F.col(kind)]
+
+    def velocity_facts(self, days_apart: Column) -> Column:
+        """The facts of a match in which the two entities took up the value this many days apart."""
+        windows = self.spec.velocities.items()
+        return sum((F.when(days_apart <= days, self.bits[name]).otherwise(0) for name, days in windows), F.lit(0))
+
+    def status_facts(self, status: str) -> Column:
+        """The facts of the status in a column. A null or unlisted status is in no class."""
+        classes = {
+            code: sum(self.bits[name] for name, codes in self.spec.status_classes.items() if code in codes)
+            for code in self.spec.classed_statuses
+        }
+        return F.coalesce(constant(classes, "map<string, bigint>")[F.col(status)], F.lit(0))
+
+    def counted_facts(self) -> Column:
+        """The facts of a row that has a count for each kind and velocity flag."""
+        names = (*self.spec.kinds, *self.spec.velocities)
+        return F.expr(" | ".join(f"if({name} > 0, {self.bits[name]}L, 0L)" for name in names))
+
+    def any(self, *names: str) -> str:
+        """The condition that at least one of the facts holds."""
+        return f"((facts & {sum(self.bits[name] for name in names)}L) != 0)"
+
+    def is_link(self) -> str:
+        """The condition that the shared kinds are enough to make a link."""
+        return self.any(*self.spec.primary_kinds)
+
+    def status_flags(self) -> dict[str, str]:
+        """The linked entity's status classes, alone and crossed with the strength of the link."""
+        has = self.any
+
+        def only(*kinds: str) -> str:
+            return f"{has(*kinds)} AND NOT {has(*[kind for kind in self.spec.kinds if kind not in kinds])}"
+
+        weak = f"({only('ip')} OR {only(*ADDRESSES)})"
+        return {
+            "ip_only": only("ip"),
+            "address_only": only(*ADDRESSES),
+            **{name: has(name) for name in self.spec.status_classes},
+            **{f"{name}_weak": f"{has(name)} AND {weak}" for name in CROSSED_WITH_WEAK},
+            "credit_strong": f"{has('credit')} AND {has(*STRONG)}",
+        }
+
+    def relationship_flags(self) -> dict[str, str]:
+        """What the two entities are to each other. Shared infrastructure without a shared identity is suspicious."""
+        has = self.any
+        same_infrastructure = f"NOT {has(*IDENTITY)} AND {has(*INFRASTRUCTURE)}"
+        same_account = f"NOT {has(*IDENTITY)} AND {has('bank_account')}"
+        same_home = f"{has('address_home')} AND {has(*PHONES, 'ip')}"
+        both_names = f"{has('name_dba')} AND {has('name_legal')}"
+        relationships = {
+            "individual": has("bank_account", "taxid_person", "owner"),
+            "household": f"NOT {has('owner_lastname')} AND ({has('bank_account')} OR {same_home})",
+            "business": f"({has('taxid_business', 'address_business', 'url')} OR {both_names})",
+        }
+        flags = {
+            "suspicious_1": same_infrastructure,
+            "suspicious_2": f"{same_account} AND {has('bad')}",
+            "suspicious_3": same_account,
+            "suspicious_4": f"{same_infrastructure} AND {has('bad')}",
+        }
+        for name, holds in relationships.items():
+            flags |= {name: holds, f"{name}_bad": f"{holds} AND {has('bad')}"}
+        for name in CROSSED_WITH_VELOCITY:
+            holds = flags.get(name) or has(name)
+            flags |= {f"{velocity}_{name}": f"{has(velocity)} AND {holds}" for velocity in self.spec.velocities}
+        return flags
+
+    def counted_flags(self) -> dict[str, str]:
+        """Every flag that is counted as a link feature, by the name of its count and in the order of the table."""
+        flags = {
+            "link": "true",
+            **{name: self.any(name) for name in self.spec.velocities},
+            **self.status_flags(),
+            **self.relationship_flags(),
+            **{kind: self.any(kind) for kind in self.spec.kinds},
+            "name": self.any(*NAMES),
+        }
+        return {f"{name}_ct": holds for name, holds in flags.items()}

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from riskloom.functions.columns import count_true
+from riskloom.functions.columns import constant, count_true
 from riskloom.functions.dates import DATE_PARTS
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.limits import collect_at_most
@@ -32,50 +33,45 @@ def backfill(
     stop_after: int | None = None,
     redo: Sequence[str] = (),
 ) -> DataFrame:
-    """Fill the dated table `<folder>/features` one calendar month at a time, and return it as stored.
+    """Fill the dated table `<folder>/features` in batches of a calendar month, and return it as stored.
 
-    Each month is a batch with its own horizon: hubs are judged at its latest probe. Hubs are dated once, so
-    several batches share one pass over the graph. A batch enters the ledger `<folder>/finished` only after its
-    days are written, and a restart skips the batches in the ledger. `stop_after` limits the batches done in this
-    call, and `redo` names finished ones, like '2021-03', to write again.
+    Each batch has its own horizon: holders are counted up to its latest probe. A hub thus links up to the last horizon
+    before it became one, so one graph serves all batches and several share a pass. A batch enters the ledger
+    `<folder>/finished` only after its days are written, and a restart skips the batches in the ledger. `stop_after`
+    limits the batches done in this call, and `redo` names finished ones, like '2021-03', to write again.
     """
     spark = probes.sparkSession
     table_path, ledger_path = f"{folder}/features", f"{folder}/finished"
-    dated = probes.where(F.col("as_of").isNotNull()).select(
-        *POINT, F.format_string("%04d-%02d", F.year("as_of"), F.month("as_of")).alias("batch")
-    )
-    horizons = materialize(dated.groupBy("batch").agg(F.max("as_of").alias("latest_probe")))
-    batches = {row.batch for row in collect_at_most(horizons.select("batch"), MAX_MONTHS, "months")}
+    dated = probes.where("as_of IS NOT NULL").withColumn("batch", F.date_format(F.to_date("as_of"), "yyyy-MM"))
+    horizons = dict(collect_at_most(dated.groupBy("batch").agg(F.max("as_of").cast("string")), MAX_MONTHS, "months"))
     ledger = read_stored(spark, ledger_path, as_struct(LEDGER_SCHEMA)).distinct()
     finished = {row.batch for row in collect_at_most(ledger, MAX_MONTHS, "months")} - set(redo)
-    pending = sorted(batches - finished)[:stop_after]
-
-    graph = LinkGraph.build(tables, spec, up_to=dated.where(F.col("batch").isin(pending)), date_hubs=True)
-    for start in range(0, len(pending), batches_per_pass):
-        in_pass = pending[start : start + batches_per_pass]
-        rows = dated.where(F.col("batch").isin(in_pass)).join(F.broadcast(horizons), "batch")
-        features = graph.features(rows, horizon=F.col("latest_probe"))
-        replace_partitions(features, table_path, DATE_PARTS)
-        literal_table(spark, zip(in_pass), LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path)
+
+    if pending := sorted(horizons.keys() - finished)[:stop_after]:
+        times = constant([horizons[batch] for batch in pending], "array<string>")
+        earlier = F.filter(times.cast(T.ArrayType(probes.schema["as_of"].dataType)), lambda ts: ts < F.col("hub_since"))
+        graph = LinkGraph.build(tables, spec, dated.where(F.col("batch").isin(pending)), F.array_max(earlier))
+        for start in range(0, len(pending), batches_per_pass):
+            in_pass = pending[start : start + batches_per_pass]
+            replace_partitions(graph.features(dated.where(F.col("batch").isin(in_pass))), table_path, DATE_PARTS)
+            literal_table(spark, zip(in_pass), LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path)
     return read_stored(spark, table_path, feature_schema(probes, spec))
 
 
-def changes_from_late_edges(
-    stored: DataFrame, before: LinkGraph, after: LinkGraph, late_rows: DataFrame
-) -> DataFrame:
-    """The new feature rows that differ from `stored`, each with its old counts (`old_*`) and `changed_ct`.
+def changes_from_late_edges(stored: DataFrame, before: LinkGraph, after: LinkGraph, late_rows: DataFrame) -> DataFrame:
+    """The new feature rows that differ from `stored`, each with its old counts (`old`) and `changed_ct`.
 
     Only probes of entities that hold a value touched by a late row are recomputed. Holders are looked up in both
     graphs, because a late row can turn a value into a hub and so take links away.
     """
-    touched = trusted_edges(late_rows, after.spec).select(*VALUE).distinct()
-    edges = before.edges.select("entity_id", *VALUE).union(after.edges.select("entity_id", *VALUE))
-    affected = edges.join(touched, VALUE, "left_semi").select("entity_id").distinct()
+    late_edges = trusted_edges(late_rows, after.rules.spec).withColumn("kind", after.rules.kind_fact("kind"))
+    edges = before.edges.table.union(after.edges.table)
+    affected = edges.join(late_edges.select(*VALUE).distinct(), VALUE, "left_semi").select("entity_id").distinct()
     old = materialize(lookup_join(stored, affected, ["entity_id"], "left_semi"))
 
     counts = count_columns(stored)
-    old_counts = old.select(*POINT, *[F.col(name).alias(f"old_{name}") for name in counts])
-    changed_ct = count_true(F.expr(f"{name} != old_{name}") for name in counts)
+    old_counts = old.selectExpr(*POINT, f"struct({', '.join(counts)}) AS old")
+    changed_ct = count_true(f"{name} != old.{name}" for name in counts)
     return after.features(old).join(old_counts, POINT).withColumn("changed_ct", changed_ct).where("changed_ct > 0")
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from riskloom.operators.joins import balanced_join
 
 
-def with_later_status(probes: DataFrame, history: DataFrame, statuses: Sequence[str], days: int, name: str) -> DataFrame:
+def with_later_status(
+    probes: DataFrame, history: DataFrame, statuses: Sequence[str], days: int, name: str
+) -> DataFrame:
     """Add a 0/1 column: whether one of `statuses` started from `as_of` to `days` later, both ends included.
 
     Time is cut into periods as long as that window. The window then covers the tail of the probe's period and the

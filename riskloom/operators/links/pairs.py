@@ -6,83 +6,71 @@ than the hub degree, which bounds the fan-out of the join from an entity's value
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import any_of
 from riskloom.functions.dates import days_apart
 from riskloom.operators.intervals import StatusTimeline
-from riskloom.operators.joins import balanced_join
+from riskloom.operators.joins import Lookup
 from riskloom.operators.links.edges import VALUE
-from riskloom.operators.links.flags import Facts, status_facts
+from riskloom.operators.links.flags import LinkRules
 from riskloom.operators.links.spec import LinkSpec
 
 POINT = ["entity_id", "as_of"]
 PAIR = [*POINT, "link_id"]
 
-# These joins multiply rows, so their shards are far smaller than those of a lookup.
-FAN_OUT_SHARD_ROWS = 5_000
-
 
 def probe_points(probes: DataFrame) -> DataFrame:
     """The distinct dated probes."""
     return probes.select(*POINT).dropna().distinct()
 
 
-def edges_as_of(points: DataFrame, edges: DataFrame) -> DataFrame:
+def edges_as_of(points: DataFrame, edges: Lookup) -> DataFrame:
     """Each point with the edges of its entity that started strictly before it. An edge that has ended still counts."""
-    joined = balanced_join(points, edges, ["entity_id"], shard_rows=FAN_OUT_SHARD_ROWS)
-    return joined.where(F.col("start_ts") < F.col("as_of"))
+    return edges.fan_out(points, ["entity_id"]).where("start_ts < as_of AND coalesce(as_of <= links_until, true)")
 
 
 def attributes_at(points: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per point and value that its entity had by then."""
-    return edges_as_of(points, edges).groupBy(*POINT, *VALUE).agg(
+    return edges_as_of(points, Lookup.of(edges)).groupBy(*POINT, "kind", "attr_value").agg(
         F.min("start_ts").alias("first_seen"), F.max("start_ts").alias("last_seen"), F.count("*").alias("source_ct")
     )
 
 
-def find_matches(own_edges: DataFrame, edges: DataFrame, *carried: str) -> DataFrame:
-    """Join rows of `edges_as_of` to the earlier edges of other entities with the same value.
-
-    The other edge's entity, start and `carried` columns come back as `link_id`, `link_start_ts` and so on.
-    """
-    others = edges.select(
-        *VALUE,
-        F.col("entity_id").alias("link_id"),
-        *[F.col(name).alias(f"link_{name}") for name in ("start_ts", *carried)],
-    )
-    joined = balanced_join(own_edges, others, VALUE, shard_rows=FAN_OUT_SHARD_ROWS)
-    return joined.where((F.col("link_id") != F.col("entity_id")) & (F.col("link_start_ts") < F.col("as_of")))
+def find_matches(own_edges: DataFrame, edges: Lookup) -> DataFrame:
+    """Join edges to those of other entities with the same value, which come back as `link_id` and `link_start_ts`."""
+    others = edges.select(*VALUE, "entity_id AS link_id", "start_ts AS link_start_ts")
+    return others.fan_out(own_edges, VALUE).where("link_id != entity_id")
 
 
-def velocity_facts(spec: LinkSpec) -> dict[str, Column]:
-    """For a match, whether the two entities took up the value within each velocity window of one another."""
-    return {name: days_apart("start_ts", "link_start_ts") <= days for name, days in spec.velocities.items()}
+def matches_as_of(points: DataFrame, edges: Lookup) -> DataFrame:
+    """Each point's matches in which both edges started strictly before it."""
+    return find_matches(edges_as_of(points, edges).drop("links_until"), edges).where("link_start_ts < as_of")
 
 
 def count_matches(points: DataFrame, edges: DataFrame, spec: LinkSpec) -> DataFrame:
     """One row per point and linked entity, with its matches of each kind and its 0/1 velocity flags."""
-    counted = edges.groupBy(*VALUE, "entity_id", "start_ts").agg(F.count("*").alias("edge_ct"))
-    match_ct = F.col("edge_ct") * F.col("link_edge_ct")
-    return (
-        find_matches(edges_as_of(points, counted), counted, "edge_ct")
-        .groupBy(*PAIR)
-        .agg(
-            *[F.sum(F.when(F.col("kind") == kind, match_ct).otherwise(0)).alias(kind) for kind in spec.kinds],
-            *[F.max(holds.cast("int")).alias(name) for name, holds in velocity_facts(spec).items()],
-        )
-        .where(any_of(F.col(kind) > 0 for kind in spec.primary_kinds))
+    rules = LinkRules(spec)
+    coded = Lookup.of(edges.withColumn("kind", rules.kind_fact("kind")))
+    # Most pairs share one kind, so they are widened to a column per kind only after the last shuffle.
+    by_kind = matches_as_of(points, coded).groupBy(*PAIR, "kind").agg(
+        F.count("*").alias("match_ct"), F.min(days_apart("start_ts", "link_start_ts")).alias("days_apart")
     )
+    counts = [f"sum(if(kind = {rules.bits[kind]}, match_ct, 0)) AS {kind}" for kind in spec.kinds]
+    velocities = [f"int(min(days_apart) <= {days}) AS {name}" for name, days in spec.velocities.items()]
+    pairs = by_kind.repartition(*PAIR).groupBy(*PAIR).agg(*map(F.expr, counts + velocities))
+    return pairs.where(" OR ".join(f"{kind} > 0" for kind in spec.primary_kinds))
 
 
-def flag_pairs(
-    pairs: DataFrame, timeline: StatusTimeline, rules: Callable[[Facts, LinkSpec], Facts], spec: LinkSpec
-) -> DataFrame:
-    """For rows of `count_matches`: the linked entity's status at the time, and the 0/1 flags that `rules` define."""
-    facts = {name: F.col(name) > 0 for name in (*spec.kinds, *spec.velocities)} | status_facts(F.col("status"), spec)
-    return timeline.lookup(pairs, "link_id", {"status": F.col("status")}).select(
-        *PAIR, "status", *[flag.cast("int").alias(name) for name, flag in rules(facts, spec).items()]
-    )
+def with_link_status(links: DataFrame, timeline: StatusTimeline, rules: LinkRules) -> DataFrame:
+    """Add the `status` of `link_id` at `as_of`, and its classes to the link's `facts`."""
+    found = timeline.lookup(links, "link_id", reread=False)
+    return found.withColumn("facts", F.col("facts") + rules.status_facts("status"))
+
+
+def flag_pairs(pairs: DataFrame, timeline: StatusTimeline, rules: LinkRules, flags: Mapping[str, str]) -> DataFrame:
+    """For rows of `count_matches`: the linked entity's status at the time, and some of the rules' flags as 0 or 1."""
+    links = with_link_status(pairs.select(*PAIR, rules.counted_facts().alias("facts")), timeline, rules)
+    return links.selectExpr(*PAIR, "status", *[f"int({holds}) AS {name}" for name, holds in flags.items()])

@@ -66,7 +66,13 @@ class LinkSpec:
 
     @property
     def primary_kinds(self) -> list[str]:
+        """The kinds that make a link on their own."""
         return [kind for kind in self.kinds if kind not in self.secondary_kinds]
 
+    @property
+    def classed_statuses(self) -> list[str]:
+        """The statuses that are in some class."""
+        return sorted({code for codes in self.status_classes.values() for code in codes})
+
 
 DEFAULT_SPEC = LinkSpec()

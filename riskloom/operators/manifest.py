@@ -1,21 +1,23 @@
 """The column manifest: how each column of a table is to be treated, and which role it plays in a model.
 
 A manifest is proposed from the data, edited per project, validated, and then drives feature building. It is a
-small frame with one row per project and column, and all projects are handled together.
+small frame with one row per project and column, and all projects are handled together. The statistics that the
+rules need come to one number per column, so they are gathered and become constants of the plan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.columns import column, columns_of_type
+from riskloom.functions.columns import column, columns_of_type, constant
 from riskloom.operators.limits import collect_at_most
-from riskloom.operators.profile import column_profile, describe_schema, missing_by_column
+from riskloom.operators.profile import column_profile, describe_schema, distinct_lower_bounds, missing_by_column
 from riskloom.operators.relational import is_complete
-from riskloom.sources.tables import literal_table
-from riskloom.workspace import materialize
 
 # Treatments and roles, as users write them.
 TEXT, NUMERIC, CATEGORICAL, IGNORE = "text", "numeric", "categorical", "Ignore"
@@ -30,16 +32,28 @@ MAX_CATEGORY_LEVELS = 1000
 MAX_INDICATOR_LEVELS = 10
 MAX_USUAL_CLASSES = 100
 MAX_MISSING_RATE = 0.2
-MAX_PROJECTS = 10_000
+MAX_COLUMNS = 100_000
+MAX_PREDICTOR_SETS = 10_000
 
 
 class ManifestError(ValueError):
     """A manifest cannot be used to build a model."""
 
 
-def infer_manifest(df: DataFrame, id_suffix: str = "_id", max_levels: int = MAX_CATEGORY_LEVELS) -> DataFrame:
-    """Propose a treatment and a role for every column. No label is guessed, and free text starts out ignored."""
-    name, level_ct = F.col("column_name"), F.col("distinct_ct")
+def infer_manifest(
+    df: DataFrame, id_suffix: str = "_id", max_levels: int = MAX_CATEGORY_LEVELS, count_text: bool = True
+) -> DataFrame:
+    """Propose a treatment and a role for every column. No label is guessed, and free text starts out ignored.
+
+    Counting the distinct values of free text shuffles all of it. Without `count_text`, a column that is proven to
+    have more than `max_levels` keeps that lower bound as its `distinct_ct`; the proposal is the same.
+    """
+    strings = columns_of_type(df, T.StringType)
+    counts = {} if count_text else _statistic(distinct_lower_bounds, "distinct_ct", df, strings)
+    in_doubt = [name for name in strings if counts.get(name, 0) <= max_levels]
+    level_ct = _by_column(counts | _statistic(column_profile, "distinct_ct", df, in_doubt), "bigint")
+
+    name = F.col("column_name")
     treatment = (
         F.when(name.isin(columns_of_type(df, T.NumericType)), NUMERIC)
         .when(level_ct > max_levels, TEXT)
@@ -51,8 +65,9 @@ def infer_manifest(df: DataFrame, id_suffix: str = "_id", max_levels: int = MAX_
         .when(name.endswith(id_suffix), IDENTIFIER)
         .otherwise(PREDICTOR)
     )
-    profiled = describe_schema(df).join(_distinct_counts(df, columns_of_type(df, T.StringType)), "column_name", "left")
-    return profiled.select(name, "data_type", level_ct, treatment.alias("treatment"), role.alias("role"))
+    return describe_schema(df).select(
+        name, "data_type", level_ct.alias("distinct_ct"), treatment.alias("treatment"), role.alias("role")
+    )
 
 
 def apply_edits(inferred: DataFrame, edits: DataFrame) -> DataFrame:
@@ -61,68 +76,63 @@ def apply_edits(inferred: DataFrame, edits: DataFrame) -> DataFrame:
     Treatment, role and encoding each take the non-null edit with the highest `edit_id`. Edits of unknown columns
     are ignored.
     """
-
-    def latest(field: str) -> Column:
-        return F.max_by(field, F.when(F.col(field).isNotNull(), F.col("edit_id")))
-
-    proposal = inferred.agg(F.collect_list(F.struct("column_name", "data_type", "treatment", "role"))).scalar()
-    proposed = edits.select("project").distinct().withColumn("columns", proposal).select("project", F.inline("columns"))
-    chosen = edits.groupBy("project", "column_name").agg(
-        latest("treatment").alias("new_treatment"), latest("role").alias("new_role"), latest("encoding").alias("encoding")
-    )
-    treatment, role = F.coalesce("new_treatment", "treatment"), F.coalesce("new_role", "role")
-    return proposed.join(chosen, ["project", "column_name"], "left").select(
-        "project",
-        "column_name",
-        "data_type",
-        treatment.alias("treatment"),
-        role.alias("role"),
-        "encoding",
-        ((treatment != F.col("treatment")) | (role != F.col("role"))).alias("is_edited"),
+    proposal = [row.asDict() for row in collect_at_most(inferred, MAX_COLUMNS, "columns")]
+    fields = ("treatment", "role", "encoding")
+    latest = [f"max_by({field}, edit_id) FILTER (WHERE {field} IS NOT NULL) AS {field}" for field in fields]
+    is_known = F.col("column_name").isin([row["column_name"] for row in proposal])
+    return (
+        edits.groupBy("project", "column_name")
+        .agg(F.expr(f"struct({', '.join(latest)}) AS edit"))
+        .groupBy("project")
+        .agg(F.map_from_entries(F.collect_list(F.when(is_known, F.struct("column_name", "edit")))).alias("edits"))
+        .select("*", F.inline(constant(proposal, f"array<{inferred.schema.simpleString()}>")))
+        .withColumn("edit", F.expr("edits[column_name]"))
+        .selectExpr(
+            "project",
+            "column_name",
+            "data_type",
+            "coalesce(edit.treatment, treatment) AS treatment",
+            "coalesce(edit.role, role) AS role",
+            "edit.encoding",
+            "coalesce(edit.treatment != treatment OR edit.role != role, false) AS is_edited",
+        )
     )
 
 
 def validate_manifests(df: DataFrame, manifests: DataFrame) -> DataFrame:
     """Every `finding` of every project, with its `severity` and `found_ct`. A sound project has no rows."""
     is_label = F.col("role").isin(*LABEL_ROLES)
-    is_number = F.col("column_name").isin(columns_of_type(df, T.NumericType))
-    projects = _with_distinct_counts(df, manifests, is_label).groupBy("project").agg(
-        F.count_if(F.col("role") == PREDICTOR).alias("predictor_ct"),
-        F.count_if((F.col("treatment") == "") | (F.col("role") == "")).alias("blank_ct"),
+    is_measure = (F.col("role") == REGRESSION_LABEL) & F.col("column_name").isin(columns_of_type(df, T.NumericType))
+    projects = _with_distinct_counts(df, manifests, is_label & ~is_measure).groupBy("project").agg(
+        F.expr(f"count_if(role = '{PREDICTOR}') AS predictor_ct"),
+        F.expr("count_if(treatment = '' OR role = '') AS blank_ct"),
         F.count_if(is_label).alias("label_ct"),
-        F.max(F.when(is_label, F.col("role"))).alias("label_role"),
-        F.bool_or(is_label & is_number).alias("label_is_number"),
+        F.when(F.count_if(is_label) == 1, F.max(F.when(is_label, F.col("role")))).alias("sole_label"),
+        F.bool_or(is_measure).alias("is_measure"),
         F.max("distinct_ct").alias("class_ct"),
     )
-
-    def sole_label(role: str) -> Column:
-        return (F.col("label_ct") == 1) & (F.col("label_role") == role)
-
     rules = [
-        ("no_predictor", "error", "predictor_ct", F.col("predictor_ct") == 0),
-        ("blank_cell", "error", "blank_ct", F.col("blank_ct") > 0),
-        ("no_label", "error", "label_ct", F.col("label_ct") == 0),
-        ("several_labels", "error", "label_ct", F.col("label_ct") > 1),
-        ("label_not_numeric", "error", "class_ct", sole_label(REGRESSION_LABEL) & ~F.col("label_is_number")),
-        ("label_not_binary", "error", "class_ct", sole_label(BINARY_LABEL) & (F.col("class_ct") != 2)),
-        ("many_classes", "notice", "class_ct", sole_label(MULTICLASS_LABEL) & (F.col("class_ct") > MAX_USUAL_CLASSES)),
+        "'no_predictor', 'error', predictor_ct, predictor_ct = 0",
+        "'blank_cell', 'error', blank_ct, blank_ct > 0",
+        "'no_label', 'error', label_ct, label_ct = 0",
+        "'several_labels', 'error', label_ct, label_ct > 1",
+        f"'label_not_numeric', 'error', class_ct, sole_label = '{REGRESSION_LABEL}' AND NOT is_measure",
+        f"'label_not_binary', 'error', class_ct, sole_label = '{BINARY_LABEL}' AND class_ct != 2",
+        f"'many_classes', 'notice', class_ct, sole_label = '{MULTICLASS_LABEL}' AND class_ct > {MAX_USUAL_CLASSES}",
     ]
-    cells = [cell for name, severity, count, holds in rules for cell in (F.lit(name), F.lit(severity), count, holds)]
-    checked = projects.select(
-        "project", F.stack(F.lit(len(rules)), *cells).alias("finding", "severity", "found_ct", "holds")
-    )
-    return checked.where("holds").drop("holds")
+    checks = f"stack({len(rules)}, {', '.join(rules)}) AS (finding, severity, found_ct, holds)"
+    return projects.selectExpr("project", checks).where("holds").drop("holds")
 
 
 def with_validity(manifests: DataFrame, findings: DataFrame) -> DataFrame:
     """Add `is_valid`, which is true for projects without errors."""
-    failed = findings.where(F.col("severity") == "error").select("project", F.lit(False).alias("is_valid")).distinct()
+    failed = findings.where("severity = 'error'").selectExpr("project", "false AS is_valid").distinct()
     return manifests.join(failed, "project", "left").fillna(True, ["is_valid"])
 
 
 def require_valid(df: DataFrame, manifest: DataFrame) -> None:
     """Raise `ManifestError` if one project's manifest has errors against this data."""
-    errors = validate_manifests(df, manifest).where(F.col("severity") == "error").select("finding").distinct()
+    errors = validate_manifests(df, manifest).where("severity = 'error'")
     if found := sorted(row.finding for row in errors.collect()):
         raise ManifestError(f"The manifest has errors: {', '.join(found)}.")
 
@@ -135,12 +145,12 @@ def report_manifests(df: DataFrame, manifests: DataFrame) -> DataFrame:
         .when(F.col("distinct_ct") > MAX_INDICATOR_LEVELS, MANY_LEVELS_ENCODING)
         .otherwise(FEW_LEVELS_ENCODING)
     )
-    return _with_distinct_counts(df, manifests, is_category).join(missing_by_column(df), "column_name").select(
+    return _with_distinct_counts(df, manifests, is_category).select(
         "project",
         "column_name",
         "treatment",
         "role",
-        F.when(F.col("role").isin(PREDICTOR, *LABEL_ROLES), F.col("missing_rate")).alias("missing_rate"),
+        F.when(F.col("role").isin(PREDICTOR, *LABEL_ROLES), _missing_rate(df)).alias("missing_rate"),
         "distinct_ct",
         recommended.alias("recommended"),
         F.coalesce("encoding", recommended).alias("encoding"),
@@ -150,33 +160,37 @@ def report_manifests(df: DataFrame, manifests: DataFrame) -> DataFrame:
 def select_predictors(df: DataFrame, manifests: DataFrame, max_missing: float = MAX_MISSING_RATE) -> DataFrame:
     """The numeric and categorical predictors. `is_kept` tells whether the rounded missing rate is under the limit."""
     predictors = manifests.where((F.col("role") == PREDICTOR) & F.col("treatment").isin(NUMERIC, CATEGORICAL))
-    return predictors.join(missing_by_column(df), "column_name").select(
-        "project", "column_name", "missing_rate", (F.col("missing_rate") < max_missing).alias("is_kept")
-    )
+    rated = predictors.select("project", "column_name", _missing_rate(df).alias("missing_rate"))
+    return rated.withColumn("is_kept", F.col("missing_rate") < max_missing)
 
 
 def with_complete_counts(df: DataFrame, selection: DataFrame) -> DataFrame:
     """Add how many rows are complete in each project's kept predictors, and how many are not, from one scan."""
-    selection = materialize(selection)
-    kept = selection.groupBy("project").agg(F.collect_list(F.when(F.col("is_kept"), F.col("column_name"))))
-    projects = collect_at_most(kept, MAX_PROJECTS, "projects") or [("", [])]
-    tallies = [
-        F.struct(F.lit(project).alias("project"), F.count_if(is_complete(df, names)).alias("complete_ct"))
-        for project, names in projects
-    ]
-    counts = df.agg(F.count("*").alias("row_ct"), F.array(*tallies).alias("tallies")).select("row_ct", F.inline("tallies"))
-    dropped_ct = F.col("row_ct") - F.col("complete_ct")
-    return selection.join(counts, "project").withColumn("dropped_ct", dropped_ct).drop("row_ct")
+    kept = F.expr("sort_array(collect_list(if(is_kept, column_name, NULL)) OVER (PARTITION BY project))")
+    projects = selection.withColumn("kept", kept)
+    sets = [row.kept for row in collect_at_most(projects.select("kept").distinct(), MAX_PREDICTOR_SETS, "selections")]
+    row_ct, *complete_cts = df.agg(F.count("*"), *[F.count_if(is_complete(df, names)) for names in sets]).first()
+    set_no = F.array_position(constant(sets, "array<array<string>>"), F.col("kept")) - 1
+    complete_ct = constant(complete_cts, "array<bigint>")[set_no]
+    return projects.withColumns({"complete_ct": complete_ct, "dropped_ct": row_ct - complete_ct}).drop("kept")
+
+
+def _statistic(
+    profile: Callable[[DataFrame], DataFrame], statistic: str, df: DataFrame, names: Sequence[str]
+) -> dict[str, Any]:
+    return dict(profile(df.select(*map(column, names))).select("column_name", statistic).collect()) if names else {}
+
+
+def _by_column(values: dict[str, Any], kind: str) -> Column:
+    return constant(values, f"map<string, {kind}>")[F.col("column_name")]
 
 
-def _distinct_counts(df: DataFrame, names: list[str]) -> DataFrame:
-    if not names:
-        return literal_table(df.sparkSession, [], "column_name string, distinct_ct bigint")
-    return column_profile(df.select(*map(column, names))).select("column_name", "distinct_ct")
+def _missing_rate(df: DataFrame) -> Column:
+    return _by_column(_statistic(missing_by_column, "missing_rate", df, df.columns), "double")
 
 
 def _with_distinct_counts(df: DataFrame, manifests: DataFrame, wanted: Column) -> DataFrame:
     """Add `distinct_ct` to the wanted rows only. Exact counts shuffle values, so other columns are not counted."""
-    listed = manifests.where(wanted & F.col("column_name").isin(df.columns)).select("column_name").distinct()
-    counts = _distinct_counts(df, sorted(row.column_name for row in listed.take(len(df.columns))))
-    return manifests.join(counts, "column_name", "left").withColumn("distinct_ct", F.when(wanted, F.col("distinct_ct")))
+    names = manifests.where(wanted & F.col("column_name").isin(df.columns)).agg(F.collect_set("column_name")).first()[0]
+    counts = _statistic(column_profile, "distinct_ct", df, sorted(names))
+    return manifests.withColumn("distinct_ct", F.when(wanted, _by_column(counts, "bigint")))

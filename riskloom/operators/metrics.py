@@ -7,32 +7,51 @@ for positives. Where order matters, ties go to the smaller `key`.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column
+from riskloom.functions.columns import column, constant, group_key, quoted
 from riskloom.functions.numbers import safe_ratio
-from riskloom.operators.ordering import running_totals, with_rank
+from riskloom.operators.joins import Lookup
+from riskloom.operators.ordering import cumulative_tally, falling, running_totals, top_k, with_rank
+
+# The precision at a rank: as it is, and as it would be with all positives first or last.
+PRECISIONS = {
+    "ap": "positive_ct / rank_no",
+    "ap_best": "least(rank_no, total_positive_ct) / rank_no",
+    "ap_worst": "greatest(rank_no - (total_rank_no - total_positive_ct), 0) / rank_no",
+}
+AP_SCORE = """
+    CASE WHEN positive_ct IN (0, row_ct) THEN NULL
+         WHEN ap < ap_random THEN 50 * ap / ap_random
+         ELSE 50 + 50 * try_divide(ap - ap_random, ap_best - ap_random) END"""
+
+# The Mann-Whitney statistic over one row per distinct score. Pair counts can exceed a long, so they are doubles.
+AUC_AGGREGATES = (
+    "sum(own_positives) AS positive_ct",
+    "sum(own_negatives) AS negative_ct",
+    """try_divide(sum(own_negatives * (positives - own_positives / 2)),
+                  double(sum(own_positives)) * sum(own_negatives)) AS auc""",
+)
 
 
 def precision_at_rank(df: DataFrame, label: str, score: str, key: str, by: Sequence[str] = ()) -> DataFrame:
     """Add `rank_no` by falling score, the running `positive_ct`, their ratio `precision`, and both group totals."""
-    ranked = running_totals(df, [F.desc(score), key], {"rank_no": F.lit(1), "positive_ct": F.col(label)}, by)
-    return ranked.withColumn("precision", F.col("positive_ct") / F.col("rank_no"))
+    ranked = running_totals(df, [falling(score), key], {"rank_no": "1", "positive_ct": quoted(label)}, by)
+    return ranked.withColumn("precision", F.expr(PRECISIONS["ap"]))
 
 
 def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Sensitivity and specificity with each distinct score as the `threshold`; null where a class is empty."""
-    true_ct, false_ct = F.col("true_positive_ct"), F.col("false_positive_ct")
-    negative_ct = F.col("total_false_positive_ct")
-    return _score_steps(df, label, score, by).select(
-        *by,
-        "threshold",
-        true_ct,
-        false_ct,
-        safe_ratio(true_ct, "total_true_positive_ct").alias("sensitivity"),
-        safe_ratio(negative_ct - false_ct, negative_ct).alias("specificity"),
+    return cumulative_tally(df, score, _class_amounts(label), by, from_top=True).selectExpr(
+        *map(quoted, by),
+        f"{quoted(score)} AS threshold",
+        "positives AS true_positive_ct",
+        "negatives AS false_positive_ct",
+        "try_divide(positives, total_positives) AS sensitivity",
+        "try_divide(total_negatives - negatives, total_negatives) AS specificity",
     )
 
 
@@ -41,34 +60,39 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), frequ
 
     `frequency` names a column that tells how many cases each row stands for.
     """
-    return _score_steps(df, label, score, by, frequency).groupBy(*by).agg(*_auc_columns())
+    steps = cumulative_tally(df, score, _class_amounts(label, frequency), by, from_top=True)
+    return steps.groupBy(*by).agg(*map(F.expr, AUC_AGGREGATES))
 
 
-def ranking_metrics(df: DataFrame, label: str, score: str, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """AUC and the mean precision over all ranks, from one sort.
+def two_class_summary(df: DataFrame, label: str, score: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
+    """`roc_auc` of the score, with sensitivity, specificity and accuracy over the rows that have a 0/1 prediction."""
+    is_right = f"int({quoted(predicted)} = {quoted(label)})"
+    rates = df.groupBy(*by).agg(
+        F.expr(f"avg({is_right}) FILTER (WHERE {quoted(label)} = 1) AS sensitivity"),
+        F.expr(f"avg({is_right}) FILTER (WHERE {quoted(label)} = 0) AS specificity"),
+        F.expr(f"avg({is_right}) AS accuracy"),
+    )
+    aucs, rates = (side.withColumn("_group", group_key(by)) for side in (roc_auc(df, label, score, by), rates))
+    return aucs.join(rates.drop(*by), "_group").drop("_group")
+
+
+def mean_precision(df: DataFrame, label: str, score: str, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """`row_ct`, `positive_ct` and the mean precision over all ranks.
 
     `ap` averages precision over every rank, not only over those of positives, so it rewards a clean top of the
     list. `ap_best`, `ap_worst` and `ap_random` are its bounds and chance level. `ap_score` rescales it so that
-    chance is 50 and a perfect order 100. AUC and AP score are null for a group with one class.
+    chance is 50 and a perfect order 100, and is null for a group with one class.
     """
-    return _summarise_ranks(precision_at_rank(df.select(*by, label, score, key), label, score, key, by), label, score, by)
-
-
-def class_rates(df: DataFrame, label: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
-    """Sensitivity, specificity and accuracy of a 0/1 prediction. Rows without a prediction are left out."""
-    is_right = (F.col(predicted) == F.col(label)).cast("int")
-    return df.groupBy(*by).agg(
-        F.avg(F.when(F.col(label) == 1, is_right)).alias("sensitivity"),
-        F.avg(F.when(F.col(label) == 0, is_right)).alias("specificity"),
-        F.avg(is_right).alias("accuracy"),
+    sums = precision_at_rank(df.select(*by, label, score, key), label, score, key, by).groupBy(*by).agg(
+        F.count("*").alias("row_ct"), F.sum(label).alias("positive_ct"), *_sums(PRECISIONS)
     )
+    return _with_ap_score(sums)
 
 
-def two_class_summary(df: DataFrame, label: str, score: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
-    """`roc_auc` of the score beside `class_rates` of the prediction."""
-    group = F.struct(F.lit(0).alias("_all"), *by)
-    rates = class_rates(df, label, predicted, by).withColumn("_group", group).drop(*by)
-    return roc_auc(df, label, score, by).withColumn("_group", group).join(rates, "_group").drop("_group")
+def ranking_metrics(df: DataFrame, label: str, score: str, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """`roc_auc` and `mean_precision` together, from one sort."""
+    ranked = precision_at_rank(df.select(*by, label, score, key), label, score, key, by)
+    return _summarise_ranks(ranked, label, score, by)
 
 
 def accuracy(df: DataFrame, label: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
@@ -77,7 +101,7 @@ def accuracy(df: DataFrame, label: str, predicted: str, by: Sequence[str] = ())
         F.count("*").alias("_rows"), F.count_if(F.col(predicted) == F.col(label)).alias("_right")
     )
     return classes.groupBy(*by).agg(
-        (F.sum("_right") / F.sum("_rows")).alias("accuracy"), (F.max("_rows") / F.sum("_rows")).alias("majority_share")
+        F.expr("sum(_right) / sum(_rows) AS accuracy"), F.expr("max(_rows) / sum(_rows) AS majority_share")
     )
 
 
@@ -96,74 +120,58 @@ def regression_metrics(df: DataFrame, label: str, predicted: str | Column, by: S
 def label_sensitivity(
     df: DataFrame, label: str, score: str, key: str, scenarios: Mapping[str, Sequence[int]], by: Sequence[str] = ()
 ) -> DataFrame:
-    """`ranking_metrics` for each `scenario`, which turns the labels at its ranks negative, with `flipped_ct`."""
-    ranked = with_rank(df.select(*by, label, score, key), [F.desc(score), key], by)
-    cases = [
-        F.struct(F.lit(name).alias("scenario"), F.col("rank_no").isin(list(ranks)).alias("_hit"))
-        for name, ranks in scenarios.items()
-    ]
-    flipped = F.col("_hit").cast("int") * F.col(label)
-    changed = ranked.select(*by, label, score, key, F.inline(F.array(*cases))).withColumns(
-        {"_flipped": flipped, label: F.col(label) - flipped}
+    """`ranking_metrics` for each `scenario`, which turns the labels at its ranks negative, with `flipped_ct`.
+
+    The rows are ranked once. A scenario only takes its flipped positives off the running counts.
+    """
+    rows = df.select(*by, label, score, key)
+    deepest = max((rank for ranks in scenarios.values() for rank in ranks), default=1)
+    top = top_k(rows, [falling(score), key], deepest, by).groupBy(group_key(by).alias("_group"))
+    top_positives = top.agg(F.collect_list(F.when(F.col(label) == 1, F.col("rank_no"))).alias("positive_ranks"))
+    listed = constant({name: list(ranks) for name, ranks in scenarios.items()}, "map<string, array<int>>")
+    flips = top_positives.select("*", F.explode(listed).alias("scenario", "ranks")).selectExpr(
+        "_group", "scenario", "array_intersect(ranks, positive_ranks) AS flipped"
     )
-    groups = [*by, "scenario"]
-    return _summarise_ranks(
-        precision_at_rank(changed, label, score, key, groups), label, score, groups, flipped_ct=F.col("_flipped")
+
+    places = range(max(map(len, scenarios.values())))
+    flipped_so_far = " + ".join(["0", *[f"if(get(flipped, {place}) <= rank_no, 1, 0)" for place in places]])
+    ranked = precision_at_rank(rows, label, score, key, by).withColumn("_group", group_key(by))
+    changed = Lookup.of(flips).join(ranked, ["_group"]).withColumns(
+        {
+            label: F.expr(f"if(array_contains(flipped, rank_no), 0, {quoted(label)})"),
+            "positive_ct": F.expr(f"positive_ct - ({flipped_so_far})"),
+            "total_positive_ct": F.expr("total_positive_ct - size(flipped)"),
+            "flipped_ct": F.size("flipped"),
+        }
     )
+    return _summarise_ranks(changed, label, score, [*by, "scenario", "flipped_ct"])
 
 
 def side_by_side(rankings: Mapping[str, DataFrame], score: str, key: str, shown: Sequence[str]) -> DataFrame:
     """One row per `rank_no`, with the `shown` columns of the row that each named ranking puts there."""
-    joined = None
-    for name, df in rankings.items():
-        ranked = with_rank(df, [F.desc(score), key])
-        side = ranked.select("rank_no", *[F.col(shown_name).alias(f"{name}_{shown_name}") for shown_name in shown])
-        joined = side if joined is None else joined.join(side, "rank_no", "full")
-    return joined
-
-
-def _score_steps(df: DataFrame, label: str, score: str, by: Sequence[str], frequency: str | None = None) -> DataFrame:
-    """One row per distinct score, with the positives and negatives at it and at or above it."""
-    cases = F.col(frequency) if frequency else F.lit(1)
-    steps = df.groupBy(*by, F.col(score).alias("threshold")).agg(
-        F.sum(cases * F.col(label)).alias("_positives"), F.sum(cases * (1 - F.col(label))).alias("_negatives")
-    )
-    amounts = {"true_positive_ct": F.col("_positives"), "false_positive_ct": F.col("_negatives")}
-    return running_totals(steps, [F.desc("threshold")], amounts, by)
-
-
-def _auc_columns() -> list[Column]:
-    """The Mann-Whitney statistic over score steps. Pair counts can exceed a long, so they are summed as doubles."""
-    pairs_won = F.sum(F.col("_negatives") * (F.col("true_positive_ct") - F.col("_positives") / 2))
-    positive_ct, negative_ct = F.sum("_positives"), F.sum("_negatives")
-    return [
-        positive_ct.alias("positive_ct"),
-        negative_ct.alias("negative_ct"),
-        safe_ratio(pairs_won, positive_ct.cast("double") * negative_ct).alias("auc"),
+    sides = [
+        with_rank(df, [falling(score), key]).select("rank_no", *[F.col(each).alias(f"{name}_{each}") for each in shown])
+        for name, df in rankings.items()
     ]
+    return reduce(lambda first, second: first.join(second, "rank_no", "full"), sides)
 
 
-def _summarise_ranks(ranked: DataFrame, label: str, score: str, by: Sequence[str], **extra_sums: Column) -> DataFrame:
-    k, n, positives = F.col("rank_no"), F.col("total_rank_no"), F.col("total_positive_ct")
-    means = {
-        "ap": F.col("precision"),
-        "ap_best": F.least(k, positives) / k,
-        "ap_worst": F.greatest(k - (n - positives), F.lit(0)) / k,
-    }
-    steps = ranked.groupBy(*by, score).agg(
-        F.sum(label).alias("_positives"),
-        F.sum(1 - F.col(label)).alias("_negatives"),
-        F.max("positive_ct").alias("true_positive_ct"),
-        *[F.sum(term).alias(f"_{name}") for name, term in (means | extra_sums).items()],
-    )
-    row_ct = F.sum(F.col("_positives") + F.col("_negatives"))
-    totals = steps.groupBy(*by).agg(
-        row_ct.alias("row_ct"),
-        *_auc_columns(),
-        *[(F.sum(f"_{name}") / row_ct).alias(name) for name in means],
-        (F.sum("_positives") / row_ct).alias("ap_random"),
-        *[F.sum(f"_{name}").alias(name) for name in extra_sums],
-    )
-    ap, best, chance = F.col("ap"), F.col("ap_best"), F.col("ap_random")
-    rescaled = F.when(ap < chance, 50 * safe_ratio(ap, chance)).otherwise(50 + 50 * safe_ratio(ap - chance, best - chance))
-    return totals.withColumn("ap_score", F.when(F.col("auc").isNotNull(), rescaled))
+def _class_amounts(label: str, frequency: str | None = None) -> dict[str, str]:
+    cases = quoted(frequency) if frequency else "1"
+    return {"positives": f"{cases} * {quoted(label)}", "negatives": f"{cases} * (1 - {quoted(label)})"}
+
+
+def _sums(amounts: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()]
+
+
+def _summarise_ranks(ranked: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
+    classes = {f"own_{name}": amount for name, amount in _class_amounts(label).items()}
+    steps = ranked.groupBy(*by, score).agg(F.max("positive_ct").alias("positives"), *_sums(classes | PRECISIONS))
+    carried = {"row_ct": "own_positives + own_negatives"} | {name: name for name in PRECISIONS}
+    return _with_ap_score(steps.groupBy(*by).agg(*map(F.expr, AUC_AGGREGATES), *_sums(carried)))
+
+
+def _with_ap_score(sums: DataFrame) -> DataFrame:
+    means = {name: F.expr(f"{name} / row_ct") for name in PRECISIONS} | {"ap_random": F.expr("positive_ct / row_ct")}
+    return sums.withColumns(means).withColumn("ap_score", F.expr(AP_SCORE))

@@ -2,101 +2,119 @@
 
 A plain window sorts each group on a single core. Here the sorted rows are cut into slices of similar size, each
 slice is windowed on its own, and the totals of the slices before it are added. Ties are cut too, provided that
-the order ends in a key.
+the order ends in a key. The rows are shuffled once but scanned several times, so materialize a costly input.
+
+An order is a list of rising keys, nulls first. `falling` and `nulls_last` turn other orders into such keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.draws import random_bits
-from riskloom.workspace import materialize
+from riskloom.functions.columns import column, quoted
+from riskloom.operators.ranges import Keys, Ranges
+from riskloom.settings import SHUFFLE_PARTITIONS, SLICE_ROWS
 
-Order = Sequence[str | Column]
+SLICES_PER_TASK = 32
 
 
-def running_totals(df: DataFrame, order: Order, amounts: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
-    """Add, for each named amount, its sum up to and including the row and its group total `total_<name>`."""
-    return _accumulate(_range_slices(df, by, order), by, order, amounts)
+def falling(number: str | Column) -> Column:
+    """The sort key that puts the largest number first."""
+    return -column(number)
 
 
-def with_rank(df: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
-    """Add `rank_no`, the row's place in its group from 1 without gaps, and the group's size `row_ct`."""
-    if not by:
-        return _with_position(df, order)
-    return running_totals(df, order, {"rank_no": F.lit(1)}, by).withColumnRenamed("total_rank_no", "row_ct")
+def nulls_last(key: str | Column) -> list[Column]:
+    """The sort keys that put rows without a value at the end."""
+    return [column(key).isNull(), column(key)]
 
 
-def with_random_rank(df: DataFrame, key: str, seed: int, purpose: str, by: Sequence[str] = ()) -> DataFrame:
-    """Like `with_rank`, in a random order that depends only on the seed, the purpose, the group and the key.
+def running_totals(df: DataFrame, order: Keys, amounts: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """Add, for each named amount, its sum up to and including the row and its group total `total_<name>`.
 
-    The draws are uniform, so their leading bits are even slices and no sampling or checkpoint is needed.
+    Amounts are SQL expressions that are never null.
     """
-    slice_bits = (4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-    drawn = df.withColumn("_draw", random_bits(seed, purpose, *by, key))
-    sliced = drawn.withColumn("_slice", F.shiftright("_draw", 64 - slice_bits))
-    ranked = _accumulate(sliced, by, ["_draw", key], {"rank_no": F.lit(1)})
-    return ranked.withColumnRenamed("total_rank_no", "row_ct").drop("_draw")
+    return _accumulate(df, _slices(df, by, order), by, order, amounts)
 
 
-def top_k(df: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> DataFrame:
+def cumulative_tally(
+    df: DataFrame, value: str, amounts: Mapping[str, str], by: Sequence[str] = (), from_top: bool = False
+) -> DataFrame:
+    """One row per group and distinct value, with each amount's sum at that value (`own_<name>`) and running totals.
+
+    Equal values are added up before any shuffle, so a value that fills a third of the table costs one row.
+    """
+    order = [falling(value) if from_top else value]
+    tally = df.groupBy(*by, value).agg(*[F.expr(f"sum({amount}) AS own_{name}") for name, amount in amounts.items()])
+    return _accumulate(tally, _slices(df, by, order), by, order, {name: f"own_{name}" for name in amounts})
+
+
+def with_rank(df: DataFrame, order: Keys, by: Sequence[str] = ()) -> DataFrame:
+    """Add `rank_no`, the row's place in its group from 1 without gaps, and the group's size `row_ct`."""
+    return running_totals(df, order, {"rank_no": "1"}, by).withColumnRenamed("total_rank_no", "row_ct")
+
+
+def top_k(df: DataFrame, order: Keys, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The first `k` rows of each group, with their `rank_no`."""
     if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        ranked = with_rank(df, order, by).drop("row_ct")
-    else:
-        # For a small k, Spark keeps only k rows per group and task before the shuffle.
-        ranked = df.withColumn("rank_no", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return ranked.where(F.col("rank_no") <= k).withColumn("rank_no", F.col("rank_no").cast("int"))
-
-
-def _range_slices(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Number the range partitions. Their bounds are sampled, so the checkpoint fixes them for every reader."""
-    return materialize(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-
-
-def _accumulate(sliced: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
-    # Structs compare null fields as equal, so a null group is a group like any other.
-    rows = sliced.withColumn("_part", F.struct(*by, "_slice"))
-    group = Window.partitionBy(F.lit(0), *[F.col("_part")[name] for name in by])
-    earlier = group.orderBy("_part._slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy("_part")
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(
-            "_part",
-            *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in amounts],
-            *[F.sum(name).over(group).alias(f"total_{name}") for name in amounts],
-        )
-    )
-    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-        .join(offsets, "_part")
-        .withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in amounts})
-        .drop("_part", "_slice", *[f"_before_{name}" for name in amounts])
-    )
+        ranked = with_rank(df, order, by).where(f"rank_no <= {int(k)}")
+        return ranked.withColumn("rank_no", F.expr("int(rank_no)")).drop("row_ct")
+    # For a small k, Spark keeps only k rows per group and task before the shuffle.
+    keyed, keys = _with_sort_keys(df, order)
+    rank = F.expr(f"row_number() OVER ({_partition_by(by)} ORDER BY {', '.join(keys)})")
+    return keyed.withColumn("rank_no", rank).where(f"rank_no <= {int(k)}").drop(*keys)
 
 
-def _with_position(df: DataFrame, order: Order) -> DataFrame:
-    """Number all rows with a single shuffle: ids rise by one within a sorted slice, so only offsets are missing."""
-    rows = materialize(
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
-    all_slices = Window.partitionBy(F.lit(0))
-    through_slice = F.sum("_rows").over(all_slices.orderBy("_slice"))
-    one_row_per_slice = (
-        rows.groupBy("_slice")
-        .agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
-        .select(
-            "_slice",
-            (through_slice - F.col("_last_id")).alias("_shift"),
-            F.sum("_rows").over(all_slices).alias("row_ct"),
+def _slices(df: DataFrame, by: Sequence[str], order: Keys) -> Ranges:
+    spark = df.sparkSession
+    return Ranges.sample(df, [*by, *order], SLICE_ROWS.get(spark), SLICES_PER_TASK * SHUFFLE_PARTITIONS.get(spark))
+
+
+def _with_sort_keys(df: DataFrame, order: Keys) -> tuple[DataFrame, list[str]]:
+    keys = {f"_order_{place}": column(key) for place, key in enumerate(order)}
+    return df.withColumns(keys), list(keys)
+
+
+def _partition_by(names: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(map(quoted, names))}" if names else ""
+
+
+def _accumulate(df: DataFrame, slices: Ranges, by: Sequence[str], order: Keys, amounts: Mapping[str, str]) -> DataFrame:
+    keyed, keys = _with_sort_keys(df, order)
+    rows = slices.number(keyed, [*by, *keys], "_slice")
+    frame = f"{_partition_by(['_slice', *by])} ORDER BY {', '.join(keys)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    sums = {}
+    for name, amount in amounts.items():
+        sums[name] = F.expr(f"sum({amount}) OVER ({frame} CURRENT ROW)")
+        sums[f"total_{name}"] = F.expr(f"sum({amount}) OVER ({frame} UNBOUNDED FOLLOWING)")
+    within_slices = rows.withColumns(sums)
+    if not slices.bounds:
+        return within_slices.drop("_slice", *keys)
+
+    others = _sums_of_other_slices(rows, by, amounts)
+    joined = within_slices.join(F.broadcast(others), F.struct("_slice", *by) == F.col("_part"), "left")
+    completed = joined.withColumns({name: F.expr(f"{name} + coalesce(_other_{name}, 0)") for name in sums})
+    return completed.drop("_slice", *keys, *others.columns)
+
+
+def _sums_of_other_slices(rows: DataFrame, by: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
+    """What a group's earlier slices, and all its other ones, add to a slice.
+
+    Only the first and last group of a slice can reach beyond it, so there are at most two rows per slice.
+    """
+    frame = f"{_partition_by(by)} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    earlier, whole = f"{frame} 1 PRECEDING", f"{frame} UNBOUNDED FOLLOWING"
+    return (
+        rows.groupBy("_slice", *by)
+        .agg(*[F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()])
+        .selectExpr(
+            f"struct({', '.join(map(quoted, ['_slice', *by]))}) AS _part",
+            f"count(*) OVER ({whole}) AS slice_ct",
+            *[f"sum({name}) OVER ({earlier}) AS _other_{name}" for name in amounts],
+            *[f"sum({name}) OVER ({whole}) - {name} AS _other_total_{name}" for name in amounts],
         )
+        .where("slice_ct > 1")
+        .drop("slice_ct")
     )
-    numbered = rows.join(F.broadcast(one_row_per_slice), "_slice")
-    return numbered.withColumn("rank_no", F.col("_id") + F.col("_shift")).drop("_slice", "_id", "_shift")

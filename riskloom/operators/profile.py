@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.columns import FLOATING_TYPES, column, count_true, finite, observed
-from riskloom.functions.numbers import clamp, rounded_rate
+from riskloom.functions.columns import (
+    FLOATING_TYPES,
+    column,
+    constant,
+    count_true,
+    finite_array,
+    finite_sql,
+    observed_sql,
+)
+from riskloom.functions.numbers import rounded_rate
+from riskloom.operators.quantiles import QUARTILES
 from riskloom.sources.tables import literal_table
 
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+BITMAP_BITS = 32_768
 
 
 def type_name(kind: T.DataType) -> str:
@@ -28,55 +37,48 @@ def describe_schema(df: DataFrame) -> DataFrame:
 
 def missing_by_column(df: DataFrame) -> DataFrame:
     """Rows, null or NaN cells and their rounded rate, per column. This works on streams too."""
-    counts = df.agg(
-        F.count("*").alias("row_ct"), F.array(*[F.count(observed(field)) for field in df.schema]).alias("value_cts")
-    )
-    missing_ct = F.col("row_ct") - F.col("value_ct")
-    return counts.select("row_ct", F.posexplode("value_cts").alias("place", "value_ct")).select(
-        F.lit(df.columns)[F.col("place")].alias("column_name"),
-        "row_ct",
-        missing_ct.alias("missing_ct"),
-        rounded_rate(missing_ct, "row_ct").alias("missing_rate"),
-    )
+    counts = (f"count(*) AS row_ct, count(*) - count({observed_sql(field)}) AS missing_ct" for field in df.schema)
+    return _aggregate_per_column(df, counts).withColumn("missing_rate", rounded_rate("missing_ct", "row_ct"))
 
 
 def missing_in_row(df: DataFrame) -> Column:
     """The number of null or NaN cells in a row of the frame."""
-    return count_true(observed(field).isNull() for field in df.schema)
+    return count_true(f"{observed_sql(field)} IS NULL" for field in df.schema)
 
 
 def value_counts(df: DataFrame) -> DataFrame:
-    """How often (`cell_ct`) each column has each value, null included.
+    """How often (`cell_ct`) each `column_no`, counted from 1, has each value, null included.
 
     Values keep their types: there is one column `value_<n>` for each distinct type in the table.
     """
     kinds = list(dict.fromkeys(field.dataType for field in df.schema))
-    slots = [f"value_{number}" for number in range(len(kinds))]
-    blanks = [F.lit(None).cast(kind) for kind in kinds]
-    cells = []
-    for field in df.schema:
-        place = kinds.index(field.dataType)
-        cells += [F.lit(field.name), *blanks[:place], observed(field), *blanks[place + 1 :]]
-    stacked = df.select(F.stack(F.lit(len(df.columns)), *cells).alias("column_name", *slots))
-    return stacked.groupBy("column_name", *slots).agg(F.count("*").alias("cell_ct"))
+    names = ["column_no", *[f"value_{number}" for number in range(len(kinds))]]
+    rows = [
+        ", ".join([str(number), *[observed_sql(field) if kind == field.dataType else "NULL" for kind in kinds]])
+        for number, field in enumerate(df.schema, start=1)
+    ]
+    cells = df.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({', '.join(names)})")
+    return cells.groupBy(*names).agg(F.count("*").alias("cell_ct"))
 
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Type, rows, missing cells and the exact number of distinct values of every column."""
-    counts = value_counts(df)
-    is_value = count_true(F.col(name).isNotNull() for name in counts.columns if name.startswith("value_")) > 0
-    totals = counts.groupBy("column_name").agg(
-        F.sum("cell_ct").alias("row_ct"),
-        F.sum(F.when(~is_value, F.col("cell_ct"))).alias("missing_ct"),
-        F.count_if(is_value).alias("distinct_ct"),
-    )
-    described = describe_schema(df)
-    return (
-        described.join(totals, "column_name", "left")
-        .fillna(0)
-        .withColumn("missing_rate", rounded_rate("missing_ct", "row_ct"))
-        .select(*described.columns, "row_ct", "missing_ct", "missing_rate", "distinct_ct")
+    counts, described = value_counts(df), describe_schema(df)
+    is_missing = " AND ".join(f"{slot} IS NULL" for slot in counts.columns[1:-1])
+    totals = counts.groupBy("column_no").agg(
+        F.expr("sum(cell_ct) AS row_ct"),
+        F.expr(f"sum(cell_ct) FILTER (WHERE {is_missing}) AS missing_ct"),
+        F.expr(f"count_if(NOT ({is_missing})) AS distinct_ct"),
     )
+    listed = described.join(totals, "column_no", "left").fillna(0)
+    missing_rate = rounded_rate("missing_ct", "row_ct").alias("missing_rate")
+    return listed.select(*described.columns, "row_ct", "missing_ct", missing_rate, "distinct_ct")
+
+
+def distinct_lower_bounds(df: DataFrame) -> DataFrame:
+    """Per column, a `distinct_ct` that the true one is sure to reach: the bits that its values' hashes set."""
+    bits = (f"pmod({_hash_sql(field)}, {BITMAP_BITS})" for field in df.schema)
+    return _aggregate_per_column(df, (f"bitmap_count(bitmap_construct_agg({bit})) AS distinct_ct" for bit in bits))
 
 
 def sketch_profile(df: DataFrame, sketch_bits: int = 14, accuracy: int = 1000) -> DataFrame:
@@ -85,35 +87,29 @@ def sketch_profile(df: DataFrame, sketch_bits: int = 14, accuracy: int = 1000) -
     Only fixed-size sketches are shuffled. The defaults give about 1% error in the counts and 0.1% in the ranks.
     """
 
-    def sketch(field: T.StructField) -> Column:
-        value = observed(field)
-        quartiles = F.lit(None).cast("array<double>")
+    def sketches(field: T.StructField) -> str:
+        quartiles = "CAST(NULL AS array<double>)"
         if isinstance(field.dataType, FLOATING_TYPES):
-            quartiles = F.percentile_approx(finite(field.name), list(QUARTILES.values()), accuracy)
-        distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), sketch_bits)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count(value).alias("value_ct"),
-            F.hll_sketch_estimate(distinct).alias("distinct_ct"),
-            quartiles.alias("quartiles"),
-        )
-
-    sketches = df.agg(F.array(*map(sketch, df.schema)).alias("sketches")).select(F.inline("sketches"))
-    return sketches.select(
+            quartiles = f"percentile_approx({finite_sql(field.name)}, array{(*QUARTILES.values(),)}, {accuracy})"
+        distinct = f"hll_sketch_estimate(hll_sketch_agg({_hash_sql(field)}, {sketch_bits}))"
+        return f"count({observed_sql(field)}) AS value_ct, {distinct} AS estimate, {quartiles} AS quartiles"
+
+    return _aggregate_per_column(df, map(sketches, df.schema)).selectExpr(
         "column_name",
         "value_ct",
-        F.least("distinct_ct", "value_ct").alias("distinct_ct"),
-        *[F.get("quartiles", place).alias(name) for place, name in enumerate(QUARTILES)],
+        "least(estimate, value_ct) AS distinct_ct",
+        *[f"get(quartiles, {place}) AS {name}" for place, name in enumerate(QUARTILES)],
     )
 
 
 def typed_modes(df: DataFrame) -> DataFrame:
-    """For each column with values: its `mode` in the slots of `value_counts`, `mode_ct` and `value_ct`."""
+    """For each `column_no` with values: its `mode` in the slots of `value_counts`, `mode_ct` and `value_ct`."""
     counts = value_counts(df)
-    slots = [name for name in counts.columns if name.startswith("value_")]
-    commonest = F.min(F.struct((-F.col("cell_ct")).alias("rarity"), F.struct(*slots).alias("mode")))
-    return counts.dropna(how="all", subset=slots).groupBy("column_name").agg(
-        commonest["mode"].alias("mode"), F.max("cell_ct").alias("mode_ct"), F.sum("cell_ct").alias("value_ct")
+    slots = counts.columns[1:-1]
+    return counts.dropna(how="all", subset=slots).groupBy("column_no").agg(
+        F.expr(f"min(struct(-cell_ct AS rarity, struct({', '.join(slots)}) AS mode)).mode AS mode"),
+        F.expr("max(cell_ct) AS mode_ct"),
+        F.expr("sum(cell_ct) AS value_ct"),
     )
 
 
@@ -123,33 +119,49 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     modes = typed_modes(chosen)
     slots = [F.col("mode")[name] for name in modes.schema["mode"].dataType.names]
     shown = slots[0] if len(slots) == 1 else F.coalesce(*[slot.cast("string") for slot in slots])
-    listed = describe_schema(chosen).join(modes, "column_name", "left").fillna(0, ["mode_ct", "value_ct"])
+    listed = describe_schema(chosen).join(modes, "column_no", "left").fillna(0, ["mode_ct", "value_ct"])
     return listed.select("column_name", shown.alias("mode_value"), "mode_ct", "value_ct")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, over the rows where both are finite.
 
-    It is null where either column is constant on those rows. Only the upper triangle is accumulated, map-side,
-    and then mirrored.
+    It is null where either column is constant on those rows. Only one triangle is accumulated, map-side, and then
+    mirrored.
     """
     cells = (
-        df.select(F.array(*map(finite, columns)).alias("values"))
-        .select("values", F.posexplode("values").alias("a", "x"))
-        .where(F.col("x").isNotNull())
-        .select("a", "x", F.posexplode("values").alias("b", "y"))
-        .where((F.col("a") <= F.col("b")) & F.col("y").isNotNull())
+        df.select(finite_array(columns).alias("numbers"))
+        .selectExpr("numbers", "posexplode(numbers) AS (b, y)")
+        .where("y IS NOT NULL")
+        .selectExpr("b", "y", "posexplode(numbers) AS (a, x)")
+        .where("a <= b AND x IS NOT NULL")
     )
-    spread = F.stddev_pop("x") * F.stddev_pop("y")
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y")) & (spread > 0)
-    triangle = cells.groupBy("a", "b").agg(
-        F.count("*").alias("pair_ct"),
-        F.when(varies, clamp(F.covar_pop("x", "y") / spread, -1.0, 1.0)).alias("correlation"),
+    pair_no = F.expr(f"a * {len(columns)} + b AS pair_no")
+    triangle = cells.groupBy(pair_no).agg(
+        F.expr("count(*) AS pair_ct"),
+        F.expr("min(x) < max(x) AND min(y) < max(y) AS both_vary"),
+        F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS ratio"),
     )
     named = list(enumerate(columns))
     layout = literal_table(
         df.sparkSession,
-        [(first, second, min(a, b), max(a, b)) for a, first in named for b, second in named],
-        "column_a string, column_b string, a int, b int",
+        [(first, second, min(a, b) * len(columns) + max(a, b)) for a, first in named for b, second in named],
+        "column_a string, column_b string, pair_no int",
+    )
+    return layout.join(triangle, "pair_no", "left").selectExpr(
+        "column_a",
+        "column_b",
+        "coalesce(pair_ct, 0) AS pair_ct",
+        "if(both_vary, if(abs(ratio) > 1, sign(ratio), ratio), NULL) AS correlation",
     )
-    return layout.join(triangle, ["a", "b"], "left").fillna(0, ["pair_ct"]).drop("a", "b")
+
+
+def _hash_sql(field: T.StructField) -> str:
+    return f"if({observed_sql(field)} IS NULL, NULL, xxhash64({observed_sql(field)}))"
+
+
+def _aggregate_per_column(df: DataFrame, aggregates: Iterable[str]) -> DataFrame:
+    """One row per `column_name`, from one list of named SQL aggregates for each column of the frame."""
+    summaries = df.selectExpr(f"array({', '.join(f'struct({listed})' for listed in aggregates)}) AS summaries")
+    name = constant(df.columns, "array<string>")[F.col("pos")]
+    return summaries.select(F.posexplode("summaries")).select(name.alias("column_name"), "col.*")

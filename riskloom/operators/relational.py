@@ -10,20 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.columns import all_of, column, observed
+from riskloom.functions.columns import column, columns_of_type, observed_sql, quoted
 from riskloom.functions.strings import clean_text
-from riskloom.operators.ordering import Order, top_k
+from riskloom.operators.ordering import top_k
+from riskloom.operators.ranges import Keys
 
 
-def map_columns(df: DataFrame, kind: type[T.DataType], change: Callable[[Column], Column]) -> DataFrame:
-    """Apply `change` to every column of a type, keeping names and order."""
-    changed = {field.name: change(column(field.name)) for field in df.schema if isinstance(field.dataType, kind)}
-    return df.withColumns(changed)
+def map_columns(df: DataFrame, kind: type[T.DataType], change: Callable[[str], Column]) -> DataFrame:
+    """Replace every column of a type by `change(its name)`, keeping names and order."""
+    return df.withColumns({name: change(name) for name in columns_of_type(df, kind)})
 
 
 def cast_by_type(df: DataFrame, kind: type[T.DataType], to: str) -> DataFrame:
     """Cast every column of a type, for instance all integers to doubles."""
-    return map_columns(df, kind, lambda value: value.cast(to))
+    return map_columns(df, kind, lambda name: column(name).cast(to))
 
 
 def clean_strings(df: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def clean_strings(df: DataFrame) -> DataFrame:
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Make null the only missing value. Spark would count NaN as a value, and as the largest one."""
-    return df.select(*[observed(field).alias(field.name) for field in df.schema])
+    return df.selectExpr(*[f"{observed_sql(field)} AS {quoted(field.name)}" for field in df.schema])
 
 
 def rename_columns(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
@@ -43,7 +43,7 @@ def rename_columns(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
 
 def is_complete(df: DataFrame, columns: Sequence[str]) -> Column:
     """True for rows with neither null nor NaN in the columns."""
-    return all_of(observed(df.schema[name]).isNotNull() for name in columns)
+    return F.expr(" AND ".join(f"{observed_sql(df.schema[name])} IS NOT NULL" for name in columns) or "true")
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
@@ -70,7 +70,7 @@ def align_tables(tables: Mapping[str, DataFrame], key: str, how: str = "full") -
     return joined.fillna(False, [f"in_{name}" for name in tables])
 
 
-def preview(df: DataFrame, order: Order, n: int = 5) -> DataFrame:
+def preview(df: DataFrame, order: Keys, n: int = 5) -> DataFrame:
     """The first `n` rows, numbered in `row_no`, each with the number of all rows in `match_ct`."""
     first = top_k(df, order, n).withColumnRenamed("rank_no", "row_no")
     return first.withColumn("match_ct", df.agg(F.count("*")).scalar())

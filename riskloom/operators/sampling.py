@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.draws import DEFAULT_SEED, random_bits, uniform
 from riskloom.functions.numbers import ceil_percent, recode
-from riskloom.operators.ordering import with_random_rank, with_rank
+from riskloom.operators.ordering import with_rank
+from riskloom.workspace import materialize
+
+
+def with_random_rank(df: DataFrame, key: str, seed: int, purpose: str, by: Sequence[str] = ()) -> DataFrame:
+    """`with_rank` in a random order that depends only on the seed, the purpose, the group and the key."""
+    return with_rank(df, [random_bits(seed, purpose, *by, key), key], by)
 
 
 def bernoulli_split(df: DataFrame, key: str, train_share: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -90,8 +96,14 @@ def bootstrap_weights(df: DataFrame, key: str, trial_ct: int, seed: int = DEFAUL
 
     Every row draws one row number per trial, so a trial's weights add up to exactly n.
     """
-    slots = with_rank(df.select(key), [key]).withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trial_ct))))
+    rows = materialize(with_rank(df.select(key), [key]))
+    draws = rows.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trial_ct))))
     drawn_no = F.pmod(random_bits(seed, "bootstrap", "trial", "rank_no"), F.col("row_ct")) + 1
-    hits = slots.groupBy("trial", drawn_no.alias("rank_no")).agg(F.count("*").cast("int").alias("weight"))
-    weighted = slots.join(hits, ["trial", "rank_no"], "left")
-    return weighted.select("trial", key, F.coalesce("weight", F.lit(0)).alias("weight"))
+    # The draws are uniform, so a row comes up about once per trial whatever the data.
+    hits = draws.select(drawn_no.alias("rank_no"), "trial").repartition("rank_no").groupBy("rank_no")
+    weights = F.expr(f"array({', '.join(f'count_if(trial = {trial})' for trial in range(1, trial_ct + 1))}) AS weights")
+    return (
+        rows.join(hits.agg(weights), "rank_no", "left")
+        .select(key, F.expr(f"posexplode(coalesce(weights, array_repeat(0L, {trial_ct})))"))
+        .select((F.col("pos") + 1).alias("trial"), key, F.col("col").cast("int").alias("weight"))
+    )

@@ -9,9 +9,10 @@ from riskloom.functions.columns import is_finite
 from riskloom.functions.numbers import recode
 from riskloom.operators import metrics
 from riskloom.operators.binned_metrics import estimate_ranking_metrics
-from riskloom.operators.ordering import top_k
+from riskloom.operators.ordering import falling, top_k
 from riskloom.operators.summaries import score_summary
 from riskloom.sources.tables import read_table
+from riskloom.workspace import materialize
 
 CLASS_CODES = {"c1": 1, "c2": 0}
 RESAMPLE = ["model", "resample"]
@@ -42,9 +43,7 @@ def precision_at_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ap_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean precision over all ranks per model and resample, rescaled so that chance is 50 and perfect is 100."""
-    return metrics.ranking_metrics(_scores(spark, data_dir), **RANKED, by=RESAMPLE).select(
-        *RESAMPLE, "row_ct", "positive_ct", "ap", "ap_best", "ap_worst", "ap_random", "ap_score"
-    )
+    return metrics.mean_precision(_scores(spark, data_dir), **RANKED, by=RESAMPLE)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,8 @@ def ranking_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's AUC and AP score summarised over its folds, with the best model under each marked."""
     folds = metrics.ranking_metrics(_scores(spark, data_dir).where(is_fold()), **RANKED, by=RESAMPLE)
-    summary = score_summary(folds.unpivot("model", ["auc", "ap_score"], "metric", "value"), "value", ["model", "metric"])
+    values = folds.unpivot("model", ["auc", "ap_score"], "metric", "value")
+    summary = score_summary(values, "value", ["model", "metric"])
     place = F.row_number().over(Window.partitionBy("metric").orderBy(F.bround("mean", 12).desc(), "model"))
     return summary.withColumn("is_best", place == 1).withColumnsRenamed(
         {"value_ct": "fold_ct", "mean": "mean_score", "median": "median_score", "sd": "sd_score"}
@@ -82,25 +82,22 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     # A case now has at most one row per model, which bounds this window.
     scored_by = first_scores.withColumn("model_ct", F.count("*").over(Window.partitionBy("case_id")))
     shared = scored_by.where(F.col("model_ct") == holdout.agg(F.count_distinct("model")).scalar())
-    compared = metrics.ranking_metrics(shared, **RANKED, by=["model"])
+    compared = metrics.ranking_metrics(materialize(shared), **RANKED, by=["model"])
     return compared.select("model", F.col("row_ct").alias("case_ct"), "positive_ct", "auc", "ap_score")
 
 
 def compare_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank by rank, the holdout case and label that the AP-tuned and the ROC-tuned model put there."""
     holdout = _holdout(spark, data_dir)
-    shown = ["case_id", "obs"]
-    rankings = {
-        side: holdout.where(F.col("model") == f"{side}_tuned").select("score_id", "c1", *shown) for side in ("ap", "roc")
-    }
-    ranks = metrics.side_by_side(rankings, "c1", "score_id", shown)
+    rankings = {side: holdout.where(F.col("model") == f"{side}_tuned") for side in ("ap", "roc")}
+    ranks = metrics.side_by_side(rankings, "c1", "score_id", ["case_id", "obs"])
     return ranks.withColumn("same_obs", F.col("ap_obs") == F.col("roc_obs"))
 
 
 def top_scored_cases(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The highest-scoring holdout cases of each model, labelled or not."""
     scores = read_table(spark, data_dir, "model_scores").where((F.col("resample") == "holdout") & is_finite("c1"))
-    top = top_k(scores, [F.desc("c1"), "score_id"], k, by=["model"])
+    top = top_k(scores, [falling("c1"), "score_id"], k, by=["model"])
     return top.select("model", "rank_no", "score_id", "case_id", "obs", "c1")
 
 

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import run_concurrently
 from riskloom.models.trees import boosted_classifier, predict, training_set
 from riskloom.operators.intervals import StatusTimeline, with_status
 from riskloom.operators.joins import balanced_join
 from riskloom.operators.links import edges as link_edge_ops
 from riskloom.operators.links.features import LinkGraph, LinkTables, add_link_features, count_columns, feature_schema
-from riskloom.operators.links.flags import Facts, relationship_flags, status_flags
+from riskloom.operators.links.flags import LinkRules
 from riskloom.operators.links.maintenance import backfill, refresh
 from riskloom.operators.links.outcomes import with_later_status
 from riskloom.operators.links.pairs import POINT, attributes_at, count_matches, flag_pairs, probe_points
-from riskloom.operators.links.spec import DEFAULT_SPEC, LinkSpec
+from riskloom.operators.links.spec import DEFAULT_SPEC
 from riskloom.operators.metrics import roc_auc
 from riskloom.operators.sampling import exact_split
 from riskloom.sources.sinks import KeyedTable, write_by_date
@@ -24,6 +26,7 @@ from riskloom.sources.stores import save_model
 from riskloom.sources.tables import read_table
 from riskloom.workspace import materialize, output_folder, path_exists
 
+RULES = LinkRules(DEFAULT_SPEC)
 RISK_WINDOW_DAYS = 180
 LATE_WINDOW_DAYS = 90
 
@@ -41,7 +44,7 @@ def link_features(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def link_features_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link features for training: hubs are judged at each probe, so later data cannot change an earlier row."""
+    """Link features for training: holders are counted per probe, so later data cannot change an earlier row."""
     probes = read_table(spark, data_dir, "link_probes")
     return add_link_features(probes, read_link_tables(spark, data_dir), leak_free=True)
 
@@ -65,7 +68,7 @@ def link_features_late_refresh(
     cutoff = F.lit(latest).cast("timestamp_ntz") - F.make_dt_interval(F.lit(late_days))
     is_late = F.coalesce(F.col("modified_ts") >= cutoff, F.lit(False))
     earlier = LinkTables(tables.feed_rows.where(~is_late), tables.blocklist, tables.history)
-    before, after = (LinkGraph.build(version, up_to=probes) for version in (earlier, tables))
+    before, after = run_concurrently(spark, [partial(LinkGraph.build, each, up_to=probes) for each in (earlier, tables)])
 
     table = KeyedTable(spark, f"{folder}/features", feature_schema(probes), POINT)
     if not path_exists(spark, table.path):
@@ -89,8 +92,8 @@ def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attribute values that merchants share, with those too widely held to link marked as hubs."""
-    degrees = link_edge_ops.value_degrees(link_edges(spark, data_dir)).where(F.col("entity_ct") > 1)
-    return degrees.withColumn("is_hub", F.col("entity_ct") >= DEFAULT_SPEC.hub_degree)
+    blocklist = read_table(spark, data_dir, "attribute_blocklist")
+    return link_edge_ops.shared_value_degrees(_trusted(spark, data_dir), blocklist, DEFAULT_SPEC)
 
 
 def hub_values_approx(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
@@ -117,12 +120,12 @@ def link_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each linked merchant's status at the probe time, classed and crossed with the strength of the link."""
-    return _flagged_pairs(spark, data_dir, status_flags)
+    return _flagged_pairs(spark, data_dir, RULES.status_flags())
 
 
 def link_relationship_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link classed as same individual, household or business, or as suspicious shared infrastructure."""
-    return _flagged_pairs(spark, data_dir, relationship_flags).drop("status")
+    return _flagged_pairs(spark, data_dir, RULES.relationship_flags()).drop("status")
 
 
 def status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,23 +174,22 @@ def _trusted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _linkable(spark: SparkSession, data_dir: str) -> DataFrame:
-    merged = materialize(link_edge_ops.merge_feeds(_trusted(spark, data_dir)).drop("end_ts", "modified_ts"))
-    blocklist = read_table(spark, data_dir, "attribute_blocklist")
-    return materialize(link_edge_ops.linkable_edges(merged, blocklist, DEFAULT_SPEC))
+    return read_link_tables(spark, data_dir).linkable(DEFAULT_SPEC, up_to=read_table(spark, data_dir, "link_probes"))
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(probe_points(read_table(spark, data_dir, "link_probes")))
+    return probe_points(read_table(spark, data_dir, "link_probes"))
 
 
-def _flagged_pairs(spark: SparkSession, data_dir: str, rules: Callable[[Facts, LinkSpec], Facts]) -> DataFrame:
-    timeline = StatusTimeline.build(read_link_tables(spark, data_dir).statuses(DEFAULT_SPEC))
-    return flag_pairs(link_pairs(spark, data_dir), timeline, rules, DEFAULT_SPEC)
+def _flagged_pairs(spark: SparkSession, data_dir: str, flags: Mapping[str, str]) -> DataFrame:
+    history = read_link_tables(spark, data_dir).statuses(DEFAULT_SPEC)
+    steps = [partial(link_pairs, spark, data_dir), partial(StatusTimeline.build, history)]
+    return flag_pairs(*run_concurrently(spark, steps), RULES, flags)
 
 
 def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of each distinct dated probe, with `went_bad`."""
-    tables, points = read_link_tables(spark, data_dir), _points(spark, data_dir)
+    tables, points = read_link_tables(spark, data_dir), materialize(_points(spark, data_dir))
     bad = DEFAULT_SPEC.status_classes["bad"]
     outcomes = with_later_status(points, tables.statuses(DEFAULT_SPEC), bad, RISK_WINDOW_DAYS, "went_bad")
     return materialize(add_link_features(points, tables).join(outcomes, POINT))

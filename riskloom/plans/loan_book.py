@@ -13,7 +13,7 @@ from riskloom.operators import manifest as mf
 from riskloom.operators.features import FeatureTable, build_features
 from riskloom.operators.impute import fill_missing
 from riskloom.operators.relational import map_columns
-from riskloom.operators.text import fit_vocabulary, tfidf
+from riskloom.operators.text import fit_vocabularies, frequent_grams, tfidf
 from riskloom.sources.sinks import write_snapshot, write_table
 from riskloom.sources.stores import load_manifests, save_findings, save_manifests
 from riskloom.sources.tables import literal_table, read_table
@@ -115,13 +115,13 @@ def predictor_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent words and word pairs of each free-text column that are neither rare nor everywhere."""
-    return fit_vocabulary(loan_book_prepared(spark, data_dir), TEXT_COLUMNS).drop("idf")
+    return frequent_grams(loan_book_prepared(spark, data_dir), TEXT_COLUMNS).drop("idf")
 
 
 def text_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each free-text column as a block of unit-length TF-IDF features."""
     loans = loan_book_prepared(spark, data_dir)
-    return tfidf(loans, KEY, TEXT_COLUMNS, fit_vocabulary(loans, TEXT_COLUMNS))
+    return tfidf(loans, KEY, fit_vocabularies(loans, TEXT_COLUMNS))
 
 
 def project_features(spark: SparkSession, data_dir: str, project: str = RETURNS_PROJECT) -> FeatureTable:
@@ -147,4 +147,5 @@ def write_dropped_count(features: FeatureTable, folder: str) -> None:
 
 
 def _edited_manifests(spark: SparkSession, data_dir: str, loans: DataFrame) -> DataFrame:
-    return materialize(mf.apply_edits(mf.infer_manifest(loans), read_table(spark, data_dir, "manifest_edits")))
+    proposal = mf.infer_manifest(loans, count_text=False)
+    return materialize(mf.apply_edits(proposal, read_table(spark, data_dir, "manifest_edits")))

@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.columns import all_of, columns_of_type, is_finite
+from riskloom.functions.columns import columns_of_type, is_finite
 from riskloom.functions.numbers import bin_values
 from riskloom.functions.strings import clean_text, is_bad_number, to_number
 from riskloom.models.trees import feature_importances, forest_regressor, training_set
 from riskloom.operators import encode, metrics, profile, relational, summaries
 from riskloom.operators.impute import fill_missing, fit_modes
-from riskloom.operators.ordering import with_rank
+from riskloom.operators.ordering import falling, nulls_last, with_rank
 from riskloom.operators.scale import scaled_variances
 from riskloom.sources.delimited import check_key, read_csv
 from riskloom.sources.schemas import TABLE_SCHEMAS
-from riskloom.sources.sinks import write_reports, write_table
+from riskloom.sources.sinks import write_reports
 from riskloom.sources.tables import literal_table, read_table
-from riskloom.workspace import output_folder
+from riskloom.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +55,8 @@ def clean_extract(raw: DataFrame) -> DataFrame:
 def write_clean_extract(raw: DataFrame, folder: str) -> DataFrame:
     """Write the cleaned table and the number of amounts that could not be parsed. Returns the table as stored."""
     unparsed = raw.agg(*[F.count_if(is_bad_number(clean_text(name))).alias(name) for name in AMOUNTS])
-    write_reports(raw.sparkSession, folder, {"cleaned": lambda: clean_extract(raw), "unparsed_amounts": lambda: unparsed})
+    reports = {"cleaned": lambda: clean_extract(raw), "unparsed_amounts": lambda: unparsed}
+    write_reports(raw.sparkSession, folder, reports)
     reader = raw.sparkSession.read
     logger.info("Unparsed amounts: %s", reader.parquet(f"{folder}/unparsed_amounts").first().asDict())
     return reader.parquet(f"{folder}/cleaned")
@@ -176,8 +177,8 @@ def amount_histogram(spark: SparkSession, data_dir: str, bin_ct: int = 10) -> Da
 
 def loans_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """All loans numbered by rising grade and falling amount, missing values last."""
-    loans = _parsed(spark, data_dir).select("loan_id", "grade", "loan_amount")
-    ranked = with_rank(loans, [F.asc_nulls_last("grade"), F.desc_nulls_last("loan_amount"), "loan_id"])
+    loans = materialize(_parsed(spark, data_dir).select("loan_id", "grade", "loan_amount"))
+    ranked = with_rank(loans, [*nulls_last("grade"), *nulls_last(falling("loan_amount")), "loan_id"])
     return ranked.select(F.col("rank_no").alias("sort_no"), *loans.columns)
 
 
@@ -213,8 +214,9 @@ def append_loan_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grade, how well the interest rate forecasts the realised return."""
-    usable = _book(spark, data_dir).where(is_finite("int_rate") & is_finite("net_return") & F.col("grade").isNotNull())
-    return metrics.regression_metrics(usable, "net_return", "int_rate", ["grade"]).withColumnRenamed("row_ct", "loan_ct")
+    usable = _book(spark, data_dir).where(is_finite("int_rate", "net_return") & F.col("grade").isNotNull())
+    errors = metrics.regression_metrics(usable, "net_return", "int_rate", ["grade"])
+    return errors.withColumnRenamed("row_ct", "loan_ct")
 
 
 def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +239,7 @@ def _return_importances(loans: DataFrame) -> DataFrame:
     levels = encode.fit_levels(loans, [*CATEGORIES, "rev_limit_bin"])
     names = [(name, name) for name in MEASURES]
     names += [(name, f"{name}_{level}") for name, values in levels.items() for level in values]
-    complete = loans.where(all_of(map(is_finite, [*MEASURES, "net_return"])))
+    complete = loans.where(is_finite(*MEASURES, "net_return"))
     features = F.concat(F.array(*MEASURES), encode.indicator_array(levels).cast("array<double>"))
     rows = training_set(
         complete.select(F.col("loan_id").alias("key"), F.col("net_return").alias("label"), features.alias("features"))

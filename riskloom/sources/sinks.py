@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,11 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 def write_reports(spark: SparkSession, folder: str, reports: Mapping[str, Callable[[], DataFrame]]) -> None:
     """Build independent reports side by side, and write each under its name."""
-    run_concurrently(spark, lambda name: reports[name]().write.parquet(f"{folder}/{name}"), list(reports))
+
+    def write(name: str) -> None:
+        reports[name]().write.parquet(f"{folder}/{name}")
+
+    run_concurrently(spark, [partial(write, name) for name in reports])
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet") -> None:

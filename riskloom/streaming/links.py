@@ -21,7 +21,7 @@ EDGE_KEY = ["entity_id", "attr_type", "attr_subtype", "attr_value", "source_row"
 def stream_link_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append link features for arriving probes to a dated table, against the standing edges and statuses.
 
-    Hubs are judged on all edges, so a row does not depend on its batch. Each batch has its own folder within a day,
+    Hubs are found from all edges, so a row does not depend on its batch. Each batch has its own folder within a day,
     which a replay overwrites.
     """
     folder = output_folder(spark, "stream_link_features", out_dir)
@@ -33,10 +33,12 @@ def stream_link_features(spark: SparkSession, data_dir: str, out_dir: str | None
         replace_partitions(features, f"{folder}/features", [*DATE_PARTS, "batch_id"])
 
     drain(probes.writeStream.foreachBatch(append), folder)
-    return read_stored(spark, f"{folder}/features", feature_schema(probes, graph.spec))
+    return read_stored(spark, f"{folder}/features", feature_schema(probes))
 
 
-def stream_edge_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, bucket_ct: int = 32) -> DataFrame:
+def stream_edge_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bucket_ct: int = 32
+) -> DataFrame:
     """Merge new, repeated and late feed rows into a stored table with one row per source record and value.
 
     The table itself is the state, so no row is ever too late and nothing is held in memory between batches.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import all_of, finite, is_finite
+from riskloom.functions.columns import finite, is_finite
 from riskloom.models.trees import boosted_classifier, fit_model, predict
 from riskloom.plans.resampling import on_first_day
 from riskloom.sources.schemas import PAYMENT_FEATURES
@@ -44,6 +44,6 @@ def score_payments(payments: DataFrame, saved: SavedModel) -> DataFrame:
 
 
 def _marked(payments: DataFrame) -> DataFrame:
-    complete = payments.withColumn("is_complete", all_of(map(is_finite, PAYMENT_FEATURES)))
+    complete = payments.withColumn("is_complete", is_finite(*PAYMENT_FEATURES))
     usable = F.col("is_complete") & F.col("is_fraud").isin(0, 1) & on_first_day()
     return complete.withColumn("is_train", F.coalesce(usable, F.lit(False)))
