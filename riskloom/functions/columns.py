@@ -7,7 +7,7 @@ JVM, and on wide tables those calls add up to seconds.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_
 from typing import Any
@@ -39,6 +39,11 @@ def constant(value: Sequence[Any] | dict[str, Any], kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), kind, {"mode": "FAILFAST"})
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once per row. Inside a lambda, Spark would repeat it per element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def group_key(by: Sequence[str]) -> Column:
     """The grouping columns, if any, as one value. Joins on it match null fields, as grouping does."""
     return F.struct(F.lit(0).alias("_all"), *by)

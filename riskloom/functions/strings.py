@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column
+from riskloom.functions.columns import column, evaluated_once
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -54,8 +54,3 @@ def words_and_pairs(tokens: Column) -> Column:
         return F.concat(words, pairs)
 
     return evaluated_once(tokens, grams)
-
-
-def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once per row. Inside a lambda, Spark would repeat it per element."""
-    return F.transform(F.array(value), use)[0]

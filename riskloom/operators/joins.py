@@ -93,7 +93,7 @@ def split_hot_keys(
     Only the heaviest keys are split, and they are listed by hash, which bounds the broadcast list of them. Any
     other key holds a negligible share of the rows and stays whole.
     """
-    token = F.xxhash64(*[column(name).cast(left.schema[name].dataType) for name in on]).alias("_token")
+    token = F.xxhash64(*[column(name).try_cast(left.schema[name].dataType) for name in on]).alias("_token")
     sides = left.select(token, F.lit(True).alias("is_left"))
     hot_keys = _hot_keys(sides.union(right.select(token, F.lit(False))) if split_right else sides, shard_rows)
     listed = hot_keys.toArrow()
@@ -131,8 +131,8 @@ def _hot_keys(sides: DataFrame, shard_rows: int) -> DataFrame:
 def _deal(side: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row in one shard of its own side, and copy it to every shard of the other side.
 
-    The input partition goes into the hash to separate exact copies. Unlike a random number, it is the same when a
-    task is retried.
+    The input partition goes into the hash, so exact copies stay together only as far as they already were. Unlike
+    a random number, it is the same when a task is retried.
     """
     own_ct, other_ct = (F.coalesce(f"{name}_shards", F.lit(1)) for name in (own, other))
     salt = F.xxhash64(F.spark_partition_id(), *map(column, columns_of_type(side, T.AtomicType)))

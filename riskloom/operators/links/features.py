@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.concurrency import run_concurrently
-from riskloom.functions.dates import DATE_PARTS, date_parts, days_apart
+from riskloom.functions.dates import DATE_PARTS, date_parts
 from riskloom.operators.intervals import StatusTimeline
 from riskloom.operators.joins import Lookup, balanced_join
 from riskloom.operators.links.edges import VALUE, linkable_edges, trusted_edges, up_to_horizon
 from riskloom.operators.links.flags import LinkRules
-from riskloom.operators.links.pairs import PAIR, POINT, find_matches, matches_as_of, probe_points, with_link_status
+from riskloom.operators.links.pairs import PAIR, POINT, find_matches, match_facts, matches_as_of, probe_points
 from riskloom.operators.links.spec import DEFAULT_SPEC, LinkSpec
 from riskloom.operators.ordering import running_totals
 from riskloom.settings import BUSY_PROBES
@@ -36,7 +37,9 @@ class LinkTables:
     def linkable(self, spec: LinkSpec, up_to: DataFrame | None = None, links_until: Column | None = None) -> DataFrame:
         """The `linkable_edges`. With `up_to`, a probe table, edges that start after its latest probe do not count."""
         edges = trusted_edges(self.feed_rows, spec)
-        return linkable_edges(edges if up_to is None else up_to_horizon(edges, up_to), self.blocklist, spec, links_until)
+        if up_to is not None:
+            edges = up_to_horizon(edges, up_to)
+        return linkable_edges(edges, self.blocklist, spec, links_until)
 
 
 @dataclass(frozen=True)
@@ -54,8 +57,9 @@ class LinkGraph:
         spec: LinkSpec = DEFAULT_SPEC,
         up_to: DataFrame | None = None,
         links_until: Column | None = None,
+        all_statuses: bool = False,
     ) -> LinkGraph:
-        """Prepare the graph. See `LinkTables.linkable` for the arguments."""
+        """Prepare the graph from `LinkTables.linkable`. Statuses that are in no class are kept only on request."""
         rules = LinkRules(spec)
 
         def prepare_edges() -> Lookup:
@@ -65,7 +69,7 @@ class LinkGraph:
             return Lookup.of(daily.agg(F.min("start_ts").alias("start_ts")).drop("day"))
 
         def prepare_timeline() -> StatusTimeline:
-            return StatusTimeline.build(tables.statuses(spec), spec.classed_statuses)
+            return StatusTimeline.build(tables.statuses(spec), None if all_statuses else spec.classed_statuses)
 
         return cls(*run_concurrently(tables.feed_rows.sparkSession, [prepare_edges, prepare_timeline]), rules)
 
@@ -83,10 +87,14 @@ class LinkGraph:
         zero_filled = [f"coalesce({name}, 0) AS {name}" for name in self.rules.counted_flags()]
         return spine.selectExpr(*POINT, *zero_filled).withColumns(date_parts("as_of"))
 
+    def flagged_links(self, probes: DataFrame, flags: Mapping[str, str]) -> DataFrame:
+        """One row per distinct probe and linked entity, with its `status` and some of the rules' flags as 0 or 1."""
+        links = self._with_status(self._pairs(probe_points(probes)))
+        return links.selectExpr(*PAIR, "status", *[f"int({holds}) AS {name}" for name, holds in flags.items()])
+
     def _count_at_probes(self, points: DataFrame) -> DataFrame:
         """Find each point's links afresh. This costs an entity its probes times its links."""
-        links = matches_as_of(points, self.edges).groupBy(*PAIR).agg(F.bit_or(self._match_facts()).alias("facts"))
-        return self._count_flags(links.withColumn("weight", F.lit(1)), POINT)
+        return self._count_flags(self._pairs(points).withColumn("weight", F.lit(1)), POINT)
 
     def _carry_counts_forward(self, points: DataFrame, entities: Lookup) -> DataFrame:
         """Sum the changes to the counts over time. This costs an entity its probes plus its links' changes.
@@ -105,7 +113,7 @@ class LinkGraph:
         link = ["entity_id", "link_id"]
         matches = find_matches(entities.join(self.edges.table, ["entity_id"], "left_semi"), self.edges)
         spans = materialize(
-            matches.groupBy(*link, "links_until", self._match_facts().alias("facts")).agg(
+            matches.groupBy(*link, "links_until", match_facts(self.rules).alias("facts")).agg(
                 F.expr("min(greatest(start_ts, link_start_ts)) AS since")
             )
         )
@@ -114,21 +122,25 @@ class LinkGraph:
         status_moments = status_changes.fan_out(spans.select(*link).distinct(), ["link_id"])
         sides = "stack(2, moment, -1, moment + INTERVAL 1 MICROSECOND, 1) AS (as_of, weight)"
         moments = materialize(match_moments.unionByName(status_moments).distinct()).selectExpr("*", sides)
-        links = (
+        pairs = (
             balanced_join(moments, spans, link)
             .where("since < as_of AND coalesce(as_of <= links_until, true)")
             .groupBy(*moments.columns)
             .agg(F.bit_or("facts").alias("facts"))
         )
-        return self._count_flags(links, ["entity_id", "moment"])
+        return self._count_flags(pairs, ["entity_id", "moment"])
+
+    def _pairs(self, points: DataFrame) -> DataFrame:
+        return matches_as_of(points, self.edges).groupBy(*PAIR).agg(F.bit_or(match_facts(self.rules)).alias("facts"))
 
-    def _match_facts(self) -> Column:
-        return F.col("kind") + self.rules.velocity_facts(days_apart("start_ts", "link_start_ts"))
+    def _with_status(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that are links, with the `status` of `link_id` at `as_of`, and its classes among their facts."""
+        links = self.timeline.lookup(pairs.where(self.rules.is_link()), "link_id", reread=False)
+        return links.withColumn("facts", F.col("facts") + self.rules.status_facts("status"))
 
-    def _count_flags(self, links: DataFrame, by: list[str]) -> DataFrame:
+    def _count_flags(self, pairs: DataFrame, by: list[str]) -> DataFrame:
         """Sum the weights of links with equal facts, and widen to a column per flag only after the last shuffle."""
-        classed = with_link_status(links.where(self.rules.is_link()), self.timeline, self.rules)
-        alike = classed.groupBy(*by, "facts").agg(F.sum("weight").alias("weight"))
+        alike = self._with_status(pairs).groupBy(*by, "facts").agg(F.sum("weight").alias("weight"))
         counts = [f"sum(if({holds}, weight, 0)) AS {name}" for name, holds in self.rules.counted_flags().items()]
         return alike.repartition(*by).groupBy(*by).agg(*map(F.expr, counts))
 

@@ -6,17 +6,13 @@ than the hub degree, which bounds the fan-out of the join from an entity's value
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import days_apart
-from riskloom.operators.intervals import StatusTimeline
 from riskloom.operators.joins import Lookup
 from riskloom.operators.links.edges import VALUE
 from riskloom.operators.links.flags import LinkRules
-from riskloom.operators.links.spec import LinkSpec
 
 POINT = ["entity_id", "as_of"]
 PAIR = [*POINT, "link_id"]
@@ -50,27 +46,15 @@ def matches_as_of(points: DataFrame, edges: Lookup) -> DataFrame:
     return find_matches(edges_as_of(points, edges).drop("links_until"), edges).where("link_start_ts < as_of")
 
 
-def count_matches(points: DataFrame, edges: DataFrame, spec: LinkSpec) -> DataFrame:
-    """One row per point and linked entity, with its matches of each kind and its 0/1 velocity flags."""
-    rules = LinkRules(spec)
-    coded = Lookup.of(edges.withColumn("kind", rules.kind_fact("kind")))
-    # Most pairs share one kind, so they are widened to a column per kind only after the last shuffle.
-    by_kind = matches_as_of(points, coded).groupBy(*PAIR, "kind").agg(
-        F.count("*").alias("match_ct"), F.min(days_apart("start_ts", "link_start_ts")).alias("days_apart")
-    )
-    counts = [f"sum(if(kind = {rules.bits[kind]}, match_ct, 0)) AS {kind}" for kind in spec.kinds]
-    velocities = [f"int(min(days_apart) <= {days}) AS {name}" for name, days in spec.velocities.items()]
-    pairs = by_kind.repartition(*PAIR).groupBy(*PAIR).agg(*map(F.expr, counts + velocities))
-    return pairs.where(" OR ".join(f"{kind} > 0" for kind in spec.primary_kinds))
-
-
-def with_link_status(links: DataFrame, timeline: StatusTimeline, rules: LinkRules) -> DataFrame:
-    """Add the `status` of `link_id` at `as_of`, and its classes to the link's `facts`."""
-    found = timeline.lookup(links, "link_id", reread=False)
-    return found.withColumn("facts", F.col("facts") + rules.status_facts("status"))
+def match_facts(rules: LinkRules) -> Column:
+    """What one match tells about its link. The edges' `kind` must be coded as a fact."""
+    return F.col("kind") + rules.velocity_facts(days_apart("start_ts", "link_start_ts"))
 
 
-def flag_pairs(pairs: DataFrame, timeline: StatusTimeline, rules: LinkRules, flags: Mapping[str, str]) -> DataFrame:
-    """For rows of `count_matches`: the linked entity's status at the time, and some of the rules' flags as 0 or 1."""
-    links = with_link_status(pairs.select(*PAIR, rules.counted_facts().alias("facts")), timeline, rules)
-    return links.selectExpr(*PAIR, "status", *[f"int({holds}) AS {name}" for name, holds in flags.items()])
+def count_matches(points: DataFrame, edges: DataFrame, rules: LinkRules) -> DataFrame:
+    """One row per point and linked entity, with its matches of each kind and its 0/1 velocity flags."""
+    coded = Lookup.of(edges.withColumn("kind", rules.kind_fact("kind")))
+    counts = [F.expr(f"count_if(kind = {rules.bits[kind]}) AS {kind}") for kind in rules.spec.kinds]
+    pairs = matches_as_of(points, coded).groupBy(*PAIR).agg(F.bit_or(match_facts(rules)).alias("facts"), *counts)
+    velocities = [f"int({rules.any(name)}) AS {name}" for name in rules.spec.velocities]
+    return pairs.where(rules.is_link()).selectExpr(*PAIR, *rules.spec.kinds, *velocities)

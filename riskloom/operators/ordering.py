@@ -18,7 +18,7 @@ from riskloom.functions.columns import column, quoted
 from riskloom.operators.ranges import Keys, Ranges
 from riskloom.settings import SHUFFLE_PARTITIONS, SLICE_ROWS
 
-SLICES_PER_TASK = 32
+SLICES_PER_TASK = 7
 
 
 def falling(number: str | Column) -> Column:

@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_concurrently
 from riskloom.models.trees import boosted_classifier, predict, training_set
-from riskloom.operators.intervals import StatusTimeline, with_status
+from riskloom.operators.intervals import with_status
 from riskloom.operators.joins import balanced_join
 from riskloom.operators.links import edges as link_edge_ops
 from riskloom.operators.links.features import LinkGraph, LinkTables, add_link_features, count_columns, feature_schema
 from riskloom.operators.links.flags import LinkRules
 from riskloom.operators.links.maintenance import backfill, refresh
 from riskloom.operators.links.outcomes import with_later_status
-from riskloom.operators.links.pairs import POINT, attributes_at, count_matches, flag_pairs, probe_points
+from riskloom.operators.links.pairs import POINT, attributes_at, count_matches, probe_points
 from riskloom.operators.links.spec import DEFAULT_SPEC
 from riskloom.operators.metrics import roc_auc
 from riskloom.operators.sampling import exact_split
 from riskloom.sources.sinks import KeyedTable, write_by_date
 from riskloom.sources.stores import save_model
 from riskloom.sources.tables import read_table
-from riskloom.workspace import materialize, output_folder, path_exists
+from riskloom.workspace import materialize, output_folder
 
 RULES = LinkRules(DEFAULT_SPEC)
 RISK_WINDOW_DAYS = 180
@@ -71,15 +71,15 @@ def link_features_late_refresh(
     before, after = run_concurrently(spark, [partial(LinkGraph.build, each, up_to=probes) for each in (earlier, tables)])
 
     table = KeyedTable(spark, f"{folder}/features", feature_schema(probes), POINT)
-    if not path_exists(spark, table.path):
+    if not table.exists():
         table.create(before.features(probes.distinct()))
     staging = f"{folder}/staging/{''.join(filter(str.isdigit, latest or '0'))}"
-    return refresh(table, before, after, tables.feed_rows.where(is_late), staging).select(
+    return refresh(table, before, after, tables.feed_rows.where(is_late), staging).selectExpr(
         *POINT,
-        "old_link_ct",
-        F.col("link_ct").alias("new_link_ct"),
-        "old_bad_ct",
-        F.col("bad_ct").alias("new_bad_ct"),
+        "old.link_ct AS old_link_ct",
+        "link_ct AS new_link_ct",
+        "old.bad_ct AS old_bad_ct",
+        "bad_ct AS new_bad_ct",
         "changed_ct",
     )
 
@@ -115,7 +115,7 @@ def attributes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each probe, every merchant already linked to it, with matches per kind and velocity flags."""
-    return count_matches(_points(spark, data_dir), _linkable(spark, data_dir), DEFAULT_SPEC)
+    return count_matches(_points(spark, data_dir), _linkable(spark, data_dir), RULES)
 
 
 def link_status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,9 +182,9 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flagged_pairs(spark: SparkSession, data_dir: str, flags: Mapping[str, str]) -> DataFrame:
-    history = read_link_tables(spark, data_dir).statuses(DEFAULT_SPEC)
-    steps = [partial(link_pairs, spark, data_dir), partial(StatusTimeline.build, history)]
-    return flag_pairs(*run_concurrently(spark, steps), RULES, flags)
+    probes = read_table(spark, data_dir, "link_probes")
+    graph = LinkGraph.build(read_link_tables(spark, data_dir), up_to=probes, all_statuses=True)
+    return graph.flagged_links(probes, flags)
 
 
 def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:

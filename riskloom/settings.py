@@ -23,7 +23,7 @@ SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 BROADCAST_BYTES = Setting("spark.riskloom.broadcastBytes", 32 << 20)
 # The rows of one key that a task gets in a lookup, and in a join that multiplies rows.
 SHARD_ROWS = Setting("spark.riskloom.shardRows", 200_000)
-FAN_OUT_SHARD_ROWS = Setting("spark.riskloom.fanOutShardRows", 5_000)
+FAN_OUT_SHARD_ROWS = Setting("spark.riskloom.fanOutShardRows", 500)
 # The fewest rows that are worth a slice of their own in a distributed sort.
 SLICE_ROWS = Setting("spark.riskloom.sliceRows", 4096)
 # A status history with more intervals than this is cut into periods.
