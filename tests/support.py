@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -12,11 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from riskloom.settings import Setting
 from riskloom.sources.schemas import TABLE_SCHEMAS
-from riskloom.sources.tables import as_struct
+from riskloom.sources.tables import as_struct, literal_table
 
 
 def data_dir(scale: str) -> str:
@@ -46,6 +48,30 @@ def add_rows(folder: str | Path, name: str, rows: pa.Table | Iterable[Sequence[A
     pq.write_table(rows, table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
+    """A small frame of the given rows."""
+    return literal_table(spark, rows, schema)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[Setting, int]) -> Iterator[None]:
+    """Change some settings for a while."""
+    before = {setting: setting.get(spark) for setting in values}
+    try:
+        for setting, value in values.items():
+            spark.conf.set(setting.key, value)
+        yield
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting.key, value)
+
+
+def pair_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The AUC by its definition: every positive against every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
 def load_rows(scale: str, name: str) -> pa.Table:
     """One of the test tables."""
     return pq.read_table(f"{data_dir(scale)}/{name}.parquet")
