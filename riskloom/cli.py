@@ -29,7 +29,14 @@ JOB_MODULES = (
     links, loans, loan_book, loan_models, classifiers, imputation, passengers, resampling, thresholds, evaluation,
     link_streams, monitoring, scoring,
 )
-OPTION_TYPES = {"int": int, "float": float, "str": str, "str | None": str}
+# How a parameter with each annotation is read. Parameters of other types are for Python callers only.
+OPTION_KINDS = {
+    "int": {"type": int},
+    "float": {"type": float},
+    "str": {"type": str},
+    "str | None": {"type": str},
+    "Sequence[int]": {"type": int, "nargs": "+"},
+}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -70,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--save-to", help="a new folder for the result, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to show if the result is not saved")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            if kind := OPTION_TYPES.get(parameter.annotation):
+            if kind := OPTION_KINDS.get(parameter.annotation):
                 flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
     return parser

@@ -44,7 +44,9 @@ CHECKPOINT_EVERY = 25
 
 TILES = "group int, task int, arrays binary"
 PREDICTIONS = "booster_no int, key bigint, label double, prediction double"
+
 Batches = Iterator[pa.RecordBatch]
+Tree = list[Splits]
 
 
 class Group(NamedTuple):
@@ -58,7 +60,7 @@ class Group(NamedTuple):
 
 
 def score_boosters(rows: DataFrame, boosters: Sequence[Booster], classify: bool, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fit each booster on the rows outside its fold, and score those inside: `booster_no`, `key`, `label`, `prediction`.
+    """Fit each booster outside its fold, and score the rows inside: `booster_no`, `key`, `label`, `prediction`.
 
     With `classify`, the label is 0 or 1 and the prediction a probability; otherwise squared error is minimised.
     `rows` has a unique bigint `key`, a `label`, an array of finite `features`, and `folds`, the row's fold in each
@@ -114,7 +116,8 @@ def _bin_edges(sample: DataFrame, feature_ct: int) -> dict[int, list[float]]:
     """
     values = f"if(pos < {feature_ct}, collect_list(col), array_distinct(collect_list(col)))"
     edges = f"transform(sequence(0, {BIN_CT - 2}), step -> sorted[int(step * (size(sorted) - 1) DIV {BIN_CT - 1})])"
-    columns = sample.selectExpr("posexplode(values)").dropna().groupBy("pos").agg(F.expr(f"sort_array({values}) AS sorted"))
+    cells = sample.selectExpr("posexplode(values)").dropna()
+    columns = cells.groupBy("pos").agg(F.expr(f"sort_array({values}) AS sorted"))
     return dict(columns.selectExpr("pos", f"array_remove(array_distinct({edges}), array_max(sorted))").collect())
 
 
@@ -178,7 +181,7 @@ def _grow_across_blocks(tiles: DataFrame, design: Design, groups: list[Group]) -
     """One job per tree level. Tiles are cached from tree to tree, and lost ones are rebuilt from a checkpoint."""
     predictions, superseded = [], tiles
     for tree_no in range(max(max(group.readings) for group in groups)):
-        trees: list[list[Splits]] = [[] for _ in groups]
+        trees: list[Tree] = [[] for _ in groups]
         for level in range(MAX_DEPTH):
             if growing := [number for number, group in enumerate(groups) if group.grows(tree_no, level)]:
                 chosen = _split_level(tiles.where(F.col("group").isin(growing)), design, groups, tree_no, trees)
@@ -198,7 +201,7 @@ def _grow_across_blocks(tiles: DataFrame, design: Design, groups: list[Group]) -
 
 
 def _split_level(
-    tiles: DataFrame, design: Design, groups: list[Group], tree_no: int, trees: list[list[Splits]]
+    tiles: DataFrame, design: Design, groups: list[Group], tree_no: int, trees: list[Tree]
 ) -> dict[int, Splits]:
     """The next level of each group's current tree."""
 
@@ -225,7 +228,7 @@ def _split_level(
     return {number: Splits(*map(np.array, zip(*[row[2:] for row in members]))) for number, members in by_group}
 
 
-def _add_trees(design: Design, groups: list[Group], tree_no: int, trees: list[list[Splits]], batches: Batches) -> Batches:
+def _add_trees(design: Design, groups: list[Group], tree_no: int, trees: list[Tree], batches: Batches) -> Batches:
     for number, task, tile in _unpack(design, groups, batches):
         arrays = _to_bytes(_replay(tile, tree_no, trees[number]).arrays)
         yield pa.record_batch({"group": np.int32([number]), "task": np.int32([task]), "arrays": [arrays]})
@@ -245,7 +248,7 @@ def _grow_in_one_block(design: Design, groups: list[Group], batches: Batches) ->
             yield from _predictions(tile, groups[number], tree_no + 1)
 
 
-def _replay(tile: Tile, tree_no: int, levels: list[Splits]) -> Tile:
+def _replay(tile: Tile, tree_no: int, levels: Tree) -> Tile:
     tile.start_tree(tree_no)
     for splits in levels:
         tile.descend(splits)

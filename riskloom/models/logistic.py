@@ -57,9 +57,8 @@ def coefficient_importance(coefficients: DataFrame) -> DataFrame:
     size = F.when(F.col("feature") != INTERCEPT, F.abs("coefficient"))
     features = Window.partitionBy(F.lit(0))
     rank = F.row_number().over(features.orderBy(size.desc_nulls_last(), "feature"))
-    return coefficients.withColumns(
-        {"importance": 100 * safe_ratio(size, F.max(size).over(features)), "importance_rank": F.when(size.isNotNull(), rank)}
-    )
+    importance = 100 * safe_ratio(size, F.max(size).over(features))
+    return coefficients.withColumns({"importance": importance, "importance_rank": F.when(size.isNotNull(), rank)})
 
 
 def bootstrap_logistic(

@@ -38,7 +38,9 @@ def sums_width(width: int) -> int:
     return 1 + width + width * (width + 1) // 2
 
 
-def loss_sums(loss: Loss, x: np.ndarray, label: np.ndarray, weights: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+def loss_sums(
+    loss: Loss, x: np.ndarray, label: np.ndarray, weights: np.ndarray, coefficients: np.ndarray
+) -> np.ndarray:
     """What some rows add to each problem. `label` is 0 or 1, and `weights` has one row per problem."""
     sign = 2.0 * label - 1
     first, second = np.triu_indices(x.shape[1])

@@ -51,11 +51,6 @@ class LinkRules:
         }
         return F.coalesce(constant(classes, "map<string, bigint>")[F.col(status)], F.lit(0))
 
-    def counted_facts(self) -> Column:
-        """The facts of a row that has a count for each kind and velocity flag."""
-        names = (*self.spec.kinds, *self.spec.velocities)
-        return F.expr(" | ".join(f"if({name} > 0, {self.bits[name]}L, 0L)" for name in names))
-
     def any(self, *names: str) -> str:
         """The condition that at least one of the facts holds."""
         return f"((facts & {sum(self.bits[name] for name in names)}L) != 0)"

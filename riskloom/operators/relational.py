@@ -14,6 +14,7 @@ from riskloom.functions.columns import column, columns_of_type, observed_sql, qu
 from riskloom.functions.strings import clean_text
 from riskloom.operators.ordering import top_k
 from riskloom.operators.ranges import Keys
+from riskloom.workspace import materialize
 
 
 def map_columns(df: DataFrame, kind: type[T.DataType], change: Callable[[str], Column]) -> DataFrame:
@@ -41,6 +42,11 @@ def rename_columns(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
     return df.toDF(*[re.sub(pattern, replacement, name) for name in df.columns])
 
 
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """Give a table without a key a unique bigint one. The result is checkpointed, so every reader sees the same."""
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()))
+
+
 def is_complete(df: DataFrame, columns: Sequence[str]) -> Column:
     """True for rows with neither null nor NaN in the columns."""
     return F.expr(" AND ".join(f"{observed_sql(df.schema[name])} IS NOT NULL" for name in columns) or "true")

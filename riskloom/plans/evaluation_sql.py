@@ -28,7 +28,8 @@ SELECT score_id, model, resample, row_number() OVER falling AS rank_no, (sum(y)
        positive_ct / rank_no AS "precision"
 FROM {USABLE_SCORES} WINDOW falling AS (PARTITION BY model, resample ORDER BY c1 DESC, score_id)"""
 
-AP_SCORE = f"SELECT model, resample, row_ct, positive_ct, ap, ap_best, ap_worst, ap_random, ap_score FROM {_BY_RESAMPLE}"
+AP_SCORE = f"""
+SELECT model, resample, row_ct, positive_ct, ap, ap_best, ap_worst, ap_random, ap_score FROM {_BY_RESAMPLE}"""
 
 ROC_CURVE = f"""
 SELECT DISTINCT model, resample, c1 AS threshold, (sum(y) OVER above)::BIGINT AS true_positive_ct,
@@ -45,8 +46,6 @@ FROM {_BY_RESAMPLE} LEFT JOIN (
            avg((pred = 'c2')::INT) FILTER (y = 0) AS specificity, avg((pred = obs)::INT) AS accuracy
     FROM {USABLE_SCORES} WHERE pred IN ('c1', 'c2') GROUP BY ALL) USING (model, resample)"""
 
-POOLED_RANKING_METRICS = f"SELECT model, positive_ct, negative_ct, auc, ap FROM ({_metrics(USABLE_SCORES, 'model')})"
-
 RESAMPLE_SUMMARY = f"""
 SELECT model, metric, count(*) AS fold_ct, avg(score) AS mean_score, median(score) AS median_score,
        stddev_samp(score) AS sd_score,

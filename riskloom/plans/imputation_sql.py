@@ -8,14 +8,15 @@ def _each(template: str, separator: str = ", ") -> str:
 
 
 _OBSERVED = f"""(
-    SELECT patient_id, {_each("CASE WHEN isfinite({0}) THEN {0}::DOUBLE END AS {0}")}, outcome FROM patient_screenings)"""
+    SELECT patient_id, {_each("CASE WHEN isfinite({0}) THEN {0}::DOUBLE END AS {0}")}, outcome
+    FROM patient_screenings)"""
 
 IMPUTE_MEDIAN = f"""
 SELECT patient_id, {_each("coalesce({0}, median({0}) OVER ()) AS {0}")},
        {_each("(o.{0} IS NULL AND count(o.{0}) OVER () > 0)::INT", " + ")} AS filled_ct
 FROM {_OBSERVED} o"""
 
-DONOR_DISTANCES = f"""
+_DONOR_DISTANCES = f"""
 WITH points AS (
     SELECT *, {_each("({0} - avg({0}) OVER ()) / coalesce(nullif(stddev_pop({0}) OVER (), 0), 1) AS z_{0}")}
     FROM {_OBSERVED}),
@@ -30,7 +31,7 @@ USING (column_name)"""
 IMPUTE_KNN = f"""
 SELECT patient_id, column_name, count(distance)::INT AS donor_ct, sum(value * weight) / sum(weight) AS filled_value
 FROM (
-    SELECT *, CASE WHEN distance IS NOT NULL THEN 1 / greatest(distance, 1e-6) END AS weight FROM ({DONOR_DISTANCES})
+    SELECT *, CASE WHEN distance IS NOT NULL THEN 1 / greatest(distance, 1e-6) END AS weight FROM ({_DONOR_DISTANCES})
     QUALIFY row_number() OVER (PARTITION BY patient_id, column_name ORDER BY distance NULLS LAST, donor) <= 3)
 GROUP BY ALL"""
 
@@ -65,7 +66,8 @@ LOWESS_TREND = f"""
 WITH points AS (SELECT outcome, age, glucose FROM patient_screenings WHERE outcome + age + glucose IS NOT NULL),
 fit_0 AS (SELECT outcome, age, count(*) AS point_ct, 0::DOUBLE AS trend FROM points GROUP BY outcome, age),
 reach AS (
-    SELECT outcome, k.age AS x, list(abs(p.age - k.age) ORDER BY abs(p.age - k.age))[greatest(1, 2 * count(*) // 3)] AS h
+    SELECT outcome, k.age AS x,
+           list(abs(p.age - k.age) ORDER BY abs(p.age - k.age))[greatest(1, 2 * count(*) // 3)] AS h
     FROM fit_0 k JOIN points p USING (outcome) GROUP BY outcome, k.age),
 nearness AS (
     SELECT outcome, x, age,

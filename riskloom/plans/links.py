@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_concurrently
-from riskloom.models.trees import boosted_classifier, predict, training_set
+from riskloom.models.trees import boosted_classifier, fit_model, predict
 from riskloom.operators.intervals import with_status
-from riskloom.operators.joins import balanced_join
+from riskloom.operators.joins import lookup_join
 from riskloom.operators.links import edges as link_edge_ops
 from riskloom.operators.links.features import LinkGraph, LinkTables, add_link_features, count_columns, feature_schema
 from riskloom.operators.links.flags import LinkRules
@@ -68,7 +68,8 @@ def link_features_late_refresh(
     cutoff = F.lit(latest).cast("timestamp_ntz") - F.make_dt_interval(F.lit(late_days))
     is_late = F.coalesce(F.col("modified_ts") >= cutoff, F.lit(False))
     earlier = LinkTables(tables.feed_rows.where(~is_late), tables.blocklist, tables.history)
-    before, after = run_concurrently(spark, [partial(LinkGraph.build, each, up_to=probes) for each in (earlier, tables)])
+    builds = [partial(LinkGraph.build, version, up_to=probes) for version in (earlier, tables)]
+    before, after = run_concurrently(spark, builds)
 
     table = KeyedTable(spark, f"{folder}/features", feature_schema(probes), POINT)
     if not table.exists():
@@ -152,20 +153,15 @@ def link_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     labelled = _labelled_features(spark, data_dir)
     counts = count_columns(labelled)
-    sides = exact_split(labelled.select("entity_id").distinct(), "entity_id").select("entity_id", "is_test")
-    rows = training_set(
-        balanced_join(labelled, sides, ["entity_id"], "left").select(
-            F.struct(*POINT).alias("key"),
-            F.col("went_bad").alias("label"),
-            "is_test",
-            F.array(*counts).cast("array<double>").alias("features"),
-        )
-    )
-    model = boosted_classifier().fit(rows.where(~F.col("is_test")))
+    merchants = materialize(labelled.select("entity_id").distinct())
+    sides = exact_split(merchants, "entity_id").select("entity_id", "is_test")
+    features = F.array(*counts).cast("array<double>").alias("features")
+    rows = lookup_join(labelled, sides, ["entity_id"]).select(*POINT, "went_bad", "is_test", features)
+    # Most probes have the same few counts, so the trees learn from weighted distinct rows.
+    alike = rows.where("NOT is_test").groupBy("features", F.col("went_bad").alias("label")).count()
+    model = fit_model(boosted_classifier().setWeightCol("count"), alike.withColumn("key", F.xxhash64(*alike.columns)))
     save_model(spark, model, counts, f"{output_folder(spark, 'link_risk_model', out_dir)}/model")
-    return predict(model, rows).select(
-        "key.*", F.col("label").alias("went_bad"), "is_test", F.col("probabilities")[1].alias("score")
-    )
+    return predict(model, rows).select(*POINT, "went_bad", "is_test", F.col("probabilities")[1].alias("score"))
 
 
 def _trusted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ LOAN_BOOK_PREPARED = f"""
 SELECT * REPLACE (
         coalesce(list_position(['A', 'B', 'C', 'D', 'E', 'F', 'G'], grade), -10) AS grade,
         CASE WHEN emp_length = '< 1 year' THEN 0 WHEN emp_length = '10+ years' THEN 15
-             WHEN regexp_full_match(emp_length, '1 year|[2-9] years') THEN emp_length[1]::INT ELSE -10 END AS emp_length,
+             WHEN regexp_full_match(emp_length, '1 year|[2-9] years') THEN emp_length[1]::INT
+             ELSE -10 END AS emp_length,
         coalesce(bc_util, -1000) AS bc_util, coalesce(bc_open_to_buy, -1000) AS bc_open_to_buy, {_FILLED_MONTHS},
         coalesce(num_tl_120dpd_2m, 0) AS num_tl_120dpd_2m, coalesce(percent_bc_gt_75, -100) AS percent_bc_gt_75,
         coalesce(revol_util, -100) AS revol_util),
@@ -33,10 +34,11 @@ SELECT * REPLACE (
                       THEN try_strptime(earliest_cr_line, ['%b-%Y', '%Y-%m-%d']) END))::INT AS credit_age
 FROM (SELECT * REPLACE ({_FINITE_DOUBLES}) FROM loan_book WHERE term = ' 36 months')"""
 
+# Adding zero turns -0.0 into 0.0, so that the two are one value as text too.
+_AS_TEXT = [f"({name}{' + 0' * (kind == 'double')})::VARCHAR" for name, kind in _PREPARED_TYPES.items()]
 _CELLS = f"""
 SELECT loan_id, unnest({list(_PREPARED_TYPES)}) AS column_name, unnest({list(_PREPARED_TYPES.values())}) AS data_type,
-       unnest([{", ".join(f"({name}{' + 0' * (kind == 'double')})::VARCHAR" for name, kind in _PREPARED_TYPES.items())}])
-           AS cell
+       unnest([{", ".join(_AS_TEXT)}]) AS cell
 FROM ({LOAN_BOOK_PREPARED})"""
 
 _MANIFESTS = f"""
@@ -77,7 +79,8 @@ findings AS (
     UNION ALL SELECT project, 'many_classes', 'notice', level_ct FROM label_rows
     WHERE label_ct = 1 AND role = 'LabelMultiClass' AND level_ct > 100),
 predictors AS (
-    SELECT *, rate < 0.2 AS is_kept FROM manifests WHERE role = 'Predictor' AND treatment IN ('numeric', 'categorical')),
+    SELECT *, rate < 0.2 AS is_kept FROM manifests
+    WHERE role = 'Predictor' AND treatment IN ('numeric', 'categorical')),
 incomplete AS (
     SELECT DISTINCT project, loan_id FROM predictors JOIN cells USING (column_name) WHERE is_kept AND cell IS NULL)"""
 
@@ -113,8 +116,10 @@ texts AS (
     FROM documents),
 words AS (
     SELECT loan_id, column_name, unnest(found) AS word, generate_subscripts(found, 1) AS place
-    FROM (SELECT *, regexp_extract_all(lower(regexp_replace(coalesce(body, 'specialtextmissingvalue'), '[0-9]', '', 'g')),
-                                       '[a-z]{2,}') AS found FROM texts)),
+    FROM (
+        SELECT *, lower(regexp_replace(coalesce(body, 'specialtextmissingvalue'), '[0-9]', '', 'g')) AS letters,
+               regexp_extract_all(letters, '[a-z]{2,}') AS found
+        FROM texts)),
 tokens AS (
     SELECT *, word || ' ' || lead(word) OVER (PARTITION BY loan_id, column_name ORDER BY place) AS pair FROM words
     WHERE word NOT IN ('an', 'and', 'are', 'as', 'at', 'be', 'for', 'in', 'is', 'it', 'my', 'of', 'on', 'the', 'this',
@@ -149,6 +154,7 @@ entries AS (
     SELECT loan_id, column_name, feature, weight FROM ({TEXT_TFIDF}) JOIN manifests USING (column_name)
     WHERE project = 'returns' AND role = 'Predictor' AND treatment = 'text'),
 ranged AS (
-    SELECT *, if(count(*) OVER one < (SELECT count(*) FROM kept_rows), 0, min(x) OVER one) AS low, max(x) OVER one AS high
+    SELECT *, if(count(*) OVER one < (SELECT count(*) FROM kept_rows), 0, min(x) OVER one) AS low,
+           max(x) OVER one AS high
     FROM entries JOIN kept_rows USING (loan_id) WINDOW one AS (PARTITION BY column_name, feature))
 SELECT loan_id, column_name AS source_column, feature, (x - low) / (high - low) AS scaled FROM ranged WHERE x > low"""

@@ -124,7 +124,8 @@ SELECT *, loan_ct / nullif(sum(loan_ct) FILTER (blade IS NULL) OVER (PARTITION B
 
 BLADE_RATE_COUNTS = f"""
 SELECT blade, blade_rate::BIGINT AS blade_rate, count(*) AS loan_ct
-FROM {_LOANS} JOIN (VALUES ('e', 1000), ('w', 5000), ('r', 12000)) rates(blade, blade_rate) USING (blade) GROUP BY ALL"""
+FROM {_LOANS} JOIN (VALUES ('e', 1000), ('w', 5000), ('r', 12000)) rates(blade, blade_rate) USING (blade)
+GROUP BY ALL"""
 
 AMOUNT_BOX_STATS = f"""
 WITH quartiles AS (

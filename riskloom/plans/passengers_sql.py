@@ -17,7 +17,8 @@ _LINES = f"""(
     WHERE raw_line <> '' AND f[1] <> 'passenger_id')"""
 
 PASSENGER_FILE_READ = f"""
-SELECT line_no, {", ".join(f"{value} AS {name}" for name, value in _VALUES.items())} FROM {_LINES} WHERE reason IS NULL"""
+SELECT line_no, {", ".join(f"{value} AS {name}" for name, value in _VALUES.items())}
+FROM {_LINES} WHERE reason IS NULL"""
 
 PASSENGER_REJECTS = f"SELECT line_no, raw_line, reason FROM {_LINES} WHERE reason IS NOT NULL"
 

@@ -66,11 +66,8 @@ def scores(rows, boosters, classify=False):
 def test_every_model_equals_plain_boosting(spark, monkeypatch, classify, block_rows):
     monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 3)
     x, y = planted(classify)
-    boosters = [
-        Booster(tree_ct, depth, learning_rate, min_leaf, held_out_fold=fold)
-        for tree_ct, depth, learning_rate, min_leaf in [(2, 3, 0.3, 20), (4, 3, 0.3, 20), (4, 3, 0.1, 70), (3, 1, 0.5, 1)]
-        for fold in (1, 2)
-    ]
+    shapes = [Booster(2, 3, 0.3, 20), Booster(4, 3, 0.3, 20), Booster(4, 3, 0.1, 70), Booster(3, 1, 0.5, 1)]
+    boosters = [shape._replace(held_out_fold=fold) for shape in shapes for fold in (1, 2)]
     with settings(spark, {BLOCK_ROWS: block_rows}):
         found = scores(as_rows(spark, x, y), boosters, classify)
     for booster, predictions in zip(boosters, found):

@@ -94,7 +94,7 @@ def test_the_missing_rate_is_compared_to_three_places(spark):
 
 
 def test_tfidf_weights_by_hand(spark):
-    texts = frame(spark, "key int, text string, blank string", [(0, "aa aa bb", ""), (1, "BB", ""), (2, "", ""), (3, "7", "")])
+    texts = frame(spark, "key int, text string", enumerate(["aa aa bb", "BB", "", "7"])).selectExpr("*", "'' AS blank")
     vocabularies = fit_vocabularies(texts, ["text", "blank"], TextSettings(size=2))
     assert (vocabularies["text"].grams, vocabularies["blank"].grams) == (["aa", "bb"], [])
     aa, bb = 2 * (math.log(5 / 2) + 1), math.log(5 / 3) + 1
@@ -123,8 +123,8 @@ def test_sparse_and_dense_features_agree_and_survive_saving(spark, loans, tmp_pa
     assert set(rows_of(features.entries(), "row_id", "feature", "scaled")) == entries
 
     save_encoder(spark, features.encoder, f"{tmp_path}/encoder")
-    encoded = dict(rows_of(load_encoder(spark, f"{tmp_path}/encoder").transform(loans.drop("y")).arrays(), "key", "features"))
-    assert encoded == dense | {4: [4.45, 0, 0, 0, 0, 0]}
+    encoded = load_encoder(spark, f"{tmp_path}/encoder").transform(loans.drop("y"))
+    assert dict(rows_of(encoded.arrays(), "key", "features")) == dense | {4: [4.45, 0, 0, 0, 0, 0]}
 
 
 def test_a_manifest_with_errors_is_refused(loans):

@@ -92,8 +92,8 @@ def test_finite(spark):
 def test_awkward_names_and_constants_need_no_escaping(spark):
     df = frame(spark, "x int", [(3,)]).toDF("a.`b")
     texts = ["it's", 'a "b"', "\\", "é"]
-    row = df.select(column("a.`b"), finite("a.`b"), constant(texts, "array<string>"), count_true(["true"] * 999)).first()
-    assert tuple(row) == (3, 3.0, texts, 999)
+    found = df.select(column("a.`b"), finite("a.`b"), constant(texts, "array<string>"), count_true(["true"] * 999))
+    assert tuple(found.first()) == (3, 3.0, texts, 999)
 
 
 @pytest.mark.parametrize("grid", [Grid(0.0, 1.0, 101), Grid(0.1, 0.07, 101), Grid(0.05, 0.137, 500)])

@@ -79,7 +79,8 @@ def test_the_radial_kernel_separates_a_disc_from_its_surroundings(spark):
     labels = (np.hypot(*x.T) < 1).astype(int)
     listed = zip(range(600), labels, x.tolist(), [[key % 2 + 1] for key in range(600)])
     rows = frame(spark, "key bigint, label int, features array<double>, folds array<int>", listed)
-    scored = fit_machines(rows, RadialKernel.fit(rows), [Machine(8.0, held_out_fold=1)]).predict(rows).toArrow().to_pandas()
+    models = fit_machines(rows, RadialKernel.fit(rows), [Machine(8.0, held_out_fold=1)])
+    scored = models.predict(rows).toArrow().to_pandas()
     assert sorted(scored.key) == list(range(0, 600, 2))
     assert pair_auc(scored.label, scored.prediction) > 0.99
     assert ((scored.prediction > 0) == scored.label).mean() > 0.95

@@ -116,9 +116,9 @@ def test_rules(case_features, case):
 
 @pytest.mark.parametrize("busy_probes", [100, 1])
 def test_leak_free_features_link_through_a_value_until_it_is_a_hub(spark, busy_probes):
-    days = [10, 11, 20, 21, 41, 50, 51, 70, 70, 71, None]
+    probes = probes_of(spark, [(1, number) for number in (10, 11, 20, 21, 41, 50, 51, 70, 70, 71, None)])
     with settings(spark, {BUSY_PROBES: busy_probes}):
-        features = add_link_features(probes_of(spark, [(1, n) for n in days]), growing_hub(spark), spec=SMALL_HUBS, leak_free=True)
+        features = add_link_features(probes, growing_hub(spark), spec=SMALL_HUBS, leak_free=True)
     counts = [row[1:] for row in rows_of(features, "as_of", "link_ct", "bad_ct")]
     assert counts == [(0, 0), (1, 0), (1, 0), (1, 1), (2, 2), (2, 2), (2, 1), (2, 1), (2, 1), (1, 1), (0, 0)]
 

@@ -37,7 +37,8 @@ def test_the_ap_score_tells_apart_rankings_with_equal_auc(spark, any_sizes):
 def test_perfect_reversed_tied_and_one_class_rankings(spark):
     groups = {"perfect": (1, 1), "reversed": (1, -1), "tied": (1, 0), "one class": (0, 1)}
     rows = [(name, key, int(key < 2) * top, -key * slope) for name, (top, slope) in groups.items() for key in range(4)]
-    found = {row.g: row for row in metrics.ranking_metrics(frame(spark, SCORED, rows), "label", "score", "key", ["g"]).collect()}
+    measured = metrics.ranking_metrics(frame(spark, SCORED, rows), "label", "score", "key", ["g"])
+    found = {row.g: row for row in measured.collect()}
     assert [found[name].auc for name in groups] == [1, 0, 0.5, None]
     assert found["perfect"].ap_score == pytest.approx(100)
     assert found["reversed"].ap == pytest.approx(found["reversed"].ap_worst)

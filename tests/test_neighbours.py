@@ -66,7 +66,8 @@ def test_a_table_without_donors(spark):
 
 def test_most_approximate_insulin_fills_are_the_exact_ones(spark, tiny_sizes):
     folder = data_dir("sf0.01")
-    exact = dict(rows_of(imputation.impute_knn(spark, folder).where("column_name = 'insulin'"), "patient_id", "filled_value"))
+    exact_fills = imputation.impute_knn(spark, folder).where("column_name = 'insulin'")
+    exact = dict(rows_of(exact_fills, "patient_id", "filled_value"))
     near = dict(rows_of(imputation.impute_knn_approx(spark, folder), "patient_id", "filled_value"))
     assert near.keys() == exact.keys()
     assert np.mean([near[key] == pytest.approx(exact[key]) for key in exact]) > 0.8

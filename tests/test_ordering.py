@@ -19,9 +19,10 @@ from tests.support import frame, rows_of
 def rows(spark):
     """One group with half of the rows, a null group, heavy ties and odd numbers."""
     draw = random.Random(1)
+    groups = ["hot", "hot", "hot", None, "é"]
     scores = [0.5] * 6 + [None, float("nan"), float("inf"), 0.0, -0.0]
     listed = [
-        (draw.choice(["hot", "hot", "hot", None, "é", f"rare {key}"]), key, draw.choice([*scores, draw.random()]), key % 3)
+        (draw.choice([*groups, f"rare {key}"]), key, draw.choice([*scores, draw.random()]), key % 3)
         for key in range(400)
     ]
     return frame(spark, "g string, key int, score double, amount int", listed)

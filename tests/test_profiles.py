@@ -61,7 +61,8 @@ def test_crosstab_has_empty_cells_and_margins(spark):
     df = frame(spark, "r string, c string", [("a", "x"), ("a", "x"), ("a", "y"), ("b", "x"), ("b", None)])
     cells = {(r, c): (count, share) for r, c, count, share in summaries.crosstab(df, "r", "c").collect()}
     assert len(cells) == 9
-    assert (cells["b", "y"], cells["a", None], cells[None, "x"], cells[None, None]) == ((0, 0), (3, 1), (3, 0.75), (4, 1))
+    assert cells["b", "y"] == (0, 0)
+    assert (cells["a", None], cells[None, "x"], cells[None, None]) == ((3, 1), (3, 0.75), (4, 1))
 
 
 def test_histogram_edges_and_a_constant_group(spark):
@@ -103,6 +104,11 @@ def test_unseen_and_missing_levels(spark):
         encode.fit_levels(train, ["c"], limit=2)
 
 
+def test_exact_copies_get_keys_of_their_own(spark):
+    keyed = relational.with_row_key(frame(spark, "x int", [(1,)] * 30), "key")
+    assert keyed.select("key").distinct().count() == 30
+
+
 def test_reshaping_by_name_and_type(spark):
     df = frame(spark, "a_flag int, b_flag bigint, x double", [(1, 2, NAN), (3, 4, 0.5), (None, 6, 0.5)])
     assert relational.rename_columns(df, "_flag$", "_ct").columns == ["a_ct", "b_ct", "x"]

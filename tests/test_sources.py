@@ -22,10 +22,12 @@ def keep_largest(stored, arrived):
 
 
 def test_comma_files_come_back_unchanged(spark, tmp_path):
-    texts = [" padded\t", 'a "quote", a comma', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "#", "żółć 日本", "null", '"']
+    texts = [" padded\t", 'a "quote", a comma', '"', "back\\", "#", "żółć 日本", "null"]
+    texts += ["two\nlines", "cr\r\nlf", "lone\rcr"]
     rows = [(no, text, 0.1 + no / 3, datetime(2014, 3, 30, 2, 30, 0, no)) for no, text in enumerate(texts)]
     schema = "id bigint, text string, x double, ts timestamp_ntz"
-    write_csv(frame(spark, schema, [*rows, (98, "", float("nan"), None), (99, None, float("inf"), None)]), f"{tmp_path}/out")
+    gaps = [(98, "", float("nan"), None), (99, None, float("inf"), None)]
+    write_csv(frame(spark, schema, rows + gaps), f"{tmp_path}/out")
     expected = [*rows, (98, None, None, None), (99, None, float("inf"), None)]
     assert rows_of(read_csv(spark, f"{tmp_path}/out", schema, key="id")) == expected
 
@@ -71,7 +73,8 @@ def test_only_the_partitions_with_new_rows_are_replaced(spark, tmp_path):
 
 
 def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
-    sinks.write_table(spark.range(0, 9000, 1, 16).selectExpr("if(id % 2 = 0, 0, id % 20) AS k", "id"), f"{tmp_path}/t", ["k"])
+    half_in_one = spark.range(0, 9000, 1, 16).selectExpr("if(id % 2 = 0, 0, id % 20) AS k", "id")
+    sinks.write_table(half_in_one, f"{tmp_path}/t", ["k"])
     assert len(list(tmp_path.glob("t/k=0/*.parquet"))) >= 3
 
 
