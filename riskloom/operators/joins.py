@@ -11,12 +11,14 @@ from pyspark.sql import types as T
 
 from riskloom.concurrency import core_count
 from riskloom.functions.columns import all_of, column, columns_of_type
+from riskloom.functions.draws import DEFAULT_SEED
 from riskloom.operators.limits import size_in_bytes
 from riskloom.settings import BROADCAST_BYTES, FAN_OUT_SHARD_ROWS, SHARD_ROWS
 from riskloom.workspace import materialize
 
 MAX_HOT_KEYS = 10_000
 MAX_SHARDS = 4096
+SAMPLES_PER_SHARD = 50
 SHARD_COLUMNS = ("_left_shard", "_right_shard")
 
 
@@ -113,19 +115,15 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where:
 
 
 def _hot_keys(sides: DataFrame, shard_rows: int) -> DataFrame:
+    """The shards that each side needs for each heavy key. A sample is enough to tell, and keeps the shuffle small."""
+    per_shard = min(shard_rows, SAMPLES_PER_SHARD)
     shard_cts = [
-        f"int(least(greatest(ceil({side}_ct / {int(shard_rows)}), 1), {MAX_SHARDS})) AS _{side}_shards"
-        for side in ("left", "right")
+        F.expr(f"int(least(greatest(ceil(count_if({is_side}) / {per_shard}), 1), {MAX_SHARDS})) AS _{side}_shards")
+        for side, is_side in (("left", "is_left"), ("right", "NOT is_left"))
     ]
-    larger_side = F.expr("greatest(left_ct, right_ct)")
-    return (
-        sides.groupBy("_token")
-        .agg(F.expr("count_if(is_left) AS left_ct"), F.expr("count_if(NOT is_left) AS right_ct"))
-        .where(larger_side > shard_rows)
-        .orderBy(larger_side.desc())
-        .limit(MAX_HOT_KEYS)
-        .selectExpr("_token", *shard_cts)
-    )
+    needed = sides.sample(per_shard / shard_rows, DEFAULT_SEED).groupBy("_token").agg(*shard_cts)
+    tile_ct = F.col("_left_shards") * F.col("_right_shards")
+    return needed.where(tile_ct > 1).orderBy(tile_ct.desc()).limit(MAX_HOT_KEYS)
 
 
 def _deal(side: DataFrame, own: str, other: str) -> DataFrame:

@@ -69,7 +69,7 @@ def merge_feeds(edges: DataFrame) -> DataFrame:
 
 
 def drop_private_values(edges: DataFrame) -> DataFrame:
-    """Leave out the values that have a single holder, which are most, before any text is shuffled.
+    """Leave out the values that have a single holder, which are most, before the costlier steps.
 
     Values are compared by hash here. A collision keeps a private value, which the exact counts remove later.
     """

@@ -16,7 +16,8 @@ from riskloom.operators.links.edges import VALUE, trusted_edges
 from riskloom.operators.links.features import LinkGraph, LinkTables, count_columns, feature_schema
 from riskloom.operators.links.pairs import POINT
 from riskloom.operators.links.spec import DEFAULT_SPEC, LinkSpec
-from riskloom.sources.sinks import KeyedTable, read_stored, replace_partitions
+from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.sinks import read_stored, replace_partitions
 from riskloom.sources.tables import as_struct, literal_table
 from riskloom.workspace import materialize
 
@@ -75,14 +76,14 @@ def changes_from_late_edges(stored: DataFrame, before: LinkGraph, after: LinkGra
     return after.features(old).join(old_counts, POINT).withColumn("changed_ct", changed_ct).where("changed_ct > 0")
 
 
-def refresh(table: KeyedTable, before: LinkGraph, after: LinkGraph, late_rows: DataFrame, staging: str) -> DataFrame:
+def refresh(table: KeyedTable, before: LinkGraph, after: LinkGraph, late_rows: DataFrame) -> DataFrame:
     """Bring a table of features from `before` up to `after`, and return the changes. A repeat finds none."""
 
     def take_new(old: DataFrame, new: DataFrame) -> DataFrame:
         return old.join(new, POINT, "left_anti").unionByName(new)
 
-    table.finish_staged(staging)
+    table.recover()
     changes = materialize(changes_from_late_edges(table.read(), before, after, late_rows))
     if not changes.isEmpty():
-        table.upsert(changes.select(*table.schema.names), take_new, staging)
+        table.upsert(changes.select(*table.schema.names), take_new)
     return changes

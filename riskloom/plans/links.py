@@ -21,7 +21,8 @@ from riskloom.operators.links.pairs import POINT, attributes_at, count_matches,
 from riskloom.operators.links.spec import DEFAULT_SPEC
 from riskloom.operators.metrics import roc_auc
 from riskloom.operators.sampling import exact_split
-from riskloom.sources.sinks import KeyedTable, write_by_date
+from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.sinks import write_by_date
 from riskloom.sources.stores import save_model
 from riskloom.sources.tables import read_table
 from riskloom.workspace import materialize, output_folder
@@ -64,8 +65,7 @@ def link_features_late_refresh(
     """
     folder = output_folder(spark, "link_features_late_refresh", out_dir)
     tables, probes = read_link_tables(spark, data_dir), read_table(spark, data_dir, "link_probes")
-    latest = tables.feed_rows.agg(F.max("modified_ts").cast("string")).first()[0]
-    cutoff = F.lit(latest).cast("timestamp_ntz") - F.make_dt_interval(F.lit(late_days))
+    cutoff = link_edge_ops.latest(tables.feed_rows, "modified_ts") - F.make_dt_interval(F.lit(late_days))
     is_late = F.coalesce(F.col("modified_ts") >= cutoff, F.lit(False))
     earlier = LinkTables(tables.feed_rows.where(~is_late), tables.blocklist, tables.history)
     builds = [partial(LinkGraph.build, version, up_to=probes) for version in (earlier, tables)]
@@ -74,8 +74,7 @@ def link_features_late_refresh(
     table = KeyedTable(spark, f"{folder}/features", feature_schema(probes), POINT)
     if not table.exists():
         table.create(before.features(probes.distinct()))
-    staging = f"{folder}/staging/{''.join(filter(str.isdigit, latest or '0'))}"
-    return refresh(table, before, after, tables.feed_rows.where(is_late), staging).selectExpr(
+    return refresh(table, before, after, tables.feed_rows.where(is_late)).selectExpr(
         *POINT,
         "old.link_ct AS old_link_ct",
         "link_ct AS new_link_ct",

@@ -7,10 +7,9 @@ the partitions for which it brings rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +17,7 @@ from riskloom.concurrency import run_concurrently
 from riskloom.functions.dates import DATE_PARTS
 from riskloom.settings import SHUFFLE_PARTITIONS
 from riskloom.sources.tables import literal_table
-from riskloom.workspace import list_folder, path_exists, touch
+from riskloom.workspace import list_folder, path_exists
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -62,16 +61,17 @@ def write_reports(spark: SparkSession, folder: str, reports: Mapping[str, Callab
     run_concurrently(spark, [partial(write, name) for name in reports])
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet") -> None:
-    """Write the partitions that `df` has rows for and leave all others alone. Doing it twice changes nothing."""
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet", is_clustered: bool = False
+) -> None:
+    """Write the partitions that `df` has rows for and leave all others alone. Doing it twice changes nothing.
+
+    If each task already holds rows of few partitions, `is_clustered` saves the shuffle that would ensure it.
+    """
     if not partition_by:
         raise ValueError("Name at least one partition column.")
-    _overwrite_partitions(_clustered(df, partition_by), path, partition_by, file_format)
-
-
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet") -> None:
-    writer = df.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").format(file_format).save(path)
+    writer = (df if is_clustered else _clustered(df, partition_by)).write.partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").format(file_format).save(path)
 
 
 def _snapshots(spark: SparkSession, path: str) -> list[int]:
@@ -84,65 +84,3 @@ def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         return df
     tagged = df.withColumn("_source", F.spark_partition_id())
     return tagged.repartitionByRange(SHUFFLE_PARTITIONS.get(df.sparkSession), *partition_by, "_source").drop("_source")
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A Parquet table with one row per key, partitioned by a hash of the key.
-
-    An upsert reads and rewrites only the buckets that its rows fall into. The hash is the one that Spark shuffles
-    by, so rows that were just merged on the key are written without another shuffle, and the buckets stay even
-    when one entity or value dominates. `bucket_ct` must stay the same for the life of the table.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: T.StructType
-    key: Sequence[str]
-    bucket_ct: int = 32
-
-    def exists(self) -> bool:
-        """Whether `create` has run to its end."""
-        return path_exists(self.spark, f"{self.path}/_created")
-
-    def read(self) -> DataFrame:
-        """All rows as stored."""
-        return self._read_buckets(self.path).drop("bucket")
-
-    def create(self, rows: DataFrame) -> None:
-        """Write the first contents of the table. After a stop, call it again with the same rows."""
-        self._write_buckets(rows, self.path)
-        touch(self.spark, f"{self.path}/_created")
-
-    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], staging: str) -> None:
-        """Replace the touched buckets by `merge(their stored rows, rows)`. Merging twice must change nothing.
-
-        The merged buckets are first written to `staging`, a path that belongs to this one change. If the job
-        stops while they are being swapped in, calling again with the same path finishes from the staged copy.
-        """
-        if not self.exists():
-            self.create(merge(rows.limit(0), rows))
-        elif not self.finish_staged(staging):
-            touched = [row[0] for row in rows.select(self._bucket()).distinct().collect()]
-            stored = self._read_buckets(self.path).where(F.col("bucket").isin(touched)).drop("bucket")
-            self._write_buckets(merge(stored, rows), f"{staging}/rows")
-            touch(self.spark, f"{staging}/staged")
-            self.finish_staged(staging)
-
-    def finish_staged(self, staging: str) -> bool:
-        """Swap in a change that was fully staged, unless that is already done. False if there is no such change."""
-        if not path_exists(self.spark, f"{staging}/staged"):
-            return False
-        if not path_exists(self.spark, f"{staging}/applied"):
-            self._write_buckets(self._read_buckets(f"{staging}/rows"), self.path)
-            touch(self.spark, f"{staging}/applied")
-        return True
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(*self.key), F.lit(self.bucket_ct))
-
-    def _read_buckets(self, path: str) -> DataFrame:
-        return read_stored(self.spark, path, T.StructType([*self.schema, T.StructField("bucket", T.IntegerType())]))
-
-    def _write_buckets(self, rows: DataFrame, path: str) -> None:
-        _overwrite_partitions(rows.withColumn("bucket", self._bucket()), path, ["bucket"])

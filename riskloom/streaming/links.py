@@ -10,7 +10,8 @@ from riskloom.operators.links.edges import merge_sightings
 from riskloom.operators.links.features import LinkGraph, feature_schema
 from riskloom.operators.links.spec import DEFAULT_SPEC
 from riskloom.plans.links import read_link_tables
-from riskloom.sources.sinks import KeyedTable, read_stored, replace_partitions
+from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.sinks import read_stored, replace_partitions
 from riskloom.sources.tables import stream_table
 from riskloom.streaming.drain import drain
 from riskloom.workspace import output_folder
@@ -54,8 +55,5 @@ def stream_edge_upsert(
     def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return merge_sightings(stored.unionByName(arrived), EDGE_KEY)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, merge, f"{folder}/staging/{batch_id}")
-
-    drain(rows.writeStream.foreachBatch(upsert), folder)
+    drain(rows.writeStream.foreachBatch(lambda batch, _: table.upsert(batch, merge)), folder)
     return table.read()

@@ -10,7 +10,7 @@ from riskloom.models.trees import boosted_classifier, fit_model, predict
 from riskloom.plans.resampling import on_first_day
 from riskloom.sources.schemas import PAYMENT_FEATURES
 from riskloom.sources.sinks import read_stored
-from riskloom.sources.stores import SavedModel, is_model_saved, load_model, save_model
+from riskloom.sources.stores import SavedModel, load_model, save_model
 from riskloom.sources.tables import read_table, stream_table
 from riskloom.streaming.drain import drain
 from riskloom.workspace import output_folder
@@ -19,9 +19,12 @@ from riskloom.workspace import output_folder
 def stream_fraud_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append a fraud score for each arriving payment, from a saved model that is trained on the first run."""
     folder = output_folder(spark, "stream_fraud_scoring", out_dir)
-    if not is_model_saved(spark, f"{folder}/model"):
+    try:
+        saved = load_model(spark, f"{folder}/model")
+    except FileNotFoundError:
         train_fraud_model(read_table(spark, data_dir, "card_payments"), f"{folder}/model")
-    scores = score_payments(stream_table(spark, data_dir, "card_payments"), load_model(spark, f"{folder}/model"))
+        saved = load_model(spark, f"{folder}/model")
+    scores = score_payments(stream_table(spark, data_dir, "card_payments"), saved)
     drain(scores.writeStream.format("parquet").option("path", f"{folder}/scores"), folder)
     return read_stored(spark, f"{folder}/scores", scores.schema)
 

@@ -14,8 +14,8 @@ from riskloom.operators.links.outcomes import with_later_status
 from riskloom.operators.links.spec import KINDS, LinkSpec
 from riskloom.plans import links, links_sql
 from riskloom.settings import BUSY_PROBES
+from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import TABLE_SCHEMAS
-from riskloom.sources.sinks import KeyedTable
 from tests.support import add_rows, assert_same_rows, data_dir, frame, rows_of, run_sql, settings
 
 SMALL_HUBS = LinkSpec(hub_degree=4)
@@ -150,9 +150,9 @@ def test_a_late_edge_can_take_links_away_and_is_applied_once(spark, tmp_path):
     table = KeyedTable(spark, f"{tmp_path}/features", feature_schema(probes), ["entity_id", "as_of"], bucket_ct=4)
     table.create(before.features(probes))
 
-    changes = refresh(table, before, after, tables.feed_rows.where(is_late), f"{tmp_path}/first")
+    changes = refresh(table, before, after, tables.feed_rows.where(is_late))
     assert rows_of(changes, "entity_id", "old.link_ct", "link_ct") == [(1, 2, 1), (2, 2, 0)]
-    assert refresh(table, before, after, tables.feed_rows.where(is_late), f"{tmp_path}/second").isEmpty()
+    assert refresh(table, before, after, tables.feed_rows.where(is_late)).isEmpty()
     assert_same_rows(table.read(), after.features(probes))
 
 

@@ -8,10 +8,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from riskloom.sources import sinks
+from riskloom.sources import keyed_table, sinks
 from riskloom.sources.delimited import KeyViolationError, read_csv, read_tsv, write_csv
 from riskloom.sources.tables import as_struct
-from riskloom.workspace import SHARED_FOLDER_SETTING, materialize, output_folder, shared_folder
+from riskloom.workspace import SHARED_FOLDER_SETTING, materialize, output_folder, shared_folder, touch
 from tests.support import frame, rows_of
 
 PAIRS = "k int, v int"
@@ -85,21 +85,22 @@ def test_an_unfinished_snapshot_is_not_read(spark, tmp_path):
     assert rows_of(sinks.read_snapshot(spark, str(tmp_path))) == [(0, 2)]
 
 
-def test_an_upsert_that_stopped_after_staging_is_finished_from_the_staged_rows(spark, tmp_path, monkeypatch):
-    table = sinks.KeyedTable(spark, f"{tmp_path}/table", as_struct(PAIRS), ["k"], bucket_ct=8)
-    table.upsert(frame(spark, PAIRS, [(k, 0) for k in range(40)]), keep_largest, f"{tmp_path}/first")
-    files, touch = set(tmp_path.glob("table/*/*.parquet")), sinks.touch
+def test_an_upsert_rewrites_only_its_buckets_and_is_finished_after_a_stop(spark, tmp_path, monkeypatch):
+    table = keyed_table.KeyedTable(spark, str(tmp_path), as_struct(PAIRS), ["k"], bucket_ct=8)
+    table.upsert(frame(spark, PAIRS, [(k, 0) for k in range(40)]), keep_largest)
+    files = set(tmp_path.glob("rows/*/*.parquet"))
+    table.upsert(frame(spark, PAIRS, [(3, 9)]), keep_largest)
+    assert len({path.parent for path in files ^ set(tmp_path.glob("rows/*/*.parquet"))}) == 1
 
     def touch_and_stop(*arguments):
         touch(*arguments)
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(sinks, "touch", touch_and_stop)
-        table.upsert(frame(spark, PAIRS, [(3, 9)]), keep_largest, f"{tmp_path}/second")
-    table.upsert(frame(spark, PAIRS, []), keep_largest, f"{tmp_path}/second")
-    assert rows_of(table.read()) == [(k, 9 if k == 3 else 0) for k in range(40)]
-    assert len({path.parent for path in files ^ set(tmp_path.glob("table/*/*.parquet"))}) == 1
+        patched.setattr(keyed_table, "touch", touch_and_stop)
+        table.upsert(frame(spark, PAIRS, [(4, 9)]), keep_largest)
+    table.upsert(frame(spark, PAIRS, []), keep_largest)
+    assert rows_of(table.read()) == [(k, 9 if k in (3, 4) else 0) for k in range(40)]
 
 
 def test_checkpoints_and_results_go_to_the_folder_that_the_session_names(spark):
