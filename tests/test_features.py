@@ -7,7 +7,7 @@ import math
 import pytest
 
 from riskloom.operators import manifest as mf
-from riskloom.operators.features import build_features
+from riskloom.operators.features import FeatureSettings, build_features
 from riskloom.operators.text import TextSettings, fit_vocabularies, tfidf
 from riskloom.sources.schemas import TABLE_SCHEMAS
 from riskloom.sources.stores import load_encoder, save_encoder
@@ -127,6 +127,14 @@ def test_sparse_and_dense_features_agree_and_survive_saving(spark, loans, tmp_pa
     assert dict(rows_of(encoded.arrays(), "key", "features")) == dense | {4: [4.45, 0, 0, 0, 0, 0]}
 
 
+def test_a_variance_limit_removes_spikes_and_rare_levels(spark):
+    rows = [(0, 0.0, 0, 9, "rare"), *[(no, no, no % 2, 1, "ab"[no % 2]) for no in range(1, 200)]]
+    df = frame(spark, "row_id bigint, y double, even int, spike int, c string", rows)
+    features = build_features(df, manifests(df, p=MODEL_EDITS), "row_id", FeatureSettings(min_variance=0.01))
+    assert [name for _, name in features.with_levels().encoder.names()] == ["even", "c_a", "c_b"]
+    assert rows_of(features.entries().select("feature").distinct()) == [("c_a",), ("c_b",), ("even",)]
+
+
 def test_a_manifest_with_errors_is_refused(loans):
     with pytest.raises(mf.ManifestError, match="no_label"):
         build_features(loans, manifests(loans, p=[("note", "text", None)]), "row_id")
