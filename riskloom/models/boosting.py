@@ -3,19 +3,20 @@
 MLlib runs a Spark job per tree level and model, which for a tuning grid or a study comes to a million jobs. Here
 one job grows a level of every model (after Panda et al. 2009):
 
-* Rows are binned once and hashed into blocks of bounded size. A *tile* is one block with one group of models.
+* Rows are binned once, in blocks of bounded size. A *tile* is one block with one group of models.
 * Tasks sum each candidate split over their tiles, a shuffle adds the sums per model, and only the chosen splits are
   gathered. Every split is thus chosen from all training rows.
-* If all rows fit in one block there is nothing to add up, and the levels follow each other within a single job.
+* Starting a job per level is a waste for a table that is counted to be smaller than one ordinary partition. Its
+  tiles are then shuffled by group, and the same steps follow each other within a single job.
 
 To keep and deploy the one model that wins, fit it with `riskloom.models.trees`.
 """
 
 from __future__ import annotations
 
-import io
 import itertools
 import math
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
@@ -23,29 +24,32 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.arrays import sigmoid, to_lists, to_matrix
-from riskloom.concurrency import core_count
+from riskloom.arrays import sigmoid, to_matrix
+from riskloom.concurrency import spread
 from riskloom.functions.draws import DEFAULT_SEED, random_bits, uniform
-from riskloom.models.boosting_steps import BIN_CT, Booster, Design, Splits, Tile, choose_splits
+from riskloom.models.boosting_steps import ABSENT, BIN_CT, Booster, Design, Splits, Tile, choose_splits
 from riskloom.operators.limits import collect_at_most
-from riskloom.settings import BLOCK_ROWS
+from riskloom.settings import ONE_JOB_ROWS
 from riskloom.workspace import materialize
 
 MAX_DEPTH = 8
 MAX_FOLDS = 100_000
 BIN_SAMPLE_ROWS = 4096
-MAX_BLOCK_TESTS = 1 << 26
-MODELS_PER_GROUP = 16
+# A tile's rows times the candidate splits, each of which takes one byte in a task.
+MAX_TILE_TESTS = 1 << 26
+# The size of a group: small where groups are the tasks, and large where they share the cost of reading a block.
+FEW_MODELS, MANY_MODELS = 16, 48
 CHECKPOINT_EVERY = 25
 
-TILES = "group int, task int, arrays binary"
+TILES = "group int, arrays binary"
+MODEL = "group bigint, member bigint"
 PREDICTIONS = "booster_no int, key bigint, label double, prediction double"
 
 Batches = Iterator[pa.RecordBatch]
+Fold = tuple[int, int]
 Tree = list[Splits]
 
 
@@ -84,17 +88,18 @@ def score_boosters(rows: DataFrame, boosters: Sequence[Booster], classify: bool,
     row_ct, feature_ct, starts = _starting_margins(rows, boosters, classify)
     cuts = _bin_edges(inputs.where(uniform(seed, "bin edges", "key") < BIN_SAMPLE_ROWS / row_ct), feature_ct)
     design = Design.of(classify, seed, [len(cuts.get(place, [])) for place in range(feature_ct)], has_variants)
-    block_ct = math.ceil(row_ct / min(BLOCK_ROWS.get(rows.sparkSession), MAX_BLOCK_TESTS / len(design.test_cuts)))
-    groups = _form_groups(boosters)
-    tiles = _make_tiles(inputs, design, groups, cuts, starts, block_ct)
-    if block_ct == 1:
-        return materialize(tiles.mapInArrow(partial(_grow_in_one_block, design, groups), PREDICTIONS))
-    return _grow_across_blocks(materialize(tiles), design, groups)
+    fits_a_task = row_ct <= min(ONE_JOB_ROWS.get(rows.sparkSession), MAX_TILE_TESTS / len(design.test_cuts))
+    groups = _form_groups(boosters, FEW_MODELS if fits_a_task else MANY_MODELS)
+    bin_rows = partial(_make_tiles, design, groups, cuts, starts)
+    if fits_a_task:
+        by_group = inputs.mapInArrow(bin_rows, TILES).repartitionById(len(groups), "group")
+        return materialize(by_group.mapInArrow(partial(_grow_in_one_job, design, groups), PREDICTIONS))
+    return _grow_in_passes(materialize(spread(inputs, row_ct).mapInArrow(bin_rows, TILES)), design, groups)
 
 
 def _starting_margins(
     rows: DataFrame, boosters: Sequence[Booster], classify: bool
-) -> tuple[int, int, dict[tuple[int, int], float]]:
+) -> tuple[int, int, dict[Fold, float]]:
     """The numbers of rows and features, and the best constant prediction outside each (repeat, fold)."""
     by_fold = rows.selectExpr("label", "size(features) AS width", "posexplode(folds)").groupBy("pos", "col")
     tallies = collect_at_most(by_fold.agg(F.count("*"), F.sum("label"), F.max("width")), MAX_FOLDS, "folds")
@@ -121,7 +126,7 @@ def _bin_edges(sample: DataFrame, feature_ct: int) -> dict[int, list[float]]:
     return dict(columns.selectExpr("pos", f"array_remove(array_distinct({edges}), array_max(sorted))").collect())
 
 
-def _form_groups(boosters: Sequence[Booster]) -> list[Group]:
+def _form_groups(boosters: Sequence[Booster], size: int) -> list[Group]:
     """Group equally deep models, keeping together those that learn from the same rows."""
     lengths: dict[Booster, list[tuple[int, int]]] = defaultdict(list)
     for number, booster in enumerate(boosters):
@@ -133,9 +138,9 @@ def _form_groups(boosters: Sequence[Booster]) -> list[Group]:
     groups: list[Group] = []
     for _, alike in itertools.groupby(sorted(lengths, key=rows_seen), rows_seen):
         models = list(alike)
-        part_size = math.ceil(len(models) / max(1, len(models) // MODELS_PER_GROUP))
+        part_size = math.ceil(len(models) / max(1, len(models) // size))
         for place, model in enumerate(models):
-            is_full = groups and place % part_size == 0 and len(groups[-1].members) >= MODELS_PER_GROUP
+            is_full = groups and place % part_size == 0 and len(groups[-1].members) >= size
             if not groups or is_full or groups[-1].members[0].max_depth != model.max_depth:
                 groups.append(Group([], {}))
             for tree_ct, number in lengths[model]:
@@ -145,39 +150,23 @@ def _form_groups(boosters: Sequence[Booster]) -> list[Group]:
 
 
 def _make_tiles(
-    inputs: DataFrame,
-    design: Design,
-    groups: list[Group],
-    cuts: dict[int, list[float]],
-    starts: dict[tuple[int, int], float],
-    block_ct: int,
-) -> DataFrame:
-    """Bin the blocks and deal out their tiles. A task holds tiles of one group only, and so sends few sums."""
-    tasks_per_group = min(block_ct, math.ceil(2 * core_count(inputs.sparkSession) / len(groups)))
-
-    def pack(block: pa.Table) -> pa.Table:
-        values, folds = to_matrix(block["values"], -1).T, to_matrix(block["folds"], -1).T
+    design: Design, groups: list[Group], cuts: dict[int, list[float]], starts: dict[Fold, float], batches: Batches
+) -> Batches:
+    step = max(1, MAX_TILE_TESTS // len(design.test_cuts))
+    for block in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+        values = to_matrix(block["values"], -1).T
         bins = np.array([np.searchsorted(cuts.get(place, []), line) for place, line in enumerate(values)], np.uint8)
-        shared = {name: block[name].to_numpy() for name in ("key", "label")}
-        shared["bits"] = block["bits"].to_numpy().view(np.uint64)
-
-        def tile(models: list[Booster]) -> bytes:
+        bins[np.isnan(values)] = ABSENT
+        shared = {name: block[name].to_numpy() for name in ("key", "label", "bits")}
+        shared["folds"] = to_matrix(block["folds"], -1).T
+        for number, (models, _) in enumerate(groups):
             variants = [design.feature_ct + model.variant for model in models if model.variant is not None]
-            seen = ~np.isnan(values[variants]) if variants else True
-            held_out = np.array([folds[model.repeat] == model.held_out_fold for model in models])
-            margins = [np.full(len(block), starts[model.repeat, model.held_out_fold], np.float32) for model in models]
-            lines = bins[[*range(design.feature_ct), *variants]]
-            return _to_bytes(dict(shared, bins=lines, trains=seen & ~held_out, scored=seen & held_out, margins=margins))
-
-        numbers = np.arange(len(groups), dtype=np.int32)
-        tasks = numbers * tasks_per_group + block["block"][0].as_py() % tasks_per_group
-        return pa.table({"group": numbers, "task": tasks, "arrays": [tile(group.members) for group in groups]})
-
-    blocks = inputs.withColumn("block", F.pmod("bits", F.lit(block_ct))).groupBy("block")
-    return blocks.applyInArrow(pack, TILES).repartitionById(len(groups) * tasks_per_group, "task")
+            margins = np.float32([[starts[model.repeat, model.held_out_fold]] for model in models])
+            own = {"bins": bins[[*range(design.feature_ct), *variants]], "margins": margins.repeat(len(block), axis=1)}
+            yield _pack(number, shared | own)
 
 
-def _grow_across_blocks(tiles: DataFrame, design: Design, groups: list[Group]) -> DataFrame:
+def _grow_in_passes(tiles: DataFrame, design: Design, groups: list[Group]) -> DataFrame:
     """One job per tree level. Tiles are cached from tree to tree, and lost ones are rebuilt from a checkpoint."""
     predictions, superseded = [], tiles
     for tree_no in range(max(max(group.readings) for group in groups)):
@@ -189,9 +178,9 @@ def _grow_across_blocks(tiles: DataFrame, design: Design, groups: list[Group]) -
                     trees[number].append(splits)
 
         superseded.unpersist()
-        superseded, grown = tiles, tiles.mapInArrow(partial(_add_trees, design, groups, tree_no, trees), TILES)
+        superseded, grown = tiles, tiles.mapInArrow(partial(_add_trees, design, groups, trees), TILES)
         is_due = (tree_no + 1) % CHECKPOINT_EVERY == 0
-        tiles = materialize(grown) if is_due else grown.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        tiles = materialize(grown) if is_due else grown.persist()
         if any(tree_no + 1 in group.readings for group in groups):
             scored = tiles.mapInArrow(partial(_read_tiles, design, groups, tree_no + 1), PREDICTIONS)
             predictions.append(materialize(scored))
@@ -206,58 +195,59 @@ def _split_level(
     """The next level of each group's current tree."""
 
     def sum_tiles(batches: Batches) -> Batches:
-        totals: dict[int, np.ndarray] = {}
-        for number, _, tile in _unpack(design, groups, batches):
-            totals[number] = totals.get(number, 0) + _replay(tile, tree_no, trees[number]).level_sums().astype(float)
+        totals: dict[int, np.ndarray] = defaultdict(float)
+        for number, tile in _unpack(design, groups, batches):
+            tile.draw_rows(tree_no)
+            tile.descend(*trees[number])
+            totals[number] += tile.level_sums().astype(float)
         for number, sums in totals.items():
-            members = np.arange(len(sums), dtype=np.int32)
             lines = [line.tobytes() for line in sums]
-            yield pa.record_batch({"group": np.full_like(members, number), "member": members, "sums": lines})
-
-    def choose(parts: pa.Table) -> pa.Table:
-        number, member = parts["group"][0].as_py(), parts["member"][0].as_py()
-        total = sum(np.frombuffer(line.as_buffer()) for line in parts["sums"])
-        sums = total.reshape(1, -1, 2 ** len(trees[number]), len(design.test_cuts))
-        tests, values = choose_splits(design, [groups[number].members[member]], tree_no, sums)
-        ids = {name: parts[name][:1] for name in ("group", "member")}
-        return pa.table(ids | {"tests": to_lists(tests), "values": to_lists(values)})
-
-    partial_sums = tiles.mapInArrow(sum_tiles, "group int, member int, sums binary").groupBy("group", "member")
-    chosen = partial_sums.applyInArrow(choose, "group int, member int, tests array<bigint>, values array<double>")
-    by_group = itertools.groupby(sorted(chosen.collect()), lambda row: row.group)
+            yield pa.record_batch({"group": [number] * len(sums), "member": range(len(sums)), "sums": lines})
+
+    def choose(batches: Batches) -> Batches:
+        totals: dict[tuple[int, int], np.ndarray] = defaultdict(float)
+        for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+            totals[row["group"], row["member"]] += np.frombuffer(row["sums"])
+        chosen = []
+        for (number, member), total in totals.items():
+            sums = total.reshape(1, -1, 2 ** len(trees[number]), len(design.test_cuts))
+            tests, values = choose_splits(design, [groups[number].members[member]], tree_no, sums)
+            chosen.append({"group": number, "member": member, "tests": tests[0], "values": values[0]})
+        if chosen:
+            yield pa.RecordBatch.from_pylist(chosen)
+
+    partial_sums = tiles.mapInArrow(sum_tiles, f"{MODEL}, sums binary").repartition("group", "member")
+    splits = partial_sums.mapInArrow(choose, f"{MODEL}, tests array<bigint>, values array<double>")
+    by_group = itertools.groupby(sorted(splits.collect()), lambda row: row.group)
     return {number: Splits(*map(np.array, zip(*[row[2:] for row in members]))) for number, members in by_group}
 
 
-def _add_trees(design: Design, groups: list[Group], tree_no: int, trees: list[Tree], batches: Batches) -> Batches:
-    for number, task, tile in _unpack(design, groups, batches):
-        arrays = _to_bytes(_replay(tile, tree_no, trees[number]).arrays)
-        yield pa.record_batch({"group": np.int32([number]), "task": np.int32([task]), "arrays": [arrays]})
+def _add_trees(design: Design, groups: list[Group], trees: list[Tree], batches: Batches) -> Batches:
+    for number, tile in _unpack(design, groups, batches):
+        tile.descend(*trees[number])
+        yield _pack(number, tile.arrays)
 
 
 def _read_tiles(design: Design, groups: list[Group], tree_ct: int, batches: Batches) -> Batches:
-    for number, _, tile in _unpack(design, groups, batches):
+    for number, tile in _unpack(design, groups, batches):
         yield from _predictions(tile, groups[number], tree_ct)
 
 
-def _grow_in_one_block(design: Design, groups: list[Group], batches: Batches) -> Batches:
-    for number, _, tile in _unpack(design, groups, batches):
+def _grow_in_one_job(design: Design, groups: list[Group], batches: Batches) -> Batches:
+    blocks: dict[int, list[Tile]] = defaultdict(list)
+    for number, tile in _unpack(design, groups, batches):
+        blocks[number].append(tile)
+    for number, tile in ((number, Tile.join(tiles)) for number, tiles in blocks.items()):
         for tree_no in range(max(groups[number].readings)):
-            tile.start_tree(tree_no)
+            tile.draw_rows(tree_no)
             for _ in range(tile.boosters[0].max_depth):
                 tile.descend(choose_splits(design, tile.boosters, tree_no, tile.level_sums()))
             yield from _predictions(tile, groups[number], tree_no + 1)
 
 
-def _replay(tile: Tile, tree_no: int, levels: Tree) -> Tile:
-    tile.start_tree(tree_no)
-    for splits in levels:
-        tile.descend(splits)
-    return tile
-
-
 def _predictions(tile: Tile, group: Group, tree_ct: int) -> Batches:
     for member, booster_no in group.readings.get(tree_ct, []):
-        scored = tile.arrays["scored"][member]
+        scored = tile.is_seen[member] & tile.is_held_out[member]
         margins = tile.arrays["margins"][member, scored].astype(float)
         yield pa.record_batch(
             {
@@ -269,14 +259,11 @@ def _predictions(tile: Tile, group: Group, tree_ct: int) -> Batches:
         )
 
 
-def _to_bytes(arrays: dict[str, np.ndarray]) -> bytes:
-    buffer = io.BytesIO()
-    np.savez(buffer, **arrays)
-    return buffer.getvalue()
+def _pack(group_no: int, arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch({"group": np.int32([group_no]), "arrays": [pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)]})
 
 
-def _unpack(design: Design, groups: list[Group], batches: Batches) -> Iterator[tuple[int, int, Tile]]:
+def _unpack(design: Design, groups: list[Group], batches: Batches) -> Iterator[tuple[int, Tile]]:
     for batch in batches:
-        for row in batch.to_pylist():
-            arrays = dict(np.load(io.BytesIO(row["arrays"])))
-            yield row["group"], row["task"], Tile(design, groups[row["group"]].members, arrays)
+        for number, arrays in zip(batch["group"].to_pylist(), batch["arrays"]):
+            yield number, Tile(design, groups[number].members, pickle.loads(arrays.as_buffer()))

@@ -49,7 +49,7 @@ def _local_lines(number: int) -> str:
         FROM nearness JOIN weighted_{number} USING (outcome, age) WHERE near * robust > 0
         WINDOW one AS (PARTITION BY outcome, x)),
     lines_{number} AS (
-        SELECT outcome, x AS age, max(mean_glucose) + CASE WHEN count(DISTINCT c.age) = 1 THEN 0 ELSE
+        SELECT outcome, x::INT AS age, max(mean_glucose) + CASE WHEN count(DISTINCT c.age) = 1 THEN 0 ELSE
             (x - max(mean_age)) * sum(w * (c.age - mean_age) * (glucose - mean_glucose))
             / sum(w * (c.age - mean_age) ^ 2) END AS trend
         FROM centres_{number} c GROUP BY outcome, x),
@@ -63,11 +63,13 @@ def _local_lines(number: int) -> str:
 
 
 LOWESS_TREND = f"""
-WITH points AS (SELECT outcome, age, glucose FROM patient_screenings WHERE outcome + age + glucose IS NOT NULL),
+WITH points AS (
+    SELECT outcome, age, glucose FROM patient_screenings
+    WHERE outcome IS NOT NULL AND age IS NOT NULL AND glucose IS NOT NULL),
 fit_0 AS (SELECT outcome, age, count(*) AS point_ct, 0::DOUBLE AS trend FROM points GROUP BY outcome, age),
 reach AS (
-    SELECT outcome, k.age AS x,
-           list(abs(p.age - k.age) ORDER BY abs(p.age - k.age))[greatest(1, 2 * count(*) // 3)] AS h
+    SELECT outcome, k.age::BIGINT AS x,
+           list_sort(list(abs(p.age::BIGINT - k.age)))[greatest(1, 2 * count(*) // 3)] AS h
     FROM fit_0 k JOIN points p USING (outcome) GROUP BY outcome, k.age),
 nearness AS (
     SELECT outcome, x, age,

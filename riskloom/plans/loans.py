@@ -241,9 +241,9 @@ def _return_importances(loans: DataFrame) -> DataFrame:
     names += [(name, f"{name}_{level}") for name, values in levels.items() for level in values]
     complete = loans.where(is_finite(*MEASURES, "net_return"))
     features = F.concat(F.array(*MEASURES), encode.indicator_array(levels).cast("array<double>"))
-    rows = training_set(
-        complete.select(F.col("loan_id").alias("key"), F.col("net_return").alias("label"), features.alias("features"))
-    )
+    labelled = complete.select(F.col("net_return").alias("label"), features.alias("features"))
+    # Copies of a loan share its id, and would all be placed in one task by it.
+    rows = training_set(relational.with_row_key(labelled, "key"))
     model = forest_regressor(tree_ct=100, max_depth=2).fit(rows)
     return feature_importances(loans.sparkSession, model, names).select(
         "feature", F.lit(rows.count()).cast("bigint").alias("train_ct"), "importance", "importance_rank"

@@ -32,5 +32,5 @@ PERIOD_INTERVALS = Setting("spark.riskloom.periodIntervals", 64)
 BUSY_PROBES = Setting("spark.riskloom.busyProbes", 256)
 # The donors in one cell of a nearest-neighbour search.
 CELL_ROWS = Setting("spark.riskloom.cellRows", 1024)
-# The training rows that a task holds at a time while boosting.
-BLOCK_ROWS = Setting("spark.riskloom.blockRows", 32_768)
+# The most rows that are boosted within a single job, a task per group of models.
+ONE_JOB_ROWS = Setting("spark.riskloom.oneJobRows", 200_000)

@@ -7,7 +7,7 @@ import pytest
 
 from riskloom.models import boosting
 from riskloom.models.boosting_steps import LEAF_PENALTY, Booster
-from riskloom.settings import BLOCK_ROWS
+from riskloom.settings import ONE_JOB_ROWS
 from tests.support import frame, settings
 
 ROW_CT = 600
@@ -61,14 +61,14 @@ def scores(rows, boosters, classify=False):
     return [table[table.booster_no == number].set_index("key").prediction for number in range(len(boosters))]
 
 
-@pytest.mark.parametrize("block_rows", [ROW_CT, 150])
+@pytest.mark.parametrize("one_job_rows", [ROW_CT, 0], ids=["in one job", "in passes"])
 @pytest.mark.parametrize("classify", [False, True])
-def test_every_model_equals_plain_boosting(spark, monkeypatch, classify, block_rows):
+def test_every_model_equals_plain_boosting(spark, monkeypatch, classify, one_job_rows):
     monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 3)
     x, y = planted(classify)
     shapes = [Booster(2, 3, 0.3, 20), Booster(4, 3, 0.3, 20), Booster(4, 3, 0.1, 70), Booster(3, 1, 0.5, 1)]
     boosters = [shape._replace(held_out_fold=fold) for shape in shapes for fold in (1, 2)]
-    with settings(spark, {BLOCK_ROWS: block_rows}):
+    with settings(spark, {ONE_JOB_ROWS: one_job_rows}):
         found = scores(as_rows(spark, x, y), boosters, classify)
     for booster, predictions in zip(boosters, found):
         assert predictions.to_numpy() == pytest.approx(plain_boosting(x, y, booster, classify), abs=1e-4)
@@ -84,12 +84,12 @@ def test_a_variant_acts_like_one_more_feature_and_its_gaps_are_left_out(spark):
     assert list(found[2].index) == list(range(300, ROW_CT, 3))
 
 
-def test_subsampled_models_differ_and_do_not_depend_on_blocks_or_held_out_labels(spark):
+def test_subsampled_models_differ_and_do_not_depend_on_the_layout_or_held_out_labels(spark):
     x, y = planted(classify=False)
     boosters = [Booster(3, 2, 0.5, 20, *shares) for shares in [(1.0, 1.0), (0.5, 1.0), (1.0, 0.25)]]
     whole, fewer_rows, fewer_features = scores(as_rows(spark, x, y), boosters)
     assert min(np.abs(whole - fewer_rows).max(), np.abs(whole - fewer_features).max()) > 0.01
-    with settings(spark, {BLOCK_ROWS: 200}):
+    with settings(spark, {ONE_JOB_ROWS: 0}):
         again = scores(as_rows(spark, x, np.where(FOLDS == 1, 99, y)), boosters)
     assert np.array(again) == pytest.approx(np.array([whole, fewer_rows, fewer_features]), abs=1e-4)
 
