@@ -15,7 +15,15 @@ from riskloom.operators.intervals import StatusTimeline
 from riskloom.operators.joins import Lookup, balanced_join
 from riskloom.operators.links.edges import VALUE, linkable_edges, trusted_edges, up_to_horizon
 from riskloom.operators.links.flags import LinkRules
-from riskloom.operators.links.pairs import PAIR, POINT, find_matches, match_facts, matches_as_of, probe_points
+from riskloom.operators.links.pairs import (
+    PAIR,
+    POINT,
+    find_matches,
+    index_edges,
+    match_facts,
+    matches_as_of,
+    probe_points,
+)
 from riskloom.operators.links.spec import DEFAULT_SPEC, LinkSpec
 from riskloom.operators.ordering import running_totals
 from riskloom.settings import BUSY_PROBES
@@ -63,10 +71,10 @@ class LinkGraph:
         rules = LinkRules(spec)
 
         def prepare_edges() -> Lookup:
-            edges = tables.linkable(spec, up_to, links_until).withColumn("kind", rules.kind_fact("kind"))
+            edges = tables.linkable(spec, up_to, links_until)
             # Flags depend on a merged edge only through its calendar day, so the first of each day stands for all.
             daily = edges.groupBy(*VALUE, "entity_id", "links_until", F.to_date("start_ts").alias("day"))
-            return Lookup.of(daily.agg(F.min("start_ts").alias("start_ts")).drop("day"))
+            return index_edges(daily.agg(F.min("start_ts").alias("start_ts")).drop("day"), rules)
 
         def prepare_timeline() -> StatusTimeline:
             return StatusTimeline.build(tables.statuses(spec), None if all_statuses else spec.classed_statuses)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import days_apart
-from riskloom.operators.joins import Lookup
+from riskloom.operators.joins import Lookup, lookup_join
 from riskloom.operators.links.edges import VALUE
 from riskloom.operators.links.flags import LinkRules
 
@@ -35,10 +35,26 @@ def attributes_at(points: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def index_edges(edges: DataFrame, rules: LinkRules) -> Lookup:
+    """Edges ready to be matched: their `kind` is coded as a fact, and they match only if their `signature`s overlap.
+
+    Secondary values, such as last names, have the most holders, yet matter only to entities that also share a
+    primary value. In a large graph their signature is therefore a one-word Bloom filter of the entity's primary
+    values, which rules out most such matches before they are shuffled and never one that counts.
+    """
+    coded = Lookup.of(edges.withColumns({"kind": rules.kind_fact("kind"), "signature": F.expr("~0L")}))
+    if coded.is_small:
+        return coded
+    is_primary = F.col("kind").isin([rules.bits[kind] for kind in rules.spec.primary_kinds])
+    primary, secondary = coded.table.where(is_primary), coded.table.where(~is_primary).drop("signature")
+    signatures = primary.groupBy("entity_id").agg(F.expr("bit_or(shiftleft(1L, hash(attr_value) & 63)) AS signature"))
+    return Lookup.of(primary.unionByName(lookup_join(secondary, signatures, ["entity_id"])))
+
+
 def find_matches(own_edges: DataFrame, edges: Lookup) -> DataFrame:
-    """Join edges to those of other entities with the same value, which come back as `link_id` and `link_start_ts`."""
-    others = edges.select(*VALUE, "entity_id AS link_id", "start_ts AS link_start_ts")
-    return others.fan_out(own_edges, VALUE).where("link_id != entity_id")
+    """Join indexed edges to those of other entities with the same value, as `link_id` and `link_start_ts`."""
+    others = edges.select(*VALUE, "entity_id AS link_id", "start_ts AS link_start_ts", "signature AS link_signature")
+    return others.fan_out(own_edges, VALUE).where("link_id != entity_id AND (signature & link_signature) != 0")
 
 
 def matches_as_of(points: DataFrame, edges: Lookup) -> DataFrame:
@@ -47,14 +63,14 @@ def matches_as_of(points: DataFrame, edges: Lookup) -> DataFrame:
 
 
 def match_facts(rules: LinkRules) -> Column:
-    """What one match tells about its link. The edges' `kind` must be coded as a fact."""
+    """What one match tells about its link."""
     return F.col("kind") + rules.velocity_facts(days_apart("start_ts", "link_start_ts"))
 
 
 def count_matches(points: DataFrame, edges: DataFrame, rules: LinkRules) -> DataFrame:
     """One row per point and linked entity, with its matches of each kind and its 0/1 velocity flags."""
-    coded = Lookup.of(edges.withColumn("kind", rules.kind_fact("kind")))
+    matches = matches_as_of(points, index_edges(edges, rules))
     counts = [F.expr(f"count_if(kind = {rules.bits[kind]}) AS {kind}") for kind in rules.spec.kinds]
-    pairs = matches_as_of(points, coded).groupBy(*PAIR).agg(F.bit_or(match_facts(rules)).alias("facts"), *counts)
+    pairs = matches.groupBy(*PAIR).agg(F.bit_or(match_facts(rules)).alias("facts"), *counts)
     velocities = [f"int({rules.any(name)}) AS {name}" for name in rules.spec.velocities]
     return pairs.where(rules.is_link()).selectExpr(*PAIR, *rules.spec.kinds, *velocities)
