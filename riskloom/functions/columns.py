@@ -67,7 +67,7 @@ def finite_sql(name: str) -> str:
 def observed_sql(field: T.StructField) -> str:
     """The column's value with NaN turned into null, so that null is the only way to be missing."""
     name = quoted(field.name)
-    return f"if(isnan({name}), NULL, {name})" if isinstance(field.dataType, FLOATING_TYPES) else name
+    return f"nanvl({name}, NULL)" if isinstance(field.dataType, FLOATING_TYPES) else name
 
 
 def is_finite(*names: str) -> Column:

@@ -6,8 +6,8 @@ one job grows a level of every model (after Panda et al. 2009):
 * Rows are binned once, in blocks of bounded size. A *tile* is one block with one group of models.
 * Tasks sum each candidate split over their tiles, a shuffle adds the sums per model, and only the chosen splits are
   gathered. Every split is thus chosen from all training rows.
-* Starting a job per level is a waste for a table that is counted to be smaller than one ordinary partition. Its
-  tiles are then shuffled by group, and the same steps follow each other within a single job.
+* If a count shows that the binned table is smaller than one ordinary partition, a job per level would be mostly
+  overhead. The tiles are then shuffled by group, and the same steps follow each other within a single job.
 
 To keep and deploy the one model that wins, fit it with `riskloom.models.trees`.
 """
@@ -115,9 +115,10 @@ def _starting_margins(
 
 
 def _bin_edges(sample: DataFrame, feature_ct: int) -> dict[int, list[float]]:
-    """The quantiles of each feature and variant. The minimum is always an edge, which sets zeros and sentinels apart.
+    """The quantiles of each feature and variant in a sample of fixed size.
 
-    A variant is cut at quantiles of its distinct values, since most of it may be a single fill value.
+    The minimum is always an edge, which sets zeros and sentinels apart. A variant is cut at quantiles of its
+    distinct values, since most of it may be a single fill value.
     """
     values = f"if(pos < {feature_ct}, collect_list(col), array_distinct(collect_list(col)))"
     edges = f"transform(sequence(0, {BIN_CT - 2}), step -> sorted[int(step * (size(sorted) - 1) DIV {BIN_CT - 1})])"
@@ -127,7 +128,7 @@ def _bin_edges(sample: DataFrame, feature_ct: int) -> dict[int, list[float]]:
 
 
 def _form_groups(boosters: Sequence[Booster], size: int) -> list[Group]:
-    """Group equally deep models, keeping together those that learn from the same rows."""
+    """Group equally deep models, deepest first, keeping together those that learn from the same rows."""
     lengths: dict[Booster, list[tuple[int, int]]] = defaultdict(list)
     for number, booster in enumerate(boosters):
         lengths[booster._replace(tree_ct=0)].append((booster.tree_ct, number))
@@ -136,17 +137,18 @@ def _form_groups(boosters: Sequence[Booster], size: int) -> list[Group]:
         return model.max_depth, model.repeat, model.held_out_fold, model.row_share
 
     groups: list[Group] = []
-    for _, alike in itertools.groupby(sorted(lengths, key=rows_seen), rows_seen):
+    for (depth, *_), alike in itertools.groupby(sorted(lengths, key=rows_seen, reverse=True), rows_seen):
         models = list(alike)
-        part_size = math.ceil(len(models) / max(1, len(models) // size))
-        for place, model in enumerate(models):
-            is_full = groups and place % part_size == 0 and len(groups[-1].members) >= size
-            if not groups or is_full or groups[-1].members[0].max_depth != model.max_depth:
+        part_ct = max(1, len(models) // size)
+        for part in range(part_ct):
+            if not groups or len(groups[-1].members) >= size or groups[-1].members[0].max_depth != depth:
                 groups.append(Group([], {}))
+            groups[-1].members.extend(models[part::part_ct])
+    for group in groups:
+        for member, model in enumerate(group.members):
             for tree_ct, number in lengths[model]:
-                groups[-1].readings.setdefault(tree_ct, []).append((len(groups[-1].members), number))
-            groups[-1].members.append(model)
-    return groups[::-1]
+                group.readings.setdefault(tree_ct, []).append((member, number))
+    return groups
 
 
 def _make_tiles(

@@ -80,8 +80,6 @@ class Ranges:
 
     def number(self, df: DataFrame, keys: Keys, name: str) -> DataFrame:
         """Add the number, from 0, of the range that each row's keys fall into. It is found by binary search."""
-        if not self.bounds:
-            return df.withColumn(name, F.lit(0))
         df = df.withColumns({"_key": _as_key(keys).cast(self.key_type), "_node": F.lit(0)})
         node, left_child = F.col("_node"), F.expr("2 * _node")
         for stride in (2**bit for bit in reversed(range(len(self.bounds).bit_length()))):

@@ -12,7 +12,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark may broadcast a join side by its measured size, but not by an estimate.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method, so on wide tables a fused stage beyond this size is the slower one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression dominates the time it takes to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
