@@ -20,6 +20,7 @@ Keys = Sequence[str | Column]
 
 MAX_RANGES = 16_384
 SAMPLES_PER_RANGE = 16
+FINE_SLICE_ROWS = 2048
 EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -58,7 +59,7 @@ class Ranges:
 
         Fine sampled slices are counted first, and only those that hold a bound are sorted.
         """
-        slices = cls.sample(df, keys, SLICE_ROWS.get(df.sparkSession))
+        slices = cls.sample(df, keys, min(SLICE_ROWS.get(df.sparkSession), FINE_SLICE_ROWS))
         sliced = slices.number(df, keys, "slice").select("slice", _as_key(keys).alias("key"))
         sizes = dict(sliced.groupBy("slice").count().collect())
         *starts, row_ct = accumulate((sizes.get(number, 0) for number in range(len(slices.bounds) + 1)), initial=0)
@@ -80,14 +81,15 @@ class Ranges:
 
     def number(self, df: DataFrame, keys: Keys, name: str) -> DataFrame:
         """Add the number, from 0, of the range that each row's keys fall into. It is found by binary search."""
-        df = df.withColumns({"_key": _as_key(keys).cast(self.key_type), "_node": F.lit(0)})
-        node, left_child = F.col("_node"), F.expr("2 * _node")
+        levels = {}
         for stride in (2**bit for bit in reversed(range(len(self.bounds).bit_length()))):
-            level = f"[{', '.join(self.bounds[stride - 1 :: 2 * stride])}]"
-            bound = F.get(F.from_json(F.lit(level), T.ArrayType(self.key_type), EXACT_JSON), node)
-            df = df.withColumn("_node", left_child + F.when(bound <= F.col("_key"), 1).otherwise(0))
+            listed = F.lit(f"[{', '.join(self.bounds[stride - 1 :: 2 * stride])}]")
+            levels[f"_every_{stride}"] = F.from_json(listed, f"array<{self.key_type.simpleString()}>", EXACT_JSON)
+        df = df.withColumns({"_key": _as_key(keys).cast(self.key_type), "_node": F.lit(0), **levels})
+        for level in levels:
+            df = df.withColumn("_node", F.expr(f"2 * _node + if(get({level}, _node) <= _key, 1, 0)"))
         # No filter is pushed through a generator. One that reached the steps would double in size at each of them.
-        return df.withColumn(name, F.expr("explode(array(_node))")).drop("_key", "_node")
+        return df.withColumn(name, F.expr("explode(array(_node))")).drop("_key", "_node", *levels)
 
 
 def _as_key(keys: Keys) -> Column:

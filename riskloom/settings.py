@@ -25,7 +25,7 @@ BROADCAST_BYTES = Setting("spark.riskloom.broadcastBytes", 32 << 20)
 SHARD_ROWS = Setting("spark.riskloom.shardRows", 200_000)
 FAN_OUT_SHARD_ROWS = Setting("spark.riskloom.fanOutShardRows", 500)
 # The fewest rows that are worth a slice of their own in a distributed sort.
-SLICE_ROWS = Setting("spark.riskloom.sliceRows", 4096)
+SLICE_ROWS = Setting("spark.riskloom.sliceRows", 16_384)
 # A status history with more intervals than this is cut into periods.
 PERIOD_INTERVALS = Setting("spark.riskloom.periodIntervals", 64)
 # An entity that is probed more often than this has its link counts carried forward from change to change.

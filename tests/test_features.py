@@ -11,6 +11,7 @@ from riskloom.operators.features import FeatureSettings, build_features
 from riskloom.operators.text import TextSettings, fit_vocabularies, tfidf
 from riskloom.sources.schemas import TABLE_SCHEMAS
 from riskloom.sources.stores import load_encoder, save_encoder
+from riskloom.streaming.drain import drain
 from tests.support import frame, rows_of
 
 LOANS = "row_id bigint, y double, size double, flat int, sparse double, colour string, note string"
@@ -127,6 +128,14 @@ def test_sparse_and_dense_features_agree_and_survive_saving(spark, loans, tmp_pa
     assert dict(rows_of(encoded.arrays(), "key", "features")) == dense | {4: [4.45, 0, 0, 0, 0, 0]}
 
 
+def test_an_encoder_applies_to_a_stream(spark, loans, tmp_path):
+    encoder = build_features(loans, manifests(loans, p=MODEL_EDITS), "row_id").with_levels().encoder
+    loans.write.parquet(f"{tmp_path}/arriving")
+    encoded = encoder.transform(spark.readStream.schema(LOANS).parquet(f"{tmp_path}/arriving")).arrays()
+    drain(encoded.writeStream.option("path", f"{tmp_path}/encoded"), str(tmp_path))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/encoded")) == rows_of(encoder.transform(loans).arrays())
+
+
 def test_a_variance_limit_removes_spikes_and_rare_levels(spark):
     rows = [(0, 0.0, 0, 9, "rare"), *[(no, no, no % 2, 1, "ab"[no % 2]) for no in range(1, 200)]]
     df = frame(spark, "row_id bigint, y double, even int, spike int, c string", rows)

@@ -42,6 +42,10 @@ def test_only_the_needed_columns_are_read(plan_of):
     assert "ReadSchema: struct<grade:string,int_rate:double,net_return:double>" in plan_of("grade_means")
 
 
+def test_range_bounds_and_thresholds_are_constants_of_the_plan(plan_of):
+    assert "from_json" not in plan_of("threshold_bands")
+
+
 def test_ranking_shuffles_the_rows_once_and_by_slice(plan_of, tiny_sizes):
     exchanges = re.findall(r"\) Exchange\nInput.*: \[(.*)\]\nArguments: (\S+)", plan_of("precision_at_rank"))
     of_rows = [partitioning for columns, partitioning in exchanges if "score_id" in columns]
