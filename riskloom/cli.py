@@ -37,6 +37,11 @@ OPTION_KINDS = {
     "str | None": {"type": str},
     "Sequence[int]": {"type": int, "nargs": "+"},
 }
+OPTION_HELP = {
+    "out_dir": "the folder for the tables and models that the job writes; a fresh shared one if left out",
+    "csv_path": "comma files with a header, to read in place of the Parquet table",
+    "stage_one_dir": "the --out-dir of an earlier manifest_confirmed run",
+}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -79,5 +84,6 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if kind := OPTION_KINDS.get(parameter.annotation):
                 flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
+                hint = OPTION_HELP.get(parameter.name, "default: %(default)s")
+                command.add_argument(flag, default=parameter.default, help=hint, **kind)
     return parser

@@ -51,17 +51,17 @@ class LinkRules:
         }
         return F.coalesce(constant(classes, "map<string, bigint>")[F.col(status)], F.lit(0))
 
-    def any(self, *names: str) -> str:
+    def has(self, *names: str) -> str:
         """The condition that at least one of the facts holds."""
         return f"((facts & {sum(self.bits[name] for name in names)}L) != 0)"
 
     def is_link(self) -> str:
         """The condition that the shared kinds are enough to make a link."""
-        return self.any(*self.spec.primary_kinds)
+        return self.has(*self.spec.primary_kinds)
 
     def status_flags(self) -> dict[str, str]:
         """The linked entity's status classes, alone and crossed with the strength of the link."""
-        has = self.any
+        has = self.has
 
         def only(*kinds: str) -> str:
             return f"{has(*kinds)} AND NOT {has(*[kind for kind in self.spec.kinds if kind not in kinds])}"
@@ -77,7 +77,7 @@ class LinkRules:
 
     def relationship_flags(self) -> dict[str, str]:
         """What the two entities are to each other. Shared infrastructure without a shared identity is suspicious."""
-        has = self.any
+        has = self.has
         same_infrastructure = f"NOT {has(*IDENTITY)} AND {has(*INFRASTRUCTURE)}"
         same_account = f"NOT {has(*IDENTITY)} AND {has('bank_account')}"
         same_home = f"{has('address_home')} AND {has(*PHONES, 'ip')}"
@@ -104,10 +104,10 @@ class LinkRules:
         """Every flag that is counted as a link feature, by the name of its count and in the order of the table."""
         flags = {
             "link": "true",
-            **{name: self.any(name) for name in self.spec.velocities},
+            **{name: self.has(name) for name in self.spec.velocities},
             **self.status_flags(),
             **self.relationship_flags(),
-            **{kind: self.any(kind) for kind in self.spec.kinds},
-            "name": self.any(*NAMES),
+            **{kind: self.has(kind) for kind in self.spec.kinds},
+            "name": self.has(*NAMES),
         }
         return {f"{name}_ct": holds for name, holds in flags.items()}

@@ -72,5 +72,5 @@ def count_matches(points: DataFrame, edges: DataFrame, rules: LinkRules) -> Data
     matches = matches_as_of(points, index_edges(edges, rules))
     counts = [F.expr(f"count_if(kind = {rules.bits[kind]}) AS {kind}") for kind in rules.spec.kinds]
     pairs = matches.groupBy(*PAIR).agg(F.bit_or(match_facts(rules)).alias("facts"), *counts)
-    velocities = [f"int({rules.any(name)}) AS {name}" for name in rules.spec.velocities]
+    velocities = [f"int({rules.has(name)}) AS {name}" for name in rules.spec.velocities]
     return pairs.where(rules.is_link()).selectExpr(*PAIR, *rules.spec.kinds, *velocities)

@@ -78,11 +78,11 @@ def loan_explore(
     if csv_path is not None:
         check_key(raw.distinct(), "loan_id")
     folder = output_folder(spark, "loan_explore", out_dir)
-    loans = write_clean_extract(raw, folder)
+    loans, unfilled = write_clean_extract(raw, folder), parse_extract(raw)
     reports = {
         "importances": lambda: _return_importances(loans),
-        "columns": lambda: profile.column_profile(loans),
-        "modes": lambda: profile.column_modes(loans, loans.columns),
+        "columns": lambda: profile.column_profile(unfilled),
+        "modes": lambda: profile.column_modes(unfilled, unfilled.columns),
         "grade_means": lambda: _grade_means(loans),
         "grade_blade_crosstab": lambda: summaries.crosstab(loans, *CATEGORIES),
         "amount_box_stats": lambda: summaries.box_stats(loans, "loan_amount", ["grade"]),

@@ -30,7 +30,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether `create` has run to its end."""
-        return "created" in self._marks()
+        return self._times("created") > 0
 
     def read(self) -> DataFrame:
         """All rows as stored."""
@@ -52,17 +52,18 @@ class KeyedTable:
         self.recover()
         is_touched = F.col("bucket").isin([row[0] for row in rows.select(self._bucket()).distinct().collect()])
         self._write(merge(self._read("rows").where(is_touched).drop("bucket"), rows), "staging")
-        change_no = len(self._marks())
-        self._mark(f"staged-{change_no}")
+        self._mark("staged")
         self._write(self._read("staging").where(is_touched), "rows")
-        self._mark(f"applied-{change_no}")
+        self._mark("applied")
 
     def recover(self) -> None:
-        """Finish, from the staging copy, an upsert that stopped while its buckets were being replaced."""
-        marks = self._marks()
-        if f"staged-{len(marks) - 1}" in marks:
+        """Finish an upsert that stopped while its buckets were being replaced.
+
+        All staged buckets are copied. Those left by earlier upserts equal the table's, so they change nothing.
+        """
+        if self._times("staged") > self._times("applied"):
             self._write(self._read("staging"), "rows")
-            self._mark(f"applied-{len(marks) - 1}")
+            self._mark("applied")
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*self.key), F.lit(self.bucket_ct))
@@ -75,8 +76,9 @@ class KeyedTable:
         bucketed = rows.withColumn("bucket", self._bucket())
         replace_partitions(bucketed, f"{self.folder}/{copy}", ["bucket"], is_clustered=True)
 
-    def _marks(self) -> list[str]:
-        return list_folder(self.spark, f"{self.folder}/marks")
+    def _times(self, step: str) -> int:
+        """How often the step has been completed. Each time leaves an empty marker file."""
+        return len(list_folder(self.spark, f"{self.folder}/marks/{step}"))
 
-    def _mark(self, name: str) -> None:
-        touch(self.spark, f"{self.folder}/marks/{name}")
+    def _mark(self, step: str) -> None:
+        touch(self.spark, f"{self.folder}/marks/{step}/{self._times(step) + 1}")
