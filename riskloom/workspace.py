@@ -38,6 +38,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stash(df: DataFrame, name: str) -> DataFrame:
+    """Like `materialize`, as a Parquet table: for wide or large frames whose readers each need only some columns."""
+    spark = df.sparkSession
+    path = output_folder(spark, name)
+    df.write.parquet(path, compression="zstd")
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host that Spark would assume for it, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
     file_system, location = _locate(spark, path)
