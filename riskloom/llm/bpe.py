@@ -32,7 +32,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Byte-level vocabularies write these bytes as themselves, and the others, in order, from U+0100 on.
 PRINTABLE_BYTES = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
 # Below the combining marks, text is already composed, and all versions of Unicode agree on letters and case.
-FIRST_COMBINING_MARK = "̀"
+FIRST_COMBINING_MARK = chr(0x300)
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -157,11 +157,11 @@ class BpeTokenizer:
         words, counts = [], np.ones(len(fields), np.int64)
         find_words, find_special = regex.compile(WORD_PATTERN).findall, self._special_pattern.search
         for place, field in enumerate(fields):
-            is_simple = field.isascii() or max(field) < FIRST_COMBINING_MARK
-            if is_simple and field.isalpha():
-                words.append(field.lower())
+            is_simple, lowered = field.isascii() or max(field) < FIRST_COMBINING_MARK, field.lower()
+            if is_simple and lowered.isalpha():
+                words.append(lowered)
                 continue
-            found = find_words(field.lower()) if is_simple and not find_special(field) else self._split_in_full(field)
+            found = find_words(lowered) if is_simple and not find_special(field) else self._split_in_full(field)
             words += found
             counts[place] = len(found)
         return pa.array(words, pa.string()), counts
