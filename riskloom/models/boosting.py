@@ -1,15 +1,15 @@
 """Held-out predictions of hundreds of gradient-boosted models (Friedman 2001), from shared passes over the rows.
 
-MLlib runs a Spark job per tree level and model, which for a tuning grid or a study comes to a million jobs. Here
-one job grows a level of every model (after Panda et al. 2009):
+MLlib runs a Spark job per tree level and model, which for a tuning grid or a study comes to a million jobs. Here the
+rows are binned once and dealt into blocks, at every size of table, and each pass over the blocks serves all models:
 
-* Rows are binned once, in blocks of bounded size. A *tile* is one block with one group of models.
-* Tasks sum each candidate split over their tiles, a shuffle adds the sums per model, and only the chosen splits are
-  gathered. Every split is thus chosen from all training rows.
-* If a count shows that the binned table is smaller than one ordinary partition, a job per level would be mostly
-  overhead. The tiles are then shuffled by group, and the same steps follow each other within a single job.
+* Histograms by model, node, feature and bin would be far larger than the blocks themselves, so they stay in the tasks.
+  Each block only nominates its best splits (Meng et al., "A communication-efficient parallel algorithm for decision
+  tree", 2016). The next pass sums the strongest nominees over all training rows, which decides splits and leaves.
+* Trees overlap: each pass starts one and finishes one. A tree's upper splits thus rest on residuals that are a few
+  trees old, while its last splits and its leaves always fit what all earlier trees have left.
 
-To keep and deploy the one model that wins, fit it with `riskloom.models.trees`.
+Executors keep nothing between passes. To keep and deploy the model that wins, fit it with `riskloom.models.trees`.
 """
 
 from __future__ import annotations
@@ -18,52 +18,56 @@ import itertools
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.arrays import sigmoid, to_matrix
-from riskloom.concurrency import spread
-from riskloom.functions.draws import DEFAULT_SEED, random_bits, uniform
-from riskloom.models.boosting_steps import ABSENT, BIN_CT, Booster, Design, Splits, Tile, choose_splits
+from riskloom.concurrency import core_count
+from riskloom.functions.columns import constant
+from riskloom.functions.draws import DEFAULT_SEED, random_bits
+from riskloom.models.boosting_steps import (
+    ABSENT,
+    BIN_CT,
+    Block,
+    Booster,
+    Design,
+    Group,
+    Growth,
+    Report,
+    Tree,
+    choose_splits,
+)
 from riskloom.operators.limits import collect_at_most
-from riskloom.settings import ONE_JOB_ROWS
 from riskloom.workspace import materialize
 
 MAX_DEPTH = 8
 MAX_FOLDS = 100_000
-BIN_SAMPLE_ROWS = 4096
-# A tile's rows times the candidate splits, each of which takes one byte in a task.
-MAX_TILE_TESTS = 1 << 26
-# The size of a group: small where groups are the tasks, and large where they share the cost of reading a block.
-FEW_MODELS, MANY_MODELS = 16, 48
-CHECKPOINT_EVERY = 25
-
-TILES = "group int, arrays binary"
-MODEL = "group bigint, member bigint"
+MIN_BLOCKS = 8
+# A block's rows times its models and features.
+BLOCK_CELLS = 1 << 23
+GROUP_MODELS = 16
+CHECKPOINT_EVERY = 12
+# The most reports that one task, or the job itself, merges.
+FAN_IN = 32
+
+BLOCK_ARRAYS = {"key": "i8", "label": "f8", "bits": "i8", "folds": "i4", "bins": "u1", "margins": "f4"}
+BLOCKS = ", ".join(f"{name} binary" for name in BLOCK_ARRAYS)
+REPORTS = "report binary"
 PREDICTIONS = "booster_no int, key bigint, label double, prediction double"
 
 Batches = Iterator[pa.RecordBatch]
 Fold = tuple[int, int]
-Tree = list[Splits]
+Forest = list[list[Tree]]
 
 
-class Group(NamedTuple):
-    """Models that grow in step. `readings` lists, by tree count, which member then stands for which booster."""
-
-    members: list[Booster]
-    readings: dict[int, list[tuple[int, int]]]
-
-    def grows(self, tree_no: int, level: int) -> bool:
-        return tree_no < max(self.readings) and level < self.members[0].max_depth
-
-
-def score_boosters(rows: DataFrame, boosters: Sequence[Booster], classify: bool, seed: int = DEFAULT_SEED) -> DataFrame:
+def score_boosters(
+    rows: DataFrame, boosters: Sequence[Booster], classify: bool, seed: int = DEFAULT_SEED, growth: Growth = Growth()
+) -> DataFrame:
     """Fit each booster outside its fold, and score the rows inside: `booster_no`, `key`, `label`, `prediction`.
 
     With `classify`, the label is 0 or 1 and the prediction a probability; otherwise squared error is minimised.
@@ -81,191 +85,188 @@ def score_boosters(rows: DataFrame, boosters: Sequence[Booster], classify: bool,
     inputs = rows.select(
         F.col("key").cast("bigint"),
         F.col("label").cast("double"),
-        "folds",
         random_bits(seed, "boosting", "key").alias("bits"),
+        F.col("folds").cast("array<int>"),
         values.cast("array<double>").alias("values"),
     )
-    row_ct, feature_ct, starts = _starting_margins(rows, boosters, classify)
-    cuts = _bin_edges(inputs.where(uniform(seed, "bin edges", "key") < BIN_SAMPLE_ROWS / row_ct), feature_ct)
-    design = Design.of(classify, seed, [len(cuts.get(place, [])) for place in range(feature_ct)], has_variants)
-    fits_a_task = row_ct <= min(ONE_JOB_ROWS.get(rows.sparkSession), MAX_TILE_TESTS / len(design.test_cuts))
-    groups = _form_groups(boosters, FEW_MODELS if fits_a_task else MANY_MODELS)
-    bin_rows = partial(_make_tiles, design, groups, cuts, starts)
-    if fits_a_task:
-        by_group = inputs.mapInArrow(bin_rows, TILES).repartitionById(len(groups), "group")
-        return materialize(by_group.mapInArrow(partial(_grow_in_one_job, design, groups), PREDICTIONS))
-    return _grow_in_passes(materialize(spread(inputs, row_ct).mapInArrow(bin_rows, TILES)), design, groups)
+    train_ct, feature_ct, starts = _starting_margins(rows, boosters, classify)
+    cuts, (models, groups) = _bin_edges(inputs, boosters, feature_ct), _form_groups(boosters)
+    block_ct = max(MIN_BLOCKS, math.ceil(train_ct * (len(models) + feature_ct) / BLOCK_CELLS))
+    cut_cts = [*(len(cuts.get(place, [])) for place in range(feature_ct)), (BIN_CT - 1) * has_variants]
+    design = Design.of(classify, seed, growth, block_ct, cut_cts)
+
+    margins = np.float32([starts[model.repeat, model.held_out_fold] for model in models])
+    dealt = inputs.withColumn("block", F.pmod(random_bits(seed, "blocks", "key"), F.lit(block_ct)).cast("int"))
+    dealt = dealt.repartitionById(min(block_ct, 4 * core_count(rows.sparkSession)), "block")
+    blocks = materialize(dealt.groupBy("block").applyInArrow(lambda block: _bin_rows(cuts, margins, block), BLOCKS))
+
+    line_of, readings = {model: line for line, model in enumerate(models)}, [defaultdict(list) for _ in groups]
+    group_of = [number for number, group in enumerate(groups) for _ in range(group.size)]
+    for booster_no, booster in enumerate(boosters):
+        line = line_of[_model_of(booster)]
+        readings[group_of[line]][booster.tree_ct].append((line, booster_no))
+    return materialize(reduce(DataFrame.union, _grow(blocks, design, groups, readings)))
 
 
 def _starting_margins(
     rows: DataFrame, boosters: Sequence[Booster], classify: bool
 ) -> tuple[int, int, dict[Fold, float]]:
-    """The numbers of rows and features, and the best constant prediction outside each (repeat, fold)."""
+    """The most rows that a model trains on, the number of features, and the best constant outside each fold."""
     by_fold = rows.selectExpr("label", "size(features) AS width", "posexplode(folds)").groupBy("pos", "col")
     tallies = collect_at_most(by_fold.agg(F.count("*"), F.sum("label"), F.max("width")), MAX_FOLDS, "folds")
     if not tallies or not tallies[0][-1]:
         raise ValueError("There are no rows or no features to fit a model on.")
     inside = {(repeat, fold): np.array([count, labels], float) for repeat, fold, count, labels, _ in tallies}
     overall = sum(sums for (repeat, _), sums in inside.items() if repeat == 0)
-    starts = {}
+    starts, train_ct = {}, 0
     for fold in {(booster.repeat, booster.held_out_fold) for booster in boosters}:
         count, labels = overall - inside.get(fold, 0)
         starts[fold] = math.log((labels + 0.5) / (count - labels + 0.5)) if classify else labels / max(count, 1)
-    return int(overall[0]), tallies[0][-1], starts
+        train_ct = max(train_ct, int(count))
+    return train_ct, tallies[0][-1], starts
 
 
-def _bin_edges(sample: DataFrame, feature_ct: int) -> dict[int, list[float]]:
-    """The quantiles of each feature and variant in a sample of fixed size.
+def _bin_edges(inputs: DataFrame, boosters: Sequence[Booster], feature_ct: int) -> dict[int, np.ndarray]:
+    """Sketched quantiles of each feature and variant, over every row that some model of it trains on.
 
-    The minimum is always an edge, which sets zeros and sentinels apart. A variant is cut at quantiles of its
-    distinct values, since most of it may be a single fill value.
+    The exact minimum is always an edge, so a feature can be split however rarely it is set. A variant is cut at
+    quantiles of its distinct values, since most of it may be a single fill value.
     """
-    values = f"if(pos < {feature_ct}, collect_list(col), array_distinct(collect_list(col)))"
-    edges = f"transform(sequence(0, {BIN_CT - 2}), step -> sorted[int(step * (size(sorted) - 1) DIV {BIN_CT - 1})])"
-    cells = sample.selectExpr("posexplode(values)").dropna()
-    columns = cells.groupBy("pos").agg(F.expr(f"sort_array({values}) AS sorted"))
-    return dict(columns.selectExpr("pos", f"array_remove(array_distinct({edges}), array_max(sorted))").collect())
+    folds_of = defaultdict(set)
+    for booster in boosters:
+        for user in {-1, booster.variant} - {None}:
+            folds_of[user].add((booster.repeat, booster.held_out_fold))
+    users = constant([sorted(folds_of[user]) for user in range(-1, max(folds_of) + 1)], "array<array<array<int>>>")
+
+    def cells(chosen: DataFrame, first: int, count: str) -> DataFrame:
+        return chosen.selectExpr("folds", f"posexplode(slice(values, {first + 1}, {count}))").where("NOT isnan(col)")
+
+    def trains(folds: Column) -> Column:
+        return F.exists(folds, lambda fold: F.col("folds")[fold[0]] != fold[1])
+
+    features = cells(inputs.where(trains(users[0])), 0, str(feature_ct)).drop("folds")
+    variants = cells(inputs, feature_ct, "size(values)").where(trains(F.get(users, F.col("pos") + 1)))
+    quantiles = F.percentile_approx("col", [step / (BIN_CT - 1) for step in range(1, BIN_CT - 1)])
+    columns = features.union(variants.selectExpr(f"pos + {feature_ct}", "col").distinct()).groupBy("pos")
+    found = columns.agg(F.min("col"), F.max("col"), quantiles).collect()
+    return {place: np.setdiff1d([low, *edges], [high]) for place, low, high, edges in found}
+
+
+def _model_of(booster: Booster) -> Booster:
+    return booster._replace(tree_ct=0, variant=booster.variant or 0)
 
 
-def _form_groups(boosters: Sequence[Booster], size: int) -> list[Group]:
-    """Group equally deep models, deepest first, keeping together those that learn from the same rows."""
-    lengths: dict[Booster, list[tuple[int, int]]] = defaultdict(list)
-    for number, booster in enumerate(boosters):
-        lengths[booster._replace(tree_ct=0)].append((booster.tree_ct, number))
+def _form_groups(boosters: Sequence[Booster]) -> tuple[list[Booster], list[Group]]:
+    """The distinct models, and groups of equally deep ones that keep together those which learn from the same rows."""
 
     def rows_seen(model: Booster) -> tuple:
         return model.max_depth, model.repeat, model.held_out_fold, model.row_share
 
-    groups: list[Group] = []
-    for (depth, *_), alike in itertools.groupby(sorted(lengths, key=rows_seen, reverse=True), rows_seen):
-        models = list(alike)
-        part_ct = max(1, len(models) // size)
-        for part in range(part_ct):
-            if not groups or len(groups[-1].members) >= size or groups[-1].members[0].max_depth != depth:
-                groups.append(Group([], {}))
-            groups[-1].members.extend(models[part::part_ct])
-    for group in groups:
-        for member, model in enumerate(group.members):
-            for tree_ct, number in lengths[model]:
-                group.readings.setdefault(tree_ct, []).append((member, number))
-    return groups
-
-
-def _make_tiles(
-    design: Design, groups: list[Group], cuts: dict[int, list[float]], starts: dict[Fold, float], batches: Batches
-) -> Batches:
-    step = max(1, MAX_TILE_TESTS // len(design.test_cuts))
-    for block in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-        values = to_matrix(block["values"], -1).T
-        bins = np.array([np.searchsorted(cuts.get(place, []), line) for place, line in enumerate(values)], np.uint8)
-        bins[np.isnan(values)] = ABSENT
-        shared = {name: block[name].to_numpy() for name in ("key", "label", "bits")}
-        shared["folds"] = to_matrix(block["folds"], -1).T
-        for number, (models, _) in enumerate(groups):
-            variants = [design.feature_ct + model.variant for model in models if model.variant is not None]
-            margins = np.float32([[starts[model.repeat, model.held_out_fold]] for model in models])
-            own = {"bins": bins[[*range(design.feature_ct), *variants]], "margins": margins.repeat(len(block), axis=1)}
-            yield _pack(number, shared | own)
-
-
-def _grow_in_passes(tiles: DataFrame, design: Design, groups: list[Group]) -> DataFrame:
-    """One job per tree level. Tiles are cached from tree to tree, and lost ones are rebuilt from a checkpoint."""
-    predictions, superseded = [], tiles
-    for tree_no in range(max(max(group.readings) for group in groups)):
-        trees: list[Tree] = [[] for _ in groups]
-        for level in range(MAX_DEPTH):
-            if growing := [number for number, group in enumerate(groups) if group.grows(tree_no, level)]:
-                chosen = _split_level(tiles.where(F.col("group").isin(growing)), design, groups, tree_no, trees)
-                for number, splits in chosen.items():
-                    trees[number].append(splits)
-
-        superseded.unpersist()
-        superseded, grown = tiles, tiles.mapInArrow(partial(_add_trees, design, groups, trees), TILES)
-        is_due = (tree_no + 1) % CHECKPOINT_EVERY == 0
-        tiles = materialize(grown) if is_due else grown.persist()
-        if any(tree_no + 1 in group.readings for group in groups):
-            scored = tiles.mapInArrow(partial(_read_tiles, design, groups, tree_no + 1), PREDICTIONS)
-            predictions.append(materialize(scored))
-    tiles.unpersist()
-    superseded.unpersist()
-    return reduce(DataFrame.union, predictions)
-
-
-def _split_level(
-    tiles: DataFrame, design: Design, groups: list[Group], tree_no: int, trees: list[Tree]
-) -> dict[int, Splits]:
-    """The next level of each group's current tree."""
-
-    def sum_tiles(batches: Batches) -> Batches:
-        totals: dict[int, np.ndarray] = defaultdict(float)
-        for number, tile in _unpack(design, groups, batches):
-            tile.draw_rows(tree_no)
-            tile.descend(*trees[number])
-            totals[number] += tile.level_sums().astype(float)
-        for number, sums in totals.items():
-            lines = [line.tobytes() for line in sums]
-            yield pa.record_batch({"group": [number] * len(sums), "member": range(len(sums)), "sums": lines})
-
-    def choose(batches: Batches) -> Batches:
-        totals: dict[tuple[int, int], np.ndarray] = defaultdict(float)
-        for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-            totals[row["group"], row["member"]] += np.frombuffer(row["sums"])
-        chosen = []
-        for (number, member), total in totals.items():
-            sums = total.reshape(1, -1, 2 ** len(trees[number]), len(design.test_cuts))
-            tests, values = choose_splits(design, [groups[number].members[member]], tree_no, sums)
-            chosen.append({"group": number, "member": member, "tests": tests[0], "values": values[0]})
-        if chosen:
-            yield pa.RecordBatch.from_pylist(chosen)
-
-    partial_sums = tiles.mapInArrow(sum_tiles, f"{MODEL}, sums binary").repartition("group", "member")
-    splits = partial_sums.mapInArrow(choose, f"{MODEL}, tests array<bigint>, values array<double>")
-    by_group = itertools.groupby(sorted(splits.collect()), lambda row: row.group)
-    return {number: Splits(*map(np.array, zip(*[row[2:] for row in members]))) for number, members in by_group}
-
-
-def _add_trees(design: Design, groups: list[Group], trees: list[Tree], batches: Batches) -> Batches:
-    for number, tile in _unpack(design, groups, batches):
-        tile.descend(*trees[number])
-        yield _pack(number, tile.arrays)
-
-
-def _read_tiles(design: Design, groups: list[Group], tree_ct: int, batches: Batches) -> Batches:
-    for number, tile in _unpack(design, groups, batches):
-        yield from _predictions(tile, groups[number], tree_ct)
-
-
-def _grow_in_one_job(design: Design, groups: list[Group], batches: Batches) -> Batches:
-    blocks: dict[int, list[Tile]] = defaultdict(list)
-    for number, tile in _unpack(design, groups, batches):
-        blocks[number].append(tile)
-    for number, tile in ((number, Tile.join(tiles)) for number, tiles in blocks.items()):
-        for tree_no in range(max(groups[number].readings)):
-            tile.draw_rows(tree_no)
-            for _ in range(tile.boosters[0].max_depth):
-                tile.descend(choose_splits(design, tile.boosters, tree_no, tile.level_sums()))
-            yield from _predictions(tile, groups[number], tree_no + 1)
-
-
-def _predictions(tile: Tile, group: Group, tree_ct: int) -> Batches:
-    for member, booster_no in group.readings.get(tree_ct, []):
-        scored = tile.is_seen[member] & tile.is_held_out[member]
-        margins = tile.arrays["margins"][member, scored].astype(float)
-        yield pa.record_batch(
-            {
-                "booster_no": np.full(len(margins), booster_no, np.int32),
-                "key": tile.arrays["key"][scored],
-                "label": tile.arrays["label"][scored],
-                "prediction": sigmoid(margins) if tile.design.classify else margins,
-            }
-        )
-
-
-def _pack(group_no: int, arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch({"group": np.int32([group_no]), "arrays": [pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)]})
-
-
-def _unpack(design: Design, groups: list[Group], batches: Batches) -> Iterator[tuple[int, Tile]]:
-    for batch in batches:
-        for number, arrays in zip(batch["group"].to_pylist(), batch["arrays"]):
-            yield number, Tile(design, groups[number].members, pickle.loads(arrays.as_buffer()))
+    models = sorted(sorted(set(map(_model_of, boosters))), key=rows_seen)
+    starts = [0]
+    for line, (before, model) in enumerate(itertools.pairwise(models), start=1):
+        is_full = line - starts[-1] >= GROUP_MODELS and rows_seen(model) != rows_seen(before)
+        if is_full or model.max_depth != before.max_depth:
+            starts.append(line)
+    lines = itertools.starmap(slice, itertools.pairwise([*starts, len(models)]))
+    return models, [Group(part, Booster(*map(np.array, zip(*models[part])))) for part in lines]
+
+
+def _bin_rows(cuts: dict[int, np.ndarray], margins: np.ndarray, rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by("key")
+    values = to_matrix(rows["values"], -1).T
+    bins = np.array([np.searchsorted(cuts.get(place, []), line) for place, line in enumerate(values)], np.uint8)
+    bins[np.isnan(values)] = ABSENT
+    arrays = {name: rows[name].to_numpy() for name in ("key", "label", "bits")}
+    arrays |= {"folds": to_matrix(rows["folds"], -1).T, "bins": bins, "margins": margins.repeat(len(rows))}
+    return pa.table({name: [array.tobytes()] for name, array in arrays.items()})
+
+
+def _grow(
+    blocks: DataFrame, design: Design, groups: list[Group], readings: list[dict[int, list[tuple[int, int]]]]
+) -> Iterator[DataFrame]:
+    """Grow all trees. `readings` lists, by group and tree count, which model then stands for which booster."""
+    growing: Forest = [[] for _ in groups]
+    unsaved: Forest = [[] for _ in groups]
+    unstarted = [iter(range(max(by_length))) for by_length in readings]
+    for pass_no in itertools.count(1):
+        for trees, numbers in zip(growing, unstarted):
+            if design.growth.overlap or not trees:
+                trees.extend(map(Tree, itertools.islice(numbers, 1)))
+        if not any(growing):
+            return
+        _advance(design, groups, growing, _gather_report(blocks, design, groups, unsaved, growing))
+
+        due = []
+        for group, trees, finished, by_length in zip(groups, growing, unsaved, readings):
+            if trees and trees[0].leaves is not None:
+                finished.append(trees.pop(0))
+                due += [(group, by_length[length]) for length in by_length if length == finished[-1].number + 1]
+        if due or pass_no % CHECKPOINT_EVERY == 0:
+            blocks = materialize(blocks.mapInArrow(partial(_save_margins, design, groups, unsaved), BLOCKS))
+            unsaved = [[] for _ in groups]
+        if due:
+            yield blocks.mapInArrow(partial(_predict, design, due), PREDICTIONS)
+
+
+def _gather_report(blocks: DataFrame, design: Design, groups: list[Group], unsaved: Forest, growing: Forest) -> Report:
+    """One pass. Reports are merged in a tree of tasks, so what is gathered does not grow with the number of blocks."""
+
+    def merged(reports: Iterable[Report]) -> Batches:
+        total = []
+        for report in reports:
+            total = [Report.merge([*total, report], design.growth.finalist_ct) if total else report]
+        return (pa.record_batch({"report": [pickle.dumps(tuple(report))]}) for report in total)
+
+    def opened(batches: Batches) -> Iterator[Report]:
+        return (Report(*pickle.loads(report.as_buffer())) for batch in batches for report in batch["report"])
+
+    def report_blocks(batches: Batches) -> Batches:
+        return merged(block.report(groups, growing) for _, block in _read_blocks(design, groups, unsaved, batches))
+
+    reports, task_ct = blocks.mapInArrow(report_blocks, REPORTS), min(design.block_ct, 4 * core_count(blocks.sparkSession))
+    while task_ct > FAN_IN:
+        task_ct = math.ceil(task_ct / FAN_IN)
+        reports = reports.repartition(task_ct).mapInArrow(lambda batches: merged(opened(batches)), REPORTS)
+    return Report.merge(list(opened(reports.toArrow().to_batches())), design.growth.finalist_ct)
+
+
+def _advance(design: Design, groups: list[Group], growing: Forest, report: Report) -> None:
+    """Give each tree its part of a report: the finalists for its next level, or the sums that decide between them."""
+    tests, sums, amount_ct = report.tests, report.sums, 2 + design.classify
+    for group, trees in zip(groups, growing):
+        for place, tree in enumerate(trees):
+            if tree.finalists is None:
+                finalists, tests = np.split(tests, [group.size << len(tree.levels)])
+                trees[place] = tree._replace(finalists=finalists)
+            else:
+                own_sums, sums = np.split(sums, [2 * amount_ct * tree.finalists.size])
+                trees[place] = choose_splits(design, group, tree, own_sums)
+
+
+def _read_blocks(
+    design: Design, groups: Sequence[Group], unsaved: Forest, batches: Batches
+) -> Iterator[tuple[dict[str, bytes], Block]]:
+    """Each stored block, brought up to date with the trees that were finished since it was stored."""
+    for stored in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+        row_ct = len(stored["key"]) // 8
+        block = Block(design, {n: np.frombuffer(stored[n], kind).reshape(-1, row_ct) for n, kind in BLOCK_ARRAYS.items()})
+        for group, trees in zip(groups, unsaved):
+            block.add_trees(group, trees)
+        yield stored, block
+
+
+def _save_margins(design: Design, groups: list[Group], unsaved: Forest, batches: Batches) -> Batches:
+    for stored, block in _read_blocks(design, groups, unsaved, batches):
+        yield pa.RecordBatch.from_pylist([stored | {"margins": block.margins.tobytes()}])
+
+
+def _predict(design: Design, due: list[tuple[Group, list[tuple[int, int]]]], batches: Batches) -> Batches:
+    for _, block in _read_blocks(design, [], [], batches):
+        for group, readings in due:
+            lines, booster_nos = np.array(readings, np.int32).T
+            places, rows = np.nonzero(block.sides(group)[1][lines - group.lines.start])
+            margins = block.margins[lines[places], rows].astype(float)
+            predictions = sigmoid(margins) if design.classify else margins
+            columns = [booster_nos[places], block.keys[rows], block.labels[rows], predictions]
+            yield pa.record_batch(columns, names=["booster_no", "key", "label", "prediction"])

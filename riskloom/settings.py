@@ -32,5 +32,7 @@ PERIOD_INTERVALS = Setting("spark.riskloom.periodIntervals", 64)
 BUSY_PROBES = Setting("spark.riskloom.busyProbes", 256)
 # The donors in one cell of a nearest-neighbour search.
 CELL_ROWS = Setting("spark.riskloom.cellRows", 1024)
-# The most rows that are boosted within a single job, a task per group of models.
-ONE_JOB_ROWS = Setting("spark.riskloom.oneJobRows", 200_000)
+# The distinct values that a smoother weighs against as many others in one go.
+TILE_KNOTS = Setting("spark.riskloom.tileKnots", 2048)
+# The most leaves that one part of a forest can have. MLlib holds a part in one JVM while it fits and applies it.
+FOREST_PART_LEAVES = Setting("spark.riskloom.forestPartLeaves", 100_000)

@@ -7,8 +7,7 @@ import pytest
 
 from riskloom.models import boosting
 from riskloom.models.boosting_steps import Booster
-from riskloom.settings import ONE_JOB_ROWS
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 from tests.test_boosting import as_rows, plain_boosting, planted, scores
 from tests.test_sql_agreement import JOBS
 
@@ -33,19 +32,19 @@ def test_tasks_that_run_again_agree_with_those_that_do_not(spark, rough_dir, tin
     assert_same_rows(result, undisturbed)
 
 
-def test_boosting_rebuilds_lost_tiles(spark, monkeypatch):
-    context, split_level, lost = spark.sparkContext._jsc, boosting._split_level, []
+def test_boosting_needs_nothing_that_executors_hold(spark, monkeypatch):
+    context, gather_report, lost_cts = spark.sparkContext._jsc, boosting._gather_report, []
+    first_shuffle = context.sc().newShuffleId()
 
-    def lose_the_cache_first(*arguments):
+    def lose_everything_first(*arguments):
         for cached in list(context.getPersistentRDDs()):
             context.sc().env().blockManager().master().removeRdd(cached, True)
-            lost.append(cached)
-        return split_level(*arguments)
+        lost_cts.append(lose_half_of_the_shuffle_outputs(context.sc(), first_shuffle))
+        return gather_report(*arguments)
 
-    monkeypatch.setattr(boosting, "_split_level", lose_the_cache_first)
+    monkeypatch.setattr(boosting, "_gather_report", lose_everything_first)
     x, y = planted(classify=False)
     booster = Booster(4, 2, 0.3, 20)
-    with settings(spark, {ONE_JOB_ROWS: 0}):
-        (found,) = scores(as_rows(spark, x, y), [booster])
-    assert lost
+    (found,) = scores(as_rows(spark, x, y), [booster])
+    assert sum(lost_cts)
     np.testing.assert_allclose(found, plain_boosting(x, y, booster, classify=False), atol=1e-4)
