@@ -21,6 +21,7 @@ TINY_SIZES = {
     sizes.PERIOD_INTERVALS: 6,
     sizes.BUSY_PROBES: 3,
     sizes.CELL_ROWS: 8,
+    sizes.TILE_KNOTS: 16,
 }
 NEVER_NULL = {
     "entity_id", "feed", "loan_id", "edit_id", "project", "column_name", "payment_id", "patient_id", "line_no", "seq",
