@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from riskloom.operators.cells import SAMPLES_PER_CELL, CellBoxes, CellTree
 from riskloom.operators.impute import knn_fills
 from riskloom.operators.neighbours import NeighbourSearch
 from riskloom.plans import imputation
@@ -59,6 +60,26 @@ def test_fills_are_weighted_by_inverse_distance(spark):
     assert rows_of(fills.where("id = 1")) == [(1, "y", [2, 3], pytest.approx(12.0)), (1, "z", [], None)]
 
 
+def test_donors_equally_far_on_either_side_tie_to_the_smaller_id(spark):
+    rows = []
+    for seeker, x in enumerate(range(17, 400, 31)):
+        near = [(x + step * (-1) ** seeker, 100 if step > 0 else 500) for step in (1, 1, 1, -1, -1, -1)]
+        rows += [(10 * seeker + place, *row) for place, row in enumerate([(x, None), *near])]
+    fills = knn_fills(frame(spark, "id int, x int, y int", rows), "id", ["x", "y"], ["y"])
+    assert rows_of(fills, "donor_ids") == [([first + 1, first + 2, first + 3],) for first in range(0, 130, 10)]
+
+
+@pytest.mark.parametrize("row_ct", [500, 5000])
+def test_a_limit_on_cells_holds_however_many_there_are(spark, tiny_sizes, row_ct):
+    points = np.random.default_rng(2).normal(size=(row_ct, 6))
+    donors = frame(spark, ROWS, [(key, point, [1.0], []) for key, point in enumerate(points.tolist())])
+    tree = CellTree.fit(donors, 6, 1)
+    boxes = CellBoxes.measure(tree, tree.assign(donors, 6), 6, 1)
+    unlimited, limited = (boxes.reached(points[:50], np.ones((50, 1), bool), np.ones(50), most) for most in (None, 6))
+    assert np.bincount(limited[0]).max() == 6 and len(unlimited[0]) > 50 * row_ct / 40
+    assert boxes.row_cts[limited[1]].max() <= 1.5 * SAMPLES_PER_CELL
+
+
 def test_a_table_without_donors(spark):
     fills = knn_fills(frame(spark, "id int, x double, y double", [(1, 1.0, None)]), "id", ["x", "y"], ["y"])
     assert rows_of(fills) == [(1, "y", [], None)]
