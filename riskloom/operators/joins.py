@@ -47,12 +47,11 @@ class Lookup:
     ) -> DataFrame:
         """Join the table to `df` on equal keys and, if given, a further condition.
 
-        Finding hot keys takes a pass over `df`. If it is too costly to `reread`, they are left to Spark's adaptive
-        skew join.
+        Finding hot keys takes a pass over `df`. If it is too costly to `reread`, it is checkpointed first.
         """
         if self.is_small:
             return _join(df, F.broadcast(self.table), on, how, where)
-        return (balanced_join if reread else _join)(df, self.table, on, how, where)
+        return balanced_join(df if reread else materialize(df), self.table, on, how, where)
 
     def fan_out(self, df: DataFrame, on: Sequence[str]) -> DataFrame:
         """An inner join that multiplies rows, so that even a small `df` has to be dealt over all cores."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def remove_blocked(edges: DataFrame, blocklist: DataFrame, spec: LinkSpec) -> Da
     return lookup_join(edges, blocked_values(blocklist, spec), VALUE, "left_anti").select(*edges.columns)
 
 
-def merge_sightings(edges: DataFrame, key: list[str]) -> DataFrame:
+def merge_sightings(edges: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, with the earliest start and the latest end and change. Merging again changes nothing."""
     return edges.groupBy(*key).agg(
         F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.max("modified_ts").alias("modified_ts")

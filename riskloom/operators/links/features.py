@@ -13,16 +13,19 @@ from riskloom.concurrency import run_concurrently
 from riskloom.functions.dates import DATE_PARTS, date_parts
 from riskloom.operators.intervals import StatusTimeline
 from riskloom.operators.joins import Lookup, balanced_join
-from riskloom.operators.links.edges import VALUE, linkable_edges, trusted_edges, up_to_horizon
+from riskloom.operators.links.edges import linkable_edges, trusted_edges, up_to_horizon
 from riskloom.operators.links.flags import LinkRules
 from riskloom.operators.links.pairs import (
+    HOLDING,
     PAIR,
     POINT,
     find_matches,
     index_edges,
     match_facts,
     matches_as_of,
+    period_of,
     probe_points,
+    velocity_period_days,
 )
 from riskloom.operators.links.spec import DEFAULT_SPEC, LinkSpec
 from riskloom.operators.ordering import running_totals
@@ -72,9 +75,10 @@ class LinkGraph:
 
         def prepare_edges() -> Lookup:
             edges = tables.linkable(spec, up_to, links_until)
-            # Flags depend on a merged edge only through its calendar day, so the first of each day stands for all.
-            daily = edges.groupBy(*VALUE, "entity_id", "links_until", F.to_date("start_ts").alias("day"))
-            return index_edges(daily.agg(F.min("start_ts").alias("start_ts")).drop("day"), rules)
+            # No flag can tell the edges of a period from just the first and the last of them.
+            periods = edges.groupBy(*HOLDING, "links_until", period_of(velocity_period_days(rules)).alias("period"))
+            ends = periods.agg(F.array_distinct(F.array(F.min("start_ts"), F.max("start_ts"))).alias("ends"))
+            return index_edges(ends.select(*HOLDING, "links_until", F.explode("ends").alias("start_ts")), rules)
 
         def prepare_timeline() -> StatusTimeline:
             return StatusTimeline.build(tables.statuses(spec), None if all_statuses else spec.classed_statuses)

@@ -12,7 +12,7 @@ from riskloom.functions.columns import constant, count_true
 from riskloom.functions.dates import DATE_PARTS
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.limits import collect_at_most
-from riskloom.operators.links.edges import VALUE, trusted_edges
+from riskloom.operators.links.edges import VALUE
 from riskloom.operators.links.features import LinkGraph, LinkTables, count_columns, feature_schema
 from riskloom.operators.links.pairs import POINT
 from riskloom.operators.links.spec import DEFAULT_SPEC, LinkSpec
@@ -59,31 +59,59 @@ def backfill(
     return read_stored(spark, table_path, feature_schema(probes, spec))
 
 
-def changes_from_late_edges(stored: DataFrame, before: LinkGraph, after: LinkGraph, late_rows: DataFrame) -> DataFrame:
-    """The new feature rows that differ from `stored`, each with its old counts (`old`) and `changed_ct`.
+class FeatureStore:
+    """A table of link features, one row per entity and time, that is brought up to date by recomputing only what moved.
 
-    Only probes of entities that hold a value touched by a late row are recomputed. Holders are looked up in both
-    graphs, because a late row can turn a value into a hub and so take links away.
+    Each row is stored with a digest of everything that it was computed from. Comparing digests finds the rows to
+    recompute, whatever has happened since: edges that arrived however late, a later horizon, a new hub, a corrected
+    status or a longer blocklist. A row whose probe has gone is kept without a digest, and no longer shown.
     """
-    late_edges = trusted_edges(late_rows, after.rules.spec).withColumn("kind", after.rules.kind_fact("kind"))
-    edges = before.edges.table.union(after.edges.table)
-    affected = edges.join(late_edges.select(*VALUE).distinct(), VALUE, "left_semi").select("entity_id").distinct()
-    old = materialize(lookup_join(stored, affected, ["entity_id"], "left_semi"))
 
-    counts = count_columns(stored)
-    old_counts = old.selectExpr(*POINT, f"struct({', '.join(counts)}) AS old")
-    changed_ct = count_true(f"{name} != old.{name}" for name in counts)
-    return after.features(old).join(old_counts, POINT).withColumn("changed_ct", changed_ct).where("changed_ct > 0")
+    def __init__(self, folder: str, probes: DataFrame, spec: LinkSpec = DEFAULT_SPEC) -> None:
+        schema = feature_schema(probes, spec).add("digest", T.LongType())
+        self.table = KeyedTable(probes.sparkSession, folder, schema, POINT)
 
+    def read(self) -> DataFrame:
+        """The features as they stand."""
+        return self.table.read().where("digest IS NOT NULL").drop("digest")
 
-def refresh(table: KeyedTable, before: LinkGraph, after: LinkGraph, late_rows: DataFrame) -> DataFrame:
-    """Bring a table of features from `before` up to `after`, and return the changes. A repeat finds none."""
+    def create(self, graph: LinkGraph, probes: DataFrame) -> None:
+        """Store the features of all probes."""
+        self.table.upsert(_features_with_digests(graph, materialize(_with_digests(probes, graph))))
 
-    def take_new(old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.join(new, POINT, "left_anti").unionByName(new)
+    def refresh(self, graph: LinkGraph, probes: DataFrame) -> DataFrame:
+        """Make the table equal the features of these probes on this graph. A repeat changes nothing.
 
-    table.recover()
-    changes = materialize(changes_from_late_edges(table.read(), before, after, late_rows))
-    if not changes.isEmpty():
-        table.upsert(changes.select(*table.schema.names), take_new)
-    return changes
+        Returns the rows whose counts changed, with `changed_ct` and the `old` counts, which are null for a new probe.
+        """
+        point, stored = F.struct(*POINT).alias("point"), self.table.read().where("digest IS NOT NULL")
+        wanted = _with_digests(probes, graph).select(point, "digest")
+        compared = wanted.join(stored.select(point, F.col("digest").alias("old_digest")), "point", "full")
+        stale = materialize(compared.where("NOT digest <=> old_digest").select("point.*", "digest"))
+
+        counts = count_columns(stored)
+        fresh = _features_with_digests(graph, stale).select("*", point)
+        fresh = materialize(fresh.join(stored.select(point, F.struct(*counts).alias("old")), "point", "left"))
+        if not fresh.isEmpty():
+            self.table.upsert(fresh.select(*stored.columns))
+        changed_ct = count_true(f"NOT {name} <=> old.{name}" for name in counts)
+        changes = fresh.where("digest IS NOT NULL").drop("point", "digest").withColumn("changed_ct", changed_ct)
+        return changes.where("changed_ct > 0")
+
+
+def _with_digests(probes: DataFrame, graph: LinkGraph) -> DataFrame:
+    """The distinct probes, each with a digest of its entity's values, with all their holders and their statuses."""
+
+    def digest(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*by).agg(F.bit_xor(F.xxhash64(*rows.columns)).alias("digest"))
+
+    edges = graph.edges.table.drop("signature")
+    statuses = digest(graph.timeline.segments.table.drop("_period").distinct(), ["entity_id"])
+    values = digest(lookup_join(edges, statuses, ["entity_id"], "left"), VALUE)
+    entities = digest(lookup_join(edges, values, VALUE), ["entity_id"])
+    return lookup_join(probes.select(*POINT).distinct(), entities, ["entity_id"], "left").fillna(0, ["digest"])
+
+
+def _features_with_digests(graph: LinkGraph, probes: DataFrame) -> DataFrame:
+    point = F.struct(*POINT).alias("point")
+    return graph.features(probes).select("*", point).join(probes.select(point, "digest"), "point").drop("point")

@@ -6,7 +6,9 @@ than the hub degree, which bounds the fan-out of the join from an entity's value
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import days_apart
@@ -16,6 +18,8 @@ from riskloom.operators.links.flags import LinkRules
 
 POINT = ["entity_id", "as_of"]
 PAIR = [*POINT, "link_id"]
+HOLDING = ["entity_id", *VALUE]
+DEFAULT_PERIOD_DAYS = 16
 
 
 def probe_points(probes: DataFrame) -> DataFrame:
@@ -28,11 +32,45 @@ def edges_as_of(points: DataFrame, edges: Lookup) -> DataFrame:
     return edges.fan_out(points, ["entity_id"]).where("start_ts < as_of AND coalesce(as_of <= links_until, true)")
 
 
+def running_holdings(edges: DataFrame, period_days: int = DEFAULT_PERIOD_DAYS) -> DataFrame:
+    """What is known of an entity's value from just after each `start_ts` up to `next_ts`, so one row holds at any time.
+
+    `source_ct` counts the edges so far. `marks` are the first and last start of each period of `period_days`. They
+    decide any velocity flag whose window covers a period just as all starts would. Sums run within periods and then
+    over them, so no task sorts all edges of a much repeated value.
+    """
+    in_period = Window.partitionBy(*HOLDING, "period").orderBy("start_ts")
+    starts = edges.groupBy(*HOLDING, "links_until", "start_ts").count().withColumn("period", period_of(period_days))
+    starts = starts.withColumns({"count": F.sum("count").over(in_period), "next_ts": F.lead("start_ts").over(in_period)})
+
+    over_periods = Window.partitionBy(*HOLDING).orderBy("period")
+    ends = F.array_distinct(F.array(F.min("start_ts"), F.max("start_ts")))
+    periods = starts.groupBy(*HOLDING, "period").agg(F.max("count").alias("period_ct"), ends.alias("ends"))
+    periods = periods.select(
+        *HOLDING,
+        "period",
+        (F.sum("period_ct").over(over_periods) - F.col("period_ct")).alias("earlier_ct"),
+        F.lead(F.col("ends")[0]).over(over_periods).alias("next_period_ts"),
+        F.flatten(F.collect_list("ends").over(over_periods)).alias("marks"),
+    )
+    running = ["earlier_ct + count AS source_ct", "coalesce(next_ts, next_period_ts) AS next_ts"]
+    return starts.join(periods, [*HOLDING, "period"]).selectExpr(*HOLDING, "links_until", "start_ts", "marks", *running)
+
+
+def period_of(period_days: int) -> Column:
+    """The number of the period in which an edge starts."""
+    return F.floor(F.unix_date(F.to_date("start_ts")) / period_days)
+
+
+def velocity_period_days(rules: LinkRules) -> int:
+    """The longest period within which any two starts have every velocity flag."""
+    return min(rules.spec.velocities.values(), default=DEFAULT_PERIOD_DAYS) + 1
+
+
 def attributes_at(points: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per point and value that its entity had by then."""
-    return edges_as_of(points, Lookup.of(edges)).groupBy(*POINT, "kind", "attr_value").agg(
-        F.min("start_ts").alias("first_seen"), F.max("start_ts").alias("last_seen"), F.count("*").alias("source_ct")
-    )
+    held = edges_as_of(points, Lookup.of(running_holdings(edges))).where("coalesce(as_of <= next_ts, true)")
+    return held.selectExpr(*POINT, "kind", "attr_value", "marks[0] AS first_seen", "start_ts AS last_seen", "source_ct")
 
 
 def index_edges(edges: DataFrame, rules: LinkRules) -> Lookup:
@@ -52,8 +90,9 @@ def index_edges(edges: DataFrame, rules: LinkRules) -> Lookup:
 
 
 def find_matches(own_edges: DataFrame, edges: Lookup) -> DataFrame:
-    """Join indexed edges to those of other entities with the same value, as `link_id` and `link_start_ts`."""
-    others = edges.select(*VALUE, "entity_id AS link_id", "start_ts AS link_start_ts", "signature AS link_signature")
+    """Join indexed edges to those of other entities with the same value: `link_id`, `link_start_ts` and so on."""
+    facts = [f"{name} AS link_{name}" for name in edges.table.columns if name not in (*HOLDING, "links_until")]
+    others = edges.select(*VALUE, "entity_id AS link_id", *facts)
     return others.fan_out(own_edges, VALUE).where("link_id != entity_id AND (signature & link_signature) != 0")
 
 
@@ -69,8 +108,17 @@ def match_facts(rules: LinkRules) -> Column:
 
 def count_matches(points: DataFrame, edges: DataFrame, rules: LinkRules) -> DataFrame:
     """One row per point and linked entity, with its matches of each kind and its 0/1 velocity flags."""
-    matches = matches_as_of(points, index_edges(edges, rules))
-    counts = [F.expr(f"count_if(kind = {rules.bits[kind]}) AS {kind}") for kind in rules.spec.kinds]
-    pairs = matches.groupBy(*PAIR).agg(F.bit_or(match_facts(rules)).alias("facts"), *counts)
+    holdings = index_edges(running_holdings(edges, velocity_period_days(rules)), rules)
+    matches = matches_as_of(points, holdings).where("coalesce(as_of <= next_ts, true)")
+    matches = matches.where("coalesce(as_of <= link_next_ts, true)")
+
+    def closest(marks: str, distance: Callable[[Column], Column]) -> Column:
+        return F.array_min(F.transform(marks, lambda mark: F.when(mark < F.col("as_of"), distance(mark))))
+
+    fewest_days = closest("marks", lambda own: closest("link_marks", lambda other: days_apart(own, other)))
+    matches = matches.select(*PAIR, "kind", fewest_days.alias("days"), F.expr("source_ct * link_source_ct AS match_ct"))
+    facts = F.bit_or(F.col("kind") + rules.velocity_facts(F.col("days"))).alias("facts")
+    counts = [F.expr(f"sum(if(kind = {rules.bits[kind]}, match_ct, 0)) AS {kind}") for kind in rules.spec.kinds]
+    pairs = matches.groupBy(*PAIR).agg(facts, *counts)
     velocities = [f"int({rules.has(name)}) AS {name}" for name in rules.spec.velocities]
     return pairs.where(rules.is_link()).selectExpr(*PAIR, *rules.spec.kinds, *velocities)

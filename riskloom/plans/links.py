@@ -3,25 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import run_concurrently
 from riskloom.models.trees import boosted_classifier, fit_model, predict
 from riskloom.operators.intervals import with_status
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.links import edges as link_edge_ops
-from riskloom.operators.links.features import LinkGraph, LinkTables, add_link_features, count_columns, feature_schema
+from riskloom.operators.links.features import LinkGraph, LinkTables, add_link_features, count_columns
 from riskloom.operators.links.flags import LinkRules
-from riskloom.operators.links.maintenance import backfill, refresh
+from riskloom.operators.links.maintenance import FeatureStore, backfill
 from riskloom.operators.links.outcomes import with_later_status
 from riskloom.operators.links.pairs import POINT, attributes_at, count_matches, probe_points
 from riskloom.operators.links.spec import DEFAULT_SPEC
 from riskloom.operators.metrics import roc_auc
 from riskloom.operators.sampling import exact_split
-from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.sinks import write_by_date
 from riskloom.sources.stores import save_model
 from riskloom.sources.tables import read_table
@@ -59,22 +57,18 @@ def link_features_backfill(spark: SparkSession, data_dir: str, out_dir: str | No
 def link_features_late_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, late_days: int = LATE_WINDOW_DAYS
 ) -> DataFrame:
-    """Merge the edges changed in the last `late_days` into a stored feature table, and list the probes that moved.
+    """Bring a stored feature table up to date with late and changed rows, and list the probes that moved.
 
-    If the folder has no table yet, the features as they stood before those edges are stored first.
+    If the folder has no table yet, it first gets the features as they stood without the edges of the last `late_days`.
     """
     folder = output_folder(spark, "link_features_late_refresh", out_dir)
     tables, probes = read_link_tables(spark, data_dir), read_table(spark, data_dir, "link_probes")
-    cutoff = link_edge_ops.latest(tables.feed_rows, "modified_ts") - F.make_dt_interval(F.lit(late_days))
-    is_late = F.coalesce(F.col("modified_ts") >= cutoff, F.lit(False))
-    earlier = LinkTables(tables.feed_rows.where(~is_late), tables.blocklist, tables.history)
-    builds = [partial(LinkGraph.build, version, up_to=probes) for version in (earlier, tables)]
-    before, after = run_concurrently(spark, builds)
-
-    table = KeyedTable(spark, f"{folder}/features", feature_schema(probes), POINT)
-    if not table.exists():
-        table.create(before.features(probes.distinct()))
-    return refresh(table, before, after, tables.feed_rows.where(is_late)).selectExpr(
+    store = FeatureStore(f"{folder}/features", probes)
+    if not store.table.exists():
+        cutoff = link_edge_ops.latest(tables.feed_rows, "modified_ts") - F.make_dt_interval(F.lit(late_days))
+        earlier = tables.feed_rows.where(F.isnull("modified_ts") | (F.col("modified_ts") < cutoff))
+        store.create(LinkGraph.build(replace(tables, feed_rows=earlier), up_to=probes), probes)
+    return store.refresh(LinkGraph.build(tables, up_to=probes), probes).selectExpr(
         *POINT,
         "old.link_ct AS old_link_ct",
         "link_ct AS new_link_ct",

@@ -1,84 +1,90 @@
-"""Upserts into a plain Parquet table."""
+"""Upserts into a plain Parquet table, at the cost of the batch and not of the table."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.sources.sinks import read_stored, replace_partitions
+from riskloom.operators.ordering import falling, top_k
+from riskloom.sources.sinks import read_stored
+from riskloom.sources.tables import literal_table
 from riskloom.workspace import list_folder, touch
 
+BASE, DELTA = "base", "delta"
+
+
+class Part(NamedTuple):
+    """A folder of rows: the whole table up to a version, or what one version brought."""
+
+    version: int
+    kind: str
+    name: str
+
+
+def latest_wins(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The merge that keeps each key's row of the highest version."""
+    return top_k(rows, [falling("_version")], 1, by=key)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table `<folder>/rows`, with one row per key, partitioned into buckets by a hash of the key.
+    """A table with one row per key, stored as a base and the deltas that came after it.
+
+    An upsert appends one delta, and reading merges them with the base. After `max_deltas`, the next upsert writes a new
+    base. A part counts only once it has a marker in `committed`, so a job may stop at any moment. Nothing is ever
+    changed or removed: parts below the newest base may be deleted once no reader uses them.
 
-    An upsert reads and rewrites only the buckets that its rows fall into. The hash is the one that Spark shuffles
-    by, so rows that were just merged on the key are written without another shuffle, and the buckets stay even
-    when one entity or value dominates. `bucket_ct` must stay the same for the life of the table.
+    `merge(rows, key)` reduces rows, which carry their `_version`, to one per key. It must not matter whether it is
+    applied to some of them first.
     """
 
     spark: SparkSession
     folder: str
     schema: T.StructType
     key: Sequence[str]
-    bucket_ct: int = 32
+    merge: Callable[[DataFrame, Sequence[str]], DataFrame] = latest_wins
+    max_deltas: int = 32
 
     def exists(self) -> bool:
-        """Whether `create` has run to its end."""
-        return self._times("created") > 0
+        """Whether anything has been stored."""
+        return bool(self._parts())
 
     def read(self) -> DataFrame:
-        """All rows as stored."""
-        return self._read("rows").drop("bucket")
-
-    def create(self, rows: DataFrame) -> None:
-        """Write the first contents of the table. After a stop, call it again with the same rows."""
-        self._write(rows, "rows")
-        self._mark("created")
-
-    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the touched buckets by `merge(their stored rows, rows)`. Merging twice must change nothing.
-
-        Replacing a bucket is not atomic, so the merged buckets are first written to a staging copy of the table.
-        """
-        if not self.exists():
-            self.create(merge(rows.limit(0), rows))
+        """The table as it stands."""
+        stored = [self._read(part) for part in self._parts()] or [literal_table(self.spark, [], self.schema)]
+        return self._merged(stored) if len(stored) > 1 else stored[0].drop("_version")
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Merge rows in as the next version. If a `version` is given and the table has reached it, nothing happens."""
+        parts = self._parts()
+        reached = parts[-1].version if parts else -1
+        version = reached + 1 if version is None else version
+        if version <= reached:
             return
-        self.recover()
-        is_touched = F.col("bucket").isin([row[0] for row in rows.select(self._bucket()).distinct().collect()])
-        self._write(merge(self._read("rows").where(is_touched).drop("bucket"), rows), "staging")
-        self._mark("staged")
-        self._write(self._read("staging").where(is_touched), "rows")
-        self._mark("applied")
-
-    def recover(self) -> None:
-        """Finish an upsert that stopped while its buckets were being replaced.
-
-        All staged buckets are copied. Those left by earlier upserts equal the table's, so they change nothing.
-        """
-        if self._times("staged") > self._times("applied"):
-            self._write(self._read("staging"), "rows")
-            self._mark("applied")
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(*self.key), F.lit(self.bucket_ct))
-
-    def _read(self, copy: str) -> DataFrame:
-        schema = T.StructType([*self.schema, T.StructField("bucket", T.IntegerType())])
-        return read_stored(self.spark, f"{self.folder}/{copy}", schema)
-
-    def _write(self, rows: DataFrame, copy: str) -> None:
-        bucketed = rows.withColumn("bucket", self._bucket())
-        replace_partitions(bucketed, f"{self.folder}/{copy}", ["bucket"], is_clustered=True)
-
-    def _times(self, step: str) -> int:
-        """How often the step has been completed. Each time leaves an empty marker file."""
-        return len(list_folder(self.spark, f"{self.folder}/marks/{step}"))
-
-    def _mark(self, step: str) -> None:
-        touch(self.spark, f"{self.folder}/marks/{step}/{self._times(step) + 1}")
+        kind = DELTA if 0 < len(parts) <= self.max_deltas else BASE
+        absorbed = [self._read(part) for part in parts if kind == BASE]
+        name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
+        self._merged([*absorbed, rows.withColumn("_version", F.lit(version))]).write.parquet(f"{self.folder}/{name}")
+        touch(self.spark, f"{self.folder}/committed/{name}")
+
+    def _parts(self) -> list[Part]:
+        """The newest base and all later deltas, in order."""
+        parts = []
+        for name in sorted(list_folder(self.spark, f"{self.folder}/committed")):
+            version, kind, _ = name.split("-")
+            parts = [*(parts if kind == DELTA else []), Part(int(version), kind, name)]
+        return parts
+
+    def _read(self, part: Part) -> DataFrame:
+        rows = read_stored(self.spark, f"{self.folder}/{part.name}", self.schema)
+        return rows.withColumn("_version", F.lit(part.version))
+
+    def _merged(self, versions: Sequence[DataFrame]) -> DataFrame:
+        return self.merge(reduce(DataFrame.unionByName, versions), self.key).select(*self.schema.names)

@@ -38,11 +38,12 @@ def stream_link_features(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_edge_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, bucket_ct: int = 32
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_deltas: int = 32
 ) -> DataFrame:
     """Merge new, repeated and late feed rows into a stored table with one row per source record and value.
 
-    The table itself is the state, so no row is ever too late and nothing is held in memory between batches.
+    The table itself is the state, so no row is ever too late and nothing is held in memory between batches. A batch
+    writes only its own rows, and the table is compacted after every `max_deltas` of them.
     """
     folder = output_folder(spark, "stream_edge_upsert", out_dir)
     rows = (
@@ -50,10 +51,6 @@ def stream_edge_upsert(
         .where((F.col("entity_type") == DEFAULT_SPEC.entity_type) & F.col("attr_value").isNotNull())
         .select(*EDGE_KEY, "start_ts", "end_ts", "modified_ts")
     )
-    table = KeyedTable(spark, f"{folder}/edges", rows.schema, EDGE_KEY, bucket_ct)
-
-    def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return merge_sightings(stored.unionByName(arrived), EDGE_KEY)
-
-    drain(rows.writeStream.foreachBatch(lambda batch, _: table.upsert(batch, merge)), folder)
+    table = KeyedTable(spark, f"{folder}/edges", rows.schema, EDGE_KEY, merge_sightings, max_deltas)
+    drain(rows.writeStream.foreachBatch(table.upsert), folder)
     return table.read()

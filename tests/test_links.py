@@ -8,13 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.links.features import LinkGraph, LinkTables, add_link_features, feature_schema
-from riskloom.operators.links.maintenance import backfill, refresh
+from riskloom.operators.links import pairs
+from riskloom.operators.links.features import LinkGraph, LinkTables, add_link_features
+from riskloom.operators.links.maintenance import FeatureStore, backfill
 from riskloom.operators.links.outcomes import with_later_status
 from riskloom.operators.links.spec import KINDS, LinkSpec
 from riskloom.plans import links, links_sql
 from riskloom.settings import BUSY_PROBES
-from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import TABLE_SCHEMAS
 from tests.support import add_rows, assert_same_rows, data_dir, frame, rows_of, run_sql, settings
 
@@ -147,13 +147,40 @@ def test_a_late_edge_can_take_links_away_and_is_applied_once(spark, tmp_path):
     is_late = F.col("entity_id") == 4
     earlier = LinkTables(tables.feed_rows.where(~is_late), tables.blocklist, tables.history)
     before, after = LinkGraph.build(earlier, SMALL_HUBS), LinkGraph.build(tables, SMALL_HUBS)
-    table = KeyedTable(spark, f"{tmp_path}/features", feature_schema(probes), ["entity_id", "as_of"], bucket_ct=4)
-    table.create(before.features(probes))
+    store = FeatureStore(f"{tmp_path}/features", probes)
+    store.create(before, probes)
 
-    changes = refresh(table, before, after, tables.feed_rows.where(is_late))
-    assert rows_of(changes, "entity_id", "old.link_ct", "link_ct") == [(1, 2, 1), (2, 2, 0)]
-    assert refresh(table, before, after, tables.feed_rows.where(is_late)).isEmpty()
-    assert_same_rows(table.read(), after.features(probes))
+    assert rows_of(store.refresh(after, probes), "entity_id", "old.link_ct", "link_ct") == [(1, 2, 1), (2, 2, 0)]
+    files = set(tmp_path.rglob("*"))
+    assert store.refresh(after, probes).isEmpty() and set(tmp_path.rglob("*")) == files
+    assert_same_rows(store.read(), after.features(probes))
+
+
+def test_a_later_refresh_finds_whatever_has_arrived_since(spark, tmp_path):
+    add_rows(tmp_path, "attribute_edges", [*shared(1, 2, "ip"), *shared(5, 6, "url"), *shared(7, 8, "device")])
+    add_rows(tmp_path, "attribute_blocklist", [])
+    add_rows(tmp_path, "status_history", [])
+    add_rows(tmp_path, "link_probes", [(1, day(50)), (5, day(50)), (7, day(50))])
+    links.link_features_late_refresh(spark, str(tmp_path), f"{tmp_path}/out")
+
+    add_rows(tmp_path, "attribute_edges", [edge(3, "ip", "ip of 1", 10), edge(4, "ip", "ip of 1", 200)])
+    add_rows(tmp_path, "status_history", [(6, "merchant", "fraud_application", day(1), None)])
+    add_rows(tmp_path, "link_probes", [(2, day(300))])
+    changes = links.link_features_late_refresh(spark, str(tmp_path), f"{tmp_path}/out")
+    moved = rows_of(changes, "entity_id", "old_link_ct", "new_link_ct", "new_bad_ct")
+    assert moved == [(1, 1, 2, 0), (2, None, 3, 0), (5, 1, 1, 1)]
+    expected = links.link_features(spark, str(tmp_path))
+    assert_same_rows(FeatureStore(f"{tmp_path}/out/features", expected).read(), expected)
+
+
+def test_thousands_of_source_rows_are_multiplied_and_not_joined(spark):
+    edges = [edge(1, "ip", "a", n / 100, source=n) for n in range(3000)]
+    edges += [edge(2, "ip", "a", 45 + n / 100, source=n) for n in range(4000)] + [edge(1, "ip", "a", 99, source=-1)]
+    linkable, points = tables_of(spark, edges).linkable(SMALL_HUBS), probes_of(spark, [(1, n) for n in (10, 55, 99, 100)])
+    found = rows_of(pairs.count_matches(points, linkable, links.RULES), "ip", "velocity_15", "velocity_60")
+    assert found == [(3000 * 1000, 0, 1), (3000 * 4000, 0, 1), (3001 * 4000, 1, 1)]
+    held = rows_of(pairs.attributes_at(points, linkable), "source_ct", "first_seen", "last_seen")
+    assert held == [(1000, day(0), day(9.99)), *[(3000, day(0), day(29.99))] * 2, (3001, day(0), day(99))]
 
 
 def test_the_outcome_window_includes_both_ends(spark):
