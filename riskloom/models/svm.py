@@ -28,6 +28,10 @@ LANDMARK_CT = 64
 INTERCEPT_RIDGE = 1e-8
 
 
+class ConvergenceError(RuntimeError):
+    """A fit stopped before it had reached its optimum."""
+
+
 class Machine(NamedTuple):
     """One model to fit: its cost and the fold that it leaves out."""
 
@@ -109,6 +113,8 @@ def fit_machines(rows: DataFrame, kernel: RadialKernel, machines: Sequence[Machi
         return sum_batches(inputs, summarise, (len(numbers), sums_width(width)))
 
     solution = minimise(evaluate, np.zeros((len(machines), width)), ridge, tolerance=1e-4)
+    if unfinished := [machine for machine, has_converged in zip(machines, solution.converged) if not has_converged]:
+        raise ConvergenceError(f"{len(unfinished)} of {len(machines)} fits did not converge, such as {unfinished[0]}.")
     return SupportVectorModels(kernel, machines, solution.coefficients)
 
 

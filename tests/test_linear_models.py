@@ -8,8 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
+from riskloom.models import newton
 from riskloom.models.logistic import bootstrap_logistic, coefficient_importance, fit_logistic
-from riskloom.models.svm import Machine, RadialKernel, fit_machines
+from riskloom.models.svm import ConvergenceError, Machine, RadialKernel, fit_machines
 from tests.support import frame, pair_auc, rows_of
 
 
@@ -84,3 +85,10 @@ def test_the_radial_kernel_separates_a_disc_from_its_surroundings(spark):
     assert sorted(scored.key) == list(range(0, 600, 2))
     assert pair_auc(scored.label, scored.prediction) > 0.99
     assert ((scored.prediction > 0) == scored.label).mean() > 0.95
+
+
+def test_a_machine_that_has_not_converged_is_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    rows = spark.range(50).selectExpr("id AS key", "int(id > 20) AS label", "array(id / 10) AS features")
+    with pytest.raises(ConvergenceError, match="1 of 1"):
+        fit_machines(rows, RadialKernel.fit(rows), [Machine(8.0)])
