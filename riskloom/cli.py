@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from riskloom.plans import (
     loan_models,
     loans,
     passengers,
+    projects,
     resampling,
     thresholds,
 )
@@ -27,7 +29,7 @@ from riskloom.streaming import monitoring, scoring
 
 JOB_MODULES = (
     links, loans, loan_book, loan_models, classifiers, imputation, passengers, resampling, thresholds, evaluation,
-    link_streams, monitoring, scoring,
+    projects, link_streams, monitoring, scoring,
 )
 # How a parameter with each annotation is read. Parameters of other types are for Python callers only.
 OPTION_KINDS = {
@@ -36,22 +38,29 @@ OPTION_KINDS = {
     "str": {"type": str},
     "str | None": {"type": str},
     "Sequence[int]": {"type": int, "nargs": "+"},
+    "Sequence[str]": {"type": str, "nargs": "+"},
+}
+INPUT_HELP = {
+    "data_dir": "the folder that holds the input tables as <name>.parquet",
+    "path": "your own file, folder of files, or catalog table",
 }
 OPTION_HELP = {
     "out_dir": "the folder for the tables and models that the job writes; a fresh shared one if left out",
     "csv_path": "comma files with a header, to read in place of the Parquet table",
-    "stage_one_dir": "the --out-dir of an earlier manifest_confirmed run",
+    "tsv_path": "tab-separated files, to read in place of the Parquet table",
+    "file_format": "csv, tsv, parquet or table; by default the ending of the path",
+    "stage_one_dir": "the --out-dir of an earlier run of stage one",
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that take a session and a data folder and return a table, by name."""
-    return {name: member for module in JOB_MODULES for name, member in vars(module).items() if _is_job(member, module)}
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that take a session and a data folder or path and return a table, by name."""
+    return {name: member for module in modules for name, member in vars(module).items() if _is_job(member, module)}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show or save its result."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    """Run one of the modules' jobs, and show or save its result."""
+    options = vars(_parser(find_jobs(modules)).parse_args(arguments))
     job, master, save_to, shown_ct = (options.pop(name) for name in ("job", "master", "save_to", "show"))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
@@ -67,23 +76,26 @@ def _is_job(member: object, module: object) -> bool:
     if not inspect.isfunction(member) or inspect.getmodule(member) is not module or member.__name__.startswith("_"):
         return False
     signature = inspect.signature(member)
-    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+    starts = [["spark", name] for name in INPUT_HELP]
+    return list(signature.parameters)[:2] in starts and signature.return_annotation == "DataFrame"
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskloom", description="Run a feature engineering or evaluation job.")
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="riskloom", description="Run a job, and show or save its result.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the input tables as <name>.parquet")
+        _, source, *parameters = inspect.signature(job).parameters.values()
+        command.add_argument(source.name, help=INPUT_HELP[source.name])
         command.add_argument("--master", help="the Spark master; leave it out under spark-submit")
         command.add_argument("--save-to", help="a new folder for the result, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to show if the result is not saved")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in parameters:
             if kind := OPTION_KINDS.get(parameter.annotation):
                 flag = f"--{parameter.name.replace('_', '-')}"
-                hint = OPTION_HELP.get(parameter.name, "default: %(default)s")
-                command.add_argument(flag, default=parameter.default, help=hint, **kind)
+                is_required = parameter.default is parameter.empty
+                hint = OPTION_HELP.get(parameter.name, "required" if is_required else "default: %(default)s")
+                command.add_argument(flag, default=parameter.default, required=is_required, help=hint, **kind)
     return parser

@@ -14,9 +14,9 @@ from riskloom.operators.features import FeatureTable, build_features
 from riskloom.operators.impute import fill_missing
 from riskloom.operators.relational import map_columns
 from riskloom.operators.text import fit_vocabularies, frequent_grams, tfidf
+from riskloom.plans.projects import confirm_manifests, dropped_count
 from riskloom.sources.sinks import write_snapshot, write_table
-from riskloom.sources.stores import load_manifests, save_findings, save_manifests
-from riskloom.sources.tables import literal_table, read_table
+from riskloom.sources.tables import read_table
 from riskloom.workspace import materialize, output_folder
 
 KEY = "loan_id"
@@ -88,11 +88,7 @@ def manifest_confirmed(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     folder = output_folder(spark, "manifest_confirmed", out_dir)
     loans = write_snapshot(loan_book_prepared(spark, data_dir), f"{folder}/prepared")
-    manifests = _edited_manifests(spark, data_dir, loans)
-    findings = materialize(mf.validate_manifests(loans, manifests))
-    save_findings(manifests, findings, f"{folder}/findings")
-    save_manifests(mf.with_validity(manifests, findings), f"{folder}/manifests")
-    return load_manifests(spark, f"{folder}/manifests").drop("encoding")
+    return confirm_manifests(loans, read_table(spark, data_dir, "manifest_edits"), folder).drop("encoding")
 
 
 def manifest_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,16 +132,10 @@ def feature_matrix(
     """A project's model-ready features in sparse long form. They are written with their label."""
     folder = output_folder(spark, "feature_matrix", out_dir)
     features = project_features(spark, data_dir, project)
-    write_dropped_count(features, folder)
+    dropped_count(features).write.parquet(f"{folder}/dropped_rows")
     return write_table(features.entries(), f"{folder}/features").drop("label")
 
 
-def write_dropped_count(features: FeatureTable, folder: str) -> None:
-    """Record how many rows were dropped as incomplete."""
-    spark = features.inputs.sparkSession
-    literal_table(spark, [(features.dropped_ct,)], "dropped_ct bigint").write.parquet(f"{folder}/dropped_rows")
-
-
 def _edited_manifests(spark: SparkSession, data_dir: str, loans: DataFrame) -> DataFrame:
     proposal = mf.infer_manifest(loans, count_text=False)
     return materialize(mf.apply_edits(proposal, read_table(spark, data_dir, "manifest_edits")))

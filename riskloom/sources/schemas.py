@@ -10,6 +10,17 @@ PASSENGER_FIELDS = """
     passenger_id bigint, survived int, pclass int, name string, sex string, age double, sib_sp int, parch int,
     ticket string, fare double, cabin string, embarked string"""
 
+# What is known of a loan when it is issued.
+LOAN_FIELDS = """
+    loan_id bigint, member_id bigint, issued_at timestamp_ntz, term string, grade string, emp_length string,
+    home_ownership string, purpose string, channel string, policy_code int, joint_app boolean,
+    loan_amount double, int_rate double, installment double, annual_inc double, dti double,
+    earliest_cr_line string, bc_util double, bc_open_to_buy double, mths_since_last_delinq double,
+    mths_since_last_record double, mths_since_last_major_derog double, mths_since_old_il_acct double,
+    mths_since_recent_bc double, mths_since_recent_bc_dlq double, mths_since_recent_revol_delinq double,
+    num_tl_120dpd_2m double, percent_bc_gt_75 double, revol_util double, il_util double, emp_title string,
+    description string"""
+
 TABLE_SCHEMAS = {
     "attribute_edges": """
         entity_id bigint, entity_type string, feed string, source_row bigint, attr_type string, attr_subtype string,
@@ -21,15 +32,8 @@ TABLE_SCHEMAS = {
     "loan_extract": """
         loan_id bigint, grade string, blade string, loan_amount string, annual_inc string, int_rate double,
         installment double, total_rev_hi_lim double, tot_hi_cred_lim bigint, tot_cur_bal string, net_return double""",
-    "loan_book": """
-        loan_id bigint, member_id bigint, issued_at timestamp_ntz, term string, grade string, emp_length string,
-        home_ownership string, purpose string, channel string, policy_code int, joint_app boolean,
-        loan_amount double, int_rate double, installment double, annual_inc double, dti double,
-        earliest_cr_line string, bc_util double, bc_open_to_buy double, mths_since_last_delinq double,
-        mths_since_last_record double, mths_since_last_major_derog double, mths_since_old_il_acct double,
-        mths_since_recent_bc double, mths_since_recent_bc_dlq double, mths_since_recent_revol_delinq double,
-        num_tl_120dpd_2m double, percent_bc_gt_75 double, revol_util double, il_util double, emp_title string,
-        description string, net_return double, defaulted int, loan_status string""",
+    "loan_book": f"{LOAN_FIELDS}, net_return double, defaulted int, loan_status string",
+    "new_loans": LOAN_FIELDS,
     "manifest_edits": """
         edit_id bigint, project string, column_name string, treatment string, role string, encoding string""",
     "card_payments": f"""

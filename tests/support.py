@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -23,6 +24,8 @@ from riskloom.sources.tables import as_struct, literal_table
 
 def data_dir(scale: str) -> str:
     """The folder with the test tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml.feature import SQLTransformer
 
 from riskloom.operators import manifest as mf
 from riskloom.operators.features import FeatureSettings, build_features
 from riskloom.operators.text import TextSettings, fit_vocabularies, tfidf
 from riskloom.sources.schemas import TABLE_SCHEMAS
-from riskloom.sources.stores import load_encoder, save_encoder
+from riskloom.sources.stores import load_model, save_model
 from riskloom.streaming.drain import drain
 from tests.support import frame, rows_of
 
@@ -123,8 +124,9 @@ def test_sparse_and_dense_features_agree_and_survive_saving(spark, loans, tmp_pa
     entries = {(key, name, value) for key, values in dense.items() for name, value in zip(names, values) if value}
     assert set(rows_of(features.entries(), "row_id", "feature", "scaled")) == entries
 
-    save_encoder(spark, features.encoder, f"{tmp_path}/encoder")
-    encoded = load_encoder(spark, f"{tmp_path}/encoder").transform(loans.drop("y"))
+    for _ in range(2):
+        save_model(spark, SQLTransformer(statement="SELECT * FROM __THIS__"), features.encoder, str(tmp_path))
+    encoded = load_model(spark, str(tmp_path)).encoder.transform(loans.drop("y"))
     assert dict(rows_of(encoded.arrays(), "key", "features")) == dense | {4: [4.45, 0, 0, 0, 0, 0]}
 
 

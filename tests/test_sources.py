@@ -9,16 +9,16 @@ from types import SimpleNamespace
 import pytest
 
 from riskloom.sources import keyed_table, sinks
-from riskloom.sources.delimited import KeyViolationError, read_csv, read_tsv, write_csv
+from riskloom.sources.delimited import KeyViolationError, read_any, read_csv, read_tsv, write_csv
 from riskloom.sources.tables import as_struct
-from riskloom.workspace import SHARED_FOLDER_SETTING, materialize, output_folder, shared_folder, touch
+from riskloom.workspace import SHARED_FOLDER_SETTING, materialize, output_folder, shared_folder
 from tests.support import frame, rows_of
 
 PAIRS = "k int, v int"
 
 
-def keep_largest(stored, arrived):
-    return stored.union(arrived).groupBy("k").max("v").toDF("k", "v")
+def keep_largest(rows, key):
+    return rows.groupBy(*key).max("v").toDF("k", "v")
 
 
 def test_comma_files_come_back_unchanged(spark, tmp_path):
@@ -85,22 +85,34 @@ def test_an_unfinished_snapshot_is_not_read(spark, tmp_path):
     assert rows_of(sinks.read_snapshot(spark, str(tmp_path))) == [(0, 2)]
 
 
-def test_an_upsert_rewrites_only_its_buckets_and_is_finished_after_a_stop(spark, tmp_path, monkeypatch):
-    table = keyed_table.KeyedTable(spark, str(tmp_path), as_struct(PAIRS), ["k"], bucket_ct=8)
-    table.upsert(frame(spark, PAIRS, [(k, 0) for k in range(40)]), keep_largest)
-    files = set(tmp_path.glob("rows/*/*.parquet"))
-    table.upsert(frame(spark, PAIRS, [(3, 9)]), keep_largest)
-    assert len({path.parent for path in files ^ set(tmp_path.glob("rows/*/*.parquet"))}) == 1
+def test_an_upsert_writes_only_its_batch_and_survives_stops_and_replays(spark, tmp_path, monkeypatch):
+    table = keyed_table.KeyedTable(spark, str(tmp_path), as_struct(PAIRS), ["k"], keep_largest, max_deltas=2)
+    table.upsert(frame(spark, PAIRS, [(k, 0) for k in range(4000)]), 0)
+    base_files = set(tmp_path.glob("*/*.parquet"))
+    table.upsert(frame(spark, PAIRS, [(k, 9) for k in range(200)]), 1)
+    files = set(tmp_path.glob("*/*.parquet"))
+    assert base_files < files and spark.read.parquet(*map(str, files - base_files)).count() == 200
 
-    def touch_and_stop(*arguments):
-        touch(*arguments)
+    def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(keyed_table, "touch", touch_and_stop)
-        table.upsert(frame(spark, PAIRS, [(4, 9)]), keep_largest)
-    table.upsert(frame(spark, PAIRS, []), keep_largest)
-    assert rows_of(table.read()) == [(k, 9 if k in (3, 4) else 0) for k in range(40)]
+        patched.setattr(keyed_table, "touch", stop)
+        table.upsert(frame(spark, PAIRS, [(200, 9)]), 2)
+    assert table.read().where("v = 9").count() == 200
+    for key, version in [(200, 2), (3000, 2), (201, 3)]:
+        table.upsert(frame(spark, PAIRS, [(key, 9), (0, 1)]), version)
+    assert rows_of(table.read()) == [(k, 9 if k < 202 else 0) for k in range(4000)]
+    assert all("3-base" in name for name in table.read().inputFiles())
+
+
+def test_any_file_is_read_by_its_ending(spark, tmp_path):
+    Path(tmp_path, "a.tsv").write_text('n\tname\n1\t"open \\\n1\t\n')
+    Path(tmp_path, "a.csv").write_text('n,name\n1,"""open \\"\n1,\n')
+    for name in ("a.tsv", "a.csv"):
+        assert rows_of(read_any(spark, f"{tmp_path}/{name}")) == [(1, '"open \\'), (1, None)]
+    with pytest.raises(ValueError, match="Say whether"):
+        read_any(spark, str(tmp_path))
 
 
 def test_checkpoints_and_results_go_to_the_folder_that_the_session_names(spark):
