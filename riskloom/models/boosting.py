@@ -47,17 +47,17 @@ from riskloom.workspace import materialize
 
 MAX_DEPTH = 8
 MAX_FOLDS = 100_000
-MIN_BLOCKS = 8
+MIN_BLOCKS = 2
 # A block's rows times its models and features.
-BLOCK_CELLS = 1 << 23
+BLOCK_CELLS = 1 << 21
 GROUP_MODELS = 16
 CHECKPOINT_EVERY = 12
 # The most reports that one task, or the job itself, merges.
 FAN_IN = 32
 
 BLOCK_ARRAYS = {"key": "i8", "label": "f8", "bits": "i8", "folds": "i4", "bins": "u1", "margins": "f4"}
-BLOCKS = ", ".join(f"{name} binary" for name in BLOCK_ARRAYS)
-REPORTS = "report binary"
+BLOCKS = ", ".join(["share long", *(f"{name} binary" for name in BLOCK_ARRAYS)])
+REPORTS = "share long, report binary"
 PREDICTIONS = "booster_no int, key bigint, label double, prediction double"
 
 Batches = Iterator[pa.RecordBatch]
@@ -91,14 +91,17 @@ def score_boosters(
     )
     train_ct, feature_ct, starts = _starting_margins(rows, boosters, classify)
     cuts, (models, groups) = _bin_edges(inputs, boosters, feature_ct), _form_groups(boosters)
-    block_ct = max(MIN_BLOCKS, math.ceil(train_ct * (len(models) + feature_ct) / BLOCK_CELLS))
+    block_ct = 2 ** math.ceil(math.log2(max(MIN_BLOCKS, train_ct * (len(models) + feature_ct) / BLOCK_CELLS)))
+    # Cores that get no block of their own take a share of the models on a copy of one.
+    share_ct = min(len(groups), math.ceil(core_count(rows.sparkSession) / block_ct))
     cut_cts = [*(len(cuts.get(place, [])) for place in range(feature_ct)), (BIN_CT - 1) * has_variants]
-    design = Design.of(classify, seed, growth, block_ct, cut_cts)
+    design = Design.of(classify, seed, growth, block_ct, share_ct, cut_cts)
 
     margins = np.float32([starts[model.repeat, model.held_out_fold] for model in models])
-    dealt = inputs.withColumn("block", F.pmod(random_bits(seed, "blocks", "key"), F.lit(block_ct)).cast("int"))
-    dealt = dealt.repartitionById(min(block_ct, 4 * core_count(rows.sparkSession)), "block")
-    blocks = materialize(dealt.groupBy("block").applyInArrow(lambda block: _bin_rows(cuts, margins, block), BLOCKS))
+    tile = F.pmod(random_bits(seed, "blocks", "key"), F.lit(block_ct)) * share_ct + F.col("share")
+    dealt = inputs.withColumn("share", F.explode(F.lit(list(range(share_ct))))).withColumn("tile", tile.cast("int"))
+    tiles = dealt.repartitionById(_task_count(rows, design), "tile").groupBy("tile")
+    blocks = materialize(tiles.applyInArrow(lambda block: _bin_rows(cuts, margins, block), BLOCKS))
 
     line_of, readings = {model: line for line, model in enumerate(models)}, [defaultdict(list) for _ in groups]
     group_of = [number for number, group in enumerate(groups) for _ in range(group.size)]
@@ -179,7 +182,11 @@ def _bin_rows(cuts: dict[int, np.ndarray], margins: np.ndarray, rows: pa.Table)
     bins[np.isnan(values)] = ABSENT
     arrays = {name: rows[name].to_numpy() for name in ("key", "label", "bits")}
     arrays |= {"folds": to_matrix(rows["folds"], -1).T, "bins": bins, "margins": margins.repeat(len(rows))}
-    return pa.table({name: [array.tobytes()] for name, array in arrays.items()})
+    return pa.table({"share": [rows["share"][0].as_py()]} | {name: [each.tobytes()] for name, each in arrays.items()})
+
+
+def _task_count(df: DataFrame, design: Design) -> int:
+    return min(design.block_ct * design.share_ct, 2 * core_count(df.sparkSession))
 
 
 def _grow(
@@ -195,40 +202,49 @@ def _grow(
                 trees.extend(map(Tree, itertools.islice(numbers, 1)))
         if not any(growing):
             return
-        _advance(design, groups, growing, _gather_report(blocks, design, groups, unsaved, growing))
+        for share, report in _gather_reports(blocks, design, groups, unsaved, growing).items():
+            _advance(design, groups[share :: design.share_ct], growing[share :: design.share_ct], report)
 
         due = []
-        for group, trees, finished, by_length in zip(groups, growing, unsaved, readings):
+        for group_no, (trees, finished, by_length) in enumerate(zip(growing, unsaved, readings)):
             if trees and trees[0].leaves is not None:
                 finished.append(trees.pop(0))
-                due += [(group, by_length[length]) for length in by_length if length == finished[-1].number + 1]
+                due += [(group_no, by_length[length]) for length in by_length if length == finished[-1].number + 1]
         if due or pass_no % CHECKPOINT_EVERY == 0:
             blocks = materialize(blocks.mapInArrow(partial(_save_margins, design, groups, unsaved), BLOCKS))
             unsaved = [[] for _ in groups]
         if due:
-            yield blocks.mapInArrow(partial(_predict, design, due), PREDICTIONS)
+            yield blocks.mapInArrow(partial(_predict, design, groups, due), PREDICTIONS)
 
 
-def _gather_report(blocks: DataFrame, design: Design, groups: list[Group], unsaved: Forest, growing: Forest) -> Report:
+def _gather_reports(
+    blocks: DataFrame, design: Design, groups: list[Group], unsaved: Forest, growing: Forest
+) -> dict[int, Report]:
     """One pass. Reports are merged in a tree of tasks, so what is gathered does not grow with the number of blocks."""
 
-    def merged(reports: Iterable[Report]) -> Batches:
-        total = []
-        for report in reports:
-            total = [Report.merge([*total, report], design.growth.finalist_ct) if total else report]
-        return (pa.record_batch({"report": [pickle.dumps(tuple(report))]}) for report in total)
+    def merged(reports: Iterable[tuple[int, Report]]) -> dict[int, Report]:
+        totals = {}
+        for share, report in reports:
+            totals[share] = totals[share].merge(report, design.growth.finalist_ct) if share in totals else report
+        return totals
+
+    def packed(reports: Iterable[tuple[int, Report]]) -> Batches:
+        for share, report in merged(reports).items():
+            yield pa.record_batch({"share": [share], "report": [pickle.dumps(tuple(report))]})
 
-    def opened(batches: Batches) -> Iterator[Report]:
-        return (Report(*pickle.loads(report.as_buffer())) for batch in batches for report in batch["report"])
+    def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Report]]:
+        for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+            yield row["share"], Report(*pickle.loads(row["report"]))
 
-    def report_blocks(batches: Batches) -> Batches:
-        return merged(block.report(groups, growing) for _, block in _read_blocks(design, groups, unsaved, batches))
+    def reported(batches: Batches) -> Iterator[tuple[int, Report]]:
+        for stored, own, block in _read_blocks(design, groups, unsaved, batches):
+            yield stored["share"], block.report(groups[own], growing[own])
 
-    reports, task_ct = blocks.mapInArrow(report_blocks, REPORTS), min(design.block_ct, 4 * core_count(blocks.sparkSession))
+    reports, task_ct = blocks.mapInArrow(lambda batches: packed(reported(batches)), REPORTS), _task_count(blocks, design)
     while task_ct > FAN_IN:
         task_ct = math.ceil(task_ct / FAN_IN)
-        reports = reports.repartition(task_ct).mapInArrow(lambda batches: merged(opened(batches)), REPORTS)
-    return Report.merge(list(opened(reports.toArrow().to_batches())), design.growth.finalist_ct)
+        reports = reports.repartition(task_ct).mapInArrow(lambda batches: packed(opened(batches)), REPORTS)
+    return merged(opened(reports.toArrow().to_batches()))
 
 
 def _advance(design: Design, groups: list[Group], growing: Forest, report: Report) -> None:
@@ -246,24 +262,27 @@ def _advance(design: Design, groups: list[Group], growing: Forest, report: Repor
 
 def _read_blocks(
     design: Design, groups: Sequence[Group], unsaved: Forest, batches: Batches
-) -> Iterator[tuple[dict[str, bytes], Block]]:
-    """Each stored block, brought up to date with the trees that were finished since it was stored."""
+) -> Iterator[tuple[dict, slice, Block]]:
+    """Each stored row, its share of the groups, and its block with the trees that were finished since it was stored."""
     for stored in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-        row_ct = len(stored["key"]) // 8
-        block = Block(design, {n: np.frombuffer(stored[n], kind).reshape(-1, row_ct) for n, kind in BLOCK_ARRAYS.items()})
-        for group, trees in zip(groups, unsaved):
+        row_ct, own = len(stored["key"]) // 8, slice(stored["share"], None, design.share_ct)
+        arrays = {name: np.frombuffer(stored[name], kind).reshape(-1, row_ct) for name, kind in BLOCK_ARRAYS.items()}
+        block = Block(design, arrays)
+        for group, trees in zip(groups[own], unsaved[own]):
             block.add_trees(group, trees)
-        yield stored, block
+        yield stored, own, block
 
 
 def _save_margins(design: Design, groups: list[Group], unsaved: Forest, batches: Batches) -> Batches:
-    for stored, block in _read_blocks(design, groups, unsaved, batches):
+    for stored, _, block in _read_blocks(design, groups, unsaved, batches):
         yield pa.RecordBatch.from_pylist([stored | {"margins": block.margins.tobytes()}])
 
 
-def _predict(design: Design, due: list[tuple[Group, list[tuple[int, int]]]], batches: Batches) -> Batches:
-    for _, block in _read_blocks(design, [], [], batches):
-        for group, readings in due:
+def _predict(
+    design: Design, groups: list[Group], due: list[tuple[int, list[tuple[int, int]]]], batches: Batches
+) -> Batches:
+    for _, own, block in _read_blocks(design, [], [], batches):
+        for group, readings in ((groups[no], readings) for no, readings in due if no % own.step == own.start):
             lines, booster_nos = np.array(readings, np.int32).T
             places, rows = np.nonzero(block.sides(group)[1][lines - group.lines.start])
             margins = block.margins[lines[places], rows].astype(float)

@@ -62,9 +62,10 @@ def scores(rows, boosters, classify=False, growth=EXHAUSTIVE):
     return [table[table.booster_no == number].set_index("key").prediction for number in range(len(boosters))]
 
 
-@pytest.mark.parametrize(("classify", "fan_in"), [(False, 32), (True, 3)])
-def test_every_model_equals_plain_boosting(spark, monkeypatch, classify, fan_in):
+@pytest.mark.parametrize(("classify", "fan_in", "block_cells"), [(False, 32, 10**6), (True, 3, 200)])
+def test_every_model_equals_plain_boosting(spark, monkeypatch, classify, fan_in, block_cells):
     monkeypatch.setattr(boosting, "FAN_IN", fan_in)
+    monkeypatch.setattr(boosting, "BLOCK_CELLS", block_cells)
     monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 3)
     x, y = planted(classify)
     shapes = [Booster(2, 3, 0.3, 20), Booster(4, 3, 0.3, 20), Booster(4, 3, 0.1, 70), Booster(3, 1, 0.5, 1)]
