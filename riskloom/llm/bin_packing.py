@@ -100,7 +100,8 @@ def _best_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int) ->
         while (length := count * int(sizes[place])) <= capacity:
             offered = worth[:-length] + count * prices[place]
             better = np.flatnonzero(offered > worth[length:] + TOLERANCE**2)
-            worth[length:][better], last_size[length:][better], last_count[length:][better] = offered[better], place, count
+            worth[better + length] = offered[better]
+            last_size[better + length], last_count[better + length] = place, count
             count *= 2
     configuration = np.zeros(len(sizes))
     while last_count[capacity]:

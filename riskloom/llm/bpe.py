@@ -27,7 +27,11 @@ from riskloom.llm.texts import CHUNK_BYTES, Texts, chunk_rows, whole_text
 DEFAULT_FILE = "word_bpe_49k.json"
 TRIE_BYTES = 1 << 19
 # The preparation that a tokenizer file must ask for.
-NORMALISERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+NORMALISERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Byte-level vocabularies write these bytes as themselves, and the others, in order, from U+0100 on.
 PRINTABLE_BYTES = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
@@ -111,7 +115,7 @@ class BpeTokenizer:
         if len(self._base_tokens) < SYMBOL_CT:
             raise ValueError("The vocabulary must hold every byte, both inside a word and at its end.")
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = np.array([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs], int).reshape(-1, 3)
+        self._merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
         self._specials = {token["content"]: token["id"] for token in parts["added_tokens"]}
         names = {token: name for name, token in (vocabulary | self._specials).items()}
         self._names = pa.array([names.get(token) for token in range(max(names) + 1)], pa.string())
@@ -120,7 +124,7 @@ class BpeTokenizer:
     def check_merge_order(self) -> None:
         """Refuse merges that make a token twice, or use one before it is made. Training gives neither."""
         made = set(self._base_tokens.values())
-        for left, right, token in self._merges.tolist():
+        for left, right, token in self._merges:
             if left not in made or right not in made or token in made:
                 raise ValueError("Each merge must make a new token from earlier ones.")
             made.add(token)
@@ -189,7 +193,7 @@ class BpeTokenizer:
 
     @cached_property
     def _encode_trie(self) -> Callable[[WordTrie], tuple[np.ndarray, np.ndarray]]:
-        return MergeTable(self._base_tokens, self._merges.tolist(), len(self._names)).encoder()
+        return MergeTable(self._base_tokens, self._merges, len(self._names)).encoder()
 
     @cached_property
     def _special_pattern(self) -> regex.Pattern:
@@ -216,7 +220,7 @@ def _check_kind(parts: dict) -> None:
         and (parts["normalizer"] or {}).get("normalizers") == NORMALISERS
         and len(steps) == 2
         and steps[0] == split
-        and (steps[1]["type"], steps[1].get("add_prefix_space"), steps[1].get("use_regex")) == ("ByteLevel", False, False)
+        and steps[1].items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}.items()
         and parts["decoder"] is None
         and not any(
             token["normalized"] or token["single_word"] or regex.search(r"\s", token["content"])

@@ -35,7 +35,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CoTraining:
-    """The bounds of a fit. At most `max_labelled_rows` and, per label, `4 * rounds * picks_per_round` rows are gathered."""
+    """The bounds of a fit. It gathers `max_labelled_rows`, and per label `4 * rounds * picks_per_round`, at most."""
 
     max_labelled_rows: int = 20_000
     rounds: int = 3
@@ -47,7 +47,7 @@ class CoTraining:
 
 @dataclass(frozen=True)
 class ViewPair:
-    """For one label: a calibrated model per view, the weights that combine them, and the pseudo-labels each was given."""
+    """For one label: a calibrated model per view, the weights that combine them, and their pseudo-labels' numbers."""
 
     models: Mapping[str, ViewModel]
     weights: np.ndarray
@@ -153,7 +153,8 @@ def _fit_pair(sample: pa.Table, picks: pa.Table | None, place: int, max_terms: i
     models, margins, pseudo_label_cts = {}, [], {}
     for name in VIEWS:
         rows = sample.select([name, label]).filter(is_known & ~is_held_out).rename_columns([name, "label"])
-        taught = rows[:0] if picks is None else picks.filter((pc.field("target") == place) & (pc.field("teacher") != name))
+        is_lesson = (pc.field("target") == place) & (pc.field("teacher") != name)
+        taught = rows[:0] if picks is None else picks.filter(is_lesson)
         rows = pa.concat_tables([rows, taught.select([name, "label"])], promote_options="default")
         model = ViewModel.fit(View.of(rows[name]), rows["label"].to_numpy().astype(bool), max_terms)
         unseen = View.of(held_out[name])

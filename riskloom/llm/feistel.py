@@ -49,6 +49,7 @@ class Feistel:
             shifted = F.pmod(symbol - step if self.inverse else symbol + step, radices[place]).cast("int")
             return F.when((place + number) % 2 == 0, shifted).otherwise(symbol)
 
-        return evaluated_once(
-            F.sha2(message, 256), lambda digest: F.transform(symbols, lambda symbol, place: shift(digest, symbol, place))
-        )
+        def shift_all(digest: Column) -> Column:
+            return F.transform(symbols, lambda symbol, place: shift(digest, symbol, place))
+
+        return evaluated_once(F.sha2(message, 256), shift_all)

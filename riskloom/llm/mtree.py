@@ -19,7 +19,7 @@ ROUNDING = 1e-6
 
 
 class Page(NamedTuple):
-    """The entries of one node. In an inner node, each routes to a child page whose vectors all lie within its radius."""
+    """The entries of one node. In an inner node, each routes to a child whose vectors all lie within its radius."""
 
     vec_ids: np.ndarray
     vectors: np.ndarray
@@ -49,7 +49,7 @@ def build_tree(vec_ids: np.ndarray, vectors: np.ndarray, page_entries: int) -> l
             while subtree_size * page_entries < len(members):
                 subtree_size *= page_entries
             clusters = _split(points, members, -(-len(members) // subtree_size))
-            entries = np.array([part[_distances(points[part], points[part].mean(axis=0)).argmin()] for part in clusters])
+            entries = np.array([part[_most_central(points[part])] for part in clusters])
             radii = np.array([_distances(points[part], points[entry]).max() for part, entry in zip(clusters, entries)])
             children = len(waiting) + np.arange(len(clusters))
             waiting.extend(zip(clusters, entries))
@@ -89,8 +89,8 @@ def search_tree(pages: Sequence[Page], own_ids: np.ndarray | None, queries: np.n
             if own_ids is not None:
                 products[own_ids[rows, None] == page.vec_ids[entries]] = NO_SCORE
             gains = (products >= scores[rows, -1:]).any(axis=1)
-            rows = rows[gains]
-            scores[rows], vec_ids[rows] = _keep_best(scores[rows], vec_ids[rows], products[gains], page.vec_ids[entries])
+            rows, products = rows[gains], products[gains]
+            scores[rows], vec_ids[rows] = _keep_best(scores[rows], vec_ids[rows], products, page.vec_ids[entries])
             rows = rows[scores[rows, -1] != NO_SCORE]
             limits[rows] = distances(rows, scores[rows, -1:])[:, 0] + ROUNDING * np.sqrt(squares[rows])
             continue
@@ -105,7 +105,8 @@ def search_tree(pages: Sequence[Page], own_ids: np.ndarray | None, queries: np.n
 def _keep_best(
     scores: np.ndarray, vec_ids: np.ndarray, new_scores: np.ndarray, new_ids: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    all_scores, all_ids = np.hstack([scores, new_scores]), np.hstack([vec_ids, np.broadcast_to(new_ids, new_scores.shape)])
+    all_scores = np.hstack([scores, new_scores])
+    all_ids = np.hstack([vec_ids, np.broadcast_to(new_ids, new_scores.shape)])
     best = np.lexsort((all_ids, ~all_scores))[:, : scores.shape[1]]
     return np.take_along_axis(all_scores, best, axis=1), np.take_along_axis(all_ids, best, axis=1)
 
@@ -122,5 +123,9 @@ def _split(points: np.ndarray, members: np.ndarray, part_ct: int) -> list[np.nda
     return _split(points, members[:cut], part_ct // 2) + _split(points, members[cut:], part_ct - part_ct // 2)
 
 
+def _most_central(points: np.ndarray) -> int:
+    return int(_distances(points, points.mean(axis=0)).argmin())
+
+
 def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
     return np.linalg.norm(points - centre, axis=1)

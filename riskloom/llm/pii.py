@@ -91,12 +91,12 @@ def _rewrite_text(text: Column, key: str, formats: Sequence[Format], inverse: bo
     pattern = rf"(?<![A-Za-z0-9])(?:{'|'.join(form.pattern for form in formats)})(?:(?![A-Za-z0-9])|(?=T\d\d:))"
 
     def rewrite(value: Column) -> Column:
-        outcomes = F
+        outcomes = []
         for form in formats:
             pseudonym = form.rewrite(Feistel(key, form.kind, inverse), value).alias("pseudonym")
             outcome = F.struct(value.alias("value"), F.lit(form.kind).alias("kind"), pseudonym)
-            outcomes = outcomes.when(value.rlike(f"^(?:{form.pattern})$"), outcome)
-        return outcomes
+            outcomes.append(F.when(value.rlike(f"^(?:{form.pattern})$"), outcome))
+        return F.coalesce(*outcomes)
 
     def assemble(found: Column) -> Column:
         kinds = F.filter(found, lambda match: match["pseudonym"].isNotNull())["kind"]

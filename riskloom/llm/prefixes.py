@@ -83,9 +83,9 @@ class PrefixScheme:
         no partner, and gets neither tokens nor signatures.
         """
         sets = ShingleSets.of(block, self.shingle_words)
-        tokens, frequencies, holders = sets.tokens[sets.members], read_counts(token_cts)[sets.members], owners(sets.sizes)
+        tokens, frequencies = sets.tokens[sets.members], read_counts(token_cts)[sets.members]
         high, low = (list_sums(values, sets.sizes).view(np.int64) for values in (tokens, mix(tokens)))
-        shared_cts = list_sums(frequencies > 1, sets.sizes)
+        holders, shared_cts = owners(sets.sizes), list_sums(frequencies > 1, sets.sizes)
         shared_cts[shared_cts < self._least_overlap(sets.sizes)] = 0
         shared = np.flatnonzero((frequencies > 1) & (shared_cts > 0)[holders])
         rarest_first = shared[np.argsort(row_keys(holders[shared], frequencies[shared]), kind="stable")]
@@ -102,34 +102,36 @@ class PrefixScheme:
     def _least_overlap(self, sizes: np.ndarray) -> np.ndarray:
         return -(-sizes * self.threshold.numerator // self.threshold.denominator)
 
-    def _signatures(self, tokens: np.ndarray, frequencies: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        """Each set's signatures, with their reach: the size of the largest set that may first meet it there."""
+    def _signatures(
+        self, tokens: np.ndarray, frequencies: np.ndarray, counts: np.ndarray, sizes: np.ndarray
+    ) -> pa.Array:
+        """Each set's signatures, with their reach: the size of the largest set that may first meet it there.
+
+        The sets' shared tokens come rarest first, `counts` of them for each. All its other tokens precede them.
+        """
         # A set has one prefix for every scale from that of its smallest possible partner to its own.
-        least_scale, own_scale = (np.frexp(size)[1].astype(np.int64) - 1 for size in (self._least_overlap(sizes), sizes))
-        scale_cts = (own_scale - least_scale + 1) * (counts > 0)
-        holder, scales = owners(scale_cts), ranges(least_scale, scale_cts)
-        places, prefix = ranges(offsets_of(counts)[holder], counts[holder]), owners(counts[holder])
-        tokens = mix(tokens[places] + scales[prefix].astype(np.uint64))
-        arities, groups = self._groups(tokens, frequencies[places], 1 << scales[prefix])
-
-        keys = row_keys(prefix, arities, groups)
-        by_group = np.argsort(keys, kind="stable")
-        in_group, sorted_place = np.empty_like(by_group), np.empty_like(by_group)
-        in_group[by_group], sorted_place[by_group] = ranges(0, run_lengths(run_heads(keys[by_group]))), np.arange(len(keys))
+        least_scales, own_scales = _scale(self._least_overlap(sizes)), _scale(sizes)
+        prefix_cts = (own_scales - least_scales + 1) * (counts > 0)
+        lengths, firsts = counts.repeat(prefix_cts), offsets_of(counts)[:-1].repeat(prefix_cts)
+        # From here on, each array has one element per token of each prefix.
+        places, holder = ranges(firsts, lengths), owners(prefix_cts).repeat(lengths)
+        scale = ranges(least_scales, prefix_cts).repeat(lengths)
+        tokens = mix(tokens[places] + scale.astype(np.uint64))
+        arities, group = self._groups(tokens, frequencies[places], 1 << scale)
+        groups = _Groups.of(row_keys(owners(lengths), arities, group))
 
         # If no earlier signature is shared, a partner lacks one token for each earlier one that completed a signature.
-        completes = in_group >= arities - 1
+        completes = groups.ranks >= arities - 1
         completed = offsets_of(completes)
-        overlap = counts[holder][prefix] - (completed[:-1] - completed[offsets_of(counts[holder])[prefix]])
+        most_overlap = counts[holder] - completed[:-1] + completed[offsets_of(lengths)[:-1]].repeat(lengths)
         top, bottom = self.threshold.as_integer_ratio()
-        reach = overlap * (top + bottom) // top - sizes[holder][prefix]
-        reach = np.where((scales < own_scale[holder])[prefix], np.minimum(reach, (2 << scales[prefix]) - 1), reach)
-        least_reach = np.maximum(self._least_overlap(sizes)[holder], 1 << scales)[prefix]
-        lasts = np.flatnonzero(completes & (overlap >= self._least_overlap(sizes)[holder][prefix]) & (reach >= least_reach))
+        reach = most_overlap * (top + bottom) // top - sizes[holder]
+        reach = np.where(scale < own_scales[holder], np.minimum(reach, (2 << scale) - 1), reach)
+        in_prefix = (most_overlap >= self._least_overlap(sizes)[holder]) & (reach >= 1 << scale)
 
-        lasts, signatures = _combine(lasts, tokens, arities, in_group, by_group, sorted_place)
+        lasts, signatures = groups.combinations(np.flatnonzero(completes & in_prefix), tokens, arities)
         fields = as_struct(signature=signatures.view(np.int64), reach=reach[lasts])
-        return as_lists(fields, np.bincount(holder[prefix[lasts]], minlength=len(sizes)))
+        return as_lists(fields, np.bincount(holder[lasts], minlength=len(sizes)))
 
     def _groups(self, tokens: np.ndarray, frequencies: np.ndarray, least_sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         """How many tokens of its class make a signature, and the group of each token within that class."""
@@ -143,20 +145,31 @@ class PrefixScheme:
         return arities, (tokens >> 1).astype(np.int64) % group_cts
 
 
-def _combine(
-    lasts: np.ndarray,
-    tokens: np.ndarray,
-    arities: np.ndarray,
-    in_group: np.ndarray,
-    by_group: np.ndarray,
-    sorted_place: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """All combinations that end in one of the given tokens: that token, and the sum of the combination's tokens."""
-    sums, earliest = tokens[lasts], lasts
-    for taken in range(1, int(arities.max(initial=1))):
-        is_open = arities[lasts] > taken
-        choice_cts = np.where(is_open, in_group[earliest], 1)
-        source, steps_back = owners(choice_cts), ranges(is_open.astype(np.int64), choice_cts)
-        lasts, earliest = lasts[source], by_group[sorted_place[earliest[source]] - steps_back]
-        sums = sums[source] + tokens[earliest] * is_open[source]
-    return lasts, sums
+class _Groups(NamedTuple):
+    """Tokens arranged by group: their order, each one's place in it, and its rank within its group."""
+
+    order: np.ndarray
+    places: np.ndarray
+    ranks: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray) -> _Groups:
+        order = np.argsort(keys, kind="stable")
+        places = np.argsort(order)
+        return cls(order, places, ranges(0, run_lengths(run_heads(keys[order])))[places])
+
+    def combinations(self, lasts: np.ndarray, tokens: np.ndarray, arities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All combinations that end in one of the given tokens: that token, and the sum of the combination's tokens."""
+        sums, earliest = tokens[lasts], lasts
+        for taken in range(1, int(arities.max(initial=1))):
+            is_open = arities[lasts] > taken
+            choice_cts = np.where(is_open, self.ranks[earliest], 1)
+            source, steps_back = owners(choice_cts), ranges(is_open.astype(np.int64), choice_cts)
+            lasts, earliest = lasts[source], self.order[self.places[earliest[source]] - steps_back]
+            sums = sums[source] + tokens[earliest] * is_open[source]
+        return lasts, sums
+
+
+def _scale(sizes: np.ndarray) -> np.ndarray:
+    """The exponent of the largest power of two that is not above each size."""
+    return np.frexp(sizes)[1].astype(np.int64) - 1

@@ -99,7 +99,8 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: np.ndarray | N
     weights = prior = np.zeros(design.shape[1]) if prior is None else prior
 
     def loss(trial: np.ndarray) -> float:
-        return np.logaddexp(0, np.where(labels, -1, 1) * (design @ trial)).sum() + PENALTY * np.square(trial - prior).sum()
+        errors = np.logaddexp(0, np.where(labels, -1, 1) * (design @ trial))
+        return errors.sum() + PENALTY * np.square(trial - prior).sum()
 
     for _ in range(NEWTON_STEPS):
         chances = sigmoid(design @ weights)

@@ -91,7 +91,8 @@ def test_every_similar_pair_shares_a_signature_within_reach(threshold, class_lim
     indexed = scheme.index(block, TOTALS.pack(TOTALS.records(doc_ct=doc_cts), np.zeros_like(doc_cts))).to_pylist()
 
     def offered(doc_id, other_id):
-        return {entry["signature"] for entry in indexed[doc_id]["signatures"] if entry["reach"] >= indexed[other_id]["size"]}
+        entries, other_size = indexed[doc_id]["signatures"], indexed[other_id]["size"]
+        return {entry["signature"] for entry in entries if entry["reach"] >= other_size}
 
     links = links_of(shingle_sets(rows, 1), scheme.threshold)
     assert links and [(a, b) for a, b in links if not offered(a, b) & offered(b, a)] == []

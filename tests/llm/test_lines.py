@@ -91,7 +91,8 @@ def test_boilerplate_goes_only_where_its_host_repeats_it(spark):
     rows += [(4, f"{notice(4)}\n{prose(5, 30)}", None)] * 2
     rows += [(10 + n, f"{prose(n + 10, 30)}\n{notice(n)}", "quiet") for n in range(4)]
     rows += [(20 + n, prose(20, 300), "copier") for n in range(50)]
-    result = rows_of(apply_quality_rules(documents(spark, rows, HOSTED)), "doc_id", "text", "n_boilerplate_lines", "kept")
+    judged = apply_quality_rules(documents(spark, rows, HOSTED))
+    result = rows_of(judged, "doc_id", "text", "n_boilerplate_lines", "kept")
     assert result[:4] == [(n, f"{prose(n + 1, 300)}\n", 1, True) for n in range(4)]
     assert result[4:6] == [(4, prose(5, 30), 1, False)] * 2
     assert result[6:] == [(doc_id, text, 0, True) for doc_id, text, _ in rows[6:]]
