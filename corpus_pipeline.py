@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.jaccard_join import drop_near_duplicates
-from riskloom.llm.jobs import packing_plan, pseudonym_key, read_corpus_table
+from riskloom.llm.jobs import pseudonym_key, read_corpus_table
 from riskloom.llm.line_dedup import drop_repeated_lines
+from riskloom.llm.packing import cut_into_pieces, pack_pieces
 from riskloom.llm.pii import pseudonymise
 from riskloom.llm.quality_rules import apply_quality_rules
 from riskloom.workspace import stash
@@ -42,8 +43,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document, or piece of a long one, its place in a sequence of 4,096 tokens."""
-    return packing_plan(docs, capacity=4096)
+    """Give the token `ids` of every document, or piece of a long one, their place in a sequence of 4,096."""
+    pieces = cut_into_pieces(docs, capacity=4096, end_id=1)
+    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity=4096)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 STAGES = [
