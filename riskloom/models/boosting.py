@@ -240,7 +240,8 @@ def _gather_reports(
         for stored, own, block in _read_blocks(design, groups, unsaved, batches):
             yield stored["share"], block.report(groups[own], growing[own])
 
-    reports, task_ct = blocks.mapInArrow(lambda batches: packed(reported(batches)), REPORTS), _task_count(blocks, design)
+    reports = blocks.mapInArrow(lambda batches: packed(reported(batches)), REPORTS)
+    task_ct = _task_count(blocks, design)
     while task_ct > FAN_IN:
         task_ct = math.ceil(task_ct / FAN_IN)
         reports = reports.repartition(task_ct).mapInArrow(lambda batches: packed(opened(batches)), REPORTS)

@@ -41,7 +41,8 @@ def running_holdings(edges: DataFrame, period_days: int = DEFAULT_PERIOD_DAYS) -
     """
     in_period = Window.partitionBy(*HOLDING, "period").orderBy("start_ts")
     starts = edges.groupBy(*HOLDING, "links_until", "start_ts").count().withColumn("period", period_of(period_days))
-    starts = starts.withColumns({"count": F.sum("count").over(in_period), "next_ts": F.lead("start_ts").over(in_period)})
+    so_far, following = F.sum("count").over(in_period), F.lead("start_ts").over(in_period)
+    starts = starts.withColumns({"count": so_far, "next_ts": following})
 
     over_periods = Window.partitionBy(*HOLDING).orderBy("period")
     ends = F.array_distinct(F.array(F.min("start_ts"), F.max("start_ts")))

@@ -15,7 +15,7 @@ from riskloom.models.trees import feature_importances, forest_regressor, trainin
 from riskloom.operators import encode, metrics, profile, relational, summaries
 from riskloom.operators.impute import fill_missing, fit_modes
 from riskloom.operators.ordering import falling, nulls_last, with_rank
-from riskloom.operators.scale import scaled_variances
+from riskloom.operators.scale import Scaler, drop_low_variance, scaled_variances
 from riskloom.sources.delimited import check_key, read_csv
 from riskloom.sources.schemas import TABLE_SCHEMAS
 from riskloom.sources.sinks import write_reports
@@ -212,6 +212,15 @@ def append_loan_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.nan_to_null(relational.append_tables(narrowed).select("origin", *shown))
 
 
+def scaled_loan_measures(spark: SparkSession, data_dir: str, min_variance: float = STRICT_VARIANCE) -> DataFrame:
+    """Each loan's measures on a scale from 0 to 1, without those that hardly vary, for distance-based methods."""
+    book = _book(spark, data_dir).drop("net_return")
+    measures = columns_of_type(book, T.DoubleType)
+    varying = drop_low_variance(book.select("loan_id", *measures), measures, min_variance)
+    scaled = Scaler.min_max(varying, varying.columns[1:]).transform(varying)
+    return relational.rename_columns(scaled, "^(?!loan_id$)", "scaled_")
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grade, how well the interest rate forecasts the realised return."""
     usable = _book(spark, data_dir).where(is_finite("int_rate", "net_return") & F.col("grade").isNotNull())

@@ -114,7 +114,7 @@ def test_further_held_out_rows_change_no_prediction(spark):
     x, y = planted(classify=False)
     rows = as_rows(spark, x + np.random.default_rng(0).random(x.shape), y)
     further = rows.selectExpr("key + 1000", "label", "transform(features, v -> v / 3)", "array(1)")
-    (alone,), (beside,) = (scores(table, [Booster(3, 2, 0.5)], growth=Growth()) for table in (rows, rows.union(further)))
+    alone, beside = (scores(table, [Booster(3, 2, 0.5)], growth=Growth())[0] for table in (rows, rows.union(further)))
     assert beside[alone.index].to_numpy() == pytest.approx(alone.to_numpy(), abs=1e-6)
 
 

@@ -176,7 +176,8 @@ def test_a_later_refresh_finds_whatever_has_arrived_since(spark, tmp_path):
 def test_thousands_of_source_rows_are_multiplied_and_not_joined(spark):
     edges = [edge(1, "ip", "a", n / 100, source=n) for n in range(3000)]
     edges += [edge(2, "ip", "a", 45 + n / 100, source=n) for n in range(4000)] + [edge(1, "ip", "a", 99, source=-1)]
-    linkable, points = tables_of(spark, edges).linkable(SMALL_HUBS), probes_of(spark, [(1, n) for n in (10, 55, 99, 100)])
+    linkable = tables_of(spark, edges).linkable(SMALL_HUBS)
+    points = probes_of(spark, [(1, n) for n in (10, 55, 99, 100)])
     found = rows_of(pairs.count_matches(points, linkable, links.RULES), "ip", "velocity_15", "velocity_60")
     assert found == [(3000 * 1000, 0, 1), (3000 * 4000, 0, 1), (3001 * 4000, 1, 1)]
     held = rows_of(pairs.attributes_at(points, linkable), "source_ct", "first_seen", "last_seen")
