@@ -47,12 +47,6 @@ def pseudonym_key(spark: SparkSession) -> str:
     return key or TRIAL_KEY
 
 
-def packing_plan(docs: DataFrame, capacity: int = 4096, tokenizer_path: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = cut_into_pieces(docs, capacity, end_id=1, tokenizer_path=tokenizer_path)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
-
-
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with its personal data replaced by pseudonyms of the same format."""
     return pseudonymise(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), pseudonym_key(spark))
@@ -60,11 +54,12 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3, out_dir: str | None = None) -> DataFrame:
     """How likely each text is under an n-gram model of six sevenths of the corpus. The rest is marked as held out."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 7
-    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out.eqNullSafe(2))
-    model = fit_ngram_model(docs.where("NOT held_out"), order, out_dir=out_dir)
-    scored = model.score(docs).withColumn("train_tokens", F.lit(model.token_ct).cast("long"))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = fit_ngram_model(docs.where(~held_out), order, out_dir=out_dir)
+    train_tokens = F.lit(model.vocabulary.token_ct).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -125,7 +120,9 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, capacity: int = 4096, tokenizer_path: str | None = None
 ) -> DataFrame:
     """The place of every document, or piece of a long one, in as few training sequences as possible."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"), capacity, tokenizer_path)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = cut_into_pieces(docs, capacity, end_id=1, tokenizer_path=tokenizer_path)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
 def similar_documents(spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9) -> DataFrame:

@@ -1,242 +1,258 @@
 """A word n-gram language model of a whole corpus, kept as sharded, memory-mapped Elias-Fano tries.
 
-Fitting takes two passes: one counts the words, and one the n-grams. Tasks add up their own counts before the shuffle,
-and n-grams are sharded by their first two words, so even the most frequent word spreads over all shards. Each shard
-is built and written by one task. Scoring needs no shuffle: tasks map the levels and search them in place.
+Smoothing is by interpolated absolute discounting: P(w | h) = share(h w) + backoff(h) P(w | shorter h), down to word
+counts plus one. Nothing is pruned or sampled.
 
-Nothing is pruned or sampled. Words are told apart by a 64-bit hash.
+An n-gram's *path* is its last two words and then the earlier ones, backwards. Those two words choose its shard, so even
+the most frequent word spreads over all shards, and all n-grams that end at a token lie on one path. A longer n-gram
+stores its share divided by the backoffs of its history. A token's log probability then falls into two terms, of which
+the previous token's path tells one and its own the other, and a text's score is a plain sum over paths.
+
+So paths travel to their shards, and each task maps only its own part of the model, however large that has grown.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.array_files import ArrayFolder
-from riskloom.llm.ngram_trie import NO_WORD, backoff_weights, build_trie, dequantise, look_up, quantise
-from riskloom.llm.parcels import PARCELS, Layout, deliver, part_count
-from riskloom.llm.ragged import as_struct, grouped, list_sums, offsets_of, row_keys, run_heads, run_lengths
-from riskloom.llm.texts import Texts, chunked_udf, corpus_bytes, mix, text_chunks, whole_text, with_fields
+from riskloom.llm.array_files import ArrayFolder, Arrays
+from riskloom.llm.bits import EliasFano
+from riskloom.llm.ngram_trie import NO_WORD, encode_level, encode_values, read_values, walk
+from riskloom.llm.parcels import PARCELS, Layout, deliver_gradually, part_count
+from riskloom.llm.ragged import as_struct, grouped, list_sums, ranges, row_keys, run_heads, run_lengths
+from riskloom.llm.texts import Texts, chunk_rows, chunked_udf, corpus_bytes, mix, text_chunks, whole_text, with_fields
+from riskloom.llm.vocabulary import KEYED_COUNTS, Vocabulary, add_up, add_up_parcels
 from riskloom.settings import Setting
-from riskloom.workspace import full_uri
+from riskloom.workspace import full_uri, releasing_shuffles
 
-# The training text per shard of the trie. Building a shard takes about 25 times as much memory.
+# The training text per shard of the trie. Building a shard takes about 30 times as much memory.
 TRIE_SHARD_BYTES = Setting("spark.riskloom.llm.trieShardBytes", 6 << 20)
-TRIE_SHARDS_PER_WORD_SHARD = 8
-TEXT_CHUNK_BYTES = 4 << 20
-MERGE_RECORDS = 2_000_000
-# The token that ends a text. As a context, it stands for the start of one.
-BOUNDARY_HASH = 0
-
-WORD_COUNTS = Layout(np.dtype([("key", "<u8"), ("count", "<i8")]))
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """Sorted word hashes and their counts, in shards. A word's id tells its shard and its place there."""
-
-    files: ArrayFolder
-    shard_ct: int
+CHUNK_BYTES = 4 << 20
+LOOKUP_PATHS = 1 << 19
+WALK_PATHS = 1 << 15
+# Terms are added as whole multiples of this, so that a score does not depend on the order of adding.
+TERM_UNIT = 2.0**-24
 
-    def tokens(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of the distinct tokens, which of them stands at each position, and the tokens per text."""
-        hashes, token_cts = _token_hashes(texts)
-        distinct, codes = np.unique(hashes, return_inverse=True)
-        ids = np.full(len(distinct), NO_WORD)
-        for shard, rows in grouped(distinct % self.shard_ct):
-            known = self.files.read(f"words-{shard}")["hashes"]
-            if len(known):
-                places = np.minimum(np.searchsorted(known, distinct[rows]), len(known) - 1)
-                ids[rows] = np.where(known[places] == distinct[rows], places * self.shard_ct + shard + 1, NO_WORD)
-        return ids, codes, token_cts
-
-    def locate(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place and the shard of each known word."""
-        return np.divmod(ids - 1, self.shard_ct)
-
-    def counts(self, ids: np.ndarray) -> np.ndarray:
-        """How often each word occurred in training."""
-        return self._gather(ids, 0, lambda shard, places: self.files.read(f"words-{shard}")["counts"][places])
-
-    def backoffs(self, ids: np.ndarray) -> np.ndarray:
-        """The backoff weight of each word as a context."""
-        return self._gather(ids, 1.0, lambda shard, at: dequantise(self.files.read(f"backoffs-{shard}"), "words", at))
-
-    def _gather(self, ids: np.ndarray, if_unknown: float, read: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-        values, known = np.full(len(ids), if_unknown), np.flatnonzero(ids != NO_WORD)
-        places, shards = self.locate(ids[known])
-        for shard, rows in grouped(shards):
-            values[known[rows]] = read(shard, places[rows])
-        return values
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A fitted model: its files, and the few numbers that describe them."""
+    """A fitted model. Probabilities are stored as whole numbers of steps on a logarithmic scale."""
 
-    files: ArrayFolder
+    vocabulary: Vocabulary
     order: int
-    word_shard_ct: int
-    trie_shard_ct: int
-    token_ct: int
-    distinct_ct: int
+    shard_ct: int
+    steps_per_decade: int
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NgramModel:
         """The model that `fit_ngram_model` wrote to a folder."""
         files = ArrayFolder(full_uri(spark, path))
-        return cls(files, *files.read("model")["sizes"].tolist())
+        sizes = files.read("model")
+        return cls(Vocabulary(files, *sizes["vocabulary"].tolist()), *sizes["tries"].tolist())
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add each text's log10 probability and perplexity.
+        """One row per `doc_id`, with the log10 probability of its whole text.
 
-        The columns are `n_tokens`, `n_known` (seen in training), `base_score` (by word counts alone, with one added
-        to each), `score` (by the whole model) and `perplexity`. Every row is scored on its own and in full, whatever
-        its id or length. A null or empty text consists of the end token.
+        The columns are `n_tokens`, `n_known` (seen in training), `base_score` (by word counts alone), `score` (by the
+        whole model) and `perplexity`. A null or empty text consists of the end token. Rows with the same id add up,
+        as the texts of one document, and rows without an id give none. Other columns are ignored.
         """
-        returns = "n_tokens long, n_known long, base_score double, score double, perplexity double"
-        return with_fields(docs, chunked_udf(self._score, returns, TEXT_CHUNK_BYTES)(whole_text()))
-
-    def _score(self, texts: pa.Array) -> pa.Array:
-        vocabulary = Vocabulary(self.files, self.word_shard_ct)
-        ids, codes, token_cts = vocabulary.tokens(Texts.of(texts))
-        counts = vocabulary.counts(ids)[codes]
-        probabilities = (counts + 1) / (self.token_ct + self.distinct_ct + 1)
-        base_scores = list_sums(np.log10(probabilities), token_cts)
-
-        grams = _grams(ids[codes], token_cts, self.order)
-        shares, backoffs = np.empty(grams.shape), np.empty(grams.shape)
-        by_word = np.argsort(row_keys(grams[:, 0], grams[:, 1]))
-        for shard, places in grouped(_trie_shards(grams, self.trie_shard_ct)[by_word]):
-            rows = by_word[places]
-            shares[rows], backoffs[rows] = look_up(self.files.read(f"trie-{shard}"), grams.take(rows, axis=0))
-        backoffs[:, 0] = np.roll(vocabulary.backoffs(ids)[codes], 1)
-
-        # The n-gram in row i begins just before token i, so its word at `level` is token i + level - 1.
-        for level in range(1, self.order):
-            predicted = probabilities[level - 1 :]
-            predicted *= backoffs[: len(predicted), level - 1]
-            predicted += shares[: len(predicted), level]
-        scores = list_sums(np.log10(probabilities), token_cts)
-        return as_struct(
-            n_tokens=token_cts,
-            n_known=list_sums(counts > 0, token_cts),
-            base_score=base_scores,
-            score=scores,
-            perplexity=10 ** (-scores / token_cts),
-        )
+        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).dropna()
+        by_words = chunked_udf(self._score_words, "n_tokens long, n_known long, base_score double", CHUNK_BYTES)
+        counted = with_fields(texts, by_words("text")).drop("text")
+
+        # Paths need not all meet in one task, so Spark is free to split a shard that a third of them go to.
+        paths = texts.mapInArrow(self._send_paths, PARCELS).hint("rebalance", self.shard_ct, "target")
+        terms = paths.sortWithinPartitions("target").mapInArrow(self._sum_terms, PARCELS)
+        scores = deliver_gradually(terms, self.shard_ct, _total_scores, "doc_id long, score double")
+
+        parts = counted.unionByName(scores, allowMissingColumns=True)
+        totals = parts.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
+        return totals.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+
+    def layout(self, *fields: str) -> Layout:
+        """Records of a path, as their `key`, and some whole numbers."""
+        word = "<i4" if 2 * self.vocabulary.distinct_ct < np.iinfo(np.int32).max else "<i8"
+        return Layout(np.dtype([("key", word, (self.order,)), *((name, "<i8") for name in fields)]))
+
+    def shards(self, paths: np.ndarray) -> np.ndarray:
+        """The shard of each path."""
+        return mix(mix(paths[:, 0].astype(np.uint64)) + paths[:, 1].astype(np.uint64)) % self.shard_ct
+
+    def quantise(self, values: np.ndarray) -> np.ndarray:
+        """The nearest steps on the logarithmic scale."""
+        return np.rint(np.log10(values) * self.steps_per_decade).astype(np.int64)
+
+    def _dequantise(self, steps: np.ndarray) -> np.ndarray:
+        return np.exp(steps * (np.log(10) / self.steps_per_decade))
+
+    def _score_words(self, texts: pa.Array) -> pa.Array:
+        ids, token_cts = self.vocabulary.tokens(Texts.of(texts))
+        base_scores = list_sums(np.log10(self.vocabulary.probabilities(ids)), token_cts)
+        return as_struct(n_tokens=token_cts, n_known=list_sums(ids != NO_WORD, token_cts), base_score=base_scores)
+
+    def _send_paths(self, batches: Batches) -> Batches:
+        layout = self.layout("doc_id")
+        for chunk in (batch[rows] for batch in batches for rows in chunk_rows(batch["text"], CHUNK_BYTES)):
+            ids, token_cts = self.vocabulary.tokens(Texts.of(chunk["text"]))
+            paths = _paths(ids, token_cts, self.order)
+            records = layout.records(key=paths, doc_id=chunk["doc_id"].to_numpy().repeat(token_cts))
+            yield from layout.pack(records, self.shards(paths)).to_batches()
+
+    def _sum_terms(self, batches: Batches) -> Batches:
+        files = self.vocabulary.files
+        for batch in batches:
+            for shard, rows in grouped(batch["target"].to_numpy()):
+                trie = {**files.read(f"pairs-{shard}"), **files.read(f"longer-{shard}")}
+                for records in self.layout("doc_id").in_bulk([batch.take(rows)], LOOKUP_PATHS):
+                    records = records.take(np.argsort(row_keys(*records["key"].T[:2])))
+                    parts = np.array_split(records["key"], len(records) // WALK_PATHS + 1)
+                    terms = np.rint(np.concatenate([self._terms(trie, paths) for paths in parts]) / TERM_UNIT)
+                    sums = add_up(KEYED_COUNTS.records(key=records["doc_id"].astype(np.uint64), count=terms))
+                    yield from KEYED_COUNTS.pack(sums, mix(sums["key"] >> 8) % self.shard_ct).to_batches()
+
+    def _terms(self, trie: Arrays, paths: np.ndarray) -> np.ndarray:
+        """What each path adds to the log10 probabilities of its own last token and of the next one."""
+        words, read = self.vocabulary, self.vocabulary.files.read
+        backoffs = words.gather(paths[:, 0], lambda shard, at: read_values(read(f"backoffs-{shard}"), "words", at))
+        chances, onward = self._dequantise(backoffs) * words.probabilities(paths[:, 1]), np.zeros(len(paths))
+        for level, (rows, nodes) in enumerate(walk(trie, paths)):
+            if level > 0:
+                chances[rows] += self._dequantise(read_values(trie, f"{level}.shares", nodes))
+            if 0 < level < self.order - 1:
+                onward[rows] += read_values(trie, f"{level}.backoffs", nodes)
+        return np.log10(chances) + onward / self.steps_per_decade
 
 
 def fit_ngram_model(
-    docs: DataFrame, order: int = 3, discount: float = 0.75, probability_bits: int = 10, out_dir: str | None = None
+    docs: DataFrame, order: int = 3, discount: float = 0.75, steps_per_decade: int = 64, out_dir: str | None = None
 ) -> NgramModel:
     """Count all n-grams of all texts, and write the model to `out_dir` or to a fresh shared folder.
 
-    Tokens are the words between white space, with A to Z in lower case, and one end token per text. Each stored
-    probability is off by at most 8 / 2 ** probability_bits in its log10. Only `text` is read: null is empty, and a
-    repeated row counts each time. A model of no rows knows no word and gives every text the score 0.
+    Only `text` is read: null is empty, and a repeated row counts each time. A model of no rows knows no word and gives
+    every text the score 0.
     """
-    if order < 2 or not 0 < discount < 1 or not 4 <= probability_bits <= 32:
-        raise ValueError("Need an order of 2 or more, a discount between 0 and 1, and 4 to 32 probability bits.")
+    if order < 2 or not 0 < discount < 1 or not 1 <= steps_per_decade <= 10**9:
+        raise ValueError("Need an order of 2 or more, a discount between 0 and 1, and 1 to 10**9 steps per decade.")
     spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
-    files = ArrayFolder.create(spark, "ngram-model", out_dir)
-    trie_shard_ct = part_count(spark, corpus_bytes(texts), TRIE_SHARD_BYTES.get(spark))
-    vocabulary = Vocabulary(files, part_count(spark, trie_shard_ct, TRIE_SHARDS_PER_WORD_SHARD))
-    token_ct, distinct_ct = _write_vocabulary(texts, vocabulary)
-    _write_tries(texts, vocabulary, trie_shard_ct, order, discount, probability_bits)
-    files.write("model", {"sizes": np.array([order, vocabulary.shard_ct, trie_shard_ct, token_ct, distinct_ct])})
-    return NgramModel(files, order, vocabulary.shard_ct, trie_shard_ct, token_ct, distinct_ct)
-
-
-def _write_vocabulary(texts: DataFrame, vocabulary: Vocabulary) -> tuple[int, int]:
-    """Returns the numbers of tokens and of distinct tokens."""
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, 2 * TEXT_CHUNK_BYTES):
-            hashes, counts = np.unique(_token_hashes(chunk)[0], return_counts=True)
-            records = WORD_COUNTS.records(key=hashes, count=counts)
-            yield from WORD_COUNTS.pack(records, hashes % vocabulary.shard_ct).to_batches()
-
-    def write_shard(shard: int, parcels: pa.Table) -> pa.Table:
-        words = _add_up_parcels(WORD_COUNTS, parcels)
-        vocabulary.files.write(f"words-{shard}", {"hashes": words["key"].copy(), "counts": words["count"].copy()})
-        return pa.table({"token_ct": [int(words["count"].sum())], "distinct_ct": [len(words)]})
-
-    counted = texts.mapInArrow(count_words, PARCELS)
-    shards = deliver(counted, vocabulary.shard_ct, write_shard, "token_ct long, distinct_ct long")
-    return tuple(shards.agg(F.sum("token_ct"), F.sum("distinct_ct")).first())
-
-
-def _write_tries(
-    texts: DataFrame, vocabulary: Vocabulary, shard_ct: int, order: int, discount: float, bits: int
-) -> None:
-    files, layout = vocabulary.files, Layout(np.dtype([("key", "<i8", (order,)), ("count", "<i8")]))
-
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, TEXT_CHUNK_BYTES):
-            ids, codes, token_cts = vocabulary.tokens(chunk)
-            records = _add_up(layout.records(key=_grams(ids[codes], token_cts, order), count=1))
-            yield from layout.pack(records, _trie_shards(records["key"], shard_ct)).to_batches()
-
-    def write_trie(shard: int, parcels: pa.Table) -> pa.Table:
-        records = _add_up_parcels(layout, parcels)
-        first_words = records["key"][:, 0][run_heads(records["key"][:, 0])]
-        word_cts = vocabulary.counts(first_words)
-        levels, follower_cts = build_trie(records["key"], records["count"], word_cts, discount, bits)
-        files.write(f"trie-{shard}", levels)
-        places, word_shards = vocabulary.locate(first_words)
-        return WORD_COUNTS.pack(WORD_COUNTS.records(key=places, count=follower_cts), word_shards)
-
-    def write_backoffs(shard: int, parcels: pa.Table) -> pa.Table:
-        """A word's followers lie in many shards of the trie, so its own weight is only known after all are built."""
-        followers, counts = _add_up_parcels(WORD_COUNTS, parcels), files.read(f"words-{shard}")["counts"]
-        follower_cts = np.bincount(followers["key"].astype(np.int64), followers["count"], len(counts))
-        files.write(f"backoffs-{shard}", quantise("words", backoff_weights(follower_cts, counts, discount), bits))
-        return pa.table({"shard": [shard]})
-
-    followers = deliver(texts.mapInArrow(count_grams, PARCELS), shard_ct, write_trie, PARCELS)
-    deliver(followers, vocabulary.shard_ct, write_backoffs, "shard long").count()
-
-
-def _token_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    hashes, word_cts = texts.lower().word_hashes()
-    return np.insert(hashes, np.cumsum(word_cts), BOUNDARY_HASH), word_cts + 1
-
-
-def _grams(ids: np.ndarray, token_cts: np.ndarray, order: int) -> np.ndarray:
-    """For each token, the n-gram that begins just before it: at the boundary token, if it is the first of its text."""
-    grams = np.stack([np.roll(ids, 1 - level) for level in range(order)], axis=1)
-    ends = offsets_of(token_cts)[1:]
-    for level in range(2, order):
-        grams[(ends - level + 1)[token_cts >= level - 1], level:] = NO_WORD
-    return grams
-
-
-def _trie_shards(grams: np.ndarray, shard_ct: int) -> np.ndarray:
-    return mix(mix(grams[:, 0].astype(np.uint64)) + grams[:, 1].astype(np.uint64)) % shard_ct
-
-
-def _add_up(records: np.ndarray) -> np.ndarray:
-    """One record per key, in order, with the sum of its counts."""
-    keys = row_keys(*records["key"].T) if records["key"].ndim > 1 else records["key"].copy()
-    order = np.argsort(keys)
-    heads = run_heads(keys[order])
-    summed = records.take(order[heads])
-    summed["count"] = list_sums(records["count"][order], run_lengths(heads))
-    return summed
-
-
-def _add_up_parcels(layout: Layout, parcels: pa.Table) -> np.ndarray:
-    """`_add_up` as the parcels are opened, so that a key which every sender has does not fill the memory."""
-    parts, waiting = [], 0
-    for part in layout.each(parcels):
-        parts.append(part)
-        waiting += len(part)
-        if waiting > max(MERGE_RECORDS, len(parts[0])):
-            parts, waiting = [_add_up(layout.join(parts))], 0
-    return _add_up(layout.join(parts))
+    files, byte_ct = ArrayFolder.create(spark, "ngram-model", out_dir), corpus_bytes(texts)
+    with releasing_shuffles(spark):
+        words = Vocabulary.build(texts, byte_ct, files)
+        model = NgramModel(words, order, part_count(spark, byte_ct, TRIE_SHARD_BYTES.get(spark)), steps_per_decade)
+        counted = texts.mapInArrow(partial(_count_followers, model), PARCELS)
+        longer = deliver_gradually(counted, model.shard_ct, partial(_write_pairs, model, discount), PARCELS)
+        pair_cts = deliver_gradually(longer, model.shard_ct, partial(_write_longer, model), PARCELS)
+        write_backoffs = partial(_write_word_backoffs, model, discount)
+        deliver_gradually(pair_cts, words.shard_ct, write_backoffs, "shard long").count()
+    sizes = [words.shard_ct, words.token_ct, words.distinct_ct], [order, model.shard_ct, steps_per_decade]
+    files.write("model", dict(zip(("vocabulary", "tries"), map(np.array, sizes))))
+    return model
+
+
+def _paths(ids: np.ndarray, token_cts: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the path of the n-gram that ends with it. The end of the text before serves as a text's start."""
+    places = ranges(0, token_cts)
+    earlier = [np.where(places >= back - 1, np.roll(ids, back), NO_WORD) for back in range(2, length)]
+    return np.stack([np.roll(ids, 1), ids, *earlier], axis=1)
+
+
+def _follower_layout(model: NgramModel) -> Layout:
+    """Counts of a history's path, of at least two words, with the word that followed."""
+    return replace(model, order=max(model.order, 3)).layout("count")
+
+
+def _count_followers(model: NgramModel, batches: Batches) -> Batches:
+    layout = _follower_layout(model)
+    for chunk in text_chunks(batches, CHUNK_BYTES):
+        ids, token_cts = model.vocabulary.tokens(chunk)
+        followers = np.roll(ids, -1)
+        followers[np.cumsum(token_cts) - 1] = NO_WORD
+        keys = np.column_stack([_paths(ids, token_cts, model.order - 1), followers * (model.order > 2)])
+        records = add_up(layout.records(key=keys, count=1))
+        yield from layout.pack(records, model.shards(records["key"])).to_batches()
+
+
+def _write_pairs(model: NgramModel, discount: float, shard: int, parcels: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """Write a shard's first two levels, and send the values of longer n-grams from their histories' shard to theirs."""
+    records, layout = add_up_parcels(_follower_layout(model), parcels), model.layout("share", "backoff")
+    heads, is_followed = run_heads(row_keys(*records["key"].T[:2])), records["key"][:, -1] != NO_WORD
+    (firsts, seconds), pair_sizes = records["key"][heads, :2].T, run_lengths(heads)
+
+    def send(paths: np.ndarray, **values: np.ndarray | int) -> pa.Table:
+        padded = np.pad(paths, [(0, 0), (0, model.order - paths.shape[1])])
+        return layout.pack(layout.records(key=padded, **values), model.shards(paths))
+
+    pair_backoffs = np.ones(len(firsts))
+    for histories, backoffs, grams, shares in _smooth(records[is_followed], model.order, discount):
+        yield send(grams, share=model.quantise(shares), backoff=0)
+        if histories.shape[1] > 2:
+            yield send(histories, share=0, backoff=model.quantise(backoffs))
+        else:
+            pair_backoffs[list_sums(is_followed, pair_sizes) > 0] = backoffs
+
+    is_new = run_heads(firsts)
+    word_counts = model.vocabulary.counts(firsts[is_new]).repeat(run_lengths(is_new))
+    levels = {
+        **encode_level(0, np.zeros(is_new.sum(), np.int64), firsts[is_new], 1),
+        **encode_level(1, np.cumsum(is_new) - 1, seconds, is_new.sum()),
+        **encode_values("1.shares", model.quantise((list_sums(records["count"], pair_sizes) - discount) / word_counts)),
+        **encode_values("1.backoffs", model.quantise(pair_backoffs)),
+    }
+    model.vocabulary.files.write(f"pairs-{shard}", {**levels, "node_cts": np.array([is_new.sum(), len(firsts)])})
+
+
+def _smooth(records: np.ndarray, order: int, discount: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length of history from two on: their paths and backoffs, and their continuations' paths and shares."""
+    keys, counts, passed_on = records["key"], records["count"], np.ones(len(records))
+    for length in range(2, order):
+        is_long_enough = keys[:, length - 1] != NO_WORD
+        keys, counts, passed_on = (values.compress(is_long_enough, axis=0) for values in (keys, counts, passed_on))
+        heads = run_heads(row_keys(*keys.T[:length]))
+        history = np.cumsum(heads) - 1
+        _, grams, gram = np.unique(row_keys(history, keys[:, -1]), return_index=True, return_inverse=True)
+        totals = np.bincount(history, counts)
+        backoffs = discount * np.bincount(history[grams]) / totals
+        passed_on *= backoffs[history]
+        shares = (np.bincount(gram, counts) - discount) / totals[history[grams]] / passed_on[grams]
+        yield keys[heads, :length], backoffs, keys[grams][:, [1, -1, 0, *range(2, length)]], shares
+
+
+def _write_longer(model: NgramModel, shard: int, parcels: Iterator[pa.Table]) -> list[pa.Table]:
+    """Write a shard's other levels, and tell each word's shard how many words follow it here."""
+    files, records = model.vocabulary.files, add_up_parcels(model.layout("share", "backoff"), parcels)
+    pairs, levels, lengths = files.read(f"pairs-{shard}"), {}, np.count_nonzero(records["key"], axis=1)
+    first_ct, parent_ct = pairs["node_cts"].tolist()
+    for level in range(2, model.order):
+        nodes = records[lengths == level + 1]
+        parts = np.array_split(nodes["key"][:, :level], len(nodes) // WALK_PATHS + 1)
+        parents = np.concatenate([list(walk({**pairs, **levels}, paths))[-1][1] for paths in parts])
+        levels |= encode_level(level, parents, nodes["key"][:, level], parent_ct)
+        levels |= encode_values(f"{level}.shares", nodes["share"])
+        levels |= encode_values(f"{level}.backoffs", nodes["backoff"])
+        parent_ct = len(nodes)
+    files.write(f"longer-{shard}", levels)
+
+    firsts, pointers = (EliasFano(pairs, name)[np.arange(first_ct + 1)] for name in ("0.words", "1.pointers"))
+    ranks, word_shards = model.vocabulary.locate(firsts[1:])
+    return [KEYED_COUNTS.pack(KEYED_COUNTS.records(key=ranks, count=np.diff(pointers)), word_shards)]
+
+
+def _write_word_backoffs(model: NgramModel, discount: float, shard: int, parcels: Iterator[pa.Table]) -> list[pa.Table]:
+    files, follower_cts = model.vocabulary.files, add_up_parcels(KEYED_COUNTS, parcels)["count"]
+    backoffs = discount * follower_cts / files.read(f"words-{shard}")["counts"]
+    files.write(f"backoffs-{shard}", encode_values("words", model.quantise(backoffs)))
+    return [pa.table({"shard": [shard]})]
+
+
+def _total_scores(_: int, parcels: Iterator[pa.Table]) -> list[pa.Table]:
+    sums = add_up_parcels(KEYED_COUNTS, parcels)
+    return [pa.table({"doc_id": sums["key"].astype(np.int64), "score": sums["count"] * TERM_UNIT})]

@@ -1,89 +1,53 @@
-"""One shard of an n-gram model as an Elias-Fano trie (Pibiri and Venturini, 2017).
+"""The levels of an Elias-Fano trie (Pibiri and Venturini, 2017), and quantised values for their nodes.
 
-Level k lists the k-grams in order. `pointers` says where the children of each node of the level above begin. `words`
-holds each child's word id, added to the last value before its siblings, which makes the whole level one increasing
-sequence. Finding a word in a context is then one successor search, relative to that context's base.
-
-Probabilities are smoothed by interpolated absolute discounting: P(w | h) = share(h w) + backoff(h) P(w | shorter h).
-Shares and backoff weights are stored as codes on a fixed logarithmic grid.
+A level lists its nodes by parent and word. `pointers` says where the children of each parent begin. `words` holds each
+child's word id, added to the last value before its siblings, which makes the whole level one increasing sequence.
+Finding a word in a context is then one successor search, relative to that context's base.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from riskloom.llm.array_files import Arrays
 from riskloom.llm.bits import EliasFano, PackedInts
-from riskloom.llm.ragged import list_sums, offsets_of, run_heads, run_lengths
+from riskloom.llm.ragged import offsets_of, run_heads
 
+# The id of an unknown word, and of the padding of a short path. No node has it.
 NO_WORD = 0
-# The grid reaches from 1 down to 10 ** -DECADES.
-DECADES = 16
-
-
-def quantise(name: str, probabilities: np.ndarray, bits: int) -> Arrays:
-    """The nearest grid points, as packed codes."""
-    top = (1 << bits) - 1
-    return PackedInts.encode(name, np.clip(np.rint(-np.log10(probabilities) * top / DECADES), 0, top), bits)
-
-
-def dequantise(arrays: Arrays, name: str, places: np.ndarray) -> np.ndarray:
-    """Some of the probabilities that `quantise` stored."""
-    codes = PackedInts(arrays, name)
-    return np.exp(codes[places] * (-np.log(10) * DECADES / ((1 << codes.width) - 1)))
-
 
-def backoff_weights(follower_cts: np.ndarray, counts: np.ndarray, discount: float) -> np.ndarray:
-    """The probability that each context leaves to a shorter one: all of it, if nothing ever followed."""
-    return np.where(follower_cts > 0, discount * follower_cts / counts, 1.0)
 
+def encode_level(level: int, parents: np.ndarray, words: np.ndarray, parent_ct: int) -> Arrays:
+    """The arrays of one level, from its distinct nodes in order. The nodes of level 0 have the single parent 0."""
+    gaps = np.where(run_heads(parents), words, np.diff(words, prepend=0))
+    pointers = offsets_of(np.bincount(parents, minlength=parent_ct))
+    return {**EliasFano.encode(f"{level}.pointers", pointers), **EliasFano.encode(f"{level}.words", offsets_of(gaps))}
 
-def build_trie(
-    grams: np.ndarray, counts: np.ndarray, first_word_counts: np.ndarray, discount: float, bits: int
-) -> tuple[Arrays, np.ndarray]:
-    """The levels for sorted, distinct n-grams, and how many words follow each distinct first word here.
 
-    An n-gram that its text cuts short is padded with `NO_WORD`. The shard must hold all n-grams that share their
-    first two words with any of its own. `first_word_counts` are those of the whole corpus.
-    """
-    arrays, child_cts = {}, []
-    parents, parent_counts = np.zeros(len(grams), np.int64), np.ones(1)
-    for level in range(grams.shape[1]):
-        goes_on = grams[:, level] != NO_WORD
-        grams, counts, parents = (values.compress(goes_on, axis=0) for values in (grams, counts, parents))
-        heads = run_heads(parents) | run_heads(grams[:, level])
-        words, node_parents = grams[:, level].compress(heads), parents.compress(heads)
-        node_counts = list_sums(counts, run_lengths(heads)) if level else first_word_counts
-        child_cts.append(np.bincount(node_parents, minlength=len(parent_counts)))
-
-        gaps = np.where(run_heads(node_parents), words, np.diff(words, prepend=0))
-        arrays |= EliasFano.encode(f"{level}.words", offsets_of(gaps))
-        if level >= 1:
-            arrays |= EliasFano.encode(f"{level}.pointers", offsets_of(child_cts[level]))
-            arrays |= quantise(f"{level}.shares", (node_counts - discount) / parent_counts[node_parents], bits)
-        if level >= 2:
-            weights = backoff_weights(child_cts[level], parent_counts, discount)
-            arrays |= quantise(f"{level - 1}.backoffs", weights, bits)
-        parents, parent_counts = np.cumsum(heads) - 1, node_counts
-    return arrays, child_cts[1]
-
-
-def look_up(arrays: Arrays, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The share and the backoff weight of each prefix of each n-gram, from two words on. Unseen ones have 0 and 1."""
-    shares, backoffs = np.zeros(grams.shape), np.ones(grams.shape)
-    # Each level begins with a zero, so node i is at place i + 1, and the base of a range is at its first node's number.
-    places, is_found = EliasFano(arrays, "0.words").successor(grams[:, 0])
-    rows = np.flatnonzero(is_found & (places > 0))
-    nodes = places[rows] - 1
-    for level in range(1, grams.shape[1]):
+def walk(arrays: Arrays, paths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each level, the rows of `paths` that reach it and the nodes that they reach. Sorted paths are fastest."""
+    rows, nodes = np.arange(len(paths)), np.zeros(len(paths), np.int64)
+    for level in range(paths.shape[1]):
         pointers, words = EliasFano(arrays, f"{level}.pointers"), EliasFano(arrays, f"{level}.words")
         heads = run_heads(nodes)
         contexts, context = nodes.compress(heads), np.cumsum(heads) - 1
+        # A level begins with a zero, so node i is at place i + 1, and a range's base at its first node's number.
         starts, ends = pointers[contexts], pointers[contexts + 1]
-        places, is_found = words.successor(words[starts][context] + grams[rows, level])
+        places, is_found = words.successor(words[starts][context] + paths[rows, level])
         is_found &= (places > starts[context]) & (places <= ends[context])
         rows, nodes = rows.compress(is_found), places.compress(is_found) - 1
-        shares[rows, level] = dequantise(arrays, f"{level}.shares", nodes)
-        if level + 1 < grams.shape[1]:
-            backoffs[rows, level] = dequantise(arrays, f"{level}.backoffs", nodes)
-    return shares, backoffs
+        yield rows, nodes
+
+
+def encode_values(name: str, codes: np.ndarray) -> Arrays:
+    """A whole number per node, in as few bits as their range needs."""
+    least = int(codes.min(initial=0))
+    width = (int(codes.max(initial=0)) - least).bit_length()
+    return {**PackedInts.encode(name, codes - least, width), f"{name}.least": np.array([least])}
+
+
+def read_values(arrays: Arrays, name: str, nodes: np.ndarray) -> np.ndarray:
+    """Some of the numbers that `encode_values` stored."""
+    return PackedInts(arrays, name)[nodes] + arrays[f"{name}.least"]

@@ -7,7 +7,7 @@ row per target, a *parcel*, that holds its records for that target in compressed
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,6 +59,18 @@ class Layout:
             cells = np.frombuffer(decompress(parcel.as_buffer()), np.uint8)
             yield (cells if self.holds_text else cells.reshape(width, -1).T.ravel()).view(self.dtype)
 
+    def in_bulk(self, parts: Iterable[pa.Table], record_ct: int) -> Iterator[np.ndarray]:
+        """The records of a stream of parcels, about `record_ct` at a time. There is always at least one array."""
+        waiting, waiting_ct = [], 0
+        for records in (records for parcels in parts for records in self.each(parcels)):
+            if waiting_ct >= record_ct:
+                bulk, waiting, waiting_ct = self.join(waiting), [], 0
+                yield bulk
+            waiting.append(records)
+            waiting_ct += len(records)
+        bulk, waiting = self.join(waiting), []
+        yield bulk
+
     def unpack(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """All records, in the order of their sources, and the source of each."""
         parcels = parcels.sort_by("source")
@@ -77,9 +89,17 @@ def part_count(spark: SparkSession, total: float, per_part: int) -> int:
 
 def deliver(rows: DataFrame, target_ct: int, work: Callable[[int, pa.Table], pa.Table], returns: str) -> DataFrame:
     """Call `work(target, its rows)` for each value of `target` below `target_ct`, including those without rows."""
+    return deliver_gradually(rows, target_ct, lambda target, parts: [work(target, pa.concat_tables(parts))], returns)
+
+
+def deliver_gradually(
+    rows: DataFrame, target_ct: int, work: Callable[[int, Iterator[pa.Table]], Iterable[pa.Table]], returns: str
+) -> DataFrame:
+    """Like `deliver`, but `work` takes and gives its rows in parts, so a target may have more than fit in memory."""
 
-    def receive(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
-        return work(key[0].as_py(), received.drop_null())
+    def receive(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in work(key[0].as_py(), (pa.table(batch).drop_null() for batch in batches)):
+            yield from result.to_batches()
 
     roll_call = rows.sparkSession.range(target_ct, numPartitions=1).toDF("target")
     dealt = rows.unionByName(roll_call, allowMissingColumns=True).repartition(min(target_ct, MAX_PARTITIONS), "target")

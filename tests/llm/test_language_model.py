@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -52,29 +52,35 @@ class PlainModel:
 def test_the_job_learns_from_six_sevenths_and_scores_all(spark):
     rows = [(doc_id, zlib.crc32(str(doc_id).encode()) % 7 == 2, text) for doc_id, text in sample_documents()]
     plain = PlainModel([text for _, held_out, text in rows if not held_out], 3)
-    for (doc_id, held_out, text), row in zip(rows, rows_of(language_model_scores(spark, data_dir("sf0.001"))), strict=True):
+    scored = rows_of(language_model_scores(spark, data_dir("sf0.001")))
+    for (doc_id, held_out, text), row in zip(rows, scored, strict=True):
         token_ct, known_ct, base, score = plain.score(text)
         assert row[:6] == (doc_id, held_out, token_ct, known_ct, plain.token_ct, pytest.approx(base, rel=1e-12))
-        assert row[6] == pytest.approx(score, abs=token_ct * 2 * 8 / 1023)
+        assert row[6] == pytest.approx(score, abs=token_ct / 64)
 
 
 @pytest.mark.parametrize("order", [2, 3, 5])
 def test_fine_codes_give_the_plain_models_scores(spark, small_parts, order):
     rows = odd_documents()
     plain = PlainModel([text for _, text in rows[::2]], order)
-    model = fit_ngram_model(documents(spark, rows[::2]), order, probability_bits=32)
-    scored = model.score(documents(spark, rows)).collect()
-    assert len(scored) == len(rows) and {row.line for row in scored} == {"mine"}
-    for row in scored:
-        assert (row.n_tokens, row.n_known, row.base_score, row.score) == pytest.approx(plain.score(row.text), rel=1e-5)
+    model = fit_ngram_model(documents(spark, rows[::2]), order, steps_per_decade=10**8)
+    expected = defaultdict(int)
+    for doc_id, text in rows:
+        expected[doc_id] += np.array(plain.score(text))
+    scored = rows_of(model.score(documents(spark, rows)))
+    assert [row[0] for row in scored] == sorted(expected.keys() - {None})
+    for doc_id, *values, _ in scored:
+        assert values == pytest.approx(expected[doc_id], rel=1e-5)
 
 
 def test_word_order_counts_and_a_saved_model_scores_alike(spark, tmp_path):
     training = documents(spark, [(n, "the cat sat on the mat") for n in range(20)])
     asked = documents(spark, [(1, "the cat sat on the mat"), (2, "mat the on sat cat the")])
-    scores = rows_of(fit_ngram_model(training, out_dir=f"{tmp_path}/a model").score(asked), "doc_id", "base_score", "score")
-    assert scores[0][1] == pytest.approx(scores[1][1]) and scores[0][2] > scores[0][1] > scores[1][2]
-    assert rows_of(NgramModel.load(spark, f"{tmp_path}/a model").score(asked), "doc_id", "base_score", "score") == scores
+    scored = fit_ngram_model(training, out_dir=f"{tmp_path}/a model").score(asked)
+    sensible, jumbled = sorted(scored.collect())
+    assert sensible.score > sensible.base_score == pytest.approx(jumbled.base_score)
+    assert jumbled.score < jumbled.base_score
+    assert rows_of(NgramModel.load(spark, f"{tmp_path}/a model").score(asked)) == [sensible, jumbled]
     with pytest.raises(FileExistsError):
         fit_ngram_model(training, out_dir=f"{tmp_path}/a model")
 
