@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from riskloom.operators.links.maintenance import FeatureStore, backfill
 from riskloom.operators.links.outcomes import with_later_status
 from riskloom.operators.links.spec import KINDS, LinkSpec
 from riskloom.plans import links, links_sql
-from riskloom.settings import BUSY_PROBES
+from riskloom.settings import BROADCAST_BYTES, BUSY_PROBES, SHARD_ROWS
 from riskloom.sources.schemas import TABLE_SCHEMAS
 from tests.support import add_rows, assert_same_rows, data_dir, frame, rows_of, run_sql, settings
 
@@ -209,3 +210,14 @@ def test_estimated_hubs_are_the_true_ones(spark):
     assert len(found) == 100
     assert all(abs(estimate - true[value]) <= 0.05 * true[value] for value, estimate in found.items())
     assert max(true[value] for value in true.keys() - found.keys()) <= 1.1 * min(true[value] for value in found)
+
+
+def test_the_status_lookup_of_a_widely_linked_merchant_is_split(spark, capsys):
+    edges = [edge(entity, "ip", f"shared with {n}") for n in range(1, 400) for entity in (0, n)]
+    tables = tables_of(spark, edges, statuses=[(0, "review", 0, None)])
+    with settings(spark, {BROADCAST_BYTES: 0, SHARD_ROWS: 50}):
+        graph = LinkGraph.build(tables, all_statuses=True)
+        flagged = graph.flagged_links(probes_of(spark, [(n, 9) for n in range(1, 400)]), {})
+    flagged.explain()
+    assert re.search(r"hashpartitioning\(link_id#\w+, _left_shard", capsys.readouterr().out)
+    assert rows_of(flagged, "link_id", "status") == [(0, "review")] * 399
