@@ -51,13 +51,13 @@ def knn_fills(
     targets: Sequence[str] | None = None,
     k: int = 3,
     slack: float = 1.0,
-    max_cells: int | None = None,
+    max_donors: int | None = None,
 ) -> DataFrame:
     """A fill for every missing cell of `targets` from the `k` most similar rows that have that column.
 
     Rows are compared on the standardised `columns` that both have (after Troyanskaya et al. 2001), and filled
     values never serve as input. The result has the key, `column_name`, `donor_ids` from the nearest, and
-    `filled_value` in original units. See `NeighbourSearch` for `slack` and `max_cells`.
+    `filled_value` in original units. See `NeighbourSearch` for `slack` and `max_donors`.
     """
     targets = list(targets or columns)
     scaler = Scaler.standard(df, columns)
@@ -69,7 +69,7 @@ def knn_fills(
         F.array_compact(F.array(*gaps)).alias("needs"),
     )
     centres, units = ([learned[name] or 0.0 for name in columns] for learned in (scaler.centres, scaler.widths))
-    return NeighbourSearch(len(columns), len(targets), k, slack, max_cells, centres, units).run(rows).select(
+    return NeighbourSearch(len(columns), len(targets), k, slack, max_donors, centres, units).run(rows).select(
         F.col("key").alias(key),
         constant(targets, "array<string>")[F.col("pool")].alias("column_name"),
         F.col("donors.donor").alias("donor_ids"),
