@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edge_ct, is_settled = _progress(edges)
         if is_settled:
             return edges
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+        parents = materialize(edges.groupBy("node").agg(F.min("root").alias("parent")))
         joined = join_evenly(edges, edge_ct, parents, ["node"])
         joined = join_evenly(joined, edge_ct, parents.toDF("root", "root_parent"), ["root"])
         moved = joined.select(
@@ -37,7 +37,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def join_evenly(rows: DataFrame, most_per_key: int, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left join that splits hot keys, unless a known bound on the rows per key shows that there are none."""
+    """A left join that splits hot keys. If a known bound shows that none exceeds a shard, Spark evens out the rest.
+
+    It can do that only if it shuffles both sides for the join, so `materialize` a lookup that is an aggregate.
+    """
     if most_per_key <= SHARD_ROWS.get(rows.sparkSession):
         return rows.join(lookup, list(on), "left")
     return balanced_join(rows, lookup, on, "left")

@@ -20,10 +20,11 @@ from riskloom.llm.components import connected_components, join_evenly
 from riskloom.llm.prefixes import SETS, PrefixScheme
 from riskloom.llm.texts import chunked_udf, spare_name
 from riskloom.operators.joins import balanced_join
-from riskloom.workspace import materialize, stash
+from riskloom.workspace import materialize, releasing_shuffles, stash
 
 # So many equally large sets in a bucket get a leader of their own, in case they are unlike the bucket's.
 CROWD = 16
+WORD_BYTES = 6
 
 
 def near_duplicate_groups(
@@ -42,16 +43,18 @@ def near_duplicate_groups(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Need at least one word per shingle, and a threshold above 0 and up to 1.")
     scheme = PrefixScheme(shingle_words, Fraction(threshold).limit_denominator(10**6), tuple(sorted(class_limits)))
-    blocks = Blocks.of(docs)
-    sets = stash(blocks.receive(blocks.count_documents(scheme.tally, bytes_apart=6), scheme.index, SETS), "shingle-sets")
-    doc_ct = sets.count()
-
-    indexed = sets.where(F.size("signatures.reach") > 0)
-    originals = indexed.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    copies = join_evenly(indexed.select("doc_id", "digest"), doc_ct, originals, ["digest"])
-    copies = materialize(copies.where("doc_id != original").select("doc_id", "original"))
-    entries = indexed.join(copies, "doc_id", "left_anti").select("doc_id", "size", F.inline("signatures"))
-    roots = _connect(stash(entries, "signatures"), indexed.join(copies, "doc_id", "left_anti"), doc_ct, scheme.threshold)
+    with releasing_shuffles(docs.sparkSession):
+        blocks = Blocks.of(docs)
+        token_cts = blocks.count_documents(scheme.tally, bytes_apart=WORD_BYTES)
+        sets = stash(blocks.receive(token_cts, scheme.index, SETS), "shingle-sets")
+        doc_ct, indexed = sets.count(), sets.where(F.size("signatures.reach") > 0)
+
+        originals = materialize(indexed.groupBy("digest").agg(F.min("doc_id").alias("original")))
+        copies = join_evenly(indexed.select("doc_id", "digest"), doc_ct, originals, ["digest"])
+        copies = materialize(copies.where("doc_id != original").select("doc_id", "original"))
+        distinct = indexed.join(copies, "doc_id", "left_anti")
+        entries = stash(distinct.select("doc_id", "size", F.inline("signatures")), "signatures")
+        roots = _connect(entries, distinct, doc_ct, scheme.threshold)
 
     nodes = sets.join(copies, "doc_id", "left").select("doc_id", "size", F.coalesce("original", "doc_id").alias("node"))
     return join_evenly(nodes, doc_ct, roots, ["node"]).select(
@@ -84,9 +87,9 @@ def _leader_pairs(entries: DataFrame, doc_ct: int, bucket: list[str], least_memb
     """Pair each member of a bucket with the one that has the fewest rarer tokens, and so is closest to the others."""
     standing = F.struct((F.col("size") - F.col("reach")).alias("lack"), *_as_other("doc_id", "size", "reach"))
     leaders = entries.groupBy(*bucket).agg(F.min(standing).alias("leader"), F.count("*").alias("member_ct"))
-    leaders = leaders.where(F.col("member_ct") >= least_members).select(*bucket, "leader.*")
-    pairs = join_evenly(entries, doc_ct, leaders, bucket)
-    return pairs.where("doc_id != other_id AND size <= other_reach AND other_size <= reach").select("doc_id", "other_id")
+    leaders = materialize(leaders.where(F.col("member_ct") >= least_members).select(*bucket, "leader.*"))
+    pairs = join_evenly(entries, doc_ct, leaders, bucket).where("doc_id != other_id")
+    return pairs.where("size <= other_reach AND other_size <= reach").select("doc_id", "other_id")
 
 
 def _pairs_across(entries: DataFrame, roots: DataFrame, doc_ct: int) -> DataFrame:
@@ -98,7 +101,7 @@ def _pairs_across(entries: DataFrame, roots: DataFrame, doc_ct: int) -> DataFram
     labelled = entries.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     labelled = labelled.withColumn("root", F.coalesce("root", "doc_id"))
     is_mixed = (F.min("root") < F.max("root")) & F.bool_or(F.col("reach") >= F.col("size"))
-    mixed = labelled.groupBy("signature").agg(is_mixed.alias("is_mixed")).where("is_mixed")
+    mixed = materialize(labelled.groupBy("signature").agg(is_mixed.alias("is_mixed")).where("is_mixed"))
     labelled = materialize(join_evenly(labelled, doc_ct, mixed, ["signature"]).where("is_mixed").drop("is_mixed"))
 
     shelf = ["signature", "other_size", "other_root"]
