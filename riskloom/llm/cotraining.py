@@ -4,15 +4,15 @@ One classifier sees a document's content and another its metadata. Each round, b
 hands the unlabelled documents that it is surest of, with its verdicts, to the other's training set. A fifth of the
 labelled rows is never trained on: it calibrates each view before it teaches, and weighs the two in the end.
 
-Texts are read once. The driver only ever holds the bounded samples that the models are fitted to.
+Texts are read once. Each label's models are fitted by one task, on a bounded sample, and only they are gathered.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
 from itertools import product
 
 import numpy as np
@@ -23,19 +23,26 @@ from pyspark.sql import functions as F
 
 from riskloom.arrays import sigmoid
 from riskloom.functions.columns import column
+from riskloom.llm.parcels import deliver
 from riskloom.llm.ragged import as_struct
 from riskloom.llm.texts import with_fields
 from riskloom.llm.views import VIEWS, View, ViewModel, document_views, fit_logistic
 from riskloom.workspace import materialize, stash
 
 CALIBRATION_FOLDS = 5
+# The teacher of a given label. That of a pseudo-label is a view.
+HUMAN = "human"
+FITTED = (
+    "target long, view string, terms array<long>, means array<double>, deviations array<double>, "
+    "weights array<double>, pseudo_label_ct long, combination array<double>"
+)
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class CoTraining:
-    """The bounds of a fit. It gathers `max_labelled_rows`, and per label `4 * rounds * picks_per_round`, at most."""
+    """The bounds of a fit. A label's models see `max_labelled_rows + 4 * rounds * picks_per_round` rows at most."""
 
     max_labelled_rows: int = 20_000
     rounds: int = 3
@@ -71,9 +78,10 @@ class CoTrainedClassifier:
 
         Every row is scored on its own and in full, whatever its id or length. A null text is empty.
         """
-        return with_fields(docs, self._scores(document_views(self.fields)))
+        return with_fields(docs, self.scores(document_views(self.fields)))
 
-    def _scores(self, views: Column) -> Column:
+    def scores(self, views: Column) -> Column:
+        """The same as a struct, from the result of `document_views`."""
         names = [f"{label}_{part}" for label in self.pairs for part in ("score", *(f"by_{view}" for view in VIEWS))]
 
         def apply(described: pa.Array) -> pa.Array:
@@ -99,17 +107,18 @@ def fit_cotrained(
     described = docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_views(fields).alias("views"))
     described = stash(described.where(F.col("doc_id").isNotNull()), "document-views")
     known = materialize(_known_labels(labels, targets).join(described, "doc_id", "left_semi"))
-    sample = _with_views(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(bounds.max_labelled_rows), described)
-    picks = None
-    for number in range(bounds.rounds + 1):
-        pairs = {name: _fit_pair(sample, picks, place, bounds.max_terms) for place, name in enumerate(targets)}
-        classifier = CoTrainedClassifier(pairs, fields)
-        if number < bounds.rounds:
-            scored = described.select("doc_id", classifier._scores(F.col("views")).alias("scores"))
-            scored = materialize(scored.join(known, "doc_id", "left"))
-            surest = _surest(scored, targets, (number + 1) * bounds.picks_per_round, bounds.confidence)
-            picks = _with_views(surest, described)
-            logger.info("Round %d: the views exchange %d pseudo-labels.", number + 1, len(picks))
+    drawn = _with_views(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(bounds.max_labelled_rows), described)
+    per_target = F.posexplode(F.array(*known.columns[1:])).alias("target", "label")
+    sample = materialize(drawn).select("doc_id", per_target, F.lit(HUMAN).alias("teacher"), "views").dropna()
+
+    classifier = _fit(sample, targets, fields, bounds.max_terms)
+    for number in range(1, bounds.rounds + 1):
+        scored = described.select("doc_id", classifier.scores(F.col("views")).alias("scores"))
+        scored = materialize(scored.join(known, "doc_id", "left"))
+        picks = _with_views(_surest(scored, targets, number * bounds.picks_per_round, bounds.confidence), described)
+        classifier = _fit(sample.unionByName(picks), targets, fields, bounds.max_terms)
+        for name, pair in classifier.pairs.items():
+            logger.info("Round %d, pseudo-labels for %s: %s", number, name, pair.pseudo_label_cts)
     return classifier
 
 
@@ -134,30 +143,33 @@ def _surest(scored: DataFrame, targets: Sequence[str], pick_ct: int, confidence:
     return reduce(DataFrame.union, picks)
 
 
-def _with_views(chosen: DataFrame, described: DataFrame) -> pa.Table:
-    """Gather a limited number of rows in a fixed order, each with the views of its document."""
-    rows = chosen.toArrow().sort_by([(name, "ascending") for name in chosen.columns])
-    ids = chosen.sparkSession.createDataFrame(rows.select(["doc_id"]), "doc_id long")
-    found = described.join(F.broadcast(ids), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("views").alias("views"))
-    found = found.select("doc_id", "views.*").toArrow()
-    found = found.take(pc.index_in(rows["doc_id"], found["doc_id"].combine_chunks()))
-    return pa.table({name: table[name] for table in (found, rows) for name in table.column_names})
+def _with_views(chosen: DataFrame, described: DataFrame) -> DataFrame:
+    """A limited number of distinct rows, each with the views of its document."""
+    found = described.join(F.broadcast(materialize(chosen)), "doc_id")
+    return found.groupBy(*chosen.columns).agg(F.min("views").alias("views"))
 
 
-def _fit_pair(sample: pa.Table, picks: pa.Table | None, place: int, max_terms: int) -> ViewPair:
-    label = f"label_{place}"
-    is_known = sample[label].is_valid().to_numpy()
-    is_held_out = np.arange(len(sample)) % CALIBRATION_FOLDS == CALIBRATION_FOLDS - 1
-    held_out = sample.filter(is_known & is_held_out)
-    truth = held_out[label].to_numpy().astype(bool)
-    models, margins, pseudo_label_cts = {}, [], {}
+def _fit(lessons: DataFrame, targets: Sequence[str], fields: Sequence[str], max_terms: int) -> CoTrainedClassifier:
+    fitted, pairs = deliver(lessons, len(targets), partial(_fit_pair, max_terms), FITTED).collect(), {}
+    for place, name in enumerate(targets):
+        rows = [row for row in fitted if row.target == place]
+        models = {row.view: ViewModel(np.array(row.terms, int), *map(np.array, row[3:6])) for row in rows}
+        pairs[name] = ViewPair(models, np.array(rows[0].combination), {row.view: row.pseudo_label_ct for row in rows})
+    return CoTrainedClassifier(pairs, fields)
+
+
+def _fit_pair(max_terms: int, target: int, lessons: pa.Table) -> pa.Table:
+    """Fit each view to the given labels and the other's pseudo-labels, and calibrate on the rest of the given ones."""
+    order = pc.sort_indices(lessons, [("doc_id", "ascending"), ("teacher", "ascending")]).to_numpy()
+    teachers, labels = lessons["teacher"].to_numpy()[order], lessons["label"].to_numpy().astype(bool)
+    given = np.random.default_rng(0).permutation(order[teachers == HUMAN])
+    held_out, training = np.split(given, [len(given) // CALIBRATION_FOLDS])
+    rows, margins = [], []
     for name in VIEWS:
-        rows = sample.select([name, label]).filter(is_known & ~is_held_out).rename_columns([name, "label"])
-        is_lesson = (pc.field("target") == place) & (pc.field("teacher") != name)
-        taught = rows[:0] if picks is None else picks.filter(is_lesson)
-        rows = pa.concat_tables([rows, taught.select([name, "label"])], promote_options="default")
-        model = ViewModel.fit(View.of(rows[name]), rows["label"].to_numpy().astype(bool), max_terms)
-        unseen = View.of(held_out[name])
-        models[name], pseudo_label_cts[name] = model.calibrated(unseen, truth), len(taught)
-        margins.append(models[name].margins(unseen))
-    return ViewPair(models, fit_logistic(np.column_stack(margins), truth, np.array([0, 0.5, 0.5])), pseudo_label_cts)
+        views, taught = pc.struct_field(lessons["views"], name), order[(teachers != HUMAN) & (teachers != name)]
+        seen, unseen = np.concatenate([training, taught]), View.of(views.take(held_out))
+        model = ViewModel.fit(View.of(views.take(seen)), labels[seen], max_terms).calibrated(unseen, labels[held_out])
+        rows.append({"target": target, "view": name, **asdict(model), "pseudo_label_ct": len(taught)})
+        margins.append(model.margins(unseen))
+    combination = fit_logistic(np.column_stack(margins), labels[held_out], prior=np.array([0, 0.5, 0.5]))
+    return pa.Table.from_pylist([row | {"combination": combination} for row in rows])
