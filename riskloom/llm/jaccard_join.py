@@ -3,7 +3,7 @@
 Documents that share a signature form a *bucket*. A group of near copies fills whole buckets, so their pairs are never
 listed. Equal sets are first reduced to one. Then each document is compared with the leader of its buckets, which
 connects nearly everything that belongs together. Only pairs that are still in different components after that, and
-whose sizes and prefixes allow a link, are compared as well. No link that could change a component is missed.
+whose sizes, prefixes and bitmaps allow a link, are compared as well. No link that could change a component is missed.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.blocks import Blocks
 from riskloom.llm.components import connected_components, join_evenly
-from riskloom.llm.prefixes import SETS, PrefixScheme
+from riskloom.llm.prefixes import BITMAP_WORDS, SETS, PrefixScheme
 from riskloom.llm.texts import chunked_udf, spare_name
 from riskloom.operators.joins import balanced_join
 from riskloom.workspace import materialize, releasing_shuffles, stash
@@ -78,7 +78,8 @@ def _connect(entries: DataFrame, sets: DataFrame, doc_ct: int, threshold: Fracti
     roots = connected_components(_verify(compared, sets, doc_ct, threshold))
 
     mirrored = compared.union(compared.select("other_id", "doc_id"))
-    rest = materialize(_pairs_across(entries, roots, doc_ct).join(mirrored, ["doc_id", "other_id"], "left_anti"))
+    across = _pairs_across(entries, sets, roots, doc_ct, threshold)
+    rest = materialize(across.join(mirrored, ["doc_id", "other_id"], "left_anti"))
     links = materialize(_verify(rest, sets, doc_ct, threshold))
     return roots if links.isEmpty() else connected_components(roots.union(links))
 
@@ -92,24 +93,34 @@ def _leader_pairs(entries: DataFrame, doc_ct: int, bucket: list[str], least_memb
     return pairs.where("size <= other_reach AND other_size <= reach").select("doc_id", "other_id")
 
 
-def _pairs_across(entries: DataFrame, roots: DataFrame, doc_ct: int) -> DataFrame:
+def _pairs_across(entries: DataFrame, sets: DataFrame, roots: DataFrame, doc_ct: int, threshold: Fraction) -> DataFrame:
     """All pairs that share a signature, lie in different components, and are within each other's reach.
 
     The smaller set of a pair has its own size within reach. Such entries are put on *shelves* by size and component,
-    and a set is matched with shelves first. Only those that qualify are opened.
+    and a set is matched with shelves first. Only those that qualify are opened. Two sets differ in at least as many
+    tokens as their bitmaps do in bits (Sandes, Teodoro and Melo, 2020), which rules out most near misses.
     """
     labelled = entries.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     labelled = labelled.withColumn("root", F.coalesce("root", "doc_id"))
     is_mixed = (F.min("root") < F.max("root")) & F.bool_or(F.col("reach") >= F.col("size"))
-    mixed = materialize(labelled.groupBy("signature").agg(is_mixed.alias("is_mixed")).where("is_mixed"))
-    labelled = materialize(join_evenly(labelled, doc_ct, mixed, ["signature"]).where("is_mixed").drop("is_mixed"))
-
-    shelf = ["signature", "other_size", "other_root"]
-    shelved = labelled.where("reach >= size").select("signature", *_as_other("doc_id", "size", "reach", "root"))
+    buckets = labelled.groupBy("signature").agg(F.when(is_mixed, F.bit_xor(F.xxhash64("doc_id"))).alias("members"))
+    # Sets with a passage in common meet under many signatures. Buckets with the same members are taken as one.
+    mixed = join_evenly(labelled, doc_ct, materialize(buckets.dropna()), ["signature"]).dropna()
+    mixed = mixed.groupBy("members", "doc_id", "size", "root").agg(F.max("reach").alias("reach"))
+    mixed = materialize(mixed.join(sets.select("doc_id", "bitmap"), "doc_id"))
+
+    shelf = ["members", "other_size", "other_root"]
+    shelved = mixed.where("reach >= size").select("members", *_as_other("doc_id", "size", "reach", "root", "bitmap"))
     shelves = shelved.groupBy(*shelf).agg(F.max("other_reach").alias("shelf_reach"))
     qualifies = F.expr("root != other_root AND other_size <= least(size, reach) AND size <= shelf_reach")
-    visits = materialize(balanced_join(labelled, shelves, ["signature"], where=qualifies))
-    is_partner = F.expr("size <= other_reach AND (other_size < size OR other_id < doc_id)")
+    visits = materialize(balanced_join(mixed, shelves, ["members"], where=qualifies))
+
+    top, bottom = threshold.as_integer_ratio()
+    differences = " + ".join(f"bit_count(bitmap[{word}] ^ other_bitmap[{word}])" for word in range(BITMAP_WORDS))
+    is_partner = F.expr(
+        "size <= other_reach AND (other_size < size OR other_id < doc_id)"
+        f" AND ({differences}) * {bottom + top}L <= {bottom - top} * (size + other_size)"
+    )
     return balanced_join(visits, shelved, shelf, where=is_partner).select("doc_id", "other_id").distinct()
 
 

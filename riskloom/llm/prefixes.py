@@ -33,8 +33,9 @@ from riskloom.llm.ragged import (
 )
 from riskloom.llm.texts import mix
 
+BITMAP_WORDS = 8
 SETS = (
-    "doc_id long, size long, digest struct<high: long, low: long>, tokens binary, "
+    "doc_id long, size long, digest struct<high: long, low: long>, tokens binary, bitmap array<long>, "
     "signatures array<struct<signature: long, reach: long>>"
 )
 
@@ -80,7 +81,7 @@ class PrefixScheme:
         """One row of `SETS` per document.
 
         `tokens` are those that another document may hold too, in ascending order. A set with too few of them can have
-        no partner, and gets neither tokens nor signatures.
+        no partner, and gets neither tokens nor signatures. Each token of a set flips one bit of its `bitmap`.
         """
         sets = ShingleSets.of(block, self.shingle_words)
         tokens, frequencies = sets.tokens[sets.members], read_counts(token_cts)[sets.members]
@@ -95,6 +96,7 @@ class PrefixScheme:
                 "size": sets.sizes,
                 "digest": as_struct(high=high, low=low),
                 "tokens": as_blobs(tokens[shared], shared_cts),
+                "bitmap": _bitmaps(tokens, holders, shared_cts > 0),
                 "signatures": self._signatures(tokens[rarest_first], frequencies[rarest_first], shared_cts, sets.sizes),
             }
         )
@@ -170,6 +172,13 @@ class _Groups(NamedTuple):
         return lasts, sums
 
 
+def _bitmaps(tokens: np.ndarray, holders: np.ndarray, is_wanted: np.ndarray) -> pa.Array:
+    tokens, holders = tokens[is_wanted[holders]], holders[is_wanted[holders]]
+    words = np.zeros((len(is_wanted), BITMAP_WORDS), np.uint64)
+    np.bitwise_xor.at(words, (holders, (tokens >> 6) % BITMAP_WORDS), np.uint64(1) << (tokens & 63))
+    return as_lists(words[is_wanted].view(np.int64).ravel(), is_wanted * BITMAP_WORDS)
+
+
 def _scale(sizes: np.ndarray) -> np.ndarray:
     """The exponent of the largest power of two that is not above each size."""
     return np.frexp(sizes)[1].astype(np.int64) - 1
