@@ -66,6 +66,15 @@ class BitVector:
             skipped += shift
         return 64 * at + (skipped + NTH_BIT_OF_BYTE[8 * (words.view(np.int64) & 255) + rest])
 
+    def select_two(self, bit: int, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`select` for each rank and the one after it. The second bit mostly lies in the same word as the first."""
+        first = self.select(bit, ranks)
+        words = self._words[first >> 6] if bit else ~self._words[first >> 6]
+        above = words >> (first & 63).view(np.uint64) >> 1
+        second, elsewhere = first + np.bitwise_count(above ^ (above - 1)), np.flatnonzero(above == 0)
+        second[elsewhere] = self.select(bit, ranks[elsewhere] + 1)
+        return first, second
+
 
 class EliasFano:
     """A non-empty, non-decreasing sequence of n integers up to u, in about log2(u / n) + 5 bits each.
@@ -89,18 +98,24 @@ class EliasFano:
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         return (self._high.select(1, places) - places - 1) << self._low.width | self._low[places]
 
+    def neighbours(self, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The elements at the places, and those after them."""
+        ones = self._high.select_two(1, places)
+        return tuple((one - at - 1) << self._low.width | self._low[at] for one, at in zip(ones, (places, places + 1)))
+
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first element that is not below each value, and whether it equals that value."""
         values = np.minimum(values, self._last + 1)
         buckets, lows = values >> self._low.width, values & (1 << self._low.width) - 1
-        places, ends = (self._high.select(0, bucket) - bucket for bucket in (buckets, buckets + 1))
-        is_equal, searching = np.zeros(len(values), bool), np.flatnonzero(places < ends)
+        opening, closing = self._high.select_two(0, buckets)
+        places, ends = opening - buckets, closing - buckets - 1
+        # Halve the crowded buckets until one element of each is left to compare.
+        searching = np.flatnonzero(ends - places > 1)
+        sizes = (ends - places)[searching]
         while len(searching):
-            first, end, wanted = places[searching], ends[searching], lows[searching]
-            middle = (first + end) >> 1
-            found = self._low[middle]
-            is_equal[searching] |= found == wanted
-            places[searching] = first = np.where(found < wanted, middle + 1, first)
-            ends[searching] = end = np.where(found < wanted, end, middle)
-            searching = searching.compress(first < end)
-        return places, is_equal
+            halves, firsts = sizes >> 1, places[searching]
+            places[searching] = firsts + halves * (self._low[firsts + halves - 1] < lows[searching])
+            sizes -= halves
+            searching, sizes = searching.compress(sizes > 1), sizes.compress(sizes > 1)
+        found, is_filled = self._low[places], places < ends
+        return places + (is_filled & (found < lows)), is_filled & (found == lows)

@@ -13,7 +13,7 @@ import numpy as np
 
 from riskloom.llm.array_files import Arrays
 from riskloom.llm.bits import EliasFano, PackedInts
-from riskloom.llm.ragged import offsets_of, run_heads
+from riskloom.llm.ragged import offsets_of, run_heads, run_lengths
 
 # The id of an unknown word, and of the padding of a short path. No node has it.
 NO_WORD = 0
@@ -31,13 +31,15 @@ def walk(arrays: Arrays, paths: np.ndarray) -> Iterator[tuple[np.ndarray, np.nda
     rows, nodes = np.arange(len(paths)), np.zeros(len(paths), np.int64)
     for level in range(paths.shape[1]):
         pointers, words = EliasFano(arrays, f"{level}.pointers"), EliasFano(arrays, f"{level}.words")
-        heads = run_heads(nodes)
-        contexts, context = nodes.compress(heads), np.cumsum(heads) - 1
+        wanted, is_new_context = paths[:, level].take(rows), run_heads(nodes)
+        is_new = is_new_context | run_heads(wanted)
+        context = np.cumsum(is_new_context.compress(is_new)) - 1
         # A level begins with a zero, so node i is at place i + 1, and a range's base at its first node's number.
-        starts, ends = pointers[contexts], pointers[contexts + 1]
-        places, is_found = words.successor(words[starts][context] + paths[rows, level])
+        starts, ends = pointers.neighbours(nodes.compress(is_new_context))
+        places, is_found = words.successor(words[starts][context] + wanted.compress(is_new))
         is_found &= (places > starts[context]) & (places <= ends[context])
-        rows, nodes = rows.compress(is_found), places.compress(is_found) - 1
+        nodes = (places * is_found - 1).repeat(run_lengths(is_new))
+        rows, nodes = rows.compress(nodes >= 0), nodes.compress(nodes >= 0)
         yield rows, nodes
 
 
