@@ -111,16 +111,24 @@ def _pairs_across(entries: DataFrame, sets: DataFrame, roots: DataFrame, doc_ct:
 
     shelf = ["members", "other_size", "other_root"]
     shelved = mixed.where("reach >= size").select("members", *_as_other("doc_id", "size", "reach", "root", "bitmap"))
-    shelves = shelved.groupBy(*shelf).agg(F.max("other_reach").alias("shelf_reach"))
+    top, bottom = threshold.as_integer_ratio()
+
+    def per_word(template: str) -> list[str]:
+        return [template.format(word) for word in range(BITMAP_WORDS)]
+
+    def is_few(differing_bits: str) -> Column:
+        bit_ct = F.expr(" + ".join(per_word(f"bit_count({differing_bits})"))).cast("long")
+        return bit_ct * (bottom + top) <= (bottom - top) * (F.col("size") + F.col("other_size"))
+
+    and_bits = F.array(*map(F.expr, per_word("bit_and(other_bitmap[{0}])"))).alias("and_bits")
+    or_bits = F.array(*map(F.expr, per_word("bit_or(other_bitmap[{0}])"))).alias("or_bits")
+    shelves = shelved.groupBy(*shelf).agg(F.max("other_reach").alias("shelf_reach"), and_bits, or_bits)
     qualifies = F.expr("root != other_root AND other_size <= least(size, reach) AND size <= shelf_reach")
-    visits = materialize(balanced_join(mixed, shelves, ["members"], where=qualifies))
+    qualifies &= is_few("(bitmap[{0}] & ~or_bits[{0}]) | (and_bits[{0}] & ~bitmap[{0}])")
+    visits = materialize(balanced_join(mixed, shelves, ["members"], where=qualifies).drop("and_bits", "or_bits"))
 
-    top, bottom = threshold.as_integer_ratio()
-    differences = " + ".join(f"bit_count(bitmap[{word}] ^ other_bitmap[{word}])" for word in range(BITMAP_WORDS))
-    is_partner = F.expr(
-        "size <= other_reach AND (other_size < size OR other_id < doc_id)"
-        f" AND ({differences}) * {bottom + top}L <= {bottom - top} * (size + other_size)"
-    )
+    is_partner = F.expr("size <= other_reach AND (other_size < size OR other_id < doc_id)")
+    is_partner &= is_few("bitmap[{0}] ^ other_bitmap[{0}]")
     return balanced_join(visits, shelved, shelf, where=is_partner).select("doc_id", "other_id").distinct()
 
 
