@@ -6,6 +6,7 @@ import math
 
 import pytest
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.linalg import SparseVector
 
 from riskloom.operators import manifest as mf
 from riskloom.operators.features import FeatureSettings, build_features
@@ -130,6 +131,24 @@ def test_sparse_and_dense_features_agree_and_survive_saving(spark, loans, tmp_pa
     assert dict(rows_of(encoded.arrays(), "key", "features")) == dense | {4: [4.45, 0, 0, 0, 0, 0]}
 
 
+def test_stored_texts_hold_only_their_own_grams(loans):
+    features = build_features(loans, manifests(loans, p=MODEL_EDITS), "row_id")
+    stored = {row.key: row["weights of note"] for row in features.inputs.collect()}
+    assert all(isinstance(weights, SparseVector) for weights in stored.values())
+    assert {key: len(weights.values) for key, weights in stored.items()} == {1: 3, 2: 1, 3: 0, 6: 0}
+
+
+def test_lacking_a_gram_of_every_training_row_is_below_its_range(spark):
+    rows = [(1, 0.1, "roof"), (2, 0.2, "roof tile"), (3, None, "car"), (4, None, None)]
+    df = frame(spark, "row_id bigint, y double, note string", rows).selectExpr("*", "'' AS blank")
+    manifest = manifests(df, p=[*MODEL_EDITS, ("blank", "text", "Predictor")])
+    encoder = build_features(df, manifest, "row_id").with_levels().encoder
+    encoded, names = encoder.transform(df), [name for _, name in encoder.names()]
+    dense = dict(rows_of(encoded.arrays(), "key", "features"))
+    entries = {(key, name, value) for key, values in dense.items() for name, value in zip(names, values) if value}
+    assert min(dense[3]) < 0 and set(rows_of(encoded.entries(), "row_id", "feature", "scaled")) == entries
+
+
 def test_an_encoder_applies_to_a_stream(spark, loans, tmp_path):
     encoder = build_features(loans, manifests(loans, p=MODEL_EDITS), "row_id").with_levels().encoder
     loans.write.parquet(f"{tmp_path}/arriving")
