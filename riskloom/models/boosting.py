@@ -3,11 +3,10 @@
 MLlib runs a Spark job per tree level and model, which for a tuning grid or a study comes to a million jobs. Here the
 rows are binned once and dealt into blocks, at every size of table, and each pass over the blocks serves all models:
 
-* Histograms by model, node, feature and bin would be far larger than the blocks themselves, so they stay in the tasks.
-  Each block only nominates its best splits (Meng et al., "A communication-efficient parallel algorithm for decision
-  tree", 2016). The next pass sums the strongest nominees over all training rows, which decides splits and leaves.
-* Trees overlap: each pass starts one and finishes one. A tree's upper splits thus rest on residuals that are a few
-  trees old, while its last splits and its leaves always fit what all earlier trees have left.
+* Each task adds up the histograms of its blocks, by model, node, feature and bin.
+* Spark sums them over all tasks and picks each node's best split among all tests. Only those splits are gathered.
+
+A pass adds one level to the current tree of each model, so every split fits what all earlier trees have left.
 
 Executors keep nothing between passes. To keep and deploy the model that wins, fit it with `riskloom.models.trees`.
 """
@@ -16,9 +15,8 @@ from __future__ import annotations
 
 import itertools
 import math
-import pickle
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -30,6 +28,7 @@ from riskloom.arrays import sigmoid, to_matrix
 from riskloom.concurrency import core_count
 from riskloom.functions.columns import constant
 from riskloom.functions.draws import DEFAULT_SEED, random_bits
+from riskloom.models.boosting_splits import best_splits, partial_sums, partial_sums_schema
 from riskloom.models.boosting_steps import (
     ABSENT,
     BIN_CT,
@@ -37,13 +36,12 @@ from riskloom.models.boosting_steps import (
     Booster,
     Design,
     Group,
-    Growth,
-    Report,
     Tree,
-    choose_splits,
+    add_level,
+    passing_sums,
 )
 from riskloom.operators.limits import collect_at_most
-from riskloom.workspace import materialize
+from riskloom.workspace import materialize, releasing_shuffles
 
 MAX_DEPTH = 8
 MAX_FOLDS = 100_000
@@ -52,12 +50,9 @@ MIN_BLOCKS = 2
 BLOCK_CELLS = 1 << 21
 GROUP_MODELS = 16
 CHECKPOINT_EVERY = 12
-# The most reports that one task, or the job itself, merges.
-FAN_IN = 32
 
 BLOCK_ARRAYS = {"key": "i8", "label": "f8", "bits": "i8", "folds": "i4", "bins": "u1", "margins": "f4"}
 BLOCKS = ", ".join(["share long", *(f"{name} binary" for name in BLOCK_ARRAYS)])
-REPORTS = "share long, report binary"
 PREDICTIONS = "booster_no int, key bigint, label double, prediction double"
 
 Batches = Iterator[pa.RecordBatch]
@@ -66,7 +61,7 @@ Forest = list[list[Tree]]
 
 
 def score_boosters(
-    rows: DataFrame, boosters: Sequence[Booster], classify: bool, seed: int = DEFAULT_SEED, growth: Growth = Growth()
+    rows: DataFrame, boosters: Sequence[Booster], classify: bool, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Fit each booster outside its fold, and score the rows inside: `booster_no`, `key`, `label`, `prediction`.
 
@@ -95,7 +90,7 @@ def score_boosters(
     # Cores that get no block of their own take a share of the models on a copy of one.
     share_ct = min(len(groups), math.ceil(core_count(rows.sparkSession) / block_ct))
     cut_cts = [*(len(cuts.get(place, [])) for place in range(feature_ct)), (BIN_CT - 1) * has_variants]
-    design = Design.of(classify, seed, growth, block_ct, share_ct, cut_cts)
+    design = Design.of(classify, seed, block_ct, share_ct, cut_cts)
 
     margins = np.float32([starts[model.repeat, model.held_out_fold] for model in models])
     tile = F.pmod(random_bits(seed, "blocks", "key"), F.lit(block_ct)) * share_ct + F.col("share")
@@ -193,23 +188,21 @@ def _grow(
     blocks: DataFrame, design: Design, groups: list[Group], readings: list[dict[int, list[tuple[int, int]]]]
 ) -> Iterator[DataFrame]:
     """Grow all trees. `readings` lists, by group and tree count, which model then stands for which booster."""
-    growing: Forest = [[] for _ in groups]
+    growing = {group_no: Tree(0) for group_no in range(len(groups))}
     unsaved: Forest = [[] for _ in groups]
-    unstarted = [iter(range(max(by_length))) for by_length in readings]
     for pass_no in itertools.count(1):
-        for trees, numbers in zip(growing, unstarted):
-            if design.growth.overlap or not trees:
-                trees.extend(map(Tree, itertools.islice(numbers, 1)))
-        if not any(growing):
+        if not growing:
             return
-        for share, report in _gather_reports(blocks, design, groups, unsaved, growing).items():
-            _advance(design, groups[share :: design.share_ct], growing[share :: design.share_ct], report)
-
-        due = []
-        for group_no, (trees, finished, by_length) in enumerate(zip(growing, unsaved, readings)):
-            if trees and trees[0].leaves is not None:
-                finished.append(trees.pop(0))
-                due += [(group_no, by_length[length]) for length in by_length if length == finished[-1].number + 1]
+        splits = _gather_splits(blocks, design, groups, unsaved, growing)
+        grown, growing, due = _advance(groups, growing, splits), {}, []
+        for group_no, tree in grown.items():
+            if tree.leaves is not None:
+                unsaved[group_no].append(tree)
+                tree = Tree(tree.number + 1)
+                if tree.number in readings[group_no]:
+                    due.append((group_no, readings[group_no][tree.number]))
+            if tree.number < max(readings[group_no]):
+                growing[group_no] = tree
         if due or pass_no % CHECKPOINT_EVERY == 0:
             blocks = materialize(blocks.mapInArrow(partial(_save_margins, design, groups, unsaved), BLOCKS))
             unsaved = [[] for _ in groups]
@@ -217,48 +210,38 @@ def _grow(
             yield blocks.mapInArrow(partial(_predict, design, groups, due), PREDICTIONS)
 
 
-def _gather_reports(
-    blocks: DataFrame, design: Design, groups: list[Group], unsaved: Forest, growing: Forest
-) -> dict[int, Report]:
-    """One pass. Reports are merged in a tree of tasks, so what is gathered does not grow with the number of blocks."""
-
-    def merged(reports: Iterable[tuple[int, Report]]) -> dict[int, Report]:
-        totals = {}
-        for share, report in reports:
-            totals[share] = totals[share].merge(report, design.growth.finalist_ct) if share in totals else report
-        return totals
-
-    def packed(reports: Iterable[tuple[int, Report]]) -> Batches:
-        for share, report in merged(reports).items():
-            yield pa.record_batch({"share": [share], "report": [pickle.dumps(tuple(report))]})
-
-    def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Report]]:
-        for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield row["share"], Report(*pickle.loads(row["report"]))
-
-    def reported(batches: Batches) -> Iterator[tuple[int, Report]]:
-        for stored, own, block in _read_blocks(design, groups, unsaved, batches):
-            yield stored["share"], block.report(groups[own], growing[own])
-
-    reports = blocks.mapInArrow(lambda batches: packed(reported(batches)), REPORTS)
-    task_ct = _task_count(blocks, design)
-    while task_ct > FAN_IN:
-        task_ct = math.ceil(task_ct / FAN_IN)
-        reports = reports.repartition(task_ct).mapInArrow(lambda batches: packed(opened(batches)), REPORTS)
-    return merged(opened(reports.toArrow().to_batches()))
-
-
-def _advance(design: Design, groups: list[Group], growing: Forest, report: Report) -> None:
-    """Give each tree its part of a report: the finalists for its next level, or the sums that decide between them."""
-    tests, sums, amount_ct = report.tests, report.sums, 2 + design.classify
-    for group, trees in zip(groups, growing):
-        for place, tree in enumerate(trees):
-            if tree.finalists is None:
-                finalists, tests = np.split(tests, [group.size << len(tree.levels)])
-                trees[place] = tree._replace(finalists=finalists)
-            else:
-                own_sums, sums = np.split(sums, [2 * amount_ct * tree.finalists.size])
-                trees[place] = choose_splits(design, group, tree, own_sums)
+def _gather_splits(
+    blocks: DataFrame, design: Design, groups: list[Group], unsaved: Forest, growing: dict[int, Tree]
+) -> pa.Table:
+    """One pass. What is gathered is a row per open node, however many blocks and tests there are."""
+    with releasing_shuffles(blocks.sparkSession):
+        summed = partial(_sum_blocks, design, groups, unsaved, growing)
+        splits = best_splits(blocks.mapInArrow(summed, partial_sums_schema(design.classify)), design.classify)
+        return splits.toArrow().sort_by([("model", "ascending"), ("node", "ascending")])
+
+
+def _sum_blocks(
+    design: Design, groups: list[Group], unsaved: Forest, growing: dict[int, Tree], batches: Batches
+) -> Batches:
+    """The partial sums of all of a task's blocks together, so that the shuffle does not grow with the rows."""
+    histograms = defaultdict(float)
+    for _, own, block in _read_blocks(design, groups, unsaved, batches):
+        for group_no in growing.keys() & range(len(groups))[own]:
+            histograms[group_no] += block.histogram(groups[group_no], growing[group_no])
+    for group_no, histogram in histograms.items():
+        sums = passing_sums(design, groups[group_no], growing[group_no], histogram)
+        yield from partial_sums(groups[group_no], sums, design.classify)
+
+
+def _advance(groups: list[Group], growing: dict[int, Tree], splits: pa.Table) -> dict[int, Tree]:
+    """Give each group's trees their next level, from splits in the order of model and node."""
+    models, tests, steps = splits["model"].to_numpy(), splits["test"].to_numpy(), to_matrix(splits["steps"], 2)
+    grown = {}
+    for group_no, tree in growing.items():
+        group = groups[group_no]
+        own = slice(*np.searchsorted(models, [group.lines.start, group.lines.stop]))
+        grown[group_no] = add_level(group, tree, tests[own], steps[own])
+    return grown
 
 
 def _read_blocks(

@@ -6,13 +6,11 @@ import numpy as np
 import pytest
 
 from riskloom.models import boosting
-from riskloom.models.boosting_steps import LEAF_PENALTY, Booster, Growth
+from riskloom.models.boosting_steps import LEAF_PENALTY, Booster
 from tests.support import frame
 
 ROW_CT = 600
 FOLDS = np.arange(ROW_CT) % 3 + 1
-# Every test is counted on all rows, and one tree is finished before the next begins.
-EXHAUSTIVE = Growth(nominee_ct=100, finalist_ct=100, overlap=False)
 
 
 def planted(classify):
@@ -57,14 +55,13 @@ def plain_boosting(x, y, booster, classify):
     return predicted(margin)[~trains]
 
 
-def scores(rows, boosters, classify=False, growth=EXHAUSTIVE):
-    table = boosting.score_boosters(rows, boosters, classify, growth=growth).toArrow().to_pandas().sort_values("key")
+def scores(rows, boosters, classify=False):
+    table = boosting.score_boosters(rows, boosters, classify).toArrow().to_pandas().sort_values("key")
     return [table[table.booster_no == number].set_index("key").prediction for number in range(len(boosters))]
 
 
-@pytest.mark.parametrize(("classify", "fan_in", "block_cells"), [(False, 32, 10**6), (True, 3, 200)])
-def test_every_model_equals_plain_boosting(spark, monkeypatch, classify, fan_in, block_cells):
-    monkeypatch.setattr(boosting, "FAN_IN", fan_in)
+@pytest.mark.parametrize(("classify", "block_cells"), [(False, 10**6), (True, 200)])
+def test_every_model_equals_plain_boosting(spark, monkeypatch, classify, block_cells):
     monkeypatch.setattr(boosting, "BLOCK_CELLS", block_cells)
     monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 3)
     x, y = planted(classify)
@@ -88,33 +85,48 @@ def test_a_variant_acts_like_one_more_feature_and_its_gaps_are_left_out(spark):
 def test_subsampled_models_differ_and_do_not_depend_on_the_layout_or_held_out_labels(spark):
     x, y = planted(classify=False)
     boosters = [Booster(3, 2, 0.5, 20, *shares) for shares in [(1.0, 1.0), (0.5, 1.0), (1.0, 0.25)]]
-    whole, fewer_rows, fewer_features = scores(as_rows(spark, x, y), boosters, growth=Growth())
+    whole, fewer_rows, fewer_features = scores(as_rows(spark, x, y), boosters)
     assert min(np.abs(whole - fewer_rows).max(), np.abs(whole - fewer_features).max()) > 0.01
-    again = scores(as_rows(spark, x, np.where(FOLDS == 1, 99, y)).repartition(3), boosters, growth=Growth())
+    again = scores(as_rows(spark, x, np.where(FOLDS == 1, 99, y)).repartition(3), boosters)
     assert np.array(again) == pytest.approx(np.array([whole, fewer_rows, fewer_features]), abs=1e-4)
 
 
-def test_nominated_splits_and_overlapping_trees_lose_no_accuracy(spark):
+def test_a_long_model_still_equals_plain_boosting(spark):
     (x, y), booster = planted(classify=False), Booster(30, 2, 0.2, 10)
-    (found,) = scores(as_rows(spark, x, y), [booster], growth=Growth())
-    errors = [np.square(guess - y[FOLDS == 1]).mean() for guess in (found, plain_boosting(x, y, booster, False))]
-    assert errors[0] < 1.1 * errors[1]
+    (found,) = scores(as_rows(spark, x, y), [booster])
+    assert found.to_numpy() == pytest.approx(plain_boosting(x, y, booster, False), abs=1e-4)
 
 
 def test_indicators_that_few_of_many_rows_have_are_found(spark):
     indicators = "transform(sequence(0, 3), n -> double(id % 10001 = n)) AS features"
     label = "if(id % 10001 < 4, 100, 0) AS label"
     rows = spark.range(100_000).selectExpr("id AS key", label, indicators, "array(id % 2) AS folds")
-    (found,) = scores(rows, [Booster(4, 4, 1.0)], growth=Growth())
+    (found,) = scores(rows, [Booster(4, 4, 1.0)])
     is_rare = found.index % 10_001 < 4
     assert is_rare.sum() == 20 and found[is_rare].min() > 95 and found[~is_rare].abs().max() < 0.1
 
 
+def test_a_weak_rare_feature_that_stands_out_in_no_single_block_is_found(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK_CELLS", 4096)
+    random, keys = np.random.default_rng(2), np.arange(32_000)
+    is_rare, folds = keys % 401 == 0, keys % 2
+    x = np.column_stack([random.integers(20, size=(len(keys), 30)), is_rare]).astype(float)
+    y = np.where(is_rare, 1.0, random.normal(size=len(keys)))
+    schema = "key bigint, label double, features array<double>, folds array<int>"
+    rows = frame(spark, schema, zip(keys.tolist(), y, x.tolist(), folds[:, None].tolist()))
+    (found,) = scores(rows, [Booster(1, 1, 1.0)])
+    start = y[folds == 0].mean()
+    for side in (is_rare, ~is_rare):
+        residuals = y[side & (folds == 0)] - start
+        expected = start + residuals.sum() / (len(residuals) + LEAF_PENALTY)
+        assert found[keys[side & (folds == 1)]].to_numpy() == pytest.approx(expected, abs=1e-4)
+
+
 def test_further_held_out_rows_change_no_prediction(spark):
     x, y = planted(classify=False)
     rows = as_rows(spark, x + np.random.default_rng(0).random(x.shape), y)
     further = rows.selectExpr("key + 1000", "label", "transform(features, v -> v / 3)", "array(1)")
-    alone, beside = (scores(table, [Booster(3, 2, 0.5)], growth=Growth())[0] for table in (rows, rows.union(further)))
+    alone, beside = (scores(table, [Booster(3, 2, 0.5)])[0] for table in (rows, rows.union(further)))
     assert beside[alone.index].to_numpy() == pytest.approx(alone.to_numpy(), abs=1e-6)
 
 

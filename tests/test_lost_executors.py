@@ -33,16 +33,16 @@ def test_tasks_that_run_again_agree_with_those_that_do_not(spark, rough_dir, tin
 
 
 def test_boosting_needs_nothing_that_executors_hold(spark, monkeypatch):
-    context, gather_reports, lost_cts = spark.sparkContext._jsc, boosting._gather_reports, []
+    context, gather_splits, lost_cts = spark.sparkContext._jsc, boosting._gather_splits, []
     first_shuffle = context.sc().newShuffleId()
 
     def lose_everything_first(*arguments):
         for cached in list(context.getPersistentRDDs()):
             context.sc().env().blockManager().master().removeRdd(cached, True)
         lost_cts.append(lose_half_of_the_shuffle_outputs(context.sc(), first_shuffle))
-        return gather_reports(*arguments)
+        return gather_splits(*arguments)
 
-    monkeypatch.setattr(boosting, "_gather_reports", lose_everything_first)
+    monkeypatch.setattr(boosting, "_gather_splits", lose_everything_first)
     x, y = planted(classify=False)
     booster = Booster(4, 2, 0.3, 20)
     (found,) = scores(as_rows(spark, x, y), [booster])
