@@ -28,6 +28,8 @@ class QualityLimits:
     # A line is boilerplate if it is in more documents of its host than both limits allow.
     max_line_documents: int = 4
     max_line_share: float = 0.001
+    # However large the host is, its share allows no more documents than this.
+    max_share_documents: int = 100
     # A document that lost lines is depleted if it falls below either limit.
     min_kept_chars: int = 100
     min_kept_share: float = 0.3
@@ -90,7 +92,8 @@ def _boilerplate(docs: DataFrame, limits: QualityLimits) -> DataFrame:
     counted = lines.groupBy("host", "line").agg(doc_ct.alias("doc_ct"))
     repeated = materialize(counted.where(F.col("doc_ct") > limits.max_line_documents))
     shares = balanced_join(repeated, lines.groupBy("host").agg(doc_ct.alias("host_doc_ct")), ["host"], "left")
-    frequent = shares.where(F.col("doc_ct") > limits.max_line_share * F.col("host_doc_ct")).select("host", "line")
+    allowed_ct = F.least(limits.max_line_share * F.col("host_doc_ct"), F.lit(limits.max_share_documents))
+    frequent = shares.where(F.col("doc_ct") > allowed_ct).select("host", "line")
 
     lost = balanced_join(lines, frequent, ["host", "line"], "left_semi")
     per_document = lost.groupBy("identity", "char_ct").agg(F.collect_set(F.struct("number", "length")).alias("lines"))

@@ -104,6 +104,16 @@ def test_a_line_must_also_be_common_for_its_host(spark, small_parts):
     assert rows_of(result.where("n_boilerplate_lines = 0"), "doc_id") == [(n,) for n in range(9)]
 
 
+def test_a_template_is_boilerplate_however_large_its_host_is(spark):
+    # Made up for the test: each page has a word of its own, and both templates are in under 0.1% of the pages.
+    own_word = "translate(string(id), '0123456789', 'abcdefghij')"
+    template = f"CASE WHEN id < 101 THEN '{prose(1, 80)}' WHEN id < 201 THEN '{prose(2, 80)}' END"
+    text = f"concat_ws('\\n', {own_word}, {template}) AS text"
+    judged = apply_quality_rules(spark.range(120_000).selectExpr("id AS doc_id", text, "'hot' AS source"))
+    result = rows_of(judged.where("n_boilerplate_lines > 0 OR kept"), "doc_id", "n_boilerplate_lines", "kept")
+    assert result == [(n, 1, False) for n in range(101)] + [(n, 0, True) for n in range(101, 201)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
     assert apply_quality_rules(documents(spark, [], HOSTED)).collect() == []
