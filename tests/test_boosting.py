@@ -7,6 +7,7 @@ import pytest
 
 from riskloom.models import boosting
 from riskloom.models.boosting_steps import LEAF_PENALTY, Booster
+from riskloom.workspace import list_folder
 from tests.support import frame
 
 ROW_CT = 600
@@ -130,6 +131,29 @@ def test_further_held_out_rows_change_no_prediction(spark):
     assert beside[alone.index].to_numpy() == pytest.approx(alone.to_numpy(), abs=1e-6)
 
 
+@pytest.mark.parametrize("classify", [False, True])
+def test_features_that_are_counted_jointly_or_sparsely_equal_plain_boosting(spark, classify):
+    random = np.random.default_rng(3)
+    x = np.column_stack([random.integers([2, 2, 3, 3, 5], size=(ROW_CT, 5)), random.random((ROW_CT, 2)) < 0.1]) * 1.0
+    signal = x @ [1, -1, 0.7, -0.7, 0.2, 3, -3] + random.normal(size=ROW_CT)
+    y, booster = (signal > 0) * 1.0 if classify else signal, Booster(4, 3, 0.5, 10)
+    (found,) = scores(as_rows(spark, x, y), [booster], classify)
+    assert found.to_numpy() == pytest.approx(plain_boosting(x, y, booster, classify), abs=1e-4)
+
+
+def test_saved_margins_do_not_pile_up_on_disk(spark, monkeypatch):
+    gather_splits, listings = boosting._gather_splits, []
+
+    def watched(*arguments):
+        listings.append(set(list_folder(spark, spark.sparkContext.getCheckpointDir())))
+        return gather_splits(*arguments)
+
+    monkeypatch.setattr(boosting, "_gather_splits", watched)
+    monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 1)
+    scores(as_rows(spark, *planted(classify=False)), [Booster(5, 1)])
+    assert [len(listing - listings[0]) for listing in listings] == [0, 1, 1, 1, 1]
+
+
 def test_unusable_input_is_refused(spark):
     rows = as_rows(spark, *planted(classify=False))
     for chosen, booster, reason in [

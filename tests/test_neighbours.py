@@ -92,3 +92,23 @@ def test_most_approximate_insulin_fills_are_the_exact_ones(spark, tiny_sizes):
     near = dict(rows_of(imputation.impute_knn_approx(spark, folder), "patient_id", "filled_value"))
     assert near.keys() == exact.keys()
     assert np.mean([near[key] == pytest.approx(exact[key]) for key in exact]) > 0.8
+
+
+def test_many_pools_share_one_row_of_candidates_and_equal_brute_force(spark, monkeypatch):
+    random, candidates, row_cts = np.random.default_rng(4), NeighbourSearch._candidates, []
+    points, offers = random.normal(size=(80, 2)), random.normal(size=(80, 130))
+    offers[random.random(offers.shape) < 0.5] = np.nan
+    needs = [np.flatnonzero(np.isnan(line)).tolist() for line in offers]
+    rows = frame(spark, ROWS, zip(range(80), points.tolist(), offers.tolist(), needs))
+
+    def counted(*arguments):
+        found = candidates(*arguments)
+        row_cts.append(found.count())
+        return found
+
+    monkeypatch.setattr(NeighbourSearch, "_candidates", counted)
+    found = NeighbourSearch(2, 130).run(rows).select("key", "pool", "donors.donor").collect()
+    nearest = np.square(points[:, None] - points).sum(axis=2).argsort()
+    assert row_cts == [80] and len(found) == sum(map(len, needs))
+    for key, pool, donors in found:
+        assert donors == nearest[key][~np.isnan(offers[nearest[key], pool])][:3].tolist()
