@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from riskloom.arrays import sigmoid
 from riskloom.models import boosting
-from riskloom.models.boosting_steps import LEAF_PENALTY, Booster
+from riskloom.models.boosting_steps import LEAF_PENALTY, Block, Booster, Design, Tree
 from riskloom.workspace import list_folder
 from tests.support import frame
 
@@ -163,3 +164,28 @@ def test_unusable_input_is_refused(spark):
     ]:
         with pytest.raises(ValueError, match=reason):
             boosting.score_boosters(chosen, [booster], classify=False)
+
+
+def test_classes_are_counted_in_the_same_sweep_as_their_amounts(monkeypatch):
+    random, row_ct = np.random.default_rng(8), boosting.BLOCK_ROWS
+    bins, labels = random.integers(4, size=(1, row_ct), dtype=np.uint8), random.integers(2, size=row_ct) * 1.0
+    keys, folds = np.arange(row_ct)[None], np.arange(row_ct, dtype=np.int32)[None] % 100
+    # The largest curvature, none at all, and a mixture.
+    margins = np.float32([np.zeros(row_ct), np.full(row_ct, 50), random.normal(size=row_ct)])
+    _, (group,) = boosting._form_groups([Booster(held_out_fold=fold) for fold in range(3)])
+    arrays = {"key": keys, "label": labels[None], "bits": keys, "folds": folds, "bins": bins}
+    block = Block(Design.of(True, 0, 1, 1, [3, 0]), arrays)
+    block.serve(margins, np.empty(0, np.uint8))
+    with monkeypatch.context() as patched:
+        patched.delattr(np, "bincount")
+        counts, residuals, curvatures = block.histogram(group, Tree(0))
+    for fold, guesses in enumerate(sigmoid(margins)):
+        cells = np.array([bins[0] >= 0, *(bins[0] == cut for cut in (3, 2, 1))]) & (folds != fold)
+        assert counts[fold].tolist() == cells.sum(axis=1).tolist()
+        assert residuals[fold] == pytest.approx(cells @ (labels - guesses), rel=1e-9)
+        assert curvatures[fold] == pytest.approx(cells @ np.float64(guesses * (1 - guesses)), rel=1e-8)
+
+
+def test_a_single_model_on_many_rows_still_gets_small_blocks():
+    block_ct, _, _ = boosting._lay_out(row_ct=4_000_000, cell_ct=8_000_000, group_ct=1, core_ct=4)
+    assert 4_000_000 / block_ct <= boosting.BLOCK_ROWS
