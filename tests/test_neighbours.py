@@ -7,9 +7,10 @@ import pytest
 
 from riskloom.operators.cells import SAMPLES_PER_CELL, CellBoxes, CellTree
 from riskloom.operators.impute import knn_fills
-from riskloom.operators.neighbours import NeighbourSearch
+from riskloom.operators.neighbours import NeighbourSearch, _kth_distances
 from riskloom.plans import imputation
-from tests.support import data_dir, frame, rows_of
+from riskloom.settings import CELL_ROWS
+from tests.support import data_dir, frame, rows_of, settings
 
 ROWS = "key bigint, point array<double>, offers array<double>, needs array<int>"
 
@@ -112,3 +113,46 @@ def test_many_pools_share_one_row_of_candidates_and_equal_brute_force(spark, mon
     assert row_cts == [80] and len(found) == sum(map(len, needs))
     for key, pool, donors in found:
         assert donors == nearest[key][~np.isnan(offers[nearest[key], pool])][:3].tolist()
+
+
+def thinning_pools(spark):
+    """300 points in 40 pools, whose shares of donors fall from nine tenths to a hundredth."""
+    random = np.random.default_rng(7)
+    points, offers = random.normal(size=(300, 3)), random.normal(size=(300, 40))
+    offers[random.random(offers.shape) > np.geomspace(0.9, 0.01, 40)] = np.nan
+    needs = [np.flatnonzero(np.isnan(line)).tolist() for line in offers]
+    return points, offers, frame(spark, ROWS, zip(range(300), points.tolist(), offers.tolist(), needs))
+
+
+def visits_of_an_exact_search(spark, monkeypatch, **options):
+    (points, offers, rows), visits, made = thinning_pools(spark), NeighbourSearch._visits, []
+
+    def watched(*arguments):
+        routed = visits(*arguments)
+        made.append(routed.toArrow())
+        return routed
+
+    monkeypatch.setattr(NeighbourSearch, "_visits", watched)
+    with settings(spark, {CELL_ROWS: 16}):
+        found = NeighbourSearch(3, 40, **options).run(rows).select("key", "pool", "donors.donor").collect()
+    by_distance = np.square(points[:, None] - points).sum(axis=2).argsort()
+    assert len(found) == np.isnan(offers).sum()
+    for key, pool, donors in found:
+        assert donors == by_distance[key][~np.isnan(offers[by_distance[key], pool])][:3].tolist()
+    return made[-1]
+
+
+def test_a_visit_takes_one_byte_per_pool(spark, monkeypatch):
+    visits = visits_of_an_exact_search(spark, monkeypatch).drop_columns(["seeker", "point", "cell"])
+    assert visits.nbytes / len(visits) < 40 + 16
+
+
+def test_thin_pools_get_larger_cells_and_so_fewer_visits(spark, monkeypatch):
+    assert len(visits_of_an_exact_search(spark, monkeypatch, donor_share=0.01)) <= 4 * 300
+
+
+def test_radii_are_exact_in_pools_that_the_nearest_donors_leave_short():
+    random = np.random.default_rng(9)
+    distances, in_pool = random.random((20, 2000)), random.random((2000, 12)) < np.geomspace(0.9, 0.005, 12)
+    expected = np.column_stack([np.sort(distances[:, members])[:, 2] for members in in_pool.T])
+    assert (_kth_distances(distances, in_pool, np.ones((20, 12), bool), 3) == expected).all()
