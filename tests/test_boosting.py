@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from riskloom.arrays import sigmoid
+from riskloom.arrays import sigmoid, to_lists
 from riskloom.models import boosting
-from riskloom.models.boosting_steps import LEAF_PENALTY, Block, Booster, Design, Tree
+from riskloom.models.boosting_steps import LEAF_PENALTY, Block, Booster, Cells, Design, Tree
 from riskloom.workspace import list_folder
 from tests.support import frame
 
@@ -189,3 +190,36 @@ def test_classes_are_counted_in_the_same_sweep_as_their_amounts(monkeypatch):
 def test_a_single_model_on_many_rows_still_gets_small_blocks():
     block_ct, _, _ = boosting._lay_out(row_ct=4_000_000, cell_ct=8_000_000, group_ct=1, core_ct=4)
     assert 4_000_000 / block_ct <= boosting.BLOCK_ROWS
+
+
+@pytest.mark.parametrize("level_ct", [0, 2, 7])
+def test_cells_of_two_bytes_give_exact_sums_however_many_nodes_are_open(level_ct):
+    random, keys, design = np.random.default_rng(1), np.arange(9000), Design.of(False, 0, 1, 1, [31, 31, 31, 0])
+    bins, labels = random.integers(32, size=(3, len(keys)), dtype=np.uint8), random.normal(size=len(keys))
+    bins[2, keys % 10 > 0], folds = 0, np.int32(keys // 3000)
+    cells = Cells.of(design, bins)
+    assert max(each.itemsize for each in [cells.rare_cells, *(bundle.cells for bundle in cells.bundles)]) == 2
+
+    _, (group,) = boosting._form_groups([Booster(max_depth=8, min_leaf=size) for size in (1, 2, 3)])
+    arrays = {"key": keys[None], "label": labels[None], "bits": keys[None], "folds": folds[None], "bins": bins}
+    block, test_ct = Block(design, arrays), len(design.test_cuts)
+    block.serve(np.zeros(3 * len(keys), np.float32), np.empty(0, np.uint8))
+    tree = Tree(0, tuple(random.integers(test_ct, size=3 * 2**level) for level in range(level_ct)))
+    nodes = np.arange(3)[:, None].repeat(len(keys), axis=1)
+    for tests in tree.levels:
+        nodes = 2 * nodes + (bins[design.test_columns[tests[nodes]], keys] >= design.test_cuts[tests[nodes]])
+    counts, residuals = block.histogram(group, tree)
+    for test, (column, cut) in enumerate(zip(design.test_columns, design.test_cuts)):
+        counted = np.tile((folds != 1) & ((bins[column] == cut) | (test == 0)), 3)
+        assert counts[:, test].tolist() == np.bincount(nodes.ravel(), counted, len(counts)).tolist()
+        expected = np.bincount(nodes.ravel(), counted * np.tile(labels, 3), len(counts))
+        assert residuals[:, test] == pytest.approx(expected)
+
+
+def test_a_block_keeps_the_rows_of_each_fold_together():
+    (x, y), keys = planted(classify=False), np.arange(ROW_CT)
+    columns = {"key": keys, "label": y, "bits": keys, "share": keys * 0, "values": to_lists(x)}
+    rows = pa.record_batch(columns | {"folds": to_lists(np.int32(FOLDS)[:, None])})
+    design, (_, groups) = Design.of(False, 0, 1, 1, [0] * 5), boosting._form_groups([Booster()])
+    (stored,) = boosting._bin_rows(design, groups, {}, np.zeros(1, np.float32), iter([rows[250:], rows[:250]]))
+    assert np.frombuffer(stored["key"][0].as_py(), int).tolist() == np.argsort(FOLDS, kind="stable").tolist()
