@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from riskloom.operators.cells import SAMPLES_PER_CELL, CellBoxes, CellTree
+from riskloom.arrays import to_lists
+from riskloom.operators import neighbours
+from riskloom.operators.cells import SAMPLES_PER_CELL, CellBoxes, CellTree, box_distances
 from riskloom.operators.impute import knn_fills
-from riskloom.operators.neighbours import NeighbourSearch, _kth_distances
+from riskloom.operators.neighbours import CANDIDATE, LEAF_ROWS, NeighbourSearch, Radii, _kth_distances
 from riskloom.plans import imputation
 from riskloom.settings import CELL_ROWS
 from tests.support import data_dir, frame, rows_of, settings
@@ -156,3 +159,44 @@ def test_radii_are_exact_in_pools_that_the_nearest_donors_leave_short():
     distances, in_pool = random.random((20, 2000)), random.random((2000, 12)) < np.geomspace(0.9, 0.005, 12)
     expected = np.column_stack([np.sort(distances[:, members])[:, 2] for members in in_pool.T])
     assert (_kth_distances(distances, in_pool, np.ones((20, 12), bool), 3) == expected).all()
+
+
+def test_radii_are_exact_among_thousands_of_donors():
+    random = np.random.default_rng(5)
+    distances, in_pool = random.random((20, 9005)), random.random((9005, 12)) < np.geomspace(0.9, 0.005, 12)
+    distances[:10, -5:] /= 10_000
+    expected = np.column_stack([np.sort(distances[:, members])[:, 2] for members in in_pool.T])
+    assert (_kth_distances(distances, in_pool, np.ones((20, 12), bool), 3) == expected).all()
+
+
+def test_fills_take_one_row_per_key_and_equal_those_of_the_listed_donors(spark, any_sizes):
+    points, offers = odd_points()
+    offers = np.column_stack([offers, np.full(len(offers), np.nan)])
+    needs = [np.flatnonzero(np.isnan(line)).tolist() for line in offers]
+    rows = frame(spark, ROWS, zip(range(len(points)), points.tolist(), offers.tolist(), needs))
+    filled = sorted(NeighbourSearch(3, 4).fills(rows).collect())
+    assert [key for key, _ in filled] == list(range(len(points)))
+    for row in search(spark, points, offers):
+        value = (filled[row.key].filled_values or [np.nan] * 4)[row.pool]
+        assert np.isnan(value) if row.filled_value is None else value == row.filled_value
+
+
+def test_a_leaf_is_measured_once_for_all_visitors_of_a_large_tile(monkeypatch):
+    random, measured = np.random.default_rng(3), []
+    points, others = random.normal(size=(1500, 3)), random.normal(size=(32 * LEAF_ROWS, 3))
+    seekers = pa.array([b"%04d" % number for number in range(len(points))])
+    visits = pa.table(neighbours._seeker_rows(seekers, points, Radii.of(np.full((len(points), 1), 0.6))))
+    columns = {"point": others, "raw": others, "offers": np.ones((len(others), 1))}
+    donors = pa.table({"key": np.arange(len(others))} | {name: to_lists(each) for name, each in columns.items()})
+
+    def counted(*arguments):
+        measured.append(len(arguments[0]))
+        return box_distances(*arguments)
+
+    monkeypatch.setattr(neighbours, "box_distances", counted)
+    found = dict(zip(*NeighbourSearch(3, 1)._nearest_in_tile(visits, donors).to_pydict().values()))
+    assert measured == [len(points)] * 32
+    for seeker, point in zip(seekers.to_pylist(), points):
+        distances = np.square(others - point).mean(axis=1)
+        nearest = neighbours._first_per_pool(np.frombuffer(found.get(seeker, b""), CANDIDATE), 3)
+        assert nearest["donor"].tolist() == [donor for donor in distances.argsort()[:3] if distances[donor] < 0.6]
